@@ -4,45 +4,58 @@ Both learners take *sentences*, a table with a list of ``TOKENS`` per row, and r
 ``vector``.
 """
 
-from pyspark.ml.feature import PCA, ElementwiseProduct, Normalizer, Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import DIMENSIONS, TOKENS
+from fundlabel.features.embedding import BROADCAST_VALUES, DIMENSIONS, TOKENS
+from fundlabel.functions.matrices import from_matrix, to_matrix, unit_rows
+from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import materialize, spread
 
 WINDOW = 5
 # MLlib holds two copies of all vectors in one process and broadcasts both on every pass.
 MAX_SKIP_GRAM_VALUES = 100_000_000
-# Keeps axes without any variance from being blown up when all axes are scaled alike.
-_VARIANCE_FLOOR = 1e-4
+# Keeps axes without any spread from being blown up when all axes are scaled alike.
+_SPREAD_FLOOR = 1e-4
 
 
 def cooccurrence_vectors(
-    sentences: DataFrame, dimensions: int = DIMENSIONS, window: int = WINDOW, passes: int = 2, seed: int = 42
+    sentences: DataFrame,
+    dimensions: int = DIMENSIONS,
+    window: int = WINDOW,
+    seed: int = 42,
+    broadcast_values: int = BROADCAST_VALUES,
 ) -> DataFrame:
-    """Vectors from co-occurrence counts, by joins and aggregations alone, for a vocabulary of any size.
+    """Vectors of length 1 from co-occurrence counts, for a vocabulary of any size.
 
     This is Hellinger PCA (Lebret and Collobert, 2014) by subspace iteration. The text is read once, to count
-    pairs of nearby tokens. Every token starts with a random vector, and each pass replaces it by the mean of
-    its neighbours' vectors, weighted by the square root of the counts. A token is among its own neighbours, so
-    one that always stands alone keeps a vector of its own. The results have length 1.
+    pairs of nearby tokens. Every token starts with a random vector, which is twice replaced by the sum of its
+    neighbours' vectors, weighted by the square root of the counts. A token is among its own neighbours, so one
+    that always stands alone keeps a vector of its own.
 
     Each sentence counts as often as its ``weight`` column says, so repeated ones can be passed once.
     """
-    pairs = materialize(_nearby_pairs(spread(sentences), window))
-    vocabulary = pairs.where(F.col("token") == F.col("neighbour"))
-    vectors = vocabulary.select("token", _random_signs("token", dimensions, seed).alias("vector"))
-    for _ in range(passes):
-        # Pairs are distinct, so even the commonest token joins no more rows than there are tokens.
-        neighbours = pairs.join(vectors.withColumnRenamed("token", "neighbour"), "neighbour")
-        mean = Summarizer.mean(F.col("vector"), F.sqrt("n")).alias("vector")
-        vectors = materialize(_apply(Normalizer(), neighbours.groupBy("token").agg(mean)))
-    if vectors.count() > dimensions:
-        vectors = _on_principal_axes(vectors, dimensions)
-    return vectors.select("token", vector_to_array("vector", "float32").alias("vector"))
+    pairs = materialize(_nearby_pairs(spread(sentences), window).sortWithinPartitions("token"))
+    n_tokens = pairs.where(F.col("token") == F.col("neighbour")).count()
+
+    # A starting vector is the bits of its token's hash, so the first sum needs no join.
+    hashes = (F.xxhash64(F.lit(seed), F.lit(i), "neighbour") for i in range(math.ceil(dimensions / 64)))
+    first = _sum_by_token(pairs.withColumn("vector", F.array(*hashes)), lambda bits: _signs(bits, dimensions))
+
+    first = first.withColumnRenamed("token", "neighbour")
+    if n_tokens * dimensions <= broadcast_values:
+        neighbours = pairs.join(F.broadcast(first), "neighbour")
+    else:
+        neighbours = salted_join(pairs, first, ["neighbour"]).sortWithinPartitions("token")
+    return _on_principal_axes(materialize(_sum_by_token(neighbours, unit_rows)), dimensions)
 
 
 def skip_gram_vectors(
@@ -51,7 +64,7 @@ def skip_gram_vectors(
     """Vectors from MLlib's Word2Vec. A vocabulary that is too large for it gets ``cooccurrence_vectors``."""
     n_tokens = sentences.select(F.explode(TOKENS)).distinct().count()
     if not 0 < n_tokens * dimensions <= MAX_SKIP_GRAM_VALUES:
-        return cooccurrence_vectors(sentences.withColumn("weight", F.lit(1)), dimensions, window, seed=seed)
+        return cooccurrence_vectors(sentences.withColumn("weight", F.lit(1)), dimensions, window, seed)
     learner = Word2Vec(
         inputCol=TOKENS,
         vectorSize=dimensions,
@@ -67,7 +80,7 @@ def skip_gram_vectors(
 
 
 def _nearby_pairs(sentences: DataFrame, window: int) -> DataFrame:
-    """How often (``n``) each ``neighbour`` stands within the window around each ``token``."""
+    """Every ``token`` and ``neighbour`` within its window; ``weight`` is the root of how often they meet."""
     position = F.col("position")
     before = F.least(position, F.lit(window))
     neighbour = F.explode(F.slice(TOKENS, position - before + 1, before + window + 1))
@@ -75,23 +88,73 @@ def _nearby_pairs(sentences: DataFrame, window: int) -> DataFrame:
         sentences.select(TOKENS, "weight", F.posexplode(TOKENS).alias("position", "token"))
         .select("token", neighbour.alias("neighbour"), "weight")
         .groupBy("token", "neighbour")
-        .agg(F.sum("weight").alias("n"))
+        .agg(F.sqrt(F.sum("weight")).cast("float").alias("weight"))
     )
 
 
-def _random_signs(token: str, dimensions: int, seed: int) -> Column:
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    return array_to_vector(F.transform(axes, lambda axis: F.signum(F.xxhash64(F.lit(seed), axis, token))))
+def _signs(hashes: np.ndarray, dimensions: int) -> np.ndarray:
+    return np.unpackbits(hashes.view(np.uint8), axis=1, count=dimensions) * np.float32(2) - 1
+
+
+def _sum_by_token(terms: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Per token, the sum of ``weight`` times the prepared ``vector``. Each partition must be sorted by token.
+
+    Partitions are summed before the shuffle, so even the commonest token sends one row from each.
+    """
+
+    def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sum_runs(batches, lambda b: prepare(to_matrix(b["vector"])) * b["weight"].to_numpy()[:, None])
+
+    def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sum_runs(batches, lambda b: to_matrix(b["vector"]))
+
+    schema = "token string, vector array<float>"
+    parts = terms.select("token", "weight", "vector").mapInArrow(sum_terms, schema)
+    return parts.repartition("token").sortWithinPartitions("token").mapInArrow(sum_parts, schema)
+
+
+def _sum_runs(
+    batches: Iterator[pa.RecordBatch], vectors_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """One sum per run of equal tokens. A batch's last run waits, because the next batch may continue it."""
+    waiting = None
+    for batch in filter(len, batches):
+        tokens, vectors = batch["token"], vectors_of(batch)
+        if waiting is not None:
+            tokens = pa.concat_arrays([waiting["token"], tokens])
+            vectors = np.vstack([to_matrix(waiting["vector"]), vectors])
+        runs = pc.run_end_encode(tokens)
+        starts = np.append(0, runs.run_ends.to_numpy()[:-1])
+        sums = pa.record_batch({"token": runs.values, "vector": from_matrix(np.add.reduceat(vectors, starts))})
+        yield sums[:-1]
+        waiting = sums[-1:]
+    if waiting is not None:
+        yield waiting
 
 
 def _on_principal_axes(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Turn the main differences between tokens into single dimensions of equal spread, which trees can cut."""
-    axes = PCA(k=dimensions, inputCol="vector").fit(vectors)
-    equalize = ElementwiseProduct(scalingVec=(axes.explainedVariance.toArray() + _VARIANCE_FLOOR) ** -0.5)
-    return _apply(Normalizer(), _apply(equalize, _apply(axes, vectors)))
+    """Turn the main differences between tokens into single dimensions of equal spread, which trees can cut.
 
+    MLlib's PCA is avoided because its pure-Java solver fails when two fits first use it at the same time.
+    """
 
-def _apply(stage, vectors: DataFrame) -> DataFrame:
-    """Replace the ``vector`` column by the output of an MLlib transformer."""
-    transformed = stage.setInputCol("vector").setOutputCol("transformed").transform(vectors)
-    return transformed.select("token", F.col("transformed").alias("vector"))
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dimensions, dimensions))
+        for batch in filter(len, batches):
+            matrix = unit_rows(to_matrix(batch["vector"]))
+            total += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    cells = vectors.select("vector").mapInArrow(products, "cell bigint, product double")
+    totals = cells.groupBy("cell").agg(F.sum("product").alias("total")).toArrow()
+    moments = np.bincount(totals["cell"], totals["total"], dimensions**2).reshape(dimensions, dimensions)
+    spreads, axes = np.linalg.eigh(moments / max(moments.trace(), 1))
+    # An axis and its opposite are equally good; a fixed choice keeps repeated fits alike.
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimensions)])
+    rotation = (axes / np.sqrt(spreads + _SPREAD_FLOOR))[:, ::-1]
+
+    @F.arrow_udf("array<float>")
+    def rotate(vector: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(to_matrix(vector) @ rotation).astype(np.float32))
+
+    return vectors.withColumn("vector", rotate("vector"))

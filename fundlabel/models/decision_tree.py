@@ -14,10 +14,13 @@ from fundlabel.functions.vectors import text_array
 from fundlabel.models.classifier import VERDICTS, Classifier, fit_each_target
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.operators.impurity import with_impurity
+from fundlabel.operators.joins import join_lookup
 from fundlabel.storage.filesystem import Folder
 
 # Feature and threshold of each inner node, by its path from the root: L for "at most", R for "above".
-type Splits = dict[str, tuple[int, float]]
+Splits = dict[str, tuple[int, float]]
+
+_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 
 class DecisionTree(Classifier):
@@ -55,13 +58,21 @@ class DecisionTree(Classifier):
 
 
 def fit_splits(training: TrainingSet, depth: int = 3, seed: int = 42) -> dict[str, Splits]:
-    """The splits of each target's tree. MLlib merges sibling leaves that agree on their commonest label."""
+    """The splits of each target's tree.
+
+    MLlib merges sibling leaves that agree on their commonest label. Where one label leads everywhere, that
+    would leave a bare root, so the tree is then grown with all labels weighted alike.
+    """
+
+    def grow(examples: DataFrame) -> Splits:
+        learner = DecisionTreeClassifier(maxDepth=depth, impurity="gini", weightCol="weight", seed=seed)
+        return _read_splits(_LISTED_NODE.finditer(learner.fit(examples).toDebugString))
 
-    def fit_target(examples: DataFrame, _: str) -> Splits:
-        model = DecisionTreeClassifier(maxDepth=depth, impurity="gini", weightCol="weight", seed=seed).fit(examples)
-        return _read_splits(re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict:", model.toDebugString))
+    def balanced(examples: DataFrame) -> DataFrame:
+        totals = examples.groupBy("label").agg(F.sum("weight").alias("total"))
+        return join_lookup(examples, totals, ["label"]).withColumn("weight", F.col("weight") / F.col("total"))
 
-    return fit_each_target(training, fit_target)
+    return fit_each_target(training, lambda examples, _: grow(examples) or grow(balanced(examples)))
 
 
 def leaf_summary(training: TrainingSet, splits: dict[str, Splits]) -> DataFrame:

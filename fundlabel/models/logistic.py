@@ -4,30 +4,45 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.models.classifier import ArrayClassifier, Parameters, fit_each_target, most_probable
 from fundlabel.models.training_set import TrainingSet
 
+# Under the penalty, a feature moves a margin by about c x rows x its variance at most.
+_MIN_INFLUENCE = 0.01
+
 
 class Logistic(ArrayClassifier):
+    """A weight per feature and class, and an intercept per class."""
+
     @classmethod
-    def fit(cls, training: TrainingSet, c: float = 1.0, max_iterations: int = 300, tolerance: float = 1e-4) -> Self:
-        """Minimise ``c`` times the summed log loss plus half the squared weights, on unscaled features."""
+    def fit(cls, training: TrainingSet, c: float = 1.0, max_passes: int = 300, tolerance: float = 1e-3) -> Self:
+        """Minimise ``c`` times the summed log loss plus half the squared weights, on unscaled features.
+
+        The fit ends once twenty passes together lower the objective by less than the share ``tolerance``.
+        """
 
         def fit_target(examples: DataFrame, target: str) -> Parameters:
-            n_rows = examples.agg(F.sum("weight")).first()[0]
+            variance = Summarizer.variance(F.col("features"), F.col("weight"))
+            n_rows, variances = examples.agg(F.sum("weight"), variance).first()
+            # MLlib rescales features internally, and its solver stalls on ones that are all but constant.
+            matters = (c * n_rows * variances.toArray() > _MIN_INFLUENCE).astype(float)
+            masked = ElementwiseProduct(scalingVec=matters, inputCol="features", outputCol="masked")
             model = LogisticRegression(
                 family="multinomial",
+                featuresCol="masked",
                 weightCol="weight",
                 # MLlib minimises the mean loss, so the penalty shrinks with the number of rows.
                 regParam=1 / (c * n_rows),
                 standardization=False,
-                maxIter=max_iterations,
+                maxIter=max_passes,
                 tol=tolerance,
-            ).fit(examples)
-            # For a target with a single label, MLlib fits two classes and gives the first an infinite intercept.
+            ).fit(masked.transform(examples))
+            # For a single label, MLlib fits two classes and gives the first an infinite intercept.
             classes = slice(len(training.labels[target]))
             return {
                 "weights": model.coefficientMatrix.toArray()[classes].T,

@@ -12,7 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.functions.matrices import from_matrix, to_matrix
+from fundlabel.functions.matrices import from_matrix, list_owners, sum_runs, to_matrix
 from fundlabel.operators.joins import salted_join
 
 DIMENSIONS = 100
@@ -23,7 +23,7 @@ TOKENS = "_tokens"
 KNOWN_TOKENS = "_known_tokens"
 EMBEDDING = "_embedding"
 
-_OCCURRENCES_PER_STEP = 2**14
+_OCCURRENCES_PER_STEP = 2**12
 
 
 class WordVectors:
@@ -95,7 +95,7 @@ def _known_occurrences(tokens: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarr
     """Row and vocabulary entry of every known occurrence, sorted so that token order cannot affect a sum."""
     encoded = pc.list_flatten(tokens).dictionary_encode()
     entries = vocabulary.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
-    rows = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).fill_null(0).to_numpy())
+    rows = list_owners(tokens)
     known = entries >= 0
     return np.divmod(np.sort(rows[known] * len(vocabulary) + entries[known]), len(vocabulary))
 
@@ -106,6 +106,7 @@ def _mean_vectors(tokens: pa.Array, vocabulary: pd.Index, matrix: np.ndarray) ->
     # Stepping through the occurrences bounds memory when many descriptions are very long.
     for start in range(0, len(rows), _OCCURRENCES_PER_STEP):
         step = slice(start, start + _OCCURRENCES_PER_STEP)
-        owners, firsts = np.unique(rows[step], return_index=True)
-        sums[owners] += np.add.reduceat(matrix[entries[step]].astype(np.float64), firsts)
-    return sums / np.bincount(rows, minlength=len(tokens)).clip(min=1)[:, None]
+        owners, lengths = np.unique(rows[step], return_counts=True)
+        sums[owners] += sum_runs(matrix[entries[step]], lengths, np.float64)
+    sums /= np.bincount(rows, minlength=len(tokens)).clip(min=1)[:, None]
+    return sums

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import BROADCAST_VALUES, DIMENSIONS, TOKENS
-from fundlabel.functions.matrices import from_matrix, to_matrix, unit_rows
+from fundlabel.functions.matrices import from_matrix, sum_runs, to_matrix, unit_rows
 from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import materialize, spread
 
@@ -103,17 +103,17 @@ def _sum_by_token(terms: DataFrame, prepare: Callable[[np.ndarray], np.ndarray])
     """
 
     def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sum_runs(batches, lambda b: prepare(to_matrix(b["vector"])) * b["weight"].to_numpy()[:, None])
+        return _sum_sorted(batches, lambda b: prepare(to_matrix(b["vector"])) * b["weight"].to_numpy()[:, None])
 
     def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sum_runs(batches, lambda b: to_matrix(b["vector"]))
+        return _sum_sorted(batches, lambda b: to_matrix(b["vector"]))
 
     schema = "token string, vector array<float>"
     parts = terms.select("token", "weight", "vector").mapInArrow(sum_terms, schema)
     return parts.repartition("token").sortWithinPartitions("token").mapInArrow(sum_parts, schema)
 
 
-def _sum_runs(
+def _sum_sorted(
     batches: Iterator[pa.RecordBatch], vectors_of: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """One sum per run of equal tokens. A batch's last run waits, because the next batch may continue it."""
@@ -124,8 +124,8 @@ def _sum_runs(
             tokens = pa.concat_arrays([waiting["token"], tokens])
             vectors = np.vstack([to_matrix(waiting["vector"]), vectors])
         runs = pc.run_end_encode(tokens)
-        starts = np.append(0, runs.run_ends.to_numpy()[:-1])
-        sums = pa.record_batch({"token": runs.values, "vector": from_matrix(np.add.reduceat(vectors, starts))})
+        lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+        sums = pa.record_batch({"token": runs.values, "vector": from_matrix(sum_runs(vectors, lengths))})
         yield sums[:-1]
         waiting = sums[-1:]
     if waiting is not None:

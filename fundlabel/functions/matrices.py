@@ -29,3 +29,18 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; a row of zeros stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def sum_runs(matrix: np.ndarray, lengths: np.ndarray, dtype: type | None = None) -> np.ndarray:
+    """Sums over consecutive runs of rows. Adding runs of one length together is far faster than ``reduceat``."""
+    starts = lengths.cumsum() - lengths
+    sums = np.empty((len(lengths), matrix.shape[1]), dtype or matrix.dtype)
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        sums[runs] = matrix[np.arange(length)[:, None] + starts[runs]].sum(axis=0, dtype=dtype)
+    return sums
+
+
+def list_owners(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the position of the list that it came from."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())

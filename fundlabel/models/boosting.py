@@ -11,7 +11,7 @@ some 50,000 for a hundred labels. Three choices bring that down to rounds + dept
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
@@ -37,6 +37,8 @@ MAX_NEWTON_STEP = 4.0
 MIN_PROBABILITY = 1e-15
 # Finished trees are added to the cached margins this often; in between, tasks apply them on the fly.
 PASSES_PER_CACHE_UPDATE = 12
+# So many margins stay in the processor's cache while tree after tree is added to them.
+_CACHED_MARGINS = 2**16
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,8 @@ class BoostedTrees(ArrayClassifier):
 
     @staticmethod
     def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        trees = zip(parameters["features"], parameters["thresholds"], parameters["leaves"])
-        return most_probable(_margins(np.ascontiguousarray(features.T), parameters["prior"], trees))
+        trees = zip(parameters["features"], parameters["cuts"], parameters["leaves"])
+        return most_probable(_margins(_binned(features, parameters["edges"]), parameters["prior"], trees))
 
 
 class _Booster:
@@ -147,7 +149,7 @@ class _Booster:
     def next_request(self) -> dict:
         """What tasks need for the next pass. Trees that will be split again name the features to try."""
         if len(self._trees) + len(self._growing) < self._rounds:
-            self._growing.append({"features": np.empty(0, np.intp), "cuts": np.empty(0, np.intp)})
+            self._growing.append({"features": np.empty(0, np.intp), "cuts": np.empty(0, np.uint8)})
         n_tried = math.ceil(FEATURE_SHARE_PER_LEVEL * self._n_features)
         for tree in self._growing:
             tree["is_full"] = len(tree["features"]) == self._n_splits
@@ -169,18 +171,23 @@ class _Booster:
             else:
                 choices, cuts = _best_splits(sums[i])
                 tree["features"] = np.append(tree["features"], tree["tried"][choices])
-                tree["cuts"] = np.append(tree["cuts"], cuts)
+                tree["cuts"] = np.append(tree["cuts"], cuts.astype(np.uint8))
         self._growing = [tree for tree in self._growing if not tree["is_full"]]
 
     def parameters(self, edges: np.ndarray) -> Parameters:
         features, cuts, leaves = map(np.stack, zip(*self._trees[: self.curve.best_round]))
-        return {"prior": self._prior, "features": features, "thresholds": edges[features, cuts], "leaves": leaves}
+        return {"prior": self._prior, "edges": edges, "features": features, "cuts": cuts, "leaves": leaves}
 
 
 def _bin_edges(features: np.ndarray) -> np.ndarray:
-    """Upper bin edges per feature. The minimum is one of them, so that even a lopsided indicator can be cut."""
-    quantiles = np.quantile(features, np.arange(BINS - 1) / (BINS - 1), axis=0, method="lower")
-    return np.vstack([quantiles, np.full(features.shape[1], np.inf)]).T
+    """Edges between the bins of each feature. The minimum is one, so even a lopsided indicator can be cut."""
+    return np.quantile(features, np.arange(BINS - 1) / (BINS - 1), axis=0, method="lower").T
+
+
+def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Bin numbers with one row per feature and one column per example."""
+    columns = np.ascontiguousarray(features.T)
+    return np.array([(column > own[:, None]).sum(0, np.uint8) for column, own in zip(columns, edges)])
 
 
 def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,9 +200,8 @@ def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pack(batch: pa.RecordBatch, edges: np.ndarray, targets: list[str]) -> dict:
     """Binned features by column and, per target, classes and two rows of weights: training and validation."""
-    columns = to_matrix(batch[FEATURES]).T
     total, held_back = batch["weight"].to_numpy(), batch["validation_weight"].to_numpy()
-    block = {"bins": np.array(list(map(np.searchsorted, edges, columns)), np.uint8), "targets": {}, "margins": {}}
+    block = {"bins": _binned(to_matrix(batch[FEATURES]), edges), "targets": {}, "margins": {}}
     for target in targets:
         classes = batch[index_column(target)].fill_null(-1).to_numpy()
         block["targets"][target] = classes.clip(min=0), np.array([total - held_back, held_back]) * (classes >= 0)
@@ -207,19 +213,28 @@ def _class_weights(block: dict, n_classes: dict[str, int]) -> Sums:
     return {target: np.bincount(classes, weights[0], n_classes[target]) for target, (classes, weights) in per_target}
 
 
-def _descend(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The node, numbered within the level below the last splits, that each row reaches."""
-    n_rows = columns.shape[1]
-    rows, nodes = np.arange(n_rows), np.zeros(n_rows, np.intp)
-    for _ in range(len(features).bit_length()):
-        nodes = 2 * nodes + 1 + (columns.take((features * n_rows).take(nodes) + rows) > cuts.take(nodes))
-    return nodes - len(features)
+def _descend(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The node below the last splits, numbered within its level, that each example reaches.
 
-
-def _margins(columns: np.ndarray, start: np.ndarray, trees) -> np.ndarray:
-    margins = np.broadcast_to(start, (columns.shape[1], start.shape[-1])).copy()
-    for features, cuts, leaves in trees:
-        margins += leaves.take(_descend(columns, features, cuts), axis=0)
+    Testing every split and folding the turns from the bottom up is plain byte arithmetic, and several times
+    faster than following each example's own path.
+    """
+    turns = bins[features] > cuts[:, None]
+    below = np.zeros((len(features) + 1, bins.shape[1]), np.min_scalar_type(len(features)))
+    for height in range(len(features).bit_length()):
+        left, right = below[0::2], below[1::2]
+        below = left + turns[len(left) - 1 : len(below) - 1] * (right + 2**height - left)
+    return below[0]
+
+
+def _margins(bins: np.ndarray, start: np.ndarray, trees: Iterable[tuple]) -> np.ndarray:
+    """Class margins per example: the start plus the leaf values of all trees."""
+    margins = np.broadcast_to(start, (bins.shape[1], start.shape[-1])).copy()
+    reached = [(leaves, _descend(bins, features, cuts)) for features, cuts, leaves in trees]
+    step = max(_CACHED_MARGINS // margins.shape[1], 1)
+    for rows in (slice(first, first + step) for first in range(0, len(margins), step)):
+        for leaves, nodes in reached:
+            margins[rows] += leaves.take(nodes[rows], axis=0)
     return margins
 
 
@@ -254,7 +269,7 @@ def _pass_statistics(block: dict, requests: dict[str, dict]) -> Sums:
                 sums[target, i] = np.array([membership @ gradients, membership @ curvatures], np.float64)
             else:
                 channels = np.vstack([tree["projection"] @ gradients.T, row_curvatures], dtype=np.float64)
-                sums[target, i] = _histograms(nodes * BINS + bins[tree["tried"]], channels, n_nodes)
+                sums[target, i] = _histograms(nodes * np.intp(BINS) + bins[tree["tried"]], channels, n_nodes)
     return sums
 
 

@@ -1,6 +1,5 @@
 """What all classifier families have in common."""
 
-import io
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
@@ -70,14 +69,11 @@ class ArrayClassifier(Classifier):
 
     def save(self, folder: Folder) -> None:
         for target, arrays in self.parameters.items():
-            content = io.BytesIO()
-            np.savez(content, **arrays)
-            folder.create(f"{target}.npz", content.getvalue())
+            folder.create_arrays(f"{target}.npz", arrays)
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        files = {name.removesuffix(".npz"): io.BytesIO(folder.read(name)) for name in folder.list()}
-        return cls({target: dict(np.load(content)) for target, content in files.items()})
+        return cls({name.removesuffix(".npz"): folder.read_arrays(name) for name in folder.list()})
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

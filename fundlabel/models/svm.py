@@ -2,24 +2,20 @@
 
 The kernel is approximated by its values at a few hundred landmarks (the Nystrom method; Williams and Seeger,
 2001), which makes the problem linear. MLlib's ``LinearSVC`` would then make its own passes for each of a
-hundred classes. Here one pass serves all classes of a target, and about twenty passes suffice.
+hundred classes. Here one pass serves all classes of all targets, and about twenty passes suffice.
 """
 
 from collections import deque
-from collections.abc import Callable
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import FEATURES
 from fundlabel.functions.matrices import squared_distances, to_matrix
 from fundlabel.models.blocks import CachedBlocks, Sums
-from fundlabel.models.classifier import ArrayClassifier, Parameters, fit_each_target
+from fundlabel.models.classifier import ArrayClassifier, Parameters
 from fundlabel.models.training_set import TrainingSet, index_column
 
 _REMEMBERED_STEPS = 10
@@ -42,26 +38,36 @@ class KernelSvm(ArrayClassifier):
     ) -> Self:
         """Minimise ``c`` times the summed squared hinge loss plus half the squared weights.
 
-        The kernel is ``exp(-gamma * squared distance)`` with gamma = 1 / (features x variance of all values).
+        The kernel is ``exp(-gamma * squared distance)``, where 1 / gamma is the number of features times the
+        variance of all feature values of the labelled rows.
         """
         landmarks = training.typical_features(n_landmarks, seed)
+        # The classes of all targets are the columns of one weight matrix.
+        ends = np.cumsum([len(training.labels[target]) for target in training.targets]).tolist()
+        columns = dict(zip(training.targets, map(slice, [0, *ends], ends)))
+
+        with CachedBlocks(training.examples, partial(_pack, targets=training.targets)) as blocks:
+            n_values, total, squares = blocks.sum(_value_moments)["moments"]
+            variance = squares / n_values - (total / n_values) ** 2
+            gamma = 1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0
 
-        def fit_target(examples: DataFrame, target: str) -> Parameters:
-            gamma = _kernel_width(examples)
             eigenvalues, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
-            kept = eigenvalues > _MIN_EIGENVALUE
-            basis = axes[:, kept] / np.sqrt(eigenvalues[kept])
-            pack = partial(_pack, classes=index_column(target), landmarks=landmarks, gamma=gamma, basis=basis)
-            with CachedBlocks(training.examples.dropna(subset=index_column(target)), pack) as blocks:
-                weights = _minimise(blocks, len(training.labels[target]), c, max_passes, tolerance)
-            return {
-                "landmarks": landmarks,
-                "gamma": np.array(gamma),
-                "weights": basis @ weights[:-1],
-                "intercepts": weights[-1],
+            basis = (axes / np.sqrt(eigenvalues.clip(_MIN_EIGENVALUE)))[:, eigenvalues > _MIN_EIGENVALUE]
+            blocks.update(partial(_in_kernel_space, landmarks=landmarks, gamma=gamma, basis=basis))
+
+            # On uncorrelated axes, a diagonal is a good first guess at the curvature.
+            moments = blocks.sum(_second_moments)
+            spreads, rotation = np.linalg.eigh(moments["products"] / moments["n_rows"])
+            blocks.update(partial(_rotated, rotation=rotation.astype(np.float32)))
+            weights = rotation @ _minimise(blocks, columns, spreads.clip(0), c, max_passes, tolerance)
+
+        kernel = {"landmarks": landmarks, "gamma": np.array(gamma)}
+        return cls(
+            {
+                target: {**kernel, "weights": basis @ weights[:-1, own], "intercepts": weights[-1, own]}
+                for target, own in columns.items()
             }
-
-        return cls(fit_each_target(training, fit_target))
+        )
 
     @staticmethod
     def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, None]:
@@ -70,24 +76,26 @@ class KernelSvm(ArrayClassifier):
 
 
 def _kernel(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(-gamma * squared_distances(features, landmarks))
+    exponents = squared_distances(features, landmarks)
+    exponents *= -gamma
+    return np.exp(exponents, out=exponents)
 
 
-def _kernel_width(examples: DataFrame) -> float:
-    moments = Summarizer.metrics("mean", "normL2").summary(F.col("features"), F.col("weight"))
-    (means, norms), n_rows = examples.agg(moments, F.sum("weight")).first()
-    variance = np.mean(norms.toArray() ** 2) / n_rows - np.mean(means.toArray()) ** 2
-    return float(1 / (len(means) * variance)) if variance > 0 else 1.0
+def _pack(batch: pa.RecordBatch, targets: list[str]) -> dict:
+    """Features, classes per target (-1 for none), and weights, which are 0 for rows without any label."""
+    classes = {target: batch[index_column(target)].fill_null(-1).to_numpy() for target in targets}
+    weights = batch["weight"].to_numpy() * (np.max(list(classes.values()), axis=0) >= 0)
+    return {"features": to_matrix(batch[FEATURES]), "classes": classes, "weights": weights.astype(np.float32)}
 
 
-def _pack(batch: pa.RecordBatch, classes: str, landmarks: np.ndarray, gamma: float, basis: np.ndarray) -> dict:
-    """Kernel features with a constant for the intercept, and each example's class and weight."""
-    features = _kernel(to_matrix(batch[FEATURES]), landmarks, gamma) @ basis
-    return {
-        "features": np.hstack([features, np.ones((len(features), 1))], dtype=np.float32),
-        "classes": batch[classes].to_numpy(),
-        "weights": batch["weight"].to_numpy().astype(np.float32),
-    }
+def _value_moments(block: dict) -> Sums:
+    return {"moments": np.array([block["weights"] @ (block["features"] ** n).sum(axis=1) for n in range(3)])}
+
+
+def _in_kernel_space(block: dict, landmarks: np.ndarray, gamma: float, basis: np.ndarray) -> dict:
+    """Kernel features, with a constant for the intercept."""
+    features = _kernel(block["features"], landmarks, gamma) @ basis
+    return {**block, "features": np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)}
 
 
 def _second_moments(block: dict) -> Sums:
@@ -95,36 +103,50 @@ def _second_moments(block: dict) -> Sums:
     return {"products": (scaled.T @ scaled).astype(float), "n_rows": block["weights"].sum(dtype=float)}
 
 
-def _hinge_statistics(block: dict, weights: np.ndarray) -> Sums:
+def _rotated(block: dict, rotation: np.ndarray) -> dict:
+    return {**block, "features": block["features"] @ rotation}
+
+
+def _hinge_statistics(block: dict, weights: np.ndarray, columns: dict[str, slice]) -> Sums:
     """Per class: the squared hinge loss, its gradient, and the number of rows inside the margin."""
-    signs = np.where(block["classes"][:, None] == np.arange(weights.shape[1]), np.float32(1), np.float32(-1))
-    shortfalls = np.maximum(1 - signs * (block["features"] @ weights), 0)
-    weighted = shortfalls * block["weights"][:, None]
+    features, row_weights = block["features"], block["weights"]
+    signs = np.zeros((len(features), weights.shape[1]), np.float32)
+    for target, classes in block["classes"].items():
+        labelled = np.flatnonzero(classes >= 0)
+        signs[labelled, columns[target]] = -1
+        signs[labelled, columns[target].start + classes[labelled]] = 1
+    shortfalls = np.maximum(signs * (signs - features @ weights), 0)
+    weighted = shortfalls * row_weights[:, None]
     return {
         "loss": (weighted * shortfalls).sum(axis=0, dtype=float),
-        "gradient": -2 * (block["features"].T @ (weighted * signs)).astype(float),
-        "n_inside": (block["weights"] @ np.sign(shortfalls)).astype(float),
+        "gradient": -2 * (features.T @ (weighted * signs)),
+        "n_inside": row_weights @ np.sign(shortfalls),
     }
 
 
-def _minimise(blocks: CachedBlocks, n_classes: int, c: float, max_passes: int, tolerance: float) -> np.ndarray:
+def _minimise(
+    blocks: CachedBlocks,
+    columns: dict[str, slice],
+    spreads: np.ndarray,
+    c: float,
+    max_passes: int,
+    tolerance: float,
+) -> np.ndarray:
     """L-BFGS on all classes side by side. Each column has its own history and step length."""
-    moments = blocks.sum(_second_moments)
-    spreads, axes = np.linalg.eigh(moments["products"] / moments["n_rows"])
-
-    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        sums = blocks.sum(partial(_hinge_statistics, weights=weights.astype(np.float32)))
-        return weights, c * sums["loss"] + _dot(weights, weights) / 2, c * sums["gradient"] + weights, sums["n_inside"]
 
-    def inverse_curvature(vectors: np.ndarray, n_inside: np.ndarray) -> np.ndarray:
-        """As if the rows inside each class's margin were spread like all rows."""
-        return axes @ (axes.T @ vectors / (2 * c * np.outer(spreads.clip(min=0), n_inside) + 1))
+    def evaluate(weights: np.ndarray) -> list[np.ndarray]:
+        sums = blocks.sum(partial(_hinge_statistics, weights=weights.astype(np.float32), columns=columns))
+        # As if the rows inside each class's margin were spread like all rows.
+        curvature = 2 * c * np.outer(spreads, sums["n_inside"]) + 1
+        loss = c * sums["loss"] + _dot(weights, weights) / 2
+        return [weights, loss, c * sums["gradient"] + weights, curvature]
 
-    state = evaluate(np.zeros((len(axes), n_classes)))
+    n_classes = max(own.stop for own in columns.values())
+    state = evaluate(np.zeros((len(spreads), n_classes)))
     history, lengths = deque(maxlen=_REMEMBERED_STEPS), np.ones(n_classes)
     for _ in range(max_passes):
-        weights, loss, gradient, n_inside = state
-        direction = _newton_direction(gradient, history, partial(inverse_curvature, n_inside=n_inside))
+        weights, loss, gradient, curvature = state
+        direction = _newton_direction(gradient, curvature, history)
         if _dot(gradient, direction).sum() <= tolerance * loss.sum():
             break
         trial = new_weights, new_loss, new_gradient, _ = evaluate(weights - lengths * direction)
@@ -135,16 +157,16 @@ def _minimise(blocks: CachedBlocks, n_classes: int, c: float, max_passes: int, t
     return state[0]
 
 
-def _newton_direction(gradient: np.ndarray, history: deque, first_guess: Callable) -> np.ndarray:
+def _newton_direction(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion of L-BFGS (Nocedal, 1980), column by column."""
-    direction, shares, scale = gradient.copy(), [], 1.0
+    direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(_ratio(_dot(step, direction), _dot(step, change)))
         direction -= shares[-1] * change
+    direction /= curvature
     if history:
         step, change = history[-1]
-        scale = _ratio(_dot(step, change), _dot(change, first_guess(change))).clip(min=0)
-    direction = scale * first_guess(direction)
+        direction *= _ratio(_dot(step, change), _dot(change, change / curvature)).clip(0)
     for (step, change), share in zip(history, reversed(shares)):
         direction += step * (share - _ratio(_dot(change, direction), _dot(step, change)))
     return direction

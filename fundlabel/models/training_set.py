@@ -15,10 +15,10 @@ from fundlabel.features.embedding import TOKENS, WordVectors
 from fundlabel.features.featurizer import FEATURES, Featurizer
 from fundlabel.features.indicators import Indicators
 from fundlabel.features.word_vectors import cooccurrence_vectors
-from fundlabel.functions.matrices import to_matrix
 from fundlabel.functions.text import word_tokens
 from fundlabel.functions.vectors import position_in
 from fundlabel.operators.labels import label_dictionary
+from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import TARGETS, TEXT, require_columns
 
@@ -114,9 +114,7 @@ class TrainingSet:
 
     def typical_features(self, about: int, seed: int) -> np.ndarray:
         """The features of about so many random examples, to place bin edges or kernel landmarks by."""
-        lot = F.shiftrightunsigned(F.xxhash64(F.lit("typical"), F.lit(seed), "row_id"), 1) / 2.0**63
-        drawn = self.examples.where(lot <= about / self.n_examples).select("row_id", FEATURES)
-        return to_matrix(drawn.toArrow().sort_by("row_id")[FEATURES])
+        return typical_vectors(self.examples, FEATURES, "row_id", about / self.n_examples, seed)
 
 
 def _label_lists(records: DataFrame, targets: Sequence[str]) -> dict[str, list[str]]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlabel.runtime import local_table
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_LANE = 500_000
@@ -49,13 +51,11 @@ def assign_lanes(
     are copied to each lane. Other keys have a single lane. The list of crowded keys is bounded so that it can
     be broadcast; a key that misses it holds less than ``1 / MAX_CROWDED_KEYS`` of the rows.
     """
-    crowded = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-    )
+    loads = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    busiest = loads.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).head(MAX_CROWDED_KEYS)
+    if not busiest:
+        return rows.withColumn(LANE, F.lit(0)), lookup.withColumn(LANE, F.lit(0))
+    crowded = local_table(rows.sparkSession, busiest, loads.schema)
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:

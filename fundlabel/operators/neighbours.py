@@ -1,233 +1,138 @@
 """A k-nearest-neighbour join between two tables of vectors, neither of which has to fit anywhere.
 
-It follows Lu, Shen, Chen and Ooi (2012). k-means cuts the *points* into cells, and cells are laid end to end
-into blocks of bounded size. A query first searches its own cell, which bounds the distance to its k-th
-neighbour. It then visits only those cells whose border lies within that bound. Both steps are a cogroup on
+It follows Lu, Shen, Chen and Ooi (2012). k-means cuts the *points* into cells, and the cells are laid end to
+end into blocks of bounded size. A query first looks into its own cell, which bounds the distance to its k-th
+neighbour. It then searches only those cells whose border lies within that bound. Both steps are a cogroup on
 block, split into lanes where many queries want the same block.
 
-A point is a distinct vector. Its ``members`` are the rows that share it, as structs with at least ``pool`` and
-``row_id``; no more than k per pool can ever be chosen, so a crowd of equal rows is one small point. Pools are
-separate sets of candidates, numbered from 0, that are searched at once.
+A point is a distinct vector. Its ``members`` are the rows that share it, as structs with at least ``pool``
+and ``row_id``; no more than k per pool can ever be chosen, so a crowd of equal rows is one small point. Pools
+are separate sets of candidates that are searched at once.
 """
 
-import io
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundlabel.functions.matrices import squared_distances, to_matrix
+from fundlabel.functions.matrices import to_matrix
+from fundlabel.operators.cells import Layout, nearest_centre, nearest_members, place_centres, plan_visits
 from fundlabel.operators.joins import LANE, assign_lanes
 from fundlabel.operators.ranking import top_per_group
+from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import materialize
 from fundlabel.storage.filesystem import Folder
 
-DISTANCE_DECIMALS = 6
 MAX_CELLS = 1_024
 MIN_BLOCK_POINTS = 2_048
 MAX_BLOCK_POINTS = 65_536
 QUERIES_PER_LANE = 32_768
-
-_PAIRS_PER_STEP = 2**20
-_UNBOUNDED = 1e100
-# Covers rounding in distances and in the assignment of points to cells.
-_SLACK = 2 * 10.0**-DISTANCE_DECIMALS
+# Cells only steer the search and cannot change an exact result, so a few points each suffice to place them.
+_POINTS_PER_CENTRE = 32
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with their ``cell`` and ``block``; the cells' centres; and each cell's first and last block."""
+    """Points with their ``cell`` and ``block``, and the layout that gave them these."""
 
     points: DataFrame
-    centres: np.ndarray
-    cell_blocks: np.ndarray
-    pools: np.ndarray
+    layout: Layout
+    n_pools: int
     k: int
 
     @classmethod
     def build(cls, points: DataFrame, k: int, block_points: int | None = None, seed: int = 42) -> Self:
         """Index a table of ``vector`` and ``members``."""
         points = materialize(points.select("vector", "members"))
-        pools = F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.array_distinct("members.pool")))))
-        n_points, pools = points.agg(F.count("*"), F.sort_array(pools)).first()
-        centres = _cell_centres(points, min(math.isqrt(n_points) // 2, MAX_CELLS), seed)
-        points = materialize(points.withColumn("cell", _nearest_cell(centres)))
+        pools = F.array_distinct(F.flatten(F.collect_set(F.array_distinct("members.pool"))))
+        n_points, n_pools = points.agg(F.count("*"), F.size(pools)).first()
+        n_cells = min(math.isqrt(n_points) // 2 + 1, MAX_CELLS)
+        share = _POINTS_PER_CENTRE * n_cells / max(n_points, 1)
+        centres = place_centres(typical_vectors(points, "vector", "members", share, seed), n_cells)
 
-        sizes = np.zeros(len(centres), np.int64)
+        points = materialize(points.withColumn("cell", _nearest_cell(centres)))
+        sizes = np.ones(len(centres), np.int64)
         for cell, size in points.groupBy("cell").count().collect():
             sizes[cell] = size
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        block_points = block_points or min(max(math.ceil(n_points / cores), MIN_BLOCK_POINTS), MAX_BLOCK_POINTS)
-        starts = sizes.cumsum() - sizes
-        # A point takes a random slot in its cell's stretch, so a large cell spreads over several blocks.
-        slot = _of_cell(starts) + F.pmod(F.xxhash64("members"), _of_cell(sizes))
-        cell_blocks = np.column_stack([starts, starts + sizes - 1]) // block_points
-        points = points.withColumn("block", F.floor(slot / block_points))
-        return cls(points, centres, cell_blocks, np.array(pools, np.int64), k)
-
-    def search(self, queries: DataFrame, reach: float = 1.0, queries_per_lane: int = QUERIES_PER_LANE) -> DataFrame:
+        per_core = math.ceil(n_points / points.sparkSession.sparkContext.defaultParallelism)
+        block_points = block_points or min(max(per_core, MIN_BLOCK_POINTS), MAX_BLOCK_POINTS)
+        layout = Layout(centres, sizes, block_points)
+        return cls(points.withColumn("block", _block_in_cell(layout, "members")), layout, n_pools, k)
+
+    def search(
+        self, queries: DataFrame, reach: float = 1.0, queries_per_lane: int = QUERIES_PER_LANE
+    ) -> DataFrame:
         """For each distinct ``key`` and its ``vector``, the k nearest members of every pool.
 
-        Rows have ``key``, ``pool``, ``rank_no``, ``member`` and the rounded Euclidean ``distance``; ties go to the
-        smaller ``row_id``. With ``reach`` 1 the result is exact. A smaller one skips cells whose border lies
-        beyond that share of the bound, which in many dimensions seldom hold a neighbour.
+        Rows have ``key``, ``pool``, ``rank_no``, ``member`` and the rounded Euclidean ``distance``; ties go
+        to the smaller ``row_id``. With ``reach`` 1 the result is exact. A smaller one skips cells whose
+        border lies beyond that share of the bound, which in many dimensions seldom hold a neighbour.
         """
-        homed = materialize(queries.select("key", "vector", _nearest_cell(self.centres).alias("cell")))
-        home_blocks = F.sequence(_of_cell(self.cell_blocks[:, 0]), _of_cell(self.cell_blocks[:, 1]))
-        first = homed.withColumns({"bound": F.lit(_UNBOUNDED), "blocks": home_blocks})
-        at_home = materialize(self._nearest(self._visit(first, _home_cell, queries_per_lane)))
-
-        kth = at_home.where(F.col("rank_no") == self.k).groupBy("key")
-        bounds = kth.agg(F.when(F.count("*") == len(self.pools), F.max("distance")).alias("bound"))
-        bounded = homed.join(bounds, "key", "left").fillna({"bound": _UNBOUNDED})
-        cells_in_reach = partial(_cells_in_reach, centres=self.centres, reach=reach)
-        second = materialize(bounded.withColumn("blocks", _blocks_in_reach(cells_in_reach, self.cell_blocks)))
-        elsewhere = self._visit(second, cells_in_reach, queries_per_lane)
-        return self._nearest(at_home.drop("rank_no").unionByName(elsewhere))
+        key_type = queries.schema["key"].dataType.simpleString()
+        member_type = self.points.schema["members"].dataType.elementType.simpleString()
+        queries = queries if self.n_pools else queries.limit(0)
+        homed = queries.select("key", "vector", _nearest_cell(self.layout.centres).alias("cell"))
+        bounded = self._visit(
+            materialize(homed).withColumn("block", _block_in_cell(self.layout, "key")),
+            partial(plan_visits, layout=self.layout, n_pools=self.n_pools, k=self.k, reach=reach),
+            f"key {key_type}, vector array<double>, cell int, bound double, blocks array<bigint>",
+            queries_per_lane,
+        )
+        found = self._visit(
+            materialize(bounded).withColumn("block", F.explode("blocks")).drop("blocks"),
+            partial(nearest_members, layout=self.layout, k=self.k, reach=reach),
+            f"key {key_type}, member {member_type}, distance double",
+            queries_per_lane,
+        )
+        found = found.withColumn("pool", F.col("member.pool"))
+        return top_per_group(found, ["key", "pool"], ["distance", "member.row_id"], self.k)
 
     def save(self, folder: Folder) -> None:
         self.points.write.parquet(f"{folder.path}/points")
-        content = io.BytesIO()
-        np.savez(content, centres=self.centres, cell_blocks=self.cell_blocks, pools=self.pools, k=self.k)
-        folder.create("cells.npz", content.getvalue())
+        folder.create_arrays("layout.npz", {**vars(self.layout), "n_pools": self.n_pools, "k": self.k})
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        cells = np.load(io.BytesIO(folder.read("cells.npz")))
+        saved = folder.read_arrays("layout.npz")
+        layout = Layout(saved["centres"], saved["sizes"], int(saved["block_points"]))
         points = folder.spark.read.parquet(f"{folder.path}/points")
-        return cls(points, cells["centres"], cells["cell_blocks"], cells["pools"], int(cells["k"]))
-
-    def _visit(self, queries: DataFrame, wanted_cells, queries_per_lane: int) -> DataFrame:
-        """Send each query to its ``blocks`` and return the nearest members that each of them holds."""
-        visits = queries.withColumn("block", F.explode("blocks")).drop("blocks")
-        visits, points = assign_lanes(visits, self.points, ["block"], F.xxhash64("key"), queries_per_lane)
-        schema = (
-            StructType([queries.schema["key"]])
-            .add("member", self.points.schema["members"].dataType.elementType)
-            .add("distance", "double")
-            .toNullable()
-        )
-        k, arrow_schema = self.k, to_arrow_schema(schema)
+        return cls(points, layout, int(saved["n_pools"]), int(saved["k"]))
 
-        def search_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
-            if not visitors.num_rows or not block.num_rows:
-                return arrow_schema.empty_table()
-            return _nearest_members(visitors, block, wanted_cells, k).cast(arrow_schema)
-
-        # Fresh aliases let Spark tell the sides apart when both derive from one table.
-        left, right = (side.toDF(*side.columns).groupBy("block", LANE) for side in (visits, points))
-        return left.cogroup(right).applyInArrow(search_block, schema).withColumn("pool", F.col("member.pool"))
-
-    def _nearest(self, found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["key", "pool"], ["distance", "member.row_id"], self.k)
+    def _visit(
+        self, visits: DataFrame, work: Callable[..., pa.Table], schema: str, queries_per_lane: int
+    ) -> DataFrame:
+        """Apply ``work`` to every lane's queries together with the points of the block that they visit."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+        def visit_block(queries: pa.Table, points: pa.Table) -> pa.Table:
+            return work(queries, points).cast(arrow_schema) if len(queries) else arrow_schema.empty_table()
 
-def _cell_centres(points: DataFrame, n_cells: int, seed: int) -> np.ndarray:
-    if n_cells < 2:
-        return np.array([row.vector for row in points.head(1)] or [[]])
-    # Cells only steer the search, so a rough clustering will do.
-    clustering = KMeans(k=n_cells, initMode="random", maxIter=4, seed=seed, solver="block")
-    return np.array(clustering.fit(points.select(array_to_vector("vector").alias("features"))).clusterCenters())
-
-
-def _of_cell(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("cell")]
+        sides = assign_lanes(visits, self.points, ["block"], F.xxhash64(F.lit(LANE), "key"), queries_per_lane)
+        # Fresh aliases let Spark tell the sides apart when both derive from one table.
+        left, right = (side.toDF(*side.columns).groupBy("block", LANE) for side in sides)
+        return left.cogroup(right).applyInArrow(visit_block, schema)
 
 
 def _nearest_cell(centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def nearest_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(squared_distances(to_matrix(vectors), centres).argmin(axis=1), pa.int32())
+        return pa.array(nearest_centre(to_matrix(vectors), centres), pa.int32())
 
     return nearest_cell("vector") if len(centres) > 1 else F.lit(0)
 
 
-def _home_cell(vectors: np.ndarray, homes: np.ndarray, bounds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return homes[:, None] == cells
-
-
-def _cells_in_reach(
-    vectors: np.ndarray, homes: np.ndarray, bounds: np.ndarray, cells: np.ndarray, centres: np.ndarray, reach: float
-) -> np.ndarray:
-    """Per query and other cell, whether the plane halfway between that cell and its own is within reach."""
-    to_home = ((vectors - centres[homes]) ** 2).sum(axis=1, keepdims=True)
-    gaps = np.sqrt(squared_distances(centres, centres[cells]))[homes]
-    radii = reach * bounds[:, None] + _SLACK
-    in_reach = squared_distances(vectors, centres[cells]) - to_home <= 2 * radii * gaps + _SLACK
-    return in_reach & (homes[:, None] != cells)
-
-
-def _blocks_in_reach(wanted_cells, cell_blocks: np.ndarray) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def blocks_in_reach(vectors: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
-        wanted = wanted_cells(to_matrix(vectors), homes.to_numpy(), bounds.to_numpy(), np.arange(len(cell_blocks)))
-        visited = np.zeros((len(vectors), cell_blocks.max() + 1), bool)
-        for cell, (first, last) in enumerate(cell_blocks):
-            visited[wanted[:, cell], first : last + 1] = True
-        offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-
-    no_blocks = F.array().cast("array<bigint>")
-    return blocks_in_reach("vector", "cell", "bound") if len(cell_blocks) > 1 else no_blocks
-
-
-def _nearest_members(queries: pa.Table, points: pa.Table, wanted_cells, k: int) -> pa.Table:
-    """Per query and pool, the k nearest members among the wanted cells of one block."""
-    query_vectors, point_vectors = to_matrix(queries["vector"]), to_matrix(points["vector"])
-    bounds, point_cells = queries["bound"].to_numpy(), points["cell"].to_numpy()
-    members = points["members"].combine_chunks()
-    pools, member_pools = np.unique(members.flatten().field("pool").to_numpy(), return_inverse=True)
-    in_pool = np.zeros((len(pools), len(members)), bool)
-    in_pool[member_pools, _owners(members)] = True
-
-    cells = np.unique(point_cells)
-    wanted = wanted_cells(query_vectors, queries["cell"].to_numpy(), bounds, cells)
-    pairs = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    for cell, is_visitor in zip(cells, wanted.T):
-        residents, visitors = np.flatnonzero(point_cells == cell), np.flatnonzero(is_visitor)
-        resident_vectors, step = point_vectors[residents], max(_PAIRS_PER_STEP // len(residents), 1)
-        for some in (visitors[start : start + step] for start in range(0, len(visitors), step)):
-            i, j = _shortlist(query_vectors[some], bounds[some], resident_vectors, in_pool[:, residents], k)
-            distances = np.linalg.norm(query_vectors[some[i]] - resident_vectors[j], axis=1)
-            pairs.append((some[i], residents[j], distances.round(DISTANCE_DECIMALS)))
-
-    pair_queries, pair_points, pair_distances = map(np.concatenate, zip(*pairs))
-    shortlisted = members.take(pair_points)
-    found, pair = shortlisted.flatten(), _owners(shortlisted)
-    contests = pair_queries[pair] * (pools.max() + 1) + found.field("pool").to_numpy()
-    order = np.lexsort((found.field("row_id").to_numpy(), pair_distances[pair], contests))
-    best = order[np.arange(len(order)) - np.searchsorted(contests[order], contests[order]) < k]
-    keys = queries["key"].take(pair_queries[pair[best]])
-    return pa.table({"key": keys, "member": found.take(best), "distance": pair_distances[pair[best]]})
-
-
-def _shortlist(
-    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, in_pool: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that may be among a query's k nearest, judged in single precision with room for its error."""
-    queries, points = queries.astype(np.float32), points.astype(np.float32)
-    rough = squared_distances(queries, points)
-    magnitudes = np.einsum("ij,ij->i", queries, queries) + np.einsum("ij,ij->i", points, points).max()
-    errors = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps) * magnitudes.astype(float)
-    close = np.flatnonzero(rough.min(axis=1) <= (bounds + _SLACK) ** 2 + errors)
-    rough, limits, errors = rough[close], bounds[close], errors[close]
-    if in_pool.sum(axis=1).min() >= k:
-        kth = np.max([np.partition(rough.compress(pool, axis=1), k - 1)[:, k - 1] for pool in in_pool], axis=0)
-        limits = np.minimum(limits, np.sqrt(kth + errors))
-    i, j = np.nonzero(rough <= ((limits + _SLACK) ** 2 + errors)[:, None])
-    return close[i], j
-
-
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    """For each element of the flattened lists, the list that it came from."""
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+def _block_in_cell(layout: Layout, identity: str) -> Column:
+    """The block of a random place in the row's cell, so that a large cell spreads over all its blocks."""
+    start, size = (
+        F.get(F.from_json(F.lit(str(values.tolist())), "array<bigint>"), "cell")
+        for values in (layout.starts, layout.sizes)
+    )
+    return F.floor((start + F.pmod(F.xxhash64(identity), size)) / layout.block_points)

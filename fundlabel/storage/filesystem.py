@@ -1,7 +1,10 @@
 """Small files and listings on whatever file system a path names, through Spark's Hadoop client."""
 
+import io
 import uuid
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +46,14 @@ class Folder:
             stream.close()
         self.move(hidden, name)
 
+    def read_arrays(self, name: str) -> dict[str, np.ndarray]:
+        return dict(np.load(io.BytesIO(self.read(name))))
+
+    def create_arrays(self, name: str, arrays: Mapping[str, np.ndarray]) -> None:
+        content = io.BytesIO()
+        np.savez(content, **arrays)
+        self.create(name, content.getvalue())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. Raises ``FileExistsError`` rather than replace another."""
         target = self._locate(new_name)

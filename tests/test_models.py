@@ -69,6 +69,11 @@ def test_a_single_label_is_always_predicted_and_no_label_gives_nulls(spark, trai
     assert list(bundle.score_one("bank").values()) == ["S11", None, confidence, None]
 
 
+def test_nearest_neighbours_without_any_candidate_give_nulls(spark, line_vectors):
+    bundle = ModelBundle.fit(on_a_line(spark, line_vectors, [("left", None)]), "knn")
+    assert bundle.score_one("left") == {"kind_pred": None, "kind_confidence": None}
+
+
 @pytest.mark.parametrize("family", ["xg_boost", "knn"])
 def test_attributes_are_saved_with_the_bundle_and_required_for_scoring(spark, training, family, tmp_path):
     records = toy_records(spark).withColumn("sector", F.coalesce("maturity", F.lit("none")))

@@ -22,8 +22,8 @@ def vote(labels: list[str], order: list[str]) -> tuple[str, float]:
     return winner, votes[winner] / len(labels)
 
 
-@pytest.mark.parametrize("sparse_pool_size", [2, 40])
-def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size):
+@pytest.mark.parametrize(("sparse_pool_size", "block_points"), [(2, 35), (40, 35), (300, 100), (300, 2)])
+def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, block_points):
     draw = np.random.default_rng(3)
     # Points on a coarse grid make for many equal distances.
     vectors, queries = draw.integers(9, size=(600, 3)) / 3, draw.integers(-2, 20, size=(150, 3)) / 6
@@ -33,7 +33,7 @@ def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size):
         for row_id, vector in enumerate(vectors.tolist())
     ]
     schema = "vector array<double>, members array<struct<pool: int, row_id: bigint>>"
-    index = NeighbourIndex.build(local_table(spark, points, schema), k=4, block_points=35)
+    index = NeighbourIndex.build(local_table(spark, points, schema), k=4, block_points=block_points)
     found = index.search(local_table(spark, enumerate(queries.tolist()), "key int, vector array<double>"), 1.0, 20)
 
     expected = []

@@ -59,7 +59,7 @@ class ArrayClassifier(Classifier):
     def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
         parameters, predict = self.parameters, self.predict
 
-        @F.arrow_udf(", ".join(f"{target} struct<index: int, confidence: double>" for target in parameters))
+        @F.arrow_udf(", ".join(f"`{target}` struct<index: int, confidence: double>" for target in parameters))
         def verdicts(features: pa.Array) -> pa.Array:
             matrix = to_matrix(features)
             per_target = [_verdict_array(*predict(arrays, matrix)) for arrays in parameters.values()]

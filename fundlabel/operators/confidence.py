@@ -77,7 +77,7 @@ def confidence_quantiles(
     """Estimated quantiles of the confidences, from one mergeable summary per group."""
     quantiles = F.percentile_approx("confidence", [pct / 100 for pct in quantiles_pct], QUANTILE_ACCURACY)
     summaries = (
-        outcomes(scored, by, targets)
+        outcomes(scored, by, targets, ["confidence"])
         .where(F.col("confidence").isNotNull())
         .groupBy(*by, "target_name")
         .agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))

@@ -21,19 +21,25 @@ WELL_SUPPORTED_ABOVE = 10
 FAILING_BELOW = 0.5
 
 
-def outcomes(scored: DataFrame, keep: Sequence[str] = (), targets: Sequence[str] = TARGETS) -> DataFrame:
-    """One row per scored row and target: ``target_name``, ``actual``, ``predicted`` and ``confidence``."""
+def outcomes(
+    scored: DataFrame,
+    keep: Sequence[str] = (),
+    targets: Sequence[str] = TARGETS,
+    fields: Sequence[str] = ("actual", "predicted", "confidence"),
+) -> DataFrame:
+    """One row per scored row and target, with ``target_name`` and that target's ``fields``.
+
+    Spark reads every field that is named here, used or not. Records without labels have a null ``actual``.
+    """
     present = set(scored.columns)
 
     def outcome(target: str) -> Column:
-        actual = F.col(target) if target in present else F.lit(None).cast("string")
-        confidence = F.col(f"{target}_confidence") if f"{target}_confidence" in present else F.lit(None)
-        return F.struct(
-            F.lit(target).alias("target_name"),
-            actual.alias("actual"),
-            F.col(f"{target}_pred").alias("predicted"),
-            confidence.cast("double").alias("confidence"),
-        )
+        values = {
+            "actual": F.col(target) if target in present else F.lit(None).cast("string"),
+            "predicted": F.col(f"{target}_pred"),
+            "confidence": F.col(f"{target}_confidence"),
+        }
+        return F.struct(F.lit(target).alias("target_name"), *(values[name].alias(name) for name in fields))
 
     return scored.select(*keep, F.inline(F.array(*map(outcome, targets))))
 
@@ -45,7 +51,7 @@ def is_correct() -> Column:
 
 def checked_outcomes(scored: DataFrame, keep: Sequence[str] = (), targets: Sequence[str] = TARGETS) -> DataFrame:
     """The outcomes that have both labels."""
-    return outcomes(scored, keep, targets).where(is_correct().isNotNull())
+    return outcomes(scored, keep, targets, ["actual", "predicted"]).where(is_correct().isNotNull())
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = (), targets: Sequence[str] = TARGETS) -> DataFrame:

@@ -9,7 +9,7 @@ from fundlabel.functions.text import word_tokens
 from fundlabel.operators.joins import join_lookup
 from fundlabel.operators.labels import LABEL_KEY, by_label
 from fundlabel.operators.ranking import number_rows, top_per_group
-from fundlabel.runtime import materialize
+from fundlabel.runtime import local_table, materialize
 from fundlabel.schema import TARGETS, TEXT
 
 TOP_TOKENS = 5
@@ -71,30 +71,9 @@ def estimate_vocabulary(records: DataFrame, targets: Sequence[str] = TARGETS, te
     occurrences = records.select(
         *targets, F.lit("all").alias("all"), F.explode_outer(word_tokens(text)).alias("token")
     )
-    sizes = (
-        by_label(occurrences, ["token"], [*targets, "all"])
-        .unionByName(records.sparkSession.sql("SELECT 'all' AS target_name, 'all' AS label"), True)
-        .groupBy(*LABEL_KEY)
-    )
+    # This row, without a token, gives even an empty table its total.
+    total = local_table(records.sparkSession, [("all", "all")], "target_name string, label string")
+    labelled = by_label(occurrences, ["token"], [*targets, "all"])
+    sizes = labelled.unionByName(total, allowMissingColumns=True).groupBy(*LABEL_KEY)
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("token", SKETCH_REGISTER_BITS))
     return sizes.agg(F.count("token").alias("n_tokens"), distinct.alias("n_distinct_estimate"))
-
-
-def token_coverage(records: DataFrame, vocabulary: DataFrame, group: str, text: str = TEXT) -> DataFrame:
-    """Per group, how much of its text a vocabulary knows, and how many records hold no known token."""
-    occurrences = records.select("row_id", group, F.explode_outer(word_tokens(text)).alias("token"))
-    marked = occurrences.join(vocabulary.select("token", F.lit(True).alias("known")), "token", "left")
-    per_record = marked.groupBy("row_id", group).agg(
-        F.count("known").alias("n_known"),
-        F.collect_list(F.when(F.col("known").isNull(), F.col("token"))).alias("unknown"),
-    )
-    # A null token stands for the record itself, beside one row for each of its unknown tokens.
-    rows = per_record.select(group, "n_known", F.explode(F.array_append("unknown", None)).alias("token"))
-    is_record = F.col("token").isNull()
-    return rows.groupBy(group).agg(
-        F.count_if(is_record).alias("n_records"),
-        F.sum(F.when(is_record, F.col("n_known")).otherwise(1)).alias("n_tokens"),
-        F.count("token").alias("n_unknown"),
-        F.count_distinct("token").alias("n_distinct_unknown"),
-        F.count_if(is_record & (F.col("n_known") == 0)).alias("n_blind"),
-    )

@@ -13,7 +13,15 @@ from fundlabel.operators.ranking import number_rows
 from fundlabel.plans.scoring import export_predictions, log_evaluation
 from fundlabel.runtime import materialize, spread
 from fundlabel.schema import TARGETS, TEXT
-from fundlabel.sources.files import CHANNELS, FORMATS, accepted_records, decode_files, list_files, rejected_files
+from fundlabel.sources.files import (
+    CHANNELS,
+    FORMATS,
+    accepted_records,
+    decode_files,
+    list_files,
+    rejected_files,
+    spread_large_files,
+)
 from fundlabel.sources.tables import SCHEMAS
 from fundlabel.storage.metrics_log import MetricsLog
 from fundlabel.storage.versions import new_part_name
@@ -78,7 +86,7 @@ def read_dataset(
     if skipped := rejected_files(chunks).head(_REJECTIONS_LOGGED):
         examples = "; ".join(f"{file.file_name} ({file.reason})" for file in skipped)
         logger.warning("Some files in %s were skipped, such as: %s", path, examples)
-    return accepted_records(chunks)
+    return accepted_records(spread_large_files(chunks))
 
 
 def with_row_ids(file_records: DataFrame) -> DataFrame:

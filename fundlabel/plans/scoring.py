@@ -8,7 +8,7 @@ from fundlabel.operators.metrics import performance_line, quality
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import prediction_columns, require_columns
 from fundlabel.sources.exports import write_csv, write_csv_per_file
-from fundlabel.sources.files import decode_files, file_records, is_accepted, rejected_files
+from fundlabel.sources.files import decode_files, file_records, is_accepted, rejected_files, spread_large_files
 from fundlabel.storage.metrics_log import MetricsLog
 
 
@@ -33,7 +33,7 @@ def score_uploads(bundle: ModelBundle, files: DataFrame, path: str) -> DataFrame
     """
     chunks = materialize(decode_files(files))
     # The outer form lets a file without records still get its header line.
-    records = file_records(chunks.where(is_accepted()), ["header", "cells"], outer=True)
+    records = file_records(spread_large_files(chunks.where(is_accepted())), ["header", "cells"], outer=True)
     scored = materialize(bundle.score(records))
     in_parallel(
         files.sparkSession,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlabel.features.coverage import token_coverage
 from fundlabel.features.embedding import EMBEDDING, KNOWN_TOKENS, TOKENS, WordVectors
 from fundlabel.features.featurizer import FEATURES, Featurizer
 from fundlabel.features.indicators import Indicators
@@ -49,6 +50,12 @@ def embedding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedded.select("row_id", *vector_columns("embedding", vectors.dimensions))
 
 
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting fund, how much of its pending text the saved word vectors know."""
+    pending = read_table(spark, data_dir, "pending_records")
+    return token_coverage(pending, saved_word_vectors(spark, data_dir), "entity_code")
+
+
 def one_hot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators for the pending records' coded attributes, over the categories of the training table."""
     indicators = Indicators.fit(read_table(spark, data_dir, "fund_records"), ATTRIBUTES)

@@ -24,7 +24,8 @@ from fundlabel.streaming.scoring import SCORED_SCHEMA, score_stream
 def stream_score_records(spark: SparkSession, data_dir: str, family: str = QUICK_FAMILY) -> DataFrame:
     """Label the pending records with a saved model as they arrive."""
     pending = read_table(spark, data_dir, "pending_records").select("row_id", TEXT)
-    return _replay_into_table(pending, partial(score_stream, bundle=saved_bundle(spark, data_dir, family)), SCORED_SCHEMA)
+    job = partial(score_stream, bundle=saved_bundle(spark, data_dir, family))
+    return _replay_into_table(pending, job, SCORED_SCHEMA)
 
 
 def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,6 @@ def refresh_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read(counts.merge_entries(read_table(spark, data_dir, "form_entries")))
 
 
-def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reporting fund, how much of its pending text the saved word vectors know."""
-    vocabulary = read_table(spark, data_dir, "word_vectors")
-    return tokens.token_coverage(read_table(spark, data_dir, "pending_records"), vocabulary, "entity_code")
-
-
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's five most frequent tokens, estimated in fixed memory."""
     return tokens.estimate_top_tokens(read_table(spark, data_dir, "fund_records"), "territory")

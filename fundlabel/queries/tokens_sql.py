@@ -52,15 +52,3 @@ SELECT target_name, label, token, count(*) AS n, count(*) FILTER (is_added) AS n
 FROM (SELECT *, unnest({TOKENS}) AS token FROM labelled WHERE label IS NOT NULL)
 GROUP BY target_name, label, token
 """
-
-VOCABULARY_COVERAGE = f"""
-WITH occurrences AS (
-    SELECT row_id, token, token IN (SELECT token FROM word_vectors) AS is_known
-    FROM (SELECT row_id, unnest({TOKENS}) AS token FROM pending_records)
-)
-SELECT entity_code, count(DISTINCT row_id) AS n_records, count(token) AS n_tokens,
-       count(*) FILTER (NOT is_known) AS n_unknown,
-       count(DISTINCT token) FILTER (NOT is_known) AS n_distinct_unknown,
-       count(DISTINCT row_id) - count(DISTINCT row_id) FILTER (is_known) AS n_blind
-FROM pending_records LEFT JOIN occurrences USING (row_id) GROUP BY entity_code
-"""

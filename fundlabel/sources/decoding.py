@@ -51,7 +51,7 @@ def detect_charset(content: bytes, fallback: str | None) -> str:
 
 def csv_rows(content: bytes, charset: str, separator: str) -> Iterator[list[str | None]]:
     """The header and then the records of a CSV file. Empty lines are skipped and empty values are None."""
-    text = content.decode(charset, errors="replace").removeprefix("﻿")
+    text = content.decode(charset, errors="replace").removeprefix("\N{BYTE ORDER MARK}")
     # Only LF and CRLF end a line, whereas the csv module would also break at a bare CR.
     text, bare_returns = re.subn(r"\r(?!\n)", _BARE_RETURN, text)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
@@ -115,16 +115,17 @@ def _text(item: ElementTree.Element | None) -> str:
     """Plain or rich text, without phonetic hints."""
     if item is None:
         return ""
-    return "".join(run.text or "" for run in chain(item.iterfind("{*}t"), item.iterfind("{*}r/{*}t")))
+    prefix = _namespace(item)
+    return "".join(run.findtext(f"{prefix}t", "") for run in [item, *item.findall(f"{prefix}r")])
 
 
 def _row_values(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
     """The non-empty values of a row by column number, from 0."""
-    values, column = {}, -1
-    for cell in row.iterfind("{*}c"):
+    values, column, prefix = {}, -1, _namespace(row)
+    for cell in row.findall(f"{prefix}c"):
         address, kind = cell.get("r"), cell.get("t")
         column = _column_number(address) if address else column + 1
-        value = _text(cell.find("{*}is")) if kind == "inlineStr" else cell.findtext("{*}v")
+        value = _text(cell.find(f"{prefix}is")) if kind == "inlineStr" else cell.findtext(f"{prefix}v")
         if value and kind == "s":
             value = shared[int(value)]
         if value:
@@ -132,6 +133,10 @@ def _row_values(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
     return values
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789").upper():

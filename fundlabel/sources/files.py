@@ -8,13 +8,13 @@ checking headers to picking columns, is a column expression over the chunks and
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fundlabel.functions.vectors import text_array
 from fundlabel.schema import FILE_HEADERS, RECORD_COLUMNS, TARGETS, TEXT
@@ -40,15 +40,14 @@ CHANNELS = {
     "retrain": Channel(separator=";", fallback_charset="iso-8859-1", sheet_index=0, required=(TEXT, *TARGETS)),
 }
 
-_RECORDS = pa.list_(pa.list_(pa.string()))
-_CHUNK = pa.schema(
+_CELLS = pa.list_(pa.string())
+_ABOUT_CHUNK = pa.schema(
     {
         "charset": pa.string(),
         "flaw": pa.string(),
-        "header": pa.list_(pa.string()),
+        "header": _CELLS,
         "n_records": pa.int64(),
         "first_record_no": pa.int64(),
-        "records": _RECORDS,
     }
 )
 
@@ -81,7 +80,8 @@ def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -
     ``n_records``, ``status`` (accepted, missing_columns or unreadable), ``missing_headers`` and ``flaw``, and
     holds up to ``CHUNK_RECORDS`` ``records`` starting at ``first_record_no``.
     """
-    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_CHUNK)])
+    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_ABOUT_CHUNK)])
+    schema = schema.add("records", ArrayType(ArrayType(StringType())))
     chunks = files.mapInArrow(partial(_decode_batches, channels=dict(channels)), schema)
     required = F.coalesce(
         *(
@@ -98,6 +98,12 @@ def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -
     return chunks.withColumn("missing_headers", missing).withColumn("status", status)
 
 
+def spread_large_files(chunks: DataFrame) -> DataFrame:
+    """Share out the later chunks of large files, which one task had to decode. Reads its input twice."""
+    is_first = F.col("first_record_no") == 1
+    return chunks.where(is_first).unionByName(chunks.where(~is_first).repartition("file_id", "first_record_no"))
+
+
 def is_accepted() -> Column:
     return F.col("status") == "accepted"
 
@@ -168,25 +174,33 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], channels: dict[str, Chann
 
 
 def _beside(file_columns: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
-    decoded = pa.RecordBatch.from_pylist(chunks, _CHUNK)
-    return pa.record_batch(file_columns.columns + decoded.columns, file_columns.column_names + _CHUNK.names)
+    about = pa.RecordBatch.from_pylist(chunks, _ABOUT_CHUNK)
+    pieces = [chunk["records"] for chunk in chunks]
+    records = pa.ListArray.from_arrays([0, *accumulate(map(len, pieces))], pa.concat_arrays(pieces))
+    names = [*file_columns.column_names, *about.column_names, "records"]
+    return pa.record_batch([*file_columns.columns, *about.columns, records], names)
 
 
 def _file_chunks(content: bytes, file_format: str, channel: Channel) -> list[dict]:
     """All chunks of one file. The whole file is read first, since a flaw on its last line rules it out."""
-    charset = None
+    charset, no_records = None, pa.array([], _CELLS)
     try:
         if file_format == "csv":
             charset = detect_charset(content, channel.fallback_charset)
             rows = csv_rows(content, charset, channel.separator)
         else:
             rows = workbook_rows(content, channel.sheet_index)
-        header, records = next(rows, None), list(rows)
+        header, pieces = next(rows, None), []
         if header is None:
             raise UnreadableFileError("no header")
+        for piece in batched(rows, CHUNK_RECORDS):
+            # A sheet may have values to the right of its last header.
+            header += [None] * (max(map(len, piece)) - len(header))
+            pieces.append(pa.array(piece, _CELLS))
     except UnreadableFileError as flaw:
-        return [{"charset": charset, "flaw": str(flaw), "first_record_no": 1, "records": []}]
-    header += [None] * (max(map(len, records), default=0) - len(header))
-    about = {"charset": charset, "header": header, "n_records": len(records)}
-    pieces = batched(records, CHUNK_RECORDS) if records else [()]
-    return [{**about, "first_record_no": i * CHUNK_RECORDS + 1, "records": piece} for i, piece in enumerate(pieces)]
+        return [{"charset": charset, "flaw": str(flaw), "first_record_no": 1, "records": no_records}]
+    about = {"charset": charset, "header": header, "n_records": sum(map(len, pieces))}
+    return [
+        {**about, "first_record_no": i * CHUNK_RECORDS + 1, "records": piece}
+        for i, piece in enumerate(pieces or [no_records])
+    ]

@@ -8,6 +8,7 @@ at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -23,6 +24,10 @@ def _time_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ")
 
 
+def _file_name(number: int) -> str:
+    return f"versions/{number:08d}.json"
+
+
 def new_part_name() -> str:
     return f"{_time_stamp()}-{uuid.uuid4().hex[:8]}"
 
@@ -61,23 +66,34 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        return [self._load(name) for name in self._folder.list("versions")]
+        return [self.version(number) for number in range(1, self._count() + 1)]
 
     def current(self) -> Version:
         """The newest published version, or ``NO_VERSION``."""
-        names = self._folder.list("versions")
-        return self._load(names[-1]) if names else NO_VERSION
+        newest = self._count()
+        return self.version(newest) if newest else NO_VERSION
+
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read(_file_name(number))))
 
     def part_path(self, part: str) -> str:
         return f"{self.path}/parts/{part}"
 
     def publish(self, version: Version) -> Version:
         """Make a version current. Raises ``FileExistsError`` if another writer has taken its number."""
-        self._folder.create(f"versions/{version.number:08d}.json", json.dumps(asdict(version)).encode())
+        self._folder.create(_file_name(version.number), json.dumps(asdict(version)).encode())
         return version
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._folder.read(f"versions/{name}")))
+    def _count(self) -> int:
+        """Numbers have no gaps, so a few probes find the last one. A stream leaves too many to list each time."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(_file_name(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_free)
 
 
 class VersionedTable(VersionedFolder):
@@ -109,3 +125,8 @@ class VersionedTable(VersionedFolder):
     def replace(self, rows: DataFrame, **notes) -> Version:
         """Publish these rows alone. They may derive from the current version."""
         return self.publish(self.current().replaced_by(self.write_part(rows), **notes))
+
+    def compact(self) -> Version:
+        """Publish the current rows again as one part, which keeps a table of many small appends quick to read."""
+        current = self.current()
+        return self.replace(self.read(current), **current.notes)

@@ -25,8 +25,8 @@ DESCRIPTIONS = [
     "back\\",
     '\\"',
     "#alfa\r\nbeta\rgama",
-    "﻿alfa\x00beta",
-    "Ações não cotadas m² ½x Ⅲb",
+    "\ufeffalfa\x00beta",
+    "Ações na\u0303o\u00a0cotadas\u2003m² ½x Ⅲb",
     "İSTANBUL ΟΔΟΣ 基金 😀😀 𝐀𝐁 ｚｚ 𝐀",
     "abcdefghijklmno abcdefghijklmnop _beta a_ ab٣cd",
     "delta " * 3_000 + "omega",

@@ -33,11 +33,13 @@ def workbook_bytes(sheets: list[str], shared_strings: str = "") -> bytes:
     links += f'<Relationship Id="text" Type="{LINKS}/sharedStrings" Target="/xl/text.xml"/>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>')
+        workbook = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", workbook)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/text.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>')
         for n, rows in zip(numbers, sheets):
-            archive.writestr(f"xl/sheets/{n}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            archive.writestr(f"xl/sheets/{n}.xml", sheet)
     return content.getvalue()
 
 
@@ -45,4 +47,5 @@ def file_table(spark, contents: dict[int, bytes], channel: str):
     """Files by id. Bytes that start like a ZIP archive are declared as workbooks."""
     formats = {file_id: "xlsx" if content.startswith(b"PK") else "csv" for file_id, content in contents.items()}
     rows = [(i, f"file{i}.{formats[i]}", channel, formats[i], content) for i, content in contents.items()]
-    return local_table(spark, rows, "file_id bigint, file_name string, channel string, file_format string, file_bytes binary")
+    schema = "file_id bigint, file_name string, channel string, file_format string, file_bytes binary"
+    return local_table(spark, rows, schema)

@@ -23,7 +23,7 @@ def test_csv_round_trip(rows):
 @pytest.mark.parametrize(
     ("text", "rows"),
     [
-        ('﻿"a";b\r\n\r\n\n01;NA', [["a", "b"], ["01", "NA"]]),
+        ('\ufeff"a";b\r\n\r\n\n01;NA', [["a", "b"], ["01", "NA"]]),
         ('a;b\n""\n;\n \n', [["a", "b"], [None], [None, None], [" "]]),
         ('a;b\n5" disk;"x"y\n', [["a", "b"], ['5" disk', "xy"]]),
         ("a;b\nx\ry;z\n", [["a", "b"], ["x\ry", "z"]]),

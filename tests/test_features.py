@@ -30,7 +30,8 @@ def test_the_mean_is_over_known_occurrences_only(spark, broadcast_values):
     embedded = rows_of(WordVectors(table, 2, broadcast_values).embed(token_lists(spark, lists)).orderBy("id"))
     means = [[2.5, 1.5], [1, 0], [2, 1], [0, 0], [0, 0], [0, 0], [4, 3]]
     np.testing.assert_allclose([row[EMBEDDING] for row in embedded], means)
-    assert [row[KNOWN_TOKENS] for row in embedded] == [sorted(t for t in tokens or [] if t != "other") for tokens in lists]
+    known = [sorted(token for token in tokens or [] if token != "other") for tokens in lists]
+    assert [row[KNOWN_TOKENS] for row in embedded] == known
 
 
 @both_ways

@@ -58,8 +58,14 @@ def test_every_file_gets_one_verdict(chunks):
 
 
 def test_rejections_give_their_reason(chunks):
-    reasons = {file_id: reason.split(":")[0] for file_id, reason in tuples_of(rejected_files(chunks), "file_id", "reason")}
-    assert reasons == {5: "missing columns", 6: "missing columns", 7: "unclosed quote", 8: "broken workbook", 9: "no header"}
+    reasons = tuples_of(rejected_files(chunks), "file_id", "reason")
+    assert {file_id: reason.split(":")[0] for file_id, reason in reasons} == {
+        5: "missing columns",
+        6: "missing columns",
+        7: "unclosed quote",
+        8: "broken workbook",
+        9: "no header",
+    }
 
 
 def test_columns_are_found_by_their_first_exact_header(chunks):
@@ -101,7 +107,8 @@ def test_exported_csv_is_read_alike_by_spark_and_by_other_tools(spark, tmp_path)
     texts = [*DESCRIPTIONS, "\r", '"', "a\tb ", "\x00", "ends in return\r"]
     table = local_table(spark, [(text, i, text) for i, text in enumerate(texts)], "first string, i int, last string")
     exported = export_csv(table.repartition(3), str(tmp_path / "out"))
-    assert tuples_of(exported, "i", "first", "last") == [(i, text or None, text or None) for i, text in enumerate(texts)]
+    expected = [(i, text or None, text or None) for i, text in enumerate(texts)]
+    assert tuples_of(exported, "i", "first", "last") == expected
     parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in (tmp_path / "out").glob("*.csv"))
     outside = {int(row["i"]): row["last"] for part in parts for row in csv.DictReader(part)}
     assert outside == {i: text or "" for i, text in enumerate(texts)}

@@ -32,14 +32,14 @@ def test_word_tokens_on_worked_examples(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("aZçÉß²½Ⅲ基𝐀ª_ 7٣.́😀\n", max_size=40), min_size=40, max_size=40))
+@given(st.lists(st.text("aZçÉß²½Ⅲ基𝐀ª_ 7٣.\u0301😀\n", max_size=40), min_size=40, max_size=40))
 def test_word_tokens_follow_the_rule_on_any_text(spark, texts):
     texts += DESCRIPTIONS
     assert evaluate(spark, word_tokens, texts, "string") == [tokenize(text) for text in texts]
 
 
 def test_whitespace_tokens_keep_everything_but_space(spark):
-    texts = [" A 2.5%\t1/2 X\n", "　", None]
+    texts = [" A 2.5%\t1/2 X\n", "\u3000", None]
     assert evaluate(spark, whitespace_tokens, texts, "string") == [["a", "2.5%", "1/2", "x"], [], []]
 
 

@@ -31,7 +31,8 @@ def test_salted_join_equals_a_plain_join(rows, lookup, how):
 @pytest.mark.parametrize("max_rows", [29, 30])
 def test_lookup_join_is_the_same_on_both_sides_of_the_size_limit(rows, lookup, max_rows):
     assert (local_copy(lookup, max_rows) is None) == (max_rows < 30)
-    assert tuples_of(join_lookup(rows, lookup, ["key"], "left", max_rows)) == tuples_of(rows.join(lookup, "key", "left"))
+    joined = join_lookup(rows, lookup, ["key"], "left", max_rows)
+    assert tuples_of(joined) == tuples_of(rows.join(lookup, "key", "left"))
 
 
 def test_only_crowded_keys_are_split_and_copied(rows, lookup):

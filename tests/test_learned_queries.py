@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -60,8 +61,8 @@ def total(rows: list[dict], target: str, column: str) -> float:
 
 
 def assert_records_unchanged(scored: list[dict], records: list[dict]) -> None:
-    shared = [name for name in records[0] if name in scored[0]]
-    assert sorted([row[name] for name in shared] for row in scored) == sorted([row[name] for name in shared] for row in records)
+    shared = itemgetter(*(name for name in records[0] if name in scored[0]))
+    assert sorted(map(shared, scored)) == sorted(map(shared, records))
 
 
 def assert_equal_tokens_give_equal_results(scored: list[dict]) -> None:
@@ -77,7 +78,8 @@ def agreement_with_training(scored: list[dict], training: list[dict], target: st
     for record in training:
         carried[record["description"]].add(record[target])
     assert {row[f"{target}_pred"] for row in scored} <= set(labels_in_order(training, target))
-    return np.mean([row[f"{target}_pred"] in carried[row["description"]] for row in scored if row["description"] in carried])
+    seen = [row for row in scored if row["description"] in carried]
+    return np.mean([row[f"{target}_pred"] in carried[row["description"]] for row in seen])
 
 
 @pytest.mark.parametrize(

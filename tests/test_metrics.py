@@ -40,15 +40,15 @@ def test_quality_agrees_with_mllib(scored):
 
 
 def test_uplift_over_a_base_of_zero_is_null(spark):
-    scored = local_table(spark, [("old", "A", "B"), ("new", "A", "A")], "model_name string, kind string, kind_pred string")
+    rows = [("old", "A", "B"), ("new", "A", "A")]
+    scored = local_table(spark, rows, "model_name string, kind string, kind_pred string")
     gains = metrics.uplift(metrics.quality(scored, ["model_name"], ["kind"]), "old", "new")
     assert tuples_of(gains, "base_value", "candidate_value", "uplift", "uplift_text") == [(0.0, 1.0, None, None)] * 3
 
 
 def test_impurity_worked_by_hand(spark):
-    counts = local_table(
-        spark, [(1, "a", 50), (2, "b", 49), (2, "c", 5), (3, "y", 4), (3, "x", 4)], "leaf int, label string, n_rows bigint"
-    )
+    rows = [(1, "a", 50), (2, "b", 49), (2, "c", 5), (3, "y", 4), (3, "x", 4)]
+    counts = local_table(spark, rows, "leaf int, label string, n_rows bigint")
     leaves = with_impurity(counts, ["leaf"]).select("leaf", "majority_label", F.round("gini", 4), F.round("entropy", 4))
     assert sorted(set(map(tuple, leaves.collect()))) == [(1, "a", 0, 0), (2, "b", 0.168, 0.3085), (3, "x", 0.5, 0.6931)]
 
@@ -78,8 +78,9 @@ def test_confidence_quantiles_are_close_in_rank(spark, data_dir):
     quantiles = rows_of(approx_confidence_quantiles(spark, data_dir))
     assert {row["pct"] for row in quantiles} == {1, 5, 25, 50, 75, 95}
     for row in quantiles:
-        of_model = (scored[f"{row['target_name']}_confidence"] for scored in history if scored["model_name"] == row["model_name"])
-        values = np.sort([value for value in of_model if value is not None])
+        of_model = (scored for scored in history if scored["model_name"] == row["model_name"])
+        confidences = (scored[f"{row['target_name']}_confidence"] for scored in of_model)
+        values = np.sort([value for value in confidences if value is not None])
         positions = np.flatnonzero(values == row["confidence"]) + 1
         assert row["n_rows"] == len(values)
         assert np.abs(positions - len(values) * row["pct"] / 100).min() <= 0.005 * len(values) + 1

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import WordVectors
+from fundlabel.models.blocks import CachedBlocks
 from fundlabel.models.bundle import FAMILIES, ModelBundle
 from fundlabel.models.decision_tree import fit_splits, leaf_summary
 from fundlabel.models.store import ModelStore
@@ -49,7 +50,8 @@ def test_a_bundle_learns_and_survives_saving(spark, training, family, tmp_path):
     scored = bundle.score(records)
     assert scored.columns == records.columns + prediction_columns()
     rows = rows_of(scored.orderBy("row_id"))
-    assert [(row["sector_pred"], row["territory_pred"]) for row in rows[: len(LABELLED)]] == [row[2:] for row in LABELLED]
+    predicted = [(row["sector_pred"], row["territory_pred"]) for row in rows]
+    assert predicted[: len(LABELLED)] == [row[2:] for row in LABELLED]
     for row in rows:
         assert row["sector_pred"] in training.labels["sector"]
         assert row["sector_confidence"] is None if family == "svm" else 1 / 3 <= row["sector_confidence"] <= 1
@@ -108,10 +110,31 @@ def test_boosting_stops_after_its_patience_and_delivers_the_best_round(spark, li
     assert len(curve.validation_losses) == curve.best_round + 4
     assert curve.train_losses == sorted(curve.train_losses, reverse=True)
     confidence = bundle.score_one("left")["kind_confidence"]
-    assert -0.8 * np.log(confidence) - 0.2 * np.log(1 - confidence) == pytest.approx(min(curve.validation_losses), abs=1e-3)
+    validation_loss = -0.8 * np.log(confidence) - 0.2 * np.log(1 - confidence)
+    assert validation_loss == pytest.approx(min(curve.validation_losses), abs=1e-3)
     assert -np.log(confidence) == pytest.approx(curve.train_losses[curve.best_round - 1], abs=1e-3)
 
 
+def test_boosting_rebuilds_cached_blocks_that_are_lost(spark, training, monkeypatch):
+    expected, one_pass = fit(training, "xg_boost").classifier.parameters, CachedBlocks.sum
+
+    def lose_the_cache_first(blocks, statistics):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return one_pass(blocks, statistics)
+
+    monkeypatch.setattr(CachedBlocks, "sum", lose_the_cache_first)
+    np.testing.assert_equal(fit(training, "xg_boost").classifier.parameters, expected)
+
+
+@pytest.mark.parametrize("family", ["decision_tree", "knn"])
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_labels(spark, training, family):
+    joined = WordVectors(training.featurizer.word_vectors.table, broadcast_values=0)
+    records = toy_records(spark)
+    scored = fit(TrainingSet.build(records, word_vectors=joined), family).score(records)
+    assert tuples_of(scored) == tuples_of(fit(training, family).score(records))
+
+
 def test_a_tree_splits_even_when_one_label_leads_everywhere(spark, line_vectors):
     training = on_a_line(spark, line_vectors, [("left", "a")] * 10 + [("right", "a")] * 6 + [("right", "b")] * 4)
     summary = leaf_summary(training, fit_splits(training))

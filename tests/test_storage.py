@@ -22,6 +22,18 @@ def test_every_version_stays_readable(spark, tmp_path):
     assert all(version.time_stamp for version in table.versions())
 
 
+def test_compacting_keeps_rows_and_notes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    part = table.write_part(spark.range(1))
+    for number in range(1, 10):
+        table.publish(table.current().replaced_by(part))
+        assert table.current().number == number
+    table.append(spark.range(1, 3), batch_id=7)
+    compacted = table.compact()
+    assert (len(compacted.parts), compacted.notes) == (1, {"batch_id": 7})
+    assert tuples_of(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_failed_or_unpublished_write_never_becomes_current(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     first = table.append(spark.range(2))
@@ -47,7 +59,8 @@ def test_entries_are_added_once_under_the_next_row_ids(spark, tmp_path):
     table.add_entries(toy_entries(spark, [8, 5, 8]))
     table.add_entries(toy_entries(spark, [5, 2]))
     assert table.add_entries(toy_entries(spark, [2, 8])) is None
-    assert tuples_of(table.read(), "row_id", "entry_id") == [(0, None), (10, None), (20, None), (21, 5), (22, 8), (23, 2)]
+    old, added = [(0, None), (10, None), (20, None)], [(21, 5), (22, 8), (23, 2)]
+    assert tuples_of(table.read(), "row_id", "entry_id") == old + added
 
 
 def test_file_records_keep_their_order_and_their_counterparty(spark, tmp_path):

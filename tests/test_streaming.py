@@ -70,7 +70,8 @@ def test_intake_keeps_records_and_reasons_apart(spark, tmp_path):
     intake = UploadIntake(spark, f"{tmp_path}/uploads")
     replay(file_table(spark, uploads, "retrain"), intake.take_in, str(tmp_path))
     assert tuples_of(intake.records(), "file_id", "record_no", "description") == [(1, 1, "bond")]
-    assert tuples_of(intake.rejections(), "file_id", "reason") == [(3, "missing columns: TerritorioCon"), (4, "no header")]
+    rejections = tuples_of(intake.rejections(), "file_id", "reason")
+    assert rejections == [(3, "missing columns: TerritorioCon"), (4, "no header")]
 
 
 def test_streamed_uploads_equal_the_accepted_files_read_in_batch(spark, data_dir):

@@ -10,6 +10,7 @@ from fundlabel.plans.orders import run_order
 from fundlabel.plans.retraining import TrainingStore
 from fundlabel.plans.scoring import log_evaluation, score_uploads
 from fundlabel.schema import MissingColumnsError, prediction_columns
+from fundlabel.sources.files import CHUNK_RECORDS
 from fundlabel.storage.metrics_log import MetricsLog
 from tests.raw_files import LABELLED_HEADER, csv_bytes, file_table, sheet_xml, workbook_bytes
 from tests.support import tuples_of
@@ -61,7 +62,8 @@ def test_orders_run_on_folders_and_single_files(spark, tmp_path):
 
     run_order(spark, str(data), models, model_name="Logistic")
     log = run_order(spark, str(data), models, "EVAL", "CSV", "logistic")
-    assert tuples_of(log, "line_no", "model_name", "accuracy_sector", "accuracy_territory") == [(1, "logistic", 0.75, 1)]
+    lines = tuples_of(log, "line_no", "model_name", "accuracy_sector", "accuracy_territory")
+    assert lines == [(1, "logistic", 0.75, 1)]
     output = tmp_path / "predictions"
     predicted = run_order(spark, str(data / "new.csv"), models, "pred", "csv", "logistic", str(output))
     assert tuples_of(predicted, "sector_pred", "territory_pred") == [("S11", "ESP")]
@@ -94,6 +96,13 @@ def test_each_upload_comes_back_with_its_own_columns(spark, bundle, tmp_path):
     assert tuples_of(rejected, "file_id", "reason") == [(3, "missing columns: DescricaoInstrumento")]
 
 
+def test_a_large_upload_comes_back_whole_and_in_order(spark, bundle, tmp_path):
+    numbers = [str(number) for number in range(3 * CHUNK_RECORDS)]
+    upload = csv_bytes([["n", "DescricaoInstrumento"], *([number, "steel"] for number in numbers)])
+    score_uploads(bundle, file_table(spark, {1: upload}, "predict"), str(tmp_path))
+    assert [line[0] for line in csv_lines(tmp_path / "predictions" / "file_id=1")] == ["n", *numbers]
+
+
 def test_uploads_retrain_once_and_leave_reports(spark, store):
     uploads = file_table(spark, {1: csv_bytes(FILE_ROWS[:6]), 2: b'"damaged on purpose'}, "retrain")
     assert store.retrain_with_uploads(uploads, "production").number == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlabel.functions.vectors import text_array
 
-MAX_CATEGORIES = 2_000
+MAX_CATEGORIES = 20_000
 
 
 @dataclass(frozen=True)

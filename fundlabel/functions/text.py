@@ -13,8 +13,9 @@ _NEXT = r"[\p{L}\p{Nl}\p{No}_]"
 _TOKEN_OR_RUN = rf"({_FIRST}{_NEXT}{{{MIN_TOKEN_LENGTH - 1},{MAX_TOKEN_LENGTH - 1}}}+)(?!{_NEXT})|{_NEXT}++"
 
 
-def _lower_or_empty(text: Column | str) -> Column:
-    return F.lower(F.coalesce(text, F.lit("")))
+def lower_case(text: Column | str) -> Column:
+    """A text in lower case by Unicode's own rules; empty for null. Plain ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(F.coalesce(text, F.lit("")), "UNICODE")), "UTF8_BINARY")
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -23,9 +24,9 @@ def word_tokens(text: Column | str) -> Column:
     A word is a maximal run of letters, non-decimal numerals and underscores that is 2 to 15 characters long
     and does not start with an underscore. Rates and dates therefore vanish. A null text has no words.
     """
-    return F.array_remove(F.regexp_extract_all(_lower_or_empty(text), F.lit(_TOKEN_OR_RUN), 1), "")
+    return F.array_remove(F.regexp_extract_all(lower_case(text), F.lit(_TOKEN_OR_RUN), 1), "")
 
 
 def whitespace_tokens(text: Column | str) -> Column:
     """The lower-case pieces of a text between Unicode white space; rates, dates and punctuation stay."""
-    return F.regexp_extract_all(_lower_or_empty(text), F.lit(r"\P{IsWhite_Space}+"), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(r"\P{IsWhite_Space}+"), 0)

@@ -36,7 +36,8 @@ DEFAULT_FAMILY = "xg_boost"
 MANIFEST = "bundle.json"
 
 
-def family_class(family: str) -> type[Classifier]:
+def require_family(family: str) -> type[Classifier]:
+    """The classifier of a family. Raises ``ValueError`` for an unknown one."""
     if family not in FAMILIES:
         raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILIES)}.")
     return FAMILIES[family]
@@ -57,7 +58,7 @@ class ModelBundle:
 
         ``settings`` go to the family's own ``fit``.
         """
-        learner = family_class(family)
+        learner = require_family(family)
         if isinstance(training, DataFrame):
             training = TrainingSet.build(training)
         if not training.targets and learner is not NearestNeighbours:
@@ -114,5 +115,5 @@ class ModelBundle:
         featurizer = Featurizer(
             WordVectors(vectors, manifest["dimensions"]), Indicators(manifest["categories"]), manifest["text"]
         )
-        classifier = family_class(manifest["family"]).load(Folder(spark, f"{path}/classifier"))
+        classifier = require_family(manifest["family"]).load(Folder(spark, f"{path}/classifier"))
         return cls(manifest["family"], manifest["labels"], featurizer, classifier)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.functions.text import word_tokens
+from fundlabel.functions.text import lower_case, word_tokens
 from fundlabel.schema import ATTRIBUTES, TARGETS, TEXT
 
 
@@ -17,7 +17,7 @@ def with_value(records: DataFrame, column: str, value: str | int) -> DataFrame:
 def with_token(records: DataFrame, token: str, text: str = TEXT) -> DataFrame:
     """The rows whose text holds the token as a whole word."""
     # The substring test is cheap and spares most rows the tokenizer.
-    return records.where(F.lower(text).contains(token) & F.array_contains(word_tokens(text), token))
+    return records.where(lower_case(text).contains(token) & F.array_contains(word_tokens(text), token))
 
 
 def first_records(records: DataFrame, n_rows: int = 10) -> DataFrame:

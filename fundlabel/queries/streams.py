@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlabel.operators.labels import LABEL_KEY, count_labels
 from fundlabel.operators.metrics import class_totals
@@ -32,7 +31,7 @@ def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check labelled uploads as they arrive, set bad ones aside, and return the records of the others."""
     folder = new_work_folder(spark, "intake")
     intake = UploadIntake(spark, f"{folder}/uploads")
-    replay(read_table(spark, data_dir, "source_files").where(F.col("channel") == "retrain"), intake.take_in, folder)
+    replay(read_table(spark, data_dir, "source_files"), intake.take_in, folder)
     return intake.records()
 
 

@@ -6,7 +6,7 @@ from fundlabel.functions.text import whitespace_tokens, word_tokens
 from fundlabel.operators import tokens
 from fundlabel.operators.countries import with_country_popups, with_country_tokens
 from fundlabel.operators.labels import LABEL_KEY
-from fundlabel.operators.records import with_meaning
+from fundlabel.operators.records import with_meaning, with_value
 from fundlabel.runtime import new_work_folder
 from fundlabel.schema import TEXT
 from fundlabel.sources.tables import read_table, store_table
@@ -34,15 +34,16 @@ def territory_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(table.select("territory", "meaning", "token", "n"), new_work_folder(spark, "territory-tokens"))
 
 
-def sector_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each sector's tokens, most frequent first, and return them as read back.
+def sector_token_table(spark: SparkSession, data_dir: str, sector: str | None = None) -> DataFrame:
+    """Store each sector's tokens, most frequent first, and read back those of one ``sector`` or of all.
 
-    The files are sorted by sector, so selecting one sector skips the others.
+    The files are sorted by sector, so reading one sector skips the others.
     """
     ranked = tokens.rank_tokens(_counts(spark, data_dir, "sector"), ["sector"])
     table = with_meaning(ranked, read_table(spark, data_dir, "code_lists"), "sector")
     columns = ["sector", "meaning", "token", "n", "rank_no"]
-    return store_table(table.select(*columns), new_work_folder(spark, "sector-tokens"))
+    stored = store_table(table.select(*columns), new_work_folder(spark, "sector-tokens"))
+    return stored if sector is None else with_value(stored, "sector", sector)
 
 
 def country_token_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ _ABOUT_CHUNK = pa.schema(
 def list_files(spark: SparkSession, path: str, channel: str, file_format: str | None = None) -> DataFrame:
     """The file table of one file or of all files under a folder, all taken to be of one channel.
 
-    The format is told by the extension, and files of other formats than the wanted one are not opened.
+    The format is told by the extension, and files of other formats than the wanted one are not opened. Spark
+    also passes over empty files and those whose names start with a dot or an underscore.
     ``file_id`` is a hash of path and content, so it is the same whenever the same file is seen again.
     """
     extensions = [file_format] if file_format else FORMATS

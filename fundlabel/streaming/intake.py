@@ -26,8 +26,9 @@ class UploadIntake:
         self.spark, self.path = spark, path
 
     def take_in(self, files: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """Check every file of a streaming file table and store the outcome."""
-        chunks = decode_files(files).where(is_accepted() | (F.col("first_record_no") == 1))
+        """Check every labelled upload in a streaming file table and store the outcome."""
+        uploads = files.where(F.col("channel") == "retrain")
+        chunks = decode_files(uploads).where(is_accepted() | (F.col("first_record_no") == 1))
         chunks = chunks.withColumns(
             {"reason": rejection_reason(), "records": F.when(is_accepted(), F.col("records"))}
         )

@@ -8,7 +8,7 @@ import pytest
 from fundlabel.queries import files as queries
 from fundlabel.runtime import local_table
 from fundlabel.schema import FILE_HEADERS
-from fundlabel.sources.exports import export_csv
+from fundlabel.sources.exports import export_csv, write_csv_per_file
 from fundlabel.sources.files import (
     CHUNK_RECORDS,
     accepted_records,
@@ -114,6 +114,15 @@ def test_exported_csv_is_read_alike_by_spark_and_by_other_tools(spark, tmp_path)
     assert outside == {i: text or "" for i, text in enumerate(texts)}
 
 
+def test_a_long_file_is_written_in_ordered_parts_with_a_header_each(spark, tmp_path):
+    numbers = [str(number) for number in range(100)]
+    chunks = decode_files(file_table(spark, {1: csv_bytes([["n"], *([number] for number in numbers)])}, "predict"))
+    write_csv_per_file(file_records(chunks, ["header", "cells"]), ["sector"], f"{tmp_path}/out", records_per_part=7)
+    parts = [part.read_text().splitlines() for part in sorted((tmp_path / "out" / "file_id=1").glob("part-*"))]
+    assert [part[0] for part in parts] == ["n,sector"] * 15
+    assert [line for part in parts for line in part[1:]] == [f"{number}," for number in numbers]
+
+
 def test_supplied_csv_files_read_as_pandas_reads_them(spark, data_dir):
     report = {row["file_id"]: row for row in rows_of(queries.validate_source_files(spark, data_dir))}
     expected = {}

@@ -38,6 +38,16 @@ def test_word_tokens_follow_the_rule_on_any_text(spark, texts):
     assert evaluate(spark, word_tokens, texts, "string") == [tokenize(text) for text in texts]
 
 
+def test_tokens_do_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, word_tokens, ["CRÉDITO"], "string") == [["crédito"]]
+    finally:
+        locales.setDefault(original)
+
+
 def test_whitespace_tokens_keep_everything_but_space(spark):
     texts = [" A 2.5%\t1/2 X\n", "\u3000", None]
     assert evaluate(spark, whitespace_tokens, texts, "string") == [["a", "2.5%", "1/2", "x"], [], []]

@@ -116,6 +116,12 @@ def test_uploads_retrain_once_and_leave_reports(spark, store):
         assert set(tuples_of(store.report(report), "target_name")) == {("sector",), ("territory",)}
 
 
+def test_a_new_model_needs_no_new_records(spark, store):
+    store.retrain_with_entries(toy_entries(spark, []), "svm")
+    assert store.models.names() == ["production", "svm"]
+    assert state(store) == (N_RECORDS, 2, 1, 1)
+
+
 def test_a_run_that_is_not_approved_changes_nothing(spark, store):
     with pytest.raises(StopError):
         store.retrain_with_entries(toy_entries(spark, [1, 2]), "production", approve=stop)

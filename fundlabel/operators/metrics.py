@@ -68,18 +68,26 @@ def confusion_grid(scored: DataFrame, target: str, codes: Sequence[str], by: Seq
     return checked_outcomes(scored, by, [target]).groupBy(*by, "actual").agg(*cells, others)
 
 
-def class_totals(scored: DataFrame, by: Sequence[str] = (), targets: Sequence[str] = TARGETS) -> DataFrame:
+def class_totals(
+    scored: DataFrame, by: Sequence[str] = (), targets: Sequence[str] = TARGETS, weight: str | None = None
+) -> DataFrame:
     """``support``, ``n_predicted`` and ``n_correct`` of every ``label`` that is actual or predicted.
 
-    All metrics derive from this one aggregation, which also works on a stream.
+    All metrics derive from this one aggregation, which also works on a stream. ``weight`` may name a column
+    that says how many records each row stands for.
     """
-    checked = checked_outcomes(scored, by, targets).withColumn("correct", is_correct())
-    mentions = checked.unpivot([*by, "target_name", "correct"], ["actual", "predicted"], "role", "label")
+    keep = [*by, weight] if weight else by
+    checked = checked_outcomes(scored, keep, targets).withColumn("correct", is_correct())
+    mentions = checked.unpivot([*keep, "target_name", "correct"], ["actual", "predicted"], "role", "label")
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(weight) if weight else 1).otherwise(0))
+
     is_actual = F.col("role") == "actual"
     return mentions.groupBy(*by, "target_name", "label").agg(
-        F.count_if(is_actual).alias("support"),
-        F.count_if(~is_actual).alias("n_predicted"),
-        F.count_if(is_actual & F.col("correct")).alias("n_correct"),
+        count(is_actual).alias("support"),
+        count(~is_actual).alias("n_predicted"),
+        count(is_actual & F.col("correct")).alias("n_correct"),
     )
 
 

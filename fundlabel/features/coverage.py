@@ -18,8 +18,8 @@ def token_coverage(records: DataFrame, word_vectors: WordVectors, group: str, te
         group,
         F.size(TOKENS).alias("n_all"),
         F.size(KNOWN_TOKENS).alias("n_known"),
-        F.posexplode_outer(F.array_except(TOKENS, KNOWN_TOKENS)).alias("position", "unknown"),
-    )
+        F.array_except(TOKENS, KNOWN_TOKENS).alias("unknowns"),
+    ).select("*", F.posexplode_outer("unknowns").alias("position", "unknown"))
     # A record has a row for each of its distinct unknown tokens; the first also carries its totals.
     is_first = F.coalesce("position", F.lit(0)) == 0
     return rows.groupBy(group).agg(

@@ -11,10 +11,10 @@ some 50,000 for a hundred labels. Three choices bring that down to rounds + dept
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlabel.features.featurizer import FEATURES
 from fundlabel.functions.matrices import to_matrix
+from fundlabel.models.binned_trees import Tree, add_trees, best_splits, bin_edges, histograms, to_bins
 from fundlabel.models.blocks import CachedBlocks, Sums
 from fundlabel.models.classifier import ArrayClassifier, Parameters, most_probable, softmax
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.runtime import local_table
 
-BINS = 32
 EDGE_EXAMPLES = 4_000
 PROJECTIONS = 2
 FEATURE_SHARE_PER_LEVEL = 0.2
@@ -37,8 +37,6 @@ MAX_NEWTON_STEP = 4.0
 MIN_PROBABILITY = 1e-15
 # Finished trees are added to the cached margins this often; in between, tasks apply them on the fly.
 PASSES_PER_CACHE_UPDATE = 12
-# So many margins stay in the processor's cache while tree after tree is added to them.
-_CACHED_MARGINS = 2**16
 
 
 @dataclass(frozen=True)
@@ -80,7 +78,7 @@ class BoostedTrees(ArrayClassifier):
         depths = depth if isinstance(depth, Mapping) else dict.fromkeys(training.targets, depth)
         if min(*depths.values(), rounds, patience) < 1 or rate <= 0:
             raise ValueError("Depth, rate, rounds and patience must be positive.")
-        edges = _bin_edges(training.typical_features(EDGE_EXAMPLES, seed))
+        edges = bin_edges(training.typical_features(EDGE_EXAMPLES, seed))
         n_classes = {target: len(training.labels[target]) for target in training.targets}
 
         with CachedBlocks(training.examples, partial(_pack, edges=edges, targets=training.targets)) as blocks:
@@ -89,16 +87,7 @@ class BoostedTrees(ArrayClassifier):
                 target: _Booster(weights, len(edges), depths[target], rate, rounds, patience, seed)
                 for target, weights in class_weights.items()
             }
-            n_passes = 0
-            while active := {target: booster for target, booster in boosters.items() if not booster.is_done}:
-                n_passes += 1
-                if n_passes % PASSES_PER_CACHE_UPDATE == 0:
-                    uncached = {target: booster.take_uncached() for target, booster in active.items()}
-                    blocks.update(partial(_with_margins, uncached=uncached))
-                requests = {target: booster.next_request() for target, booster in active.items()}
-                sums = blocks.sum(partial(_pass_statistics, requests=requests))
-                for target, booster in active.items():
-                    booster.advance({name: value for (owner, name), value in sums.items() if owner == target})
+            _boost(blocks, boosters)
 
         parameters = {target: booster.parameters(edges) for target, booster in boosters.items()}
         return cls(parameters, {target: booster.curve for target, booster in boosters.items()})
@@ -115,93 +104,104 @@ class BoostedTrees(ArrayClassifier):
 
     @staticmethod
     def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        trees = zip(parameters["features"], parameters["cuts"], parameters["leaves"])
-        return most_probable(_margins(_binned(features, parameters["edges"]), parameters["prior"], trees))
+        trees = map(Tree, parameters["features"], parameters["cuts"], parameters["leaves"])
+        return most_probable(add_trees(parameters["prior"], trees, to_bins(features, parameters["edges"])))
 
 
-class _Booster:
-    """The trees of one target while they are fitted.
+class _Search(NamedTuple):
+    """A tree to deepen, the features to try, and the projection of the class gradients to try them on."""
+
+    tree: Tree
+    tried: np.ndarray
+    projection: np.ndarray
+
+
+class _Request(NamedTuple):
+    """What one pass does for one target: apply the ``uncached`` trees, search splits, and fill a ``full`` tree."""
+
+    prior: np.ndarray
+    uncached: list[Tree]
+    searches: list[_Search]
+    full: Tree | None
 
-    A tree is ``(features, cuts, leaves)``. The first two list its splits level by level, so node ``i`` has the
-    children ``2i + 1`` and ``2i + 2``; a row goes right if its bin of the feature exceeds the cut.
-    """
+
+class _Booster:
+    """The trees of one target while they are fitted. ``request`` always describes the next pass."""
 
     def __init__(
         self, weights: np.ndarray, n_features: int, depth: int, rate: float, rounds: int, patience: int, seed: int
     ):
-        self.curve = LearningCurve()
-        self._prior = np.log(weights.clip(min=0.5) / max(weights.sum(), 1)).astype(np.float32)
-        self._n_features, self._n_splits = n_features, 2**depth - 1
+        self._n_features, self._depth = n_features, depth
         self._rate, self._rounds, self._patience = rate, rounds, patience
         self._random = np.random.default_rng(seed)
-        self._trees, self._growing, self._n_cached = [], [], 0
+        self._prior = np.log(weights.clip(min=0.5) / max(weights.sum(), 1)).astype(np.float32)
+        self._trees: list[Tree] = []
+        self.curve = LearningCurve()
+        self.request = self._plan_pass(uncached=[], growing=[])
 
     @property
     def is_done(self) -> bool:
         n_rounds = len(self.curve.train_losses)
         return n_rounds == self._rounds or n_rounds - self.curve.best_round >= self._patience
 
-    def take_uncached(self) -> tuple[np.ndarray, list[tuple]]:
-        """The prior and the trees that the cached margins lack, which from now on count as cached."""
-        trees, self._n_cached = self._trees[self._n_cached :], len(self._trees)
-        return self._prior, trees
-
-    def next_request(self) -> dict:
-        """What tasks need for the next pass. Trees that will be split again name the features to try."""
-        if len(self._trees) + len(self._growing) < self._rounds:
-            self._growing.append({"features": np.empty(0, np.intp), "cuts": np.empty(0, np.uint8)})
-        n_tried = math.ceil(FEATURE_SHARE_PER_LEVEL * self._n_features)
-        for tree in self._growing:
-            tree["is_full"] = len(tree["features"]) == self._n_splits
-            tree["tried"] = self._random.permutation(self._n_features)[:n_tried]
-            tree["projection"] = self._random.standard_normal((PROJECTIONS, len(self._prior)), np.float32)
-        return {"prior": self._prior, "uncached": self._trees[self._n_cached :], "growing": self._growing}
-
     def advance(self, sums: Sums) -> None:
-        """Take in a pass: note the loss of the finished trees, then deepen or finish the growing ones."""
+        """Take in a pass: note the loss of the finished trees, finish the full one and deepen the others."""
+        _, uncached, searches, full = self.request
         if self._trees:
             train, validation = (float(loss / n) if n else None for loss, n in zip(sums["loss"], sums["weight"]))
             self.curve.train_losses.append(train)
             self.curve.validation_losses.append(validation)
-        for i, tree in enumerate(self._growing):
-            if tree["is_full"]:
-                gradients, curvatures = sums[i]
-                steps = np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-                self._trees.append((tree["features"], tree["cuts"], (self._rate * steps).astype(np.float32)))
-            else:
-                choices, cuts = _best_splits(sums[i])
-                tree["features"] = np.append(tree["features"], tree["tried"][choices])
-                tree["cuts"] = np.append(tree["cuts"], cuts.astype(np.uint8))
-        self._growing = [tree for tree in self._growing if not tree["is_full"]]
+        if full is not None:
+            gradients, curvatures = sums["leaves"]
+            steps = np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
+            self._trees.append(full._replace(leaves=(self._rate * steps).astype(np.float32)))
+            uncached = [*uncached, self._trees[-1]]
+        growing = []
+        for i, search in enumerate(searches):
+            choices, cuts = best_splits(sums[i], L2_PENALTY)
+            growing.append(search.tree.deepened(search.tried[choices], cuts))
+        self.request = self._plan_pass(uncached, growing)
+
+    def mark_cached(self) -> None:
+        self.request = self.request._replace(uncached=[])
 
     def parameters(self, edges: np.ndarray) -> Parameters:
         features, cuts, leaves = map(np.stack, zip(*self._trees[: self.curve.best_round]))
         return {"prior": self._prior, "edges": edges, "features": features, "cuts": cuts, "leaves": leaves}
 
+    def _plan_pass(self, uncached: list[Tree], growing: list[Tree]) -> _Request:
+        if len(self._trees) + len(growing) < self._rounds:
+            growing.append(Tree())
+        full = growing.pop(0) if growing and growing[0].width == 2**self._depth else None
+        return _Request(self._prior, uncached, [self._plan_search(tree) for tree in growing], full)
 
-def _bin_edges(features: np.ndarray) -> np.ndarray:
-    """Edges between the bins of each feature. The minimum is one, so even a lopsided indicator can be cut."""
-    return np.quantile(features, np.arange(BINS - 1) / (BINS - 1), axis=0, method="lower").T
+    def _plan_search(self, tree: Tree) -> _Search:
+        tried = self._random.permutation(self._n_features)[: math.ceil(FEATURE_SHARE_PER_LEVEL * self._n_features)]
+        return _Search(tree, tried, self._random.standard_normal((PROJECTIONS, len(self._prior)), np.float32))
 
 
-def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Bin numbers with one row per feature and one column per example."""
-    columns = np.ascontiguousarray(features.T)
-    return np.array([(column > own[:, None]).sum(0, np.uint8) for column, own in zip(columns, edges)])
+def _boost(blocks: CachedBlocks, boosters: dict[str, _Booster]) -> None:
+    """Make passes over the examples until every target is done."""
+    n_passes = 0
+    while active := {target: booster for target, booster in boosters.items() if not booster.is_done}:
+        n_passes += 1
+        if n_passes % PASSES_PER_CACHE_UPDATE == 0:
+            blocks.update(partial(_with_cached_margins, requests=_requests(active)))
+            for booster in active.values():
+                booster.mark_cached()
+        sums = blocks.sum(partial(_pass_statistics, requests=_requests(active)))
+        for target, booster in active.items():
+            booster.advance({name: value for (owner, name), value in sums.items() if owner == target})
 
 
-def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the tried feature and the cut with the largest second-order gain. The last cut splits nothing."""
-    left = histograms.cumsum(axis=-1, dtype=np.float64)
-    right = left[..., -1:] - left
-    gain = sum((side[:-1] ** 2).sum(axis=0) / (side[-1] + L2_PENALTY) for side in (left, right))
-    return np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), BINS)
+def _requests(boosters: dict[str, _Booster]) -> dict[str, _Request]:
+    return {target: booster.request for target, booster in boosters.items()}
 
 
 def _pack(batch: pa.RecordBatch, edges: np.ndarray, targets: list[str]) -> dict:
-    """Binned features by column and, per target, classes and two rows of weights: training and validation."""
+    """Bins and, per target, classes and two rows of weights: training and validation. No label means no weight."""
     total, held_back = batch["weight"].to_numpy(), batch["validation_weight"].to_numpy()
-    block = {"bins": _binned(to_matrix(batch[FEATURES]), edges), "targets": {}, "margins": {}}
+    block = {"bins": to_bins(to_matrix(batch[FEATURES]), edges), "targets": {}, "margins": {}}
     for target in targets:
         classes = batch[index_column(target)].fill_null(-1).to_numpy()
         block["targets"][target] = classes.clip(min=0), np.array([total - held_back, held_back]) * (classes >= 0)
@@ -213,46 +213,21 @@ def _class_weights(block: dict, n_classes: dict[str, int]) -> Sums:
     return {target: np.bincount(classes, weights[0], n_classes[target]) for target, (classes, weights) in per_target}
 
 
-def _descend(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The node below the last splits, numbered within its level, that each example reaches.
-
-    Testing every split and folding the turns from the bottom up is plain byte arithmetic, and several times
-    faster than following each example's own path.
-    """
-    turns = bins[features] > cuts[:, None]
-    below = np.zeros((len(features) + 1, bins.shape[1]), np.min_scalar_type(len(features)))
-    for height in range(len(features).bit_length()):
-        left, right = below[0::2], below[1::2]
-        below = left + turns[len(left) - 1 : len(below) - 1] * (right + 2**height - left)
-    return below[0]
-
-
-def _margins(bins: np.ndarray, start: np.ndarray, trees: Iterable[tuple]) -> np.ndarray:
-    """Class margins per example: the start plus the leaf values of all trees."""
-    margins = np.broadcast_to(start, (bins.shape[1], start.shape[-1])).copy()
-    reached = [(leaves, _descend(bins, features, cuts)) for features, cuts, leaves in trees]
-    step = max(_CACHED_MARGINS // margins.shape[1], 1)
-    for rows in (slice(first, first + step) for first in range(0, len(margins), step)):
-        for leaves, nodes in reached:
-            margins[rows] += leaves.take(nodes[rows], axis=0)
-    return margins
+def _margins(block: dict, target: str, request: _Request) -> np.ndarray:
+    return add_trees(block["margins"].get(target, request.prior), request.uncached, block["bins"])
 
 
-def _with_margins(block: dict, uncached: dict[str, tuple]) -> dict:
-    margins = {
-        target: _margins(block["bins"], block["margins"].get(target, prior), trees)
-        for target, (prior, trees) in uncached.items()
-    }
-    return {**block, "margins": margins}
+def _with_cached_margins(block: dict, requests: dict[str, _Request]) -> dict:
+    return {**block, "margins": {target: _margins(block, target, request) for target, request in requests.items()}}
 
 
-def _pass_statistics(block: dict, requests: dict[str, dict]) -> Sums:
-    """Per target: the losses so far, and for each growing tree its leaf sums or its split histograms."""
+def _pass_statistics(block: dict, requests: dict[str, _Request]) -> Sums:
+    """Per target: the losses so far, histograms for each search, and leaf sums for the full tree."""
     bins, sums = block["bins"], {}
     rows = np.arange(bins.shape[1])
     for target, request in requests.items():
         classes, weights = block["targets"][target]
-        probabilities = softmax(_margins(bins, block["margins"].get(target, request["prior"]), request["uncached"]))
+        probabilities = softmax(_margins(block, target, request))
         sums[target, "loss"] = weights @ -np.log(probabilities[rows, classes].astype(float).clip(MIN_PROBABILITY))
         sums[target, "weight"] = weights.sum(axis=1)
 
@@ -260,20 +235,12 @@ def _pass_statistics(block: dict, requests: dict[str, dict]) -> Sums:
         gradients = probabilities * train_weights[:, None]
         curvatures = gradients * (1 - probabilities)
         gradients[rows, classes] -= train_weights
-        row_curvatures = curvatures.sum(axis=1)
 
-        for i, tree in enumerate(request["growing"]):
-            nodes, n_nodes = _descend(bins, tree["features"], tree["cuts"]), len(tree["features"]) + 1
-            if tree["is_full"]:
-                membership = (np.arange(n_nodes)[:, None] == nodes).astype(np.float32)
-                sums[target, i] = np.array([membership @ gradients, membership @ curvatures], np.float64)
-            else:
-                channels = np.vstack([tree["projection"] @ gradients.T, row_curvatures], dtype=np.float64)
-                sums[target, i] = _histograms(nodes * np.intp(BINS) + bins[tree["tried"]], channels, n_nodes)
+        row_curvatures = curvatures.sum(axis=1)
+        for i, (tree, tried, projection) in enumerate(request.searches):
+            channels = np.vstack([projection @ gradients.T, row_curvatures], dtype=np.float64)
+            sums[target, i] = histograms(tree, bins, tried, channels)
+        if request.full is not None:
+            in_leaf = (np.arange(request.full.width)[:, None] == request.full.descend(bins)).astype(np.float32)
+            sums[target, "leaves"] = np.array([in_leaf @ gradients, in_leaf @ curvatures], np.float64)
     return sums
-
-
-def _histograms(slots: np.ndarray, channels: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Sums by channel, node, tried feature and bin."""
-    sums = [[np.bincount(feature_slots, channel, n_nodes * BINS) for feature_slots in slots] for channel in channels]
-    return np.array(sums, np.float32).reshape(len(channels), len(slots), n_nodes, BINS).swapaxes(1, 2)

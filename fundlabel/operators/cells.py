@@ -121,7 +121,7 @@ def _close_pairs(
 def _shortlist(
     queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, in_pool: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that may be among a query's k nearest, judged in single precision with room for its error."""
+    """Pairs that may be among a query's k nearest, found in single precision with room for its error."""
     queries, points = queries.astype(np.float32), points.astype(np.float32)
     rough = squared_distances(queries, points)
     magnitudes = np.einsum("ij,ij->i", queries, queries) + np.einsum("ij,ij->i", points, points).max()

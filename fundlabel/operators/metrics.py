@@ -182,7 +182,7 @@ def is_failing(below: float = FAILING_BELOW) -> Column:
 
 
 def is_well_supported(above: int = WELL_SUPPORTED_ABOVE) -> Column:
-    """Whether a class has enough rows to be judged."""
+    """Whether a class has enough rows for its metrics to mean something."""
     return F.col("support") > above
 
 

@@ -1,7 +1,6 @@
 """Using a saved model: labelling tables and uploaded files, and measuring it. Nothing here fits anything."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundlabel.models.bundle import ModelBundle
 from fundlabel.operators.metrics import performance_line, quality

@@ -1,4 +1,4 @@
-"""Judging earlier models by what they predicted."""
+"""Measuring earlier models by what they predicted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""DuckDB restatements of the jobs that judge earlier models."""
+"""DuckDB restatements of the jobs that measure earlier models."""
 
 from fundlabel.queries.common_sql import CHECKED, OUTCOMES, TOKENS, class_metrics, performance_lines, weighted_metrics
 from fundlabel.schema import SECTOR_CODES

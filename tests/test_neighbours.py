@@ -13,7 +13,8 @@ from tests.support import labels_in_order, mean_vectors, rows_of, saved_vectors,
 
 
 def distances_to(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors - query, axis=1).round(6)
+    differences = vectors - query
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences)).round(6)
 
 
 def vote(labels: list[str], order: list[str]) -> tuple[str, float]:

@@ -46,6 +46,6 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
     return write_awkward_tables(data_dir, tmp_path_factory.mktemp("tables"))
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)

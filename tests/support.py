@@ -2,6 +2,9 @@
 
 import unicodedata
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import groupby
 
 import duckdb
@@ -24,6 +27,21 @@ def tuples_of(table, *columns) -> list[tuple]:
     return [tuple(row) for row in table.select(*columns).orderBy(*columns).collect()]
 
 
+@contextmanager
+def running_ahead(spark, queries: Iterable[Callable], data_dir: str) -> Iterator[Callable[[Callable], pa.Table]]:
+    """A function that gives a job's result. The jobs start early, a few at a time, as small ones mostly wait."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(3)
+    started = {query: pool.submit(run, query) for query in queries}
+    try:
+        yield lambda query: run(query) if started[query].cancel() else started[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

@@ -17,11 +17,39 @@ from tests.support import (
     labels_in_order,
     mean_vectors,
     rows_of,
+    running_ahead,
     saved_vectors,
     stored_rows,
     tokenize,
 )
 
+JOBS = [
+    classifiers.classify_boosted_trees,
+    classifiers.classify_decision_tree,
+    classifiers.classify_svm,
+    bundles.predict_with_attributes,
+    classifiers.tree_leaf_summary,
+    bundles.train_model_bundle,
+    bundles.predict_pending_records,
+    streams.stream_score_records,
+    bundles.evaluate_saved_model,
+    bundles.score_uploaded_files,
+    bundles.run_orders_on_dataset_files,
+    retraining.retrain_from_uploads,
+    retraining.retrain_from_form_entries,
+    streams.stream_retrain,
+    studies.compare_model_families,
+    studies.boosting_error_analysis,
+    studies.attribute_feature_uplift,
+    studies.full_model_study,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with running_ahead(spark, JOBS, data_dir) as results:
+        yield lambda query: results(query).to_pylist()
+
 
 @pytest.fixture(scope="module")
 def training(data_dir) -> list[dict]:
@@ -91,8 +119,8 @@ def agreement_with_training(scored: list[dict], training: list[dict], target: st
         (bundles.predict_with_attributes, (0.5, 0.4)),
     ],
 )
-def test_accuracy_on_the_evaluation_records(spark, data_dir, training, query, margins):
-    scored, tested = rows_of(query(spark, data_dir)), stored_rows(data_dir, "eval_records")
+def test_accuracy_on_the_evaluation_records(result_of, data_dir, training, query, margins):
+    scored, tested = result_of(query), stored_rows(data_dir, "eval_records")
     assert_records_unchanged(scored, tested)
     for target, margin in zip(TARGETS, margins):
         assert {row[f"{target}_pred"] for row in scored} <= set(labels_in_order(training, target))
@@ -124,8 +152,8 @@ def test_logistic_regression_reaches_the_minimum_that_newton_steps_find(spark, s
     assert np.mean(agrees) >= 0.98
 
 
-def test_tree_leaves_account_for_every_training_row(spark, data_dir, training):
-    leaves, sizes = rows_of(classifiers.tree_leaf_summary(spark, data_dir)), label_sizes(training)
+def test_tree_leaves_account_for_every_training_row(result_of, training):
+    leaves, sizes = result_of(classifiers.tree_leaf_summary), label_sizes(training)
     assert listed_sizes(leaves) == sizes
     for target in TARGETS:
         rows = [row for row in leaves if row["target_name"] == target]
@@ -145,8 +173,8 @@ def test_learning_curves_end_at_the_limit_or_ten_rounds_after_the_best(spark, sm
         assert curve[-1]["train_loss"] < curve[0]["train_loss"]
 
 
-def test_the_default_bundle_knows_all_labels_and_tokens(spark, data_dir, training, guessing):
-    rows = rows_of(bundles.train_model_bundle(spark, data_dir))
+def test_the_default_bundle_knows_all_labels_and_tokens(result_of, training, guessing):
+    rows = result_of(bundles.train_model_bundle)
     assert listed_sizes(rows) == label_sizes(training)
     vocabulary = {token for record in training for token in tokenize(record["description"])}
     assert {row["vocabulary_size"] for row in rows} == {len(vocabulary)}
@@ -157,40 +185,40 @@ def test_the_default_bundle_knows_all_labels_and_tokens(spark, data_dir, trainin
 
 
 @pytest.mark.parametrize("query", [bundles.predict_pending_records, streams.stream_score_records])
-def test_every_pending_record_is_labelled_once(spark, data_dir, training, guessing, query):
-    scored = rows_of(query(spark, data_dir))
+def test_every_pending_record_is_labelled_once(result_of, data_dir, training, guessing, query):
+    scored = result_of(query)
     assert_records_unchanged(scored, stored_rows(data_dir, "pending_records"))
     assert_equal_tokens_give_equal_results(scored)
     assert all(0 <= row["territory_confidence"] == round(row["territory_confidence"], 3) <= 1 for row in scored)
     assert agreement_with_training(scored, training, "sector") >= guessing["sector"] + 0.15
 
 
-def test_evaluation_appends_one_line(spark, data_dir, guessing):
-    *old, new = rows_of(bundles.evaluate_saved_model(spark, data_dir).orderBy("line_no"))
+def test_evaluation_appends_one_line(result_of, data_dir, guessing):
+    *old, new = sorted(result_of(bundles.evaluate_saved_model), key=itemgetter("line_no"))
     assert old == sorted(stored_rows(data_dir, "model_metrics"), key=lambda line: line["line_no"])
     assert (new["line_no"], new["model_name"]) == (old[-1]["line_no"] + 1, "xg_boost")
     for target in TARGETS:
         assert new[f"recall_{target}"] == new[f"accuracy_{target}"] >= guessing[target] + 0.4
 
 
-def test_all_accepted_uploads_are_scored(spark, data_dir, training, guessing, accepted_files):
-    scored = rows_of(bundles.score_uploaded_files(spark, data_dir))
+def test_all_accepted_uploads_are_scored(result_of, training, guessing, accepted_files):
+    scored = result_of(bundles.score_uploaded_files)
     sizes = {file["file_id"]: file["n_records"] for file in accepted_files if file["channel"] == "predict"}
     assert Counter(row["file_id"] for row in scored) == sizes
     assert_equal_tokens_give_equal_results(scored)
     assert agreement_with_training(scored, training, "sector") >= guessing["sector"] + 0.15
 
 
-def test_the_logged_accuracy_is_that_of_the_predicted_files(spark, data_dir, accepted_files):
-    scored = rows_of(bundles.run_orders_on_dataset_files(spark, data_dir))
+def test_the_logged_accuracy_is_that_of_the_predicted_files(result_of, accepted_files):
+    scored = result_of(bundles.run_orders_on_dataset_files)
     wanted = [file for file in accepted_files if (file["channel"], file["file_format"]) == ("dataset", "csv")]
     assert Counter(row["file_id"] for row in scored) == {file["file_id"]: file["n_records"] for file in wanted}
     for target in TARGETS:
         assert {row[f"accuracy_{target}"] for row in scored} == {np.round(accuracy(scored, target), 2)}
 
 
-def test_uploads_extend_the_table_and_a_tenth_is_tested(spark, data_dir, training, guessing, accepted_files):
-    table = rows_of(retraining.retrain_from_uploads(spark, data_dir).orderBy("row_id"))
+def test_uploads_extend_the_table_and_a_tenth_is_tested(result_of, training, guessing, accepted_files):
+    table = sorted(result_of(retraining.retrain_from_uploads), key=itemgetter("row_id"))
     old, added = table[: len(training)], table[len(training) :]
     assert_records_unchanged(old, training)
     uploads = sorted((file["file_id"], file["n_records"]) for file in accepted_files if file["channel"] == "retrain")
@@ -202,8 +230,8 @@ def test_uploads_extend_the_table_and_a_tenth_is_tested(spark, data_dir, trainin
     assert all(accuracy(tested, target) >= guessing[target] + 0.4 for target in TARGETS)
 
 
-def test_form_entries_extend_the_table_and_replace_the_metrics(spark, data_dir, training, entries, guessing):
-    summary = {row["target_name"]: row for row in rows_of(retraining.retrain_from_form_entries(spark, data_dir))}
+def test_form_entries_extend_the_table_and_replace_the_metrics(result_of, training, entries, guessing):
+    summary = {row["target_name"]: row for row in result_of(retraining.retrain_from_form_entries)}
     n_rows = len(training + entries)
     for target in TARGETS:
         n_labels = len({row[target] for row in training + entries} - {None})
@@ -212,16 +240,16 @@ def test_form_entries_extend_the_table_and_replace_the_metrics(spark, data_dir,
     assert summary["sector"]["weighted_recall"] == summary["sector"]["accuracy"] >= guessing["sector"] + 0.15
 
 
-def test_the_last_streamed_model_saw_every_entry(spark, data_dir, training, entries, guessing):
-    labels = rows_of(streams.stream_retrain(spark, data_dir))
+def test_the_last_streamed_model_saw_every_entry(result_of, data_dir, training, entries, guessing):
+    labels = result_of(streams.stream_retrain)
     assert listed_sizes(labels) == label_sizes(training + entries)
     evaluated = label_sizes(stored_rows(data_dir, "eval_records"))
     assert all(row["n_eval"] == evaluated[row["target_name"], row["label"]] for row in labels)
     assert total(labels, "sector", "n_correct") / total(labels, "sector", "n_eval") >= guessing["sector"] + 0.15
 
 
-def test_all_families_are_compared_on_the_same_rows(spark, data_dir, training, guessing):
-    rows = rows_of(studies.compare_model_families(spark, data_dir))
+def test_all_families_are_compared_on_the_same_rows(result_of, training, guessing):
+    rows = result_of(studies.compare_model_families)
     assert len(rows) == 20
     assert len({(row["target_name"], row["data_split"], row["n_rows"]) for row in rows}) == 4
     assert sum(row["n_rows"] for row in rows) == len(FAMILIES) * label_sizes(training).total()
@@ -230,8 +258,8 @@ def test_all_families_are_compared_on_the_same_rows(spark, data_dir, training, g
             assert row["accuracy"] >= guessing[row["target_name"]] + 0.15
 
 
-def test_error_analysis_covers_every_label(spark, data_dir, training, guessing):
-    rows = rows_of(studies.boosting_error_analysis(spark, data_dir))
+def test_error_analysis_covers_every_label(result_of, training, guessing):
+    rows = result_of(studies.boosting_error_analysis)
     assert listed_sizes(rows) == label_sizes(training)
     for row in rows:
         assert row["is_rare"] == (row["n_rows"] < 10)
@@ -241,8 +269,8 @@ def test_error_analysis_covers_every_label(spark, data_dir, training, guessing):
         assert total(rows, target, "n_correct") / total(rows, target, "support") >= guessing[target] + 0.4
 
 
-def test_attribute_uplift_is_relative_to_the_text_model(spark, data_dir, guessing):
-    rows = rows_of(studies.attribute_feature_uplift(spark, data_dir))
+def test_attribute_uplift_is_relative_to_the_text_model(result_of, guessing):
+    rows = result_of(studies.attribute_feature_uplift)
     assert len(rows) == 12
     for row in rows:
         assert min(row["base_value"], row["candidate_value"]) >= guessing[row["target_name"]] + 0.4
@@ -250,6 +278,6 @@ def test_attribute_uplift_is_relative_to_the_text_model(spark, data_dir, guessin
         assert row["uplift_text"] == f"{row['uplift']:.2%}"
 
 
-def test_the_full_study_reports_every_model(spark, data_dir):
-    rows = rows_of(studies.full_model_study(spark, data_dir))
+def test_the_full_study_reports_every_model(result_of):
+    rows = result_of(studies.full_model_study)
     assert Counter(row["model_name"] for row in rows) == dict.fromkeys([*FAMILIES, "xg_boost_extra"], 4) | {"final": 2}

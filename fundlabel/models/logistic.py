@@ -23,7 +23,7 @@ class Logistic(ArrayClassifier):
     def fit(cls, training: TrainingSet, c: float = 1.0, max_passes: int = 300, tolerance: float = 1e-3) -> Self:
         """Minimise ``c`` times the summed log loss plus half the squared weights, on unscaled features.
 
-        The fit ends once twenty passes together lower the objective by less than the share ``tolerance``.
+        The fit ends once twenty passes together gain less than ``tolerance`` times the starting objective.
         """
 
         def fit_target(examples: DataFrame, target: str) -> Parameters:

@@ -6,6 +6,7 @@ from fundlabel.models.bundle import ModelBundle
 from fundlabel.queries import evaluation, features, labels, records, tokens
 from fundlabel.sources.files import accepted_records, decode_files
 from fundlabel.sources.tables import read_table
+from tests.support import tuples_of
 from tests.toy_records import toy_records
 
 
@@ -44,6 +45,13 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, plan_of):
     assert "confidence" not in plan_of(evaluation.class_report(spark, small_dir))
 
 
+def test_one_sector_is_selected_in_the_scan_of_the_stored_token_table(spark, small_dir, plan_of):
+    selected = tokens.sector_token_table(spark, small_dir, "S122")
+    assert "EqualTo(sector,S122)" in plan_of(selected)
+    ranks = tuples_of(selected, "sector", "rank_no")
+    assert ranks and ranks == [("S122", rank) for rank in range(1, len(ranks) + 1)]
+
+
 @pytest.mark.parametrize("query", [tokens.top_tokens_per_label, evaluation.error_tokens])
 def test_top_tokens_are_tokenized_once_and_cut_before_the_shuffle(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))

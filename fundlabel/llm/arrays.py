@@ -106,3 +106,7 @@ class HashIndex:
             further = np.flatnonzero((there < sought) & (at + 1 < stop))
             pending, at, stop = pending[further], at[further] + 1, stop[further]
         return found
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

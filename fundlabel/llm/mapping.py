@@ -72,3 +72,12 @@ def annotate(
     result = unused_name("result")
     unpacked = {name: F.col(result)[name] for name in fields.names}
     return docs.withColumn(result, function(packed)).withColumns(unpacked).drop(result)
+
+
+def keep_columns(docs: DataFrame, text: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that filters rows or rewrites the column ``text``, and return the columns of ``docs``.
+
+    The step sees the other columns under unused names, so whatever it adds cannot overwrite them.
+    """
+    names = ["text" if name == text else unused_name("kept") for name in docs.columns]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)

@@ -1,6 +1,6 @@
 """A run of texts as flat arrays of bytes, words or characters, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,18 @@ def characters_before(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return positions - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), positions)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def map_characters(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
+    """``rule`` of every character. It is called once for each distinct one."""
+    present = np.bincount(points)
+    table = np.zeros(len(present), dtype)
+    table[present > 0] = [rule(chr(point)) for point in np.flatnonzero(present).tolist()]
+    return table.take(points)
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, however long."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
@@ -90,7 +102,7 @@ class Words:
 
     def characters(self) -> tuple[np.ndarray, np.ndarray]:
         """The code points of the words with a space on either side of each, and each text's offset among them."""
-        points = np.frombuffer((" " + self.data.decode()).encode("utf-32-le"), "<u4")
+        points = code_points(" " + self.data.decode())
         return points, characters_before(np.frombuffer(self.data, np.uint8), self.bounds[self.offsets])
 
 

@@ -68,7 +68,7 @@ def drop_near_duplicates(
     )
     name = unused_name("identity")
     keepers = _members(docs, identity, settings, text).groupBy("root").agg(F.min("member").alias(name))
-    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers, name).drop(name)
+    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers.select(name), name).drop(name)
 
 
 def _members(docs: DataFrame, member: Column, settings: SimHashSettings, text: str) -> DataFrame:

@@ -55,6 +55,14 @@ class BinarySample:
         rates = (np.bincount(values, minlength=2) + 1) / (in_corpus + 1)
         return cls(table["text"].combine_chunks(), values, float(np.log(rates[0] / rates[1])))
 
+    def has_both_labels(self) -> bool:
+        return len(np.unique(self.labels)) == 2
+
+    def log_odds(self) -> float:
+        """Of label 1, smoothed so that it has the probability 1/3 in an empty sample."""
+        zeros, ones = np.bincount(self.labels, minlength=2)
+        return float(np.log((ones + 0.5) / (zeros + 1)))
+
 
 def _draw(rows: DataFrame, size: SampleSize, seed: int) -> DataFrame:
     counts = rows.groupBy("label").agg(F.count("*").alias("label_rows"))

@@ -120,7 +120,7 @@ class Tokens:
             chain(outline, length),
             chain(marks, np.minimum(spaces, 3)),
             chain(ats, spaces > 0),
-            chain(digits, luhn),
+            chain(chain(digits, luhn), marks),
             self.words[first],
             self.words[last],
             chain(self.words[np.minimum(first + 1, last)], last > first),

@@ -76,8 +76,9 @@ _LOOK_ALIKES = [
     *["20##-0#-1#", "1#.0#.20##", "0#/1#/20##", "1#:##", "1#:##:##", "19##-20##", "pages ##-###", "Chapter ##"],
     *["order ########", "##########", "ISBN 978-#-###-#####-#", "################", "#### #### #### ####"],
     *["9##.{octet}.{octet}.{octet}", "{octet}.{octet}.{octet}.3##", "commit " + "~" * 40, "md5: " + "~" * 32],
-    *["## {Word} {Word}", "@{word}", "{word}##", '{word} = "{word}#"', "{word}=##", "at {word} dot", "# ## # ### ##"],
+    *["## {Word} {Word}", "@{word}", "{word}##", '{word} = "{word}#"', "{word}=##", "at {word} dot"],
 ]
+_CLUTTER = ["#", "##", "###", "#.#", "##,", "(#)", "^#", "?##", "#-#", "{word}", "{word}#"]
 _HEADINGS = ["{Word} {Word}", "{Word} {Word}", "{Word} {Word} {Word}"]
 _FILLERS = {
     "Given": [name.capitalize() for name in GIVEN_NAMES],
@@ -161,9 +162,11 @@ def _surrogate_passages(text: str, count: int, random: Random) -> Iterator[tuple
 def _choose_form(random: Random) -> tuple[str | None, str, str]:
     """A kind, or None for a look-alike, with a cue and a form."""
     chance = random.random()
-    if chance < 0.4:
-        return None, "", random.choice(_LOOK_ALIKES if chance < 0.28 else _HEADINGS)
-    if chance < 0.46:
+    if chance < 0.05:
+        return None, "", " ".join(random.choices(random.sample(_CLUTTER, 2), k=random.randint(3, 9)))
+    if chance < 0.42:
+        return None, "", random.choice(_LOOK_ALIKES if chance < 0.32 else _HEADINGS)
+    if chance < 0.48:
         return "person", *random.choice(_PLAIN_NAMES)
     kind = random.choice(list(_FORMS))
     return kind, *map(random.choice, _FORMS[kind])

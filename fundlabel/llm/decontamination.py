@@ -88,10 +88,10 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
 
 
 def _scan(docs: DataFrame, items: DataFrame, window: int, text: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.build(items.toArrow(), window)))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(WindowSet.build(items.toArrow(), window)))
 
     def start_task():
-        windows = _WindowSet(**shared.value)
+        windows = WindowSet(**shared.value)
         index = HashIndex(windows.hashes)
         return lambda texts: windows.scan(texts, index)
 
@@ -126,7 +126,7 @@ def _rolling_hashes(words: Words, longest: int) -> Iterator[tuple[int, np.ndarra
 
 
 @dataclass(frozen=True)
-class _WindowSet:
+class WindowSet:
     """Every window of some items in order of hash, as a span of their normalised text."""
 
     hashes: np.ndarray
@@ -137,7 +137,7 @@ class _WindowSet:
     lengths: frozenset[int]
 
     @classmethod
-    def build(cls, items: pa.Table, window: int) -> "_WindowSet":
+    def build(cls, items: pa.Table, window: int) -> "WindowSet":
         words = Words.split(items["text"].combine_chunks(), ALPHANUMERIC_WORDS)
         firsts, lengths, _ = words.windows(window)
         hashes = np.empty(len(firsts), np.uint64)

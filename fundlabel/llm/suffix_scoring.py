@@ -6,7 +6,6 @@ no key in that join was frequent in training.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa

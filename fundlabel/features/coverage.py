@@ -3,29 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import KNOWN_TOKENS, TOKENS, WordVectors
+from fundlabel.features.embedding import TOKENS, WordVectors, bag_key
 from fundlabel.functions.text import word_tokens
+from fundlabel.operators.joins import join_lookup
+from fundlabel.runtime import materialize
 from fundlabel.schema import TEXT
 
+BROADCAST_TOKENS = 2_000_000
+
 
 def token_coverage(records: DataFrame, word_vectors: WordVectors, group: str, text: str = TEXT) -> DataFrame:
     """Per group: records, token occurrences, unknown ones, distinct unknown tokens, and blind records.
 
-    A blind record holds no known token, so a model labels it without having read anything.
+    A blind record holds no known token, so a model labels it without having read anything. Equal token lists
+    are looked up once, and only the tokens of the word vectors are read.
     """
-    embedded = word_vectors.embed(records.select(group, word_tokens(text).alias(TOKENS)))
-    rows = embedded.select(
-        group,
-        F.size(TOKENS).alias("n_all"),
-        F.size(KNOWN_TOKENS).alias("n_known"),
-        F.array_except(TOKENS, KNOWN_TOKENS).alias("unknowns"),
-    ).select("*", F.posexplode_outer("unknowns").alias("position", "unknown"))
-    # A record has a row for each of its distinct unknown tokens; the first also carries its totals.
-    is_first = F.coalesce("position", F.lit(0)) == 0
+    bags = materialize(records.groupBy(group, F.sort_array(word_tokens(text)).alias(TOKENS)).count())
+    occurrences = bags.withColumn("bag", bag_key()).withColumn("token", F.explode_outer(TOKENS)).drop(TOKENS)
+    vocabulary = word_vectors.table.select("token", F.lit(True).alias("known"))
+    unknown = F.when(F.col("known").isNull(), F.col("token"))
+    per_bag = (
+        join_lookup(occurrences, vocabulary, ["token"], "left", BROADCAST_TOKENS)
+        .groupBy(group, "bag", "count")
+        .agg(F.count("token").alias("n_all"), F.count("known").alias("n_known"), F.collect_set(unknown).alias("lacks"))
+    )
+    # A list has a row for each of its distinct unknown tokens; only the first carries its weight.
+    rows = per_bag.select("*", F.posexplode_outer("lacks").alias("position", "unknown"))
+    weight = F.when(F.col("position") > 0, 0).otherwise(F.col("count"))
     return rows.groupBy(group).agg(
-        F.count_if(is_first).alias("n_records"),
-        F.sum(F.when(is_first, F.col("n_all"))).alias("n_tokens"),
-        F.sum(F.when(is_first, F.col("n_all") - F.col("n_known"))).alias("n_unknown"),
+        F.sum(weight).alias("n_records"),
+        F.sum(weight * F.col("n_all")).alias("n_tokens"),
+        F.sum(weight * (F.col("n_all") - F.col("n_known"))).alias("n_unknown"),
         F.count_distinct("unknown").alias("n_distinct_unknown"),
-        F.count_if(is_first & (F.col("n_known") == 0)).alias("n_blind"),
+        F.sum(weight * (F.col("n_known") == 0).cast("int")).alias("n_blind"),
     )

@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.functions.matrices import from_matrix, list_owners, sum_runs, to_matrix
 from fundlabel.operators.joins import salted_join
+from fundlabel.runtime import materialize
 
 DIMENSIONS = 100
 # 128 MB of 32-bit floats: about 330,000 tokens of 100 dimensions.
@@ -26,11 +27,17 @@ EMBEDDING = "_embedding"
 _OCCURRENCES_PER_STEP = 2**12
 
 
+def bag_key() -> Column:
+    """A short key that is equal for lists of ``TOKENS`` that differ in order only."""
+    return F.unhex(F.sha2(F.array_join(F.sort_array(TOKENS), " "), 256))
+
+
 class WordVectors:
     """A table of ``token`` and ``vector``, applied to token lists.
 
     The table is counted before use. A small one is broadcast, and embedding then needs no shuffle. A large one
-    is joined to the distinct token lists instead, with crowded tokens and lists salted.
+    is joined to the distinct token lists instead, with crowded tokens and lists salted. Either way the input is
+    read once.
     """
 
     def __init__(self, table: DataFrame, dimensions: int = DIMENSIONS, broadcast_values: int = BROADCAST_VALUES):
@@ -76,8 +83,8 @@ class WordVectors:
         return tokenized.withColumns({KNOWN_TOKENS: known_tokens(TOKENS), EMBEDDING: mean_vector(TOKENS)})
 
     def _embed_by_join(self, tokenized: DataFrame) -> DataFrame:
-        keyed = tokenized.withColumn("_bag", F.unhex(F.sha2(F.array_join(F.sort_array(TOKENS), " "), 256)))
-        bags = keyed.select("_bag", F.sort_array(TOKENS).alias(TOKENS)).distinct()
+        keyed = materialize(tokenized.withColumn("_bag", bag_key()))
+        bags = materialize(keyed.groupBy("_bag", F.sort_array(TOKENS).alias(TOKENS)).count())
         occurrences = salted_join(bags.select("_bag", F.explode(TOKENS).alias("token")), self.table, ["token"])
         means = occurrences.groupBy("_bag").agg(
             F.sort_array(F.collect_list("token")).alias(KNOWN_TOKENS),
@@ -87,7 +94,7 @@ class WordVectors:
             KNOWN_TOKENS: F.coalesce(KNOWN_TOKENS, F.array()),
             EMBEDDING: F.coalesce(EMBEDDING, F.array_repeat(F.lit(0.0), self.dimensions)),
         }
-        embedded = salted_join(keyed, means, ["_bag"], "left").withColumns(defaults)
+        embedded = salted_join(keyed, means, ["_bag"], "left", counts=bags).withColumns(defaults)
         return embedded.select(*(f"`{name}`" for name in tokenized.columns), *defaults)
 
 

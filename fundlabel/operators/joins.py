@@ -35,15 +35,28 @@ def join_lookup(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_lane: int = ROWS_PER_LANE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join that never sends all rows of a crowded key to one task."""
-    rows, lookup = assign_lanes(rows, lookup, keys, F.spark_partition_id(), rows_per_lane)
+    """An inner, left or semi join that never sends all rows of a crowded key to one task.
+
+    A caller that has the ``count`` of rows per key passes these ``counts``, which saves a pass over the rows.
+    """
+    rows, lookup = assign_lanes(rows, lookup, keys, F.spark_partition_id(), rows_per_lane, counts)
     return rows.join(lookup, [*keys, LANE], how).drop(LANE)
 
 
 def assign_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column, rows_per_lane: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt: Column,
+    rows_per_lane: int,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``LANE`` column to both sides, so that matching on keys and lane splits up crowded keys.
 
@@ -51,7 +64,8 @@ def assign_lanes(
     are copied to each lane. Other keys have a single lane. The list of crowded keys is bounded so that it can
     be broadcast; a key that misses it holds less than ``1 / MAX_CROWDED_KEYS`` of the rows.
     """
-    loads = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    loads = counts.select(*keys, F.ceil(F.col("count") / rows_per_lane).alias("_lanes"))
     busiest = loads.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).head(MAX_CROWDED_KEYS)
     if not busiest:
         return rows.withColumn(LANE, F.lit(0)), lookup.withColumn(LANE, F.lit(0))

@@ -69,3 +69,8 @@ def test_scoring_is_one_arrow_step_without_a_shuffle(spark, small_dir, plan_of):
     plan = plan_of(bundle.score(read_table(spark, small_dir, "pending_records")))
     assert plan.count(") ArrowEvalPython") == plan.count("verdicts(") == 1
     assert ") Exchange" not in plan and "BatchEvalPython" not in plan
+
+
+def test_coverage_looks_up_tokens_without_their_vectors_or_python(spark, small_dir, plan_of):
+    plan = plan_of(features.vocabulary_coverage(spark, small_dir))
+    assert "Python" not in plan and "vector" not in plan

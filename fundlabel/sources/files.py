@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, batched
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fundlabel.functions.vectors import text_array
+from fundlabel.runtime import local_table
 from fundlabel.schema import FILE_HEADERS, RECORD_COLUMNS, TARGETS, TEXT
 from fundlabel.sources.decoding import UnreadableFileError, csv_rows, detect_charset, workbook_rows
+from fundlabel.storage.filesystem import Folder
 
 FORMATS = ("xlsx", "csv")
 CHUNK_RECORDS = 5_000
@@ -56,14 +59,20 @@ def list_files(spark: SparkSession, path: str, channel: str, file_format: str |
     """The file table of one file or of all files under a folder, all taken to be of one channel.
 
     The format is told by the extension, and files of other formats than the wanted one are not opened. Spark
-    also passes over empty files and those whose names start with a dot or an underscore.
-    ``file_id`` is a hash of path and content, so it is the same whenever the same file is seen again.
+    also passes over empty files and hidden ones, where the name of the file or of a folder on the way starts with
+    a dot or an underscore. These are listed all the same, so that they are reported: an empty one with no bytes,
+    a hidden one with null. ``file_id`` is a hash of path and content, so it is the same whenever the same file is
+    seen again.
     """
     extensions = [file_format] if file_format else FORMATS
     any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions)
-    files = spark.read.load(
+    opened = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(any_case)}}}"
     )
+    listed = local_table(spark, ((unquote(name), b"") for name in opened.inputFiles()), "path string, content binary")
+    empty = listed.withColumn("path", F.regexp_replace("path", "^([^/]*:)///", "$1/")).join(opened, "path", "left_anti")
+    hidden = local_table(spark, zip(Folder(spark, path).hidden_files()), "path string")
+    files = opened.unionByName(empty, allowMissingColumns=True).unionByName(hidden, allowMissingColumns=True)
     return files.select(
         F.xxhash64("path", "content").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -71,7 +80,7 @@ def list_files(spark: SparkSession, path: str, channel: str, file_format: str |
         F.lower(F.substring_index("path", ".", -1)).alias("file_format"),
         F.col("modificationTime").cast("timestamp_ntz").alias("sent_at"),
         F.col("content").alias("file_bytes"),
-    )
+    ).where(F.col("file_format").isin(*extensions))
 
 
 def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -> DataFrame:
@@ -182,10 +191,12 @@ def _beside(file_columns: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
     return pa.record_batch([*file_columns.columns, *about.columns, records], names)
 
 
-def _file_chunks(content: bytes, file_format: str, channel: Channel) -> list[dict]:
+def _file_chunks(content: bytes | None, file_format: str, channel: Channel) -> list[dict]:
     """All chunks of one file. The whole file is read first, since a flaw on its last line rules it out."""
     charset, no_records = None, pa.array([], _CELLS)
     try:
+        if content is None:
+            raise UnreadableFileError("hidden: its name or folder starts with a dot or an underscore")
         if file_format == "csv":
             charset = detect_charset(content, channel.fallback_charset)
             rows = csv_rows(content, charset, channel.separator)

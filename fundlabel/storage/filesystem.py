@@ -1,12 +1,15 @@
 """Small files and listings on whatever file system a path names, through Spark's Hadoop client."""
 
 import io
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+_HIDING = (".", "_")
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist until something is written."""
@@ -24,7 +27,24 @@ class Folder:
         """Sorted names of the entries of a subfolder, without hidden ones; none if it does not exist."""
         entries = self._client.listStatus(self._locate(name)) if self.exists(name) else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDING))
+
+    def hidden_files(self) -> Iterator[str]:
+        """The paths of all files below this folder that a dot or an underscore in front of a name hides from Spark."""
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        root = self._path_class(self.path)
+        if root.getName().startswith(_HIDING) and self._client.isFile(root):
+            yield self._client.makeQualified(root).toString()
+        while self._client.globStatus(self._path_class(f"{level}/*")):
+            for entry in self._client.globStatus(self._path_class(f"{level}/[._]*")):
+                files = self._client.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toString()
+            level += "/[^._]*"
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._client.getContentSummary(self._locate(name)).getLength()
 
     def make_subfolder(self, name: str) -> None:
         self._client.mkdirs(self._locate(name))

@@ -103,8 +103,24 @@ def test_reading_a_folder(spark, tmp_path):
     assert names("csv") == [("a.csv", "Ações")]
 
 
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    folder = tmp_path / "first quarter"
+    for name in ("a é%20.csv", "_march.csv", "deep/er/.april.CSV", "_old/b.csv", "_SUCCESS", "empty é.csv"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"" if "empty" in name else csv_bytes([LABELLED_HEADER, RECORD], ","))
+
+    def outcomes(path) -> dict[str, str | None]:
+        report = file_report(decode_files(list_files(spark, str(path), "dataset")))
+        assert report.count() == report.select("file_name").distinct().count()
+        return {name: flaw and flaw.split(":")[0] for name, flaw in tuples_of(report, "file_name", "flaw")}
+
+    hidden = dict.fromkeys(["_march.csv", ".april.CSV", "b.csv"], "hidden")
+    assert outcomes(folder) == {"a é%20.csv": None, "empty é.csv": "no header", **hidden}
+    assert outcomes(folder / "_march.csv") == {"_march.csv": "hidden"}
+
+
 def test_exported_csv_is_read_alike_by_spark_and_by_other_tools(spark, tmp_path):
-    texts = [*DESCRIPTIONS, "\r", '"', "a\tb ", "\x00", "ends in return\r"]
+    texts = [*DESCRIPTIONS, "\r", '"', "a\tb ", "\x00", 'a\x00"b', '"\x00', "ends in return\r"]
     table = local_table(spark, [(text, i, text) for i, text in enumerate(texts)], "first string, i int, last string")
     exported = export_csv(table.repartition(3), str(tmp_path / "out"))
     expected = [(i, text or None, text or None) for i, text in enumerate(texts)]

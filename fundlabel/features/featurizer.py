@@ -22,6 +22,10 @@ class Featurizer:
     indicators: Indicators = field(default_factory=Indicators)
     text: str = TEXT
 
+    @property
+    def width(self) -> int:
+        return self.word_vectors.dimensions + len(self.indicators.names)
+
     def tokenize(self, records: DataFrame) -> DataFrame:
         """Check that the records have every column that features are made of, and add their ``TOKENS``."""
         require_columns(records, [self.text, *self.indicators.attributes])

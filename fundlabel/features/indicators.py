@@ -19,14 +19,17 @@ class Indicators:
     categories: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, records: DataFrame, attributes: Sequence[str]) -> Self:
-        """Take every distinct non-null value as a category, empty and unlisted ones included."""
+    def fit(cls, records: DataFrame, attributes: Sequence[str], max_categories: int = MAX_CATEGORIES) -> Self:
+        """Take every distinct non-null value as a category, empty and unlisted ones included.
+
+        Each category widens every row's features, so more than ``max_categories`` raise an error. None is dropped.
+        """
         if not attributes:
             return cls()
         values = records.unpivot([], list(attributes), "attribute", "value").dropna().distinct()
-        found = values.limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"More than {MAX_CATEGORIES} distinct values in {attributes}: these are no codes.")
+        found = values.limit(max_categories + 1).collect()
+        if len(found) > max_categories:
+            raise ValueError(f"More than {max_categories} distinct values in {attributes}; see max_categories.")
         return cls({name: sorted(row.value for row in found if row.attribute == name) for name in attributes})
 
     @property

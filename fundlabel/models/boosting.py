@@ -21,16 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlabel.features.featurizer import FEATURES
-from fundlabel.functions.matrices import to_matrix
+from fundlabel.functions.matrices import sum_runs, to_matrix
 from fundlabel.models.binned_trees import Tree, add_trees, best_splits, bin_edges, histograms, to_bins
 from fundlabel.models.blocks import CachedBlocks, Sums
-from fundlabel.models.classifier import ArrayClassifier, Parameters, most_probable, softmax
+from fundlabel.models.classifier import ArrayClassifier, Parameters, softmax
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.runtime import local_table
 
-EDGE_EXAMPLES = 4_000
-PROJECTIONS = 2
-FEATURE_SHARE_PER_LEVEL = 0.2
 L2_PENALTY = 1.0
 # A rare class has almost no curvature, so its unbounded Newton step would overshoot.
 MAX_NEWTON_STEP = 4.0
@@ -69,22 +66,30 @@ class BoostedTrees(ArrayClassifier):
         rounds: int = 100,
         patience: int = 10,
         seed: int = 42,
+        feature_share: float = 1.0,
+        projections: int = 2,
+        edge_examples: int = 4_000,
     ) -> Self:
         """Boost trees of one ``depth``, or one depth per target, for at most so many ``rounds``.
 
         If the training set has validation rows, they are held back. A target then stops after ``patience``
         rounds without a new lowest validation loss, and is delivered as of its best round.
+
+        All examples are trained on. Each level of a tree searches a random ``feature_share`` of the features,
+        by default all, on so many ``projections`` of the class gradients. The thresholds that it may choose are
+        quantiles of about ``edge_examples`` distinct examples, so that much-repeated records do not use them up.
         """
         depths = depth if isinstance(depth, Mapping) else dict.fromkeys(training.targets, depth)
-        if min(*depths.values(), rounds, patience) < 1 or rate <= 0:
-            raise ValueError("Depth, rate, rounds and patience must be positive.")
-        edges = bin_edges(training.typical_features(EDGE_EXAMPLES, seed))
+        if min(*depths.values(), rounds, patience, rate, feature_share, projections, edge_examples) <= 0:
+            raise ValueError("All settings of boosting but the seed must be positive.")
+        edges = bin_edges(training.typical_features(edge_examples, seed))
         n_classes = {target: len(training.labels[target]) for target in training.targets}
 
         with CachedBlocks(training.examples, partial(_pack, edges=edges, targets=training.targets)) as blocks:
             class_weights = blocks.sum(partial(_class_weights, n_classes=n_classes))
+            breadth = _Breadth(len(edges), math.ceil(feature_share * len(edges)), projections)
             boosters = {
-                target: _Booster(weights, len(edges), depths[target], rate, rounds, patience, seed)
+                target: _Booster(weights, breadth, depths[target], rate, rounds, patience, seed)
                 for target, weights in class_weights.items()
             }
             _boost(blocks, boosters)
@@ -103,9 +108,17 @@ class BoostedTrees(ArrayClassifier):
         return local_table(spark, rows, schema)
 
     @staticmethod
-    def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
         trees = map(Tree, parameters["features"], parameters["cuts"], parameters["leaves"])
-        return most_probable(add_trees(parameters["prior"], trees, to_bins(features, parameters["edges"])))
+        return add_trees(parameters["prior"], trees, to_bins(features, parameters["edges"]))
+
+
+class _Breadth(NamedTuple):
+    """How many features there are, and how many of them and how many projections one search tries."""
+
+    n_features: int
+    n_tried: int
+    n_projections: int
 
 
 class _Search(NamedTuple):
@@ -129,9 +142,9 @@ class _Booster:
     """The trees of one target while they are fitted. ``request`` always describes the next pass."""
 
     def __init__(
-        self, weights: np.ndarray, n_features: int, depth: int, rate: float, rounds: int, patience: int, seed: int
+        self, weights: np.ndarray, breadth: _Breadth, depth: int, rate: float, rounds: int, patience: int, seed: int
     ):
-        self._n_features, self._depth = n_features, depth
+        self._breadth, self._depth = breadth, depth
         self._rate, self._rounds, self._patience = rate, rounds, patience
         self._random = np.random.default_rng(seed)
         self._prior = np.log(weights.clip(min=0.5) / max(weights.sum(), 1)).astype(np.float32)
@@ -176,8 +189,9 @@ class _Booster:
         return _Request(self._prior, uncached, [self._plan_search(tree) for tree in growing], full)
 
     def _plan_search(self, tree: Tree) -> _Search:
-        tried = self._random.permutation(self._n_features)[: math.ceil(FEATURE_SHARE_PER_LEVEL * self._n_features)]
-        return _Search(tree, tried, self._random.standard_normal((PROJECTIONS, len(self._prior)), np.float32))
+        n_features, n_tried, n_projections = self._breadth
+        tried = self._random.permutation(n_features)[:n_tried]
+        return _Search(tree, tried, self._random.standard_normal((n_projections, len(self._prior)), np.float32))
 
 
 def _boost(blocks: CachedBlocks, boosters: dict[str, _Booster]) -> None:
@@ -241,6 +255,12 @@ def _pass_statistics(block: dict, requests: dict[str, _Request]) -> Sums:
             channels = np.vstack([projection @ gradients.T, row_curvatures], dtype=np.float64)
             sums[target, i] = histograms(tree, bins, tried, channels)
         if request.full is not None:
-            in_leaf = (np.arange(request.full.width)[:, None] == request.full.descend(bins)).astype(np.float32)
-            sums[target, "leaves"] = np.array([in_leaf @ gradients, in_leaf @ curvatures], np.float64)
+            sums[target, "leaves"] = _leaf_sums(request.full, bins, [gradients, curvatures])
     return sums
+
+
+def _leaf_sums(tree: Tree, bins: np.ndarray, matrices: list[np.ndarray]) -> np.ndarray:
+    """For each matrix, the sums of its rows by leaf."""
+    leaves = tree.descend(bins)
+    order, sizes = leaves.argsort(kind="stable"), np.bincount(leaves, minlength=tree.width)
+    return np.array([sum_runs(matrix[order], sizes, np.float64) for matrix in matrices])

@@ -1,10 +1,11 @@
 """Everything needed to label records, fitted, saved and loaded as one."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import WordVectors
@@ -13,12 +14,13 @@ from fundlabel.features.indicators import Indicators
 from fundlabel.functions.numbers import CONFIDENCE_DECIMALS, round_scaled
 from fundlabel.functions.vectors import text_array
 from fundlabel.models.boosting import BoostedTrees
-from fundlabel.models.classifier import VERDICTS, Classifier
+from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier
 from fundlabel.models.decision_tree import DecisionTree
 from fundlabel.models.logistic import Logistic
 from fundlabel.models.nearest_neighbours import NearestNeighbours
 from fundlabel.models.svm import KernelSvm
 from fundlabel.models.training_set import TrainingSet
+from fundlabel.runtime import local_table
 from fundlabel.schema import prediction_columns
 from fundlabel.sources.tables import SCHEMAS
 from fundlabel.storage.filesystem import Folder
@@ -45,13 +47,35 @@ def require_family(family: str) -> type[Classifier]:
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """Label dictionaries, feature definitions and one fitted classifier per target, all of one family."""
+    """Label dictionaries, feature definitions and one fitted classifier per target, all of one family.
+
+    ``settings`` are those that the fit was given, and ``label_sizes`` its training rows per target and label.
+    """
 
     family: str
-    labels: dict[str, list[str]]
+    settings: dict
+    label_sizes: dict[str, dict[str, int]]
     featurizer: Featurizer
     classifier: Classifier
 
+    @property
+    def labels(self) -> dict[str, list[str]]:
+        """Each target's labels in the order of its classes."""
+        return {target: list(sizes) for target, sizes in self.label_sizes.items()}
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.featurizer.word_vectors.table.sparkSession
+
+    def dictionary(self) -> DataFrame:
+        """A table of ``target_name``, ``label``, ``label_index`` and the label's ``n_rows`` in training."""
+        rows = (
+            (target, label, index, size)
+            for target, sizes in self.label_sizes.items()
+            for index, (label, size) in enumerate(sizes.items())
+        )
+        return local_table(self.spark, rows, "target_name string, label string, label_index int, n_rows bigint")
+
     @classmethod
     def fit(cls, training: TrainingSet | DataFrame, family: str = DEFAULT_FAMILY, **settings) -> Self:
         """Fit on a prepared training set, or on labelled records with word vectors learned from them.
@@ -63,7 +87,7 @@ class ModelBundle:
             training = TrainingSet.build(training)
         if not training.targets and learner is not NearestNeighbours:
             raise ValueError("No record has a label to learn from.")
-        return cls(family, training.labels, training.featurizer, learner.fit(training, **settings))
+        return cls(family, settings, training.label_sizes, training.featurizer, learner.fit(training, **settings))
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``<target>_pred`` and ``<target>_confidence`` to every row, replacing any earlier ones.
@@ -80,11 +104,25 @@ class ModelBundle:
             confidences.append(round_scaled(verdict["confidence"], CONFIDENCE_DECIMALS).alias(f"{target}_confidence"))
         return classified.select(*(f"`{name}`" for name in records.columns), *predictions, *confidences)
 
+    def class_scores(self, records: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+        """One row per record and target: the kept columns, ``target_name`` and unrounded ``probabilities``.
+
+        Position i stands for ``label_index`` i of the ``dictionary``. The list is null for a family without
+        probabilities, and for a target that had no label in training.
+        """
+        n_classes = {target: len(labels) for target, labels in self.labels.items()}
+        weighed = self.classifier.weigh_classes(self.featurizer.tokenize(records), self.featurizer, n_classes)
+
+        def of_target(target: str) -> Column:
+            values = F.col(PROBABILITIES)[target] if n_classes[target] else F.lit(None).cast("array<double>")
+            return F.struct(F.lit(target).alias("target_name"), values.alias("probabilities"))
+
+        return weighed.select(*keep, F.inline(F.array(*map(of_target, n_classes))))
+
     def score_one(self, description: str | None, **attributes: str | None) -> dict:
         """The labels and confidences of a single description, exactly as ``score`` would give them."""
         values = {self.featurizer.text: description, **attributes}
-        spark = self.featurizer.word_vectors.table.sparkSession
-        record = spark.range(1, numPartitions=1).select(
+        record = self.spark.range(1, numPartitions=1).select(
             *(F.lit(value).cast("string").alias(name) for name, value in values.items())
         )
         return self.score(record).select(*prediction_columns(self.labels)).first().asDict()
@@ -92,18 +130,18 @@ class ModelBundle:
     def save(self, path: str) -> None:
         """Write the bundle to a new folder, as Parquet, JSON and plain arrays."""
         word_vectors = self.featurizer.word_vectors
-        spark = word_vectors.table.sparkSession
         vectors = word_vectors.table.withColumn("vector", F.col("vector").cast("array<float>"))
         vectors.write.parquet(f"{path}/word_vectors")
-        self.classifier.save(Folder(spark, f"{path}/classifier"))
+        self.classifier.save(Folder(self.spark, f"{path}/classifier"))
         manifest = {
             "family": self.family,
-            "labels": self.labels,
+            "settings": self.settings,
+            "label_sizes": self.label_sizes,
             "text": self.featurizer.text,
             "dimensions": word_vectors.dimensions,
             "categories": self.featurizer.indicators.categories,
         }
-        Folder(spark, path).create(MANIFEST, json.dumps(manifest).encode())
+        Folder(self.spark, path).create(MANIFEST, json.dumps(manifest).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -116,4 +154,4 @@ class ModelBundle:
             WordVectors(vectors, manifest["dimensions"]), Indicators(manifest["categories"]), manifest["text"]
         )
         classifier = require_family(manifest["family"]).load(Folder(spark, f"{path}/classifier"))
-        return cls(manifest["family"], manifest["labels"], featurizer, classifier)
+        return cls(manifest["family"], manifest["settings"], manifest["label_sizes"], featurizer, classifier)

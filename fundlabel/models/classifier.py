@@ -1,24 +1,26 @@
 """What all classifier families have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import FEATURES, Featurizer
-from fundlabel.functions.matrices import to_matrix
+from fundlabel.functions.matrices import from_matrix, to_matrix
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.runtime import in_parallel
 from fundlabel.storage.filesystem import Folder
 
 # A struct with one field per fitted target, each a struct of ``index`` (the class) and ``confidence``.
 VERDICTS = "_verdicts"
+# A struct with one field per fitted target, each an array with the probability of every class.
+PROBABILITIES = "_probabilities"
 
 Parameters = dict[str, np.ndarray]
 
@@ -35,6 +37,10 @@ class Classifier(ABC):
     def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
         """The same rows with their ``VERDICTS``."""
 
+    @abstractmethod
+    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+        """The same rows with their ``PROBABILITIES``, of which the first largest is the verdict."""
+
     @abstractmethod
     def save(self, folder: Folder) -> None:
         """Write the fitted state into a new folder."""
@@ -48,24 +54,38 @@ class Classifier(ABC):
 class ArrayClassifier(Classifier):
     """A family whose fitted state is a few arrays per target, of a size that does not grow with the rows."""
 
+    has_probabilities = True
+
     def __init__(self, parameters: dict[str, Parameters]):
         self.parameters = parameters
 
     @staticmethod
     @abstractmethod
-    def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The class of each row of a batch and, if the family has one, its probability."""
+    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
+        """A score per row and class. If the family has probabilities, they are its softmax."""
 
     def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
-        parameters, predict = self.parameters, self.predict
+        summarize = partial(_verdicts, has_probabilities=self.has_probabilities)
+        verdicts = self._per_target(summarize, "struct<index: int, confidence: double>")
+        return featurizer.with_features(tokenized).withColumn(VERDICTS, verdicts)
+
+    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+        if not self.has_probabilities:
+            nulls = (F.lit(None).cast("array<double>").alias(target) for target in self.parameters)
+            return tokenized.withColumn(PROBABILITIES, F.struct(*nulls))
+        lists = self._per_target(lambda margins: from_matrix(softmax(margins)), "array<double>")
+        return featurizer.with_features(tokenized).withColumn(PROBABILITIES, lists)
 
-        @F.arrow_udf(", ".join(f"`{target}` struct<index: int, confidence: double>" for target in parameters))
+    def _per_target(self, summarize: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
+        parameters, margins = self.parameters, self.margins
+
+        @F.arrow_udf(", ".join(f"`{target}` {result_type}" for target in parameters))
         def verdicts(features: pa.Array) -> pa.Array:
             matrix = to_matrix(features)
-            per_target = [_verdict_array(*predict(arrays, matrix)) for arrays in parameters.values()]
+            per_target = [summarize(margins(arrays, matrix).astype(np.float64)) for arrays in parameters.values()]
             return pa.StructArray.from_arrays(per_target, list(parameters))
 
-        return featurizer.with_features(tokenized).withColumn(VERDICTS, verdicts(FEATURES))
+        return verdicts(FEATURES)
 
     def save(self, folder: Folder) -> None:
         for target, arrays in self.parameters.items():
@@ -84,19 +104,16 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return probabilities
 
 
-def most_probable(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first most probable class of each row and its probability."""
-    return margins.argmax(axis=1), softmax(margins.astype(np.float64)).max(axis=1)
-
-
-def fit_each_target[T](training: TrainingSet, fit: Callable[[DataFrame, str], T]) -> dict[str, T]:
+def fit_each_target[T](
+    training: TrainingSet, fit: Callable[[DataFrame, str], T], features: Column | str = FEATURES
+) -> dict[str, T]:
     """Call ``fit(examples, target)`` for all targets at once, with MLlib's ``features``, ``label``, ``weight``."""
 
     def examples_of(target: str) -> DataFrame:
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(training.labels[target]), 2)}}
         label = F.col(index_column(target))
         return training.examples.where(label.isNotNull()).select(
-            array_to_vector(FEATURES).alias("features"),
+            array_to_vector(features).alias("features"),
             label.cast("double").alias("label", metadata=classes),
             F.col("weight").cast("double"),
         )
@@ -105,6 +122,6 @@ def fit_each_target[T](training: TrainingSet, fit: Callable[[DataFrame, str], T]
     return dict(zip(training.targets, in_parallel(training.records.sparkSession, jobs)))
 
 
-def _verdict_array(classes: np.ndarray, confidences: np.ndarray | None) -> pa.StructArray:
-    confidence = pa.nulls(len(classes), pa.float64()) if confidences is None else pa.array(confidences)
-    return pa.StructArray.from_arrays([pa.array(classes, pa.int32()), confidence], ["index", "confidence"])
+def _verdicts(margins: np.ndarray, has_probabilities: bool) -> pa.StructArray:
+    confidence = pa.array(softmax(margins).max(axis=1)) if has_probabilities else pa.nulls(len(margins), pa.float64())
+    return pa.StructArray.from_arrays([margins.argmax(axis=1).astype(np.int32), confidence], ["index", "confidence"])

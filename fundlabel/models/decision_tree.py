@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import Self
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import FEATURES, Featurizer
 from fundlabel.functions.vectors import text_array
-from fundlabel.models.classifier import VERDICTS, Classifier, fit_each_target
+from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier, fit_each_target
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.operators.impurity import with_impurity
 from fundlabel.operators.joins import join_lookup
@@ -24,30 +24,35 @@ _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 
 class DecisionTree(Classifier):
-    """``leaves`` gives, per target and leaf path, the commonest training class there and its share."""
+    """``leaves`` gives, per target and leaf path, the share of every class among the training rows there."""
 
-    def __init__(self, splits: dict[str, Splits], leaves: dict[str, dict[str, tuple[int, float]]]):
+    def __init__(self, splits: dict[str, Splits], leaves: dict[str, dict[str, list[float]]]):
         self.splits, self.leaves = splits, leaves
 
     @classmethod
     def fit(cls, training: TrainingSet, depth: int = 3, seed: int = 42) -> Self:
-        splits = fit_splits(training, depth, seed)
-        majorities = leaf_summary(training, splits).where(F.col("label") == F.col("majority_label"))
+        splits, labels = fit_splits(training, depth, seed), training.labels
         leaves = {target: {} for target in splits}
-        for leaf in majorities.collect():
-            majority = training.labels[leaf.target_name].index(leaf.label)
-            leaves[leaf.target_name][leaf.leaf_path] = majority, leaf.n_rows / leaf.n_leaf
+        for row in leaf_summary(training, splits).collect():
+            shares = leaves[row.target_name].setdefault(row.leaf_path, [0.0] * len(labels[row.target_name]))
+            shares[labels[row.target_name].index(row.label)] = row.n_rows / row.n_leaf
         return cls(splits, leaves)
 
     def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
-        def verdict(target: str) -> Column:
-            def of_leaf(path: str) -> Column:
-                index, share = self.leaves[target][path]
-                return F.struct(F.lit(index).alias("index"), F.lit(share).alias("confidence"))
+        def verdict(shares: list[float]) -> Column:
+            return F.struct(F.lit(shares.index(max(shares))).alias("index"), F.lit(max(shares)).alias("confidence"))
 
-            return _by_leaf(self.splits[target], of_leaf).alias(target)
+        return featurizer.with_features(tokenized).withColumn(VERDICTS, self._per_target(verdict))
 
-        return featurizer.with_features(tokenized).withColumn(VERDICTS, F.struct(*map(verdict, self.splits)))
+    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+        lists = self._per_target(lambda shares: F.from_json(F.lit(json.dumps(shares)), "array<double>"))
+        return featurizer.with_features(tokenized).withColumn(PROBABILITIES, lists)
+
+    def _per_target(self, summarize: Callable[[list[float]], Column]) -> Column:
+        def of_target(target: str) -> Column:
+            return _by_leaf(self.splits[target], lambda path: summarize(self.leaves[target][path])).alias(target)
+
+        return F.struct(*map(of_target, self.splits))
 
     def save(self, folder: Folder) -> None:
         folder.create("trees.json", json.dumps({"splits": self.splits, "leaves": self.leaves}).encode())

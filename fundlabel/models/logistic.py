@@ -3,54 +3,65 @@
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.models.classifier import ArrayClassifier, Parameters, fit_each_target, most_probable
+from fundlabel.features.featurizer import FEATURES
+from fundlabel.functions.matrices import from_matrix, to_matrix
+from fundlabel.models.classifier import ArrayClassifier, Parameters, fit_each_target
 from fundlabel.models.training_set import TrainingSet
 
-# Under the penalty, a feature moves a margin by about c x rows x its variance at most.
-_MIN_INFLUENCE = 0.01
-
 
 class Logistic(ArrayClassifier):
     """A weight per feature and class, and an intercept per class."""
 
     @classmethod
     def fit(cls, training: TrainingSet, c: float = 1.0, max_passes: int = 300, tolerance: float = 1e-3) -> Self:
-        """Minimise ``c`` times the summed log loss plus half the squared weights, on unscaled features.
+        """Minimise ``c`` times the summed log loss plus half the squared weights, on all features, unscaled.
 
         The fit ends once twenty passes together gain less than ``tolerance`` times the starting objective.
+
+        MLlib rescales features internally, and its solver stalls if one varies far less than the others. It is
+        therefore given the features in turned axes, along which they vary alike. Neither the loss nor the
+        penalty depends on the axes, so turning the weights back gives the same minimum.
         """
 
+        @F.arrow_udf("array<double>")
+        def turned(features: pa.Array) -> pa.Array:
+            return from_matrix(_turn(to_matrix(features)))
+
         def fit_target(examples: DataFrame, target: str) -> Parameters:
-            variance = Summarizer.variance(F.col("features"), F.col("weight"))
-            n_rows, variances = examples.agg(F.sum("weight"), variance).first()
-            # MLlib rescales features internally, and its solver stalls on ones that are all but constant.
-            matters = (c * n_rows * variances.toArray() > _MIN_INFLUENCE).astype(float)
-            masked = ElementwiseProduct(scalingVec=matters, inputCol="features", outputCol="masked")
             model = LogisticRegression(
                 family="multinomial",
-                featuresCol="masked",
                 weightCol="weight",
                 # MLlib minimises the mean loss, so the penalty shrinks with the number of rows.
-                regParam=1 / (c * n_rows),
+                regParam=1 / (c * sum(training.label_sizes[target].values())),
                 standardization=False,
                 maxIter=max_passes,
                 tol=tolerance,
-            ).fit(masked.transform(examples))
+            ).fit(examples)
             # For a single label, MLlib fits two classes and gives the first an infinite intercept.
             classes = slice(len(training.labels[target]))
             return {
-                "weights": model.coefficientMatrix.toArray()[classes].T,
+                "weights": _turn(model.coefficientMatrix.toArray()[classes], back=True).T[: training.featurizer.width],
                 "intercepts": np.nan_to_num(model.interceptVector.toArray()[classes], posinf=0.0),
             }
 
-        return cls(fit_each_target(training, fit_target))
+        return cls(fit_each_target(training, fit_target, turned(FEATURES)))
 
     @staticmethod
-    def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return most_probable(features @ parameters["weights"] + parameters["intercepts"])
+    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
+        return features @ parameters["weights"] + parameters["intercepts"]
+
+
+def _turn(rows: np.ndarray, back: bool = False) -> np.ndarray:
+    """A fixed rotation that spreads every column over all others: it shifts each frequency by a random phase.
+
+    An even number of columns first gets one of zeros.
+    """
+    width = rows.shape[1] | 1
+    spectrum, phases = np.fft.rfft(rows, width), np.random.default_rng(0).uniform(0, 2 * np.pi, width // 2)
+    spectrum[:, 1:] *= np.exp(-1j * phases if back else 1j * phases)
+    return np.fft.irfft(spectrum, width)

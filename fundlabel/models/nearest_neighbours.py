@@ -1,6 +1,6 @@
 """Classification by the labels of the nearest training records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import Self
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fundlabel.features.embedding import TOKENS
 from fundlabel.features.featurizer import FEATURE_KEY, FEATURES, Featurizer
 from fundlabel.functions.vectors import text_array
-from fundlabel.models.classifier import VERDICTS, Classifier
+from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier
 from fundlabel.models.training_set import TrainingSet, index_column
+from fundlabel.operators.cells import Probes
 from fundlabel.operators.joins import salted_join
 from fundlabel.operators.neighbours import NeighbourIndex
 from fundlabel.operators.ranking import top_per_group
@@ -20,7 +21,6 @@ from fundlabel.runtime import materialize, spread
 from fundlabel.storage.filesystem import Folder
 
 NEIGHBOURS = 5
-APPROXIMATE_REACH = 0.25
 
 
 class NearestNeighbours(Classifier):
@@ -38,6 +38,18 @@ class NearestNeighbours(Classifier):
         return cls(_build_index(training, [F.col(target).isNotNull() for target in training.labels], k))
 
     def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
+        return self._vote(tokenized, featurizer, lambda votes, _: _count_votes(votes), VERDICTS)
+
+    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+        def shares(votes: Column, target: str) -> Column:
+            classes, n_votes = F.sequence(F.lit(0), F.lit(n_classes[target] - 1)), F.size(votes)
+            return F.transform(classes, lambda own: F.try_divide(n_votes - F.size(F.array_remove(votes, own)), n_votes))
+
+        return self._vote(tokenized, featurizer, shares, PROBABILITIES)
+
+    def _vote(
+        self, tokenized: DataFrame, featurizer: Featurizer, summarize: Callable[[Column, str], Column], name: str
+    ) -> DataFrame:
         targets = self.index.points.select(F.inline("members")).select("classes.*").columns
         keyed = materialize(featurizer.with_feature_key(tokenized))
         ballots = (
@@ -50,8 +62,8 @@ class NearestNeighbours(Classifier):
                 )
             )
         )
-        verdicts = F.struct(*(_count_votes(F.col(target)).alias(target) for target in targets))
-        return salted_join(keyed, ballots.select(FEATURE_KEY, verdicts.alias(VERDICTS)), [FEATURE_KEY], "left")
+        outcome = F.struct(*(summarize(F.col(target), target).alias(target) for target in targets))
+        return salted_join(keyed, ballots.select(FEATURE_KEY, outcome.alias(name)), [FEATURE_KEY], "left")
 
     def save(self, folder: Folder) -> None:
         self.index.save(folder)
@@ -62,17 +74,17 @@ class NearestNeighbours(Classifier):
 
 
 def label_by_near_records(
-    training: TrainingSet, records: DataFrame, k: int = NEIGHBOURS, reach: float = APPROXIMATE_REACH
+    training: TrainingSet, records: DataFrame, k: int = NEIGHBOURS, probes: Probes | None = Probes()
 ) -> DataFrame:
     """Add ``neighbour_ids`` and ``distances`` of k near, fully labelled records, and their vote per target.
 
-    The search is approximate unless ``reach`` is 1; the distances that it reports are always true ones.
+    The search is approximate unless ``probes`` is None; the distances that it reports are always true ones.
     """
     featurizer = training.featurizer
     index = _build_index(training, [reduce(and_, (F.col(target).isNotNull() for target in training.labels))], k)
     keyed = materialize(featurizer.with_feature_key(featurizer.tokenize(records)))
     nearest = (
-        index.search(_distinct_vectors(keyed, featurizer), reach)
+        index.search(_distinct_vectors(keyed, featurizer), probes)
         .groupBy(F.col("key").alias(FEATURE_KEY))
         .agg(F.sort_array(F.collect_list(F.struct("distance", "member.row_id", "member.classes"))).alias("_nearest"))
     )

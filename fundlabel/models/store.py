@@ -8,6 +8,8 @@ from fundlabel.models.bundle import DEFAULT_FAMILY, ModelBundle
 from fundlabel.storage.filesystem import Folder
 from fundlabel.storage.versions import Version, VersionedFolder, new_part_name
 
+_NAME = re.compile(r"[^\W_][\w.-]*")
+
 
 class ModelStore:
     """A folder with one versioned subfolder per model name."""
@@ -15,16 +17,17 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.root = self._folder.path
 
     def history(self, name: str) -> VersionedFolder:
         """The versions saved under a name."""
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        if not _NAME.fullmatch(name):
             raise ValueError(f"A model name is made of letters, digits, '_', '.' and '-', unlike {name!r}.")
-        return VersionedFolder(self.spark, f"{self._folder.path}/{name}")
+        return VersionedFolder(self.spark, f"{self.root}/{name}")
 
     def names(self) -> list[str]:
-        """The names that have at least one complete bundle."""
-        return [name for name in self._folder.list() if self._folder.list(f"{name}/versions")]
+        """The names that have a current bundle."""
+        return [name for name in self._folder.list() if _NAME.fullmatch(name) and self.history(name).current().parts]
 
     def stage(self, name: str, bundle: ModelBundle) -> str:
         """Write a bundle without making it current, and return its part for ``publish``."""
@@ -38,6 +41,11 @@ class ModelStore:
         published = [version for version in history.versions() if part in version.parts]
         return published[0] if published else history.publish(history.current().replaced_by(part))
 
+    def restore(self, name: str, version: Version) -> Version:
+        """Make an earlier version's bundle current again, unless it is. The bundles since then stay as backups."""
+        current = (history := self.history(name)).current()
+        return current if current.parts == version.parts else history.publish(current.replaced_by(*version.parts))
+
     def save(self, name: str, bundle: ModelBundle) -> Version:
         return self.publish(name, self.stage(name, bundle))
 
@@ -46,7 +54,7 @@ class ModelStore:
         history = self.history(name)
         parts = (version or history.current()).parts
         if not parts:
-            raise FileNotFoundError(f"No model called {name!r} in {self._folder.path}.")
+            raise FileNotFoundError(f"No model called {name!r} in {self.root}.")
         return history.part_path(parts[0])
 
     def load(self, name: str = DEFAULT_FAMILY, version: Version | None = None) -> ModelBundle:

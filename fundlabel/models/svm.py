@@ -2,7 +2,7 @@
 
 The kernel is approximated by its values at a few hundred landmarks (the Nystrom method; Williams and Seeger,
 2001), which makes the problem linear. MLlib's ``LinearSVC`` would then make its own passes for each of a
-hundred classes. Here one pass serves all classes of all targets, and about twenty passes suffice.
+hundred classes. Here one pass serves all classes of a target, and about twenty passes suffice.
 """
 
 from collections import deque
@@ -11,12 +11,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import FEATURES
 from fundlabel.functions.matrices import squared_distances, to_matrix
 from fundlabel.models.blocks import CachedBlocks, Sums
 from fundlabel.models.classifier import ArrayClassifier, Parameters
 from fundlabel.models.training_set import TrainingSet, index_column
+from fundlabel.operators.sampling import typical_vectors
+from fundlabel.runtime import in_parallel
 
 _REMEMBERED_STEPS = 10
 # Repeated landmarks span no new direction; they show as eigenvalues below this.
@@ -26,6 +29,8 @@ _MIN_EIGENVALUE = 1e-6
 class KernelSvm(ArrayClassifier):
     """Gives labels without confidences."""
 
+    has_probabilities = False
+
     @classmethod
     def fit(
         cls,
@@ -39,40 +44,37 @@ class KernelSvm(ArrayClassifier):
         """Minimise ``c`` times the summed squared hinge loss plus half the squared weights.
 
         The kernel is ``exp(-gamma * squared distance)``, where 1 / gamma is the number of features times the
-        variance of all feature values of the labelled rows.
+        variance of all feature values. Each target has its own, and its own landmarks, from the rows with its label.
         """
-        landmarks = training.typical_features(n_landmarks, seed)
-        # The classes of all targets are the columns of one weight matrix.
-        ends = np.cumsum([len(training.labels[target]) for target in training.targets]).tolist()
-        columns = dict(zip(training.targets, map(slice, [0, *ends], ends)))
-
-        with CachedBlocks(training.examples, partial(_pack, targets=training.targets)) as blocks:
-            n_values, total, squares = blocks.sum(_value_moments)["moments"]
-            variance = squares / n_values - (total / n_values) ** 2
-            gamma = 1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0
-
-            eigenvalues, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
-            basis = (axes / np.sqrt(eigenvalues.clip(_MIN_EIGENVALUE)))[:, eigenvalues > _MIN_EIGENVALUE]
-            blocks.update(partial(_in_kernel_space, landmarks=landmarks, gamma=gamma, basis=basis))
-
-            # On uncorrelated axes, a diagonal is a good first guess at the curvature.
-            moments = blocks.sum(_second_moments)
-            spreads, rotation = np.linalg.eigh(moments["products"] / moments["n_rows"])
-            blocks.update(partial(_rotated, rotation=rotation.astype(np.float32)))
-            weights = rotation @ _minimise(blocks, columns, spreads.clip(0), c, max_passes, tolerance)
-
-        kernel = {"landmarks": landmarks, "gamma": np.array(gamma)}
-        return cls(
-            {
-                target: {**kernel, "weights": basis @ weights[:-1, own], "intercepts": weights[-1, own]}
-                for target, own in columns.items()
-            }
-        )
+
+        def fit_target(target: str) -> Parameters:
+            examples = training.examples.where(F.col(index_column(target)).isNotNull())
+            landmarks = typical_vectors(examples, FEATURES, "row_id", n_landmarks / examples.count(), seed)
+            with CachedBlocks(examples, partial(_pack, target=target)) as blocks:
+                n_values, total, squares = blocks.sum(_value_moments)["moments"]
+                variance = squares / n_values - (total / n_values) ** 2
+                gamma = 1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0
+
+                eigenvalues, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
+                basis = (axes / np.sqrt(eigenvalues.clip(_MIN_EIGENVALUE)))[:, eigenvalues > _MIN_EIGENVALUE]
+                blocks.update(partial(_in_kernel_space, landmarks=landmarks, gamma=gamma, basis=basis))
+
+                # On uncorrelated axes, a diagonal is a good first guess at the curvature.
+                moments = blocks.sum(_second_moments)
+                spreads, rotation = np.linalg.eigh(moments["products"] / moments["n_rows"])
+                blocks.update(partial(_rotated, rotation=rotation.astype(np.float32)))
+                n_classes = len(training.labels[target])
+                weights = rotation @ _minimise(blocks, n_classes, spreads.clip(0), c, max_passes, tolerance)
+            kernel = {"landmarks": landmarks, "gamma": np.array(gamma)}
+            return {**kernel, "weights": basis @ weights[:-1], "intercepts": weights[-1]}
+
+        fits = in_parallel(training.records.sparkSession, (partial(fit_target, name) for name in training.targets))
+        return cls(dict(zip(training.targets, fits)))
 
     @staticmethod
-    def predict(parameters: Parameters, features: np.ndarray) -> tuple[np.ndarray, None]:
+    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
         similarities = _kernel(features, parameters["landmarks"], parameters["gamma"])
-        return (similarities @ parameters["weights"] + parameters["intercepts"]).argmax(axis=1), None
+        return similarities @ parameters["weights"] + parameters["intercepts"]
 
 
 def _kernel(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -81,11 +83,9 @@ def _kernel(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.nda
     return np.exp(exponents, out=exponents)
 
 
-def _pack(batch: pa.RecordBatch, targets: list[str]) -> dict:
-    """Features, classes per target (-1 for none), and weights, which are 0 for rows without any label."""
-    classes = {target: batch[index_column(target)].fill_null(-1).to_numpy() for target in targets}
-    weights = batch["weight"].to_numpy() * (np.max(list(classes.values()), axis=0) >= 0)
-    return {"features": to_matrix(batch[FEATURES]), "classes": classes, "weights": weights.astype(np.float32)}
+def _pack(batch: pa.RecordBatch, target: str) -> dict:
+    classes, weights = batch[index_column(target)].to_numpy(), batch["weight"].to_numpy().astype(np.float32)
+    return {"features": to_matrix(batch[FEATURES]), "classes": classes, "weights": weights}
 
 
 def _value_moments(block: dict) -> Sums:
@@ -107,14 +107,11 @@ def _rotated(block: dict, rotation: np.ndarray) -> dict:
     return {**block, "features": block["features"] @ rotation}
 
 
-def _hinge_statistics(block: dict, weights: np.ndarray, columns: dict[str, slice]) -> Sums:
+def _hinge_statistics(block: dict, weights: np.ndarray) -> Sums:
     """Per class: the squared hinge loss, its gradient, and the number of rows inside the margin."""
     features, row_weights = block["features"], block["weights"]
-    signs = np.zeros((len(features), weights.shape[1]), np.float32)
-    for target, classes in block["classes"].items():
-        labelled = np.flatnonzero(classes >= 0)
-        signs[labelled, columns[target]] = -1
-        signs[labelled, columns[target].start + classes[labelled]] = 1
+    signs = np.full((len(features), weights.shape[1]), -1, np.float32)
+    signs[np.arange(len(features)), block["classes"]] = 1
     shortfalls = np.maximum(signs * (signs - features @ weights), 0)
     weighted = shortfalls * row_weights[:, None]
     return {
@@ -126,7 +123,7 @@ def _hinge_statistics(block: dict, weights: np.ndarray, columns: dict[str, slice
 
 def _minimise(
     blocks: CachedBlocks,
-    columns: dict[str, slice],
+    n_classes: int,
     spreads: np.ndarray,
     c: float,
     max_passes: int,
@@ -135,13 +132,12 @@ def _minimise(
     """L-BFGS on all classes side by side. Each column has its own history and step length."""
 
     def evaluate(weights: np.ndarray) -> list[np.ndarray]:
-        sums = blocks.sum(partial(_hinge_statistics, weights=weights.astype(np.float32), columns=columns))
+        sums = blocks.sum(partial(_hinge_statistics, weights=weights.astype(np.float32)))
         # As if the rows inside each class's margin were spread like all rows.
         curvature = 2 * c * np.outer(spreads, sums["n_inside"]) + 1
         loss = c * sums["loss"] + _dot(weights, weights) / 2
         return [weights, loss, c * sums["gradient"] + weights, curvature]
 
-    n_classes = max(own.stop for own in columns.values())
     state = evaluate(np.zeros((len(spreads), n_classes)))
     history, lengths = deque(maxlen=_REMEMBERED_STEPS), np.ones(n_classes)
     for _ in range(max_passes):

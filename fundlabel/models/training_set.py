@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import TOKENS, WordVectors
 from fundlabel.features.featurizer import FEATURES, Featurizer
-from fundlabel.features.indicators import Indicators
+from fundlabel.features.indicators import MAX_CATEGORIES, Indicators
 from fundlabel.features.word_vectors import cooccurrence_vectors
 from fundlabel.functions.text import word_tokens
 from fundlabel.functions.vectors import position_in
-from fundlabel.operators.labels import label_dictionary
+from fundlabel.operators.labels import LABEL_KEY, by_label
+from fundlabel.operators.ranking import top_per_group
 from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import TARGETS, TEXT, require_columns
@@ -35,7 +36,7 @@ def index_column(target: str) -> str:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Records with their feature definitions and each target's labels, in order of first appearance.
+    """Records with their feature definitions and each target's rows per label, in order of first appearance.
 
     Funds report the same instruments over and over. Records that agree in tokens, attributes and labels form
     one *example* whose ``weight`` is their number, so a fit gives what it would give on all records and costs
@@ -44,7 +45,7 @@ class TrainingSet:
 
     records: DataFrame
     featurizer: Featurizer
-    labels: dict[str, list[str]]
+    label_sizes: dict[str, dict[str, int]]
     groups: DataFrame
     n_examples: int
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
@@ -59,10 +60,13 @@ class TrainingSet:
         validation: Column | None = None,
         targets: Sequence[str] = TARGETS,
         text: str = TEXT,
+        max_labels: int = MAX_LABELS,
+        max_categories: int = MAX_CATEGORIES,
     ) -> Self:
         """Read the records once. Word vectors are learned from all their texts unless some are given.
 
-        ``validation`` marks the rows that boosting holds back to decide when to stop.
+        ``validation`` marks the rows that boosting holds back to decide when to stop. Models grow with labels and
+        categories, so a target or the attributes with more than their maximum raise an error; none is dropped.
         """
         require_columns(records, ["row_id", text, *targets, *attributes])
         groups = materialize(
@@ -72,22 +76,30 @@ class TrainingSet:
                 F.min("row_id").alias("row_id"),
             )
         )
-        vectors, indicators, labels, n_examples = in_parallel(
+        vectors, indicators, label_sizes, n_examples = in_parallel(
             records.sparkSession,
             [
                 lambda: word_vectors or WordVectors(materialize(cooccurrence_vectors(groups))),
-                lambda: Indicators.fit(groups, attributes),
-                lambda: _label_lists(groups, targets),
+                lambda: Indicators.fit(groups, attributes, max_categories),
+                lambda: _label_sizes(groups, targets, max_labels),
                 groups.count,
             ],
         )
-        return cls(records, Featurizer(vectors, indicators, text), labels, groups, n_examples)
+        return cls(records, Featurizer(vectors, indicators, text), label_sizes, groups, n_examples)
+
+    @property
+    def labels(self) -> dict[str, list[str]]:
+        return {target: list(sizes) for target, sizes in self.label_sizes.items()}
 
     @property
     def targets(self) -> list[str]:
         """The targets that have any label to learn."""
         return [target for target, labels in self.labels.items() if labels]
 
+    def cases(self) -> DataFrame:
+        """One record for each example, with its ``weight``: scoring these scores all records."""
+        return self.groups.withColumn(self.featurizer.text, F.array_join(TOKENS, " ")).drop(TOKENS)
+
     def without_attributes(self) -> Self:
         """The same rows, labels and word vectors with text features alone."""
         return replace(self, featurizer=replace(self.featurizer, indicators=Indicators()))
@@ -113,13 +125,17 @@ class TrainingSet:
         return materialize(featured.select("row_id", FEATURES, *self.label_indexes(), "weight", "validation_weight"))
 
     def typical_features(self, about: int, seed: int) -> np.ndarray:
-        """The features of about so many random examples, to place bin edges or kernel landmarks by."""
+        """The features of about so many random examples, to place bin edges by."""
         return typical_vectors(self.examples, FEATURES, "row_id", about / self.n_examples, seed)
 
 
-def _label_lists(records: DataFrame, targets: Sequence[str]) -> dict[str, list[str]]:
-    entries = label_dictionary(records, targets).where(F.col("label_index") <= MAX_LABELS).collect()
-    entries.sort(key=lambda entry: entry.label_index)
-    if entries and entries[-1].label_index == MAX_LABELS:
-        raise ValueError(f"{entries[-1].target_name} has more than {MAX_LABELS} labels: too many to classify.")
-    return {target: [entry.label for entry in entries if entry.target_name == target] for target in targets}
+def _label_sizes(groups: DataFrame, targets: Sequence[str], max_labels: int) -> dict[str, dict[str, int]]:
+    per_label = by_label(groups, ["row_id", "weight"], targets).groupBy(*LABEL_KEY)
+    seen = per_label.agg(F.min("row_id").alias("first_seen"), F.sum("weight").alias("n_rows"))
+    sizes = {target: {} for target in targets}
+    entries = top_per_group(seen, ["target_name"], ["first_seen", "label"], max_labels + 1).collect()
+    for entry in sorted(entries, key=lambda entry: entry.rank_no):
+        if entry.rank_no > max_labels:
+            raise ValueError(f"{entry.target_name} has too many labels: over {max_labels}; see max_labels.")
+        sizes[entry.target_name][entry.label] = entry.n_rows
+    return sizes

@@ -1,7 +1,8 @@
-"""The geometry of the nearest-neighbour join: its cells, and what one task does with one block."""
+"""The geometry of the nearest-neighbour join: its two levels of clusters, and what one task does with one block."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,42 +10,61 @@ import pyarrow as pa
 from fundlabel.functions.matrices import list_owners, squared_distances, sum_runs, to_matrix
 
 DISTANCE_DECIMALS = 6
+CELL_POINTS = 128
+UNBOUNDED = 1e100
+# Centres only steer the search and cannot change an exact result, so a few points each suffice to place them.
+POINTS_PER_CENTRE = 32
 
 _KMEANS_STEPS = 5
 _PAIRS_PER_STEP = 2**19
-_UNBOUNDED = 1e100
-# Covers rounding in distances and in the assignment of points to cells.
+# Covers rounding in distances and in the assignment of points to centres.
 _SLACK = 2 * 10.0**-DISTANCE_DECIMALS
 
 
+class Probes(NamedTuple):
+    """The effort of an approximate search: so many blocks per query, and in each so many cells."""
+
+    blocks: int = 5
+    cells: int = 6
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Cells by centre and number of points. Laid end to end, they are cut every ``block_points`` points."""
+    """Regions by centre and number of blocks. Blocks are numbered through, region after region."""
 
     centres: np.ndarray
     sizes: np.ndarray
-    block_points: int
 
     @property
     def starts(self) -> np.ndarray:
         return self.sizes.cumsum() - self.sizes
 
-    def in_reach(self, queries: pa.Table, radii: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """Per query and cell, whether the plane halfway between that cell and its own is in its radius."""
-        vectors, homes = to_matrix(queries["vector"]), queries["cell"].to_numpy()
-        to_home = ((vectors - self.centres[homes]) ** 2).sum(axis=1, keepdims=True)
-        gaps = np.sqrt(squared_distances(self.centres, self.centres[cells]))[homes]
-        detours = squared_distances(vectors, self.centres[cells]) - to_home
-        return detours <= 2 * (radii[:, None] + _SLACK) * gaps + _SLACK
+    def blocks_in_reach(self, vectors: np.ndarray, bounds: np.ndarray, done: int, limit: int | None) -> pa.ListArray:
+        """Per query, the blocks besides ``done`` that may hold a point within its bound, nearest first.
+
+        A ``limit`` keeps only so many, except for a query that has not yet found enough neighbours for a bound.
+        """
+        others = np.delete(np.arange(self.sizes.sum()), done)
+        regions, lists = np.repeat(np.arange(len(self.sizes)), self.sizes)[others], []
+        for some in _steps(len(vectors), len(others) + 1):
+            distances = squared_distances(vectors[some], self.centres)
+            order = distances[:, regions].argsort(axis=1, kind="stable")
+            wanted = np.take_along_axis(_in_reach(distances, self.centres, bounds[some]), regions[order], axis=1)
+            if limit is not None:
+                wanted &= (wanted.cumsum(axis=1) <= limit) | (bounds[some, None] == UNBOUNDED)
+            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(offsets, others[order[wanted]]))
+        return pa.concat_arrays(lists)
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return squared_distances(vectors, centres).argmin(axis=1)
+    parts = (squared_distances(vectors[some], centres).argmin(axis=1) for some in _steps(len(vectors), len(centres)))
+    return np.concatenate([np.empty(0, np.intp), *parts])
 
 
-def place_centres(vectors: np.ndarray, n_cells: int) -> np.ndarray:
-    """A few steps of k-means from the first of some shuffled vectors. No cell comes out empty."""
-    centres = vectors[:n_cells]
+def place_centres(vectors: np.ndarray, n_centres: int) -> np.ndarray:
+    """A few steps of k-means from the first of some shuffled vectors. No cluster comes out empty."""
+    centres = vectors[:n_centres]
     if len(centres) < 2:
         return centres
     for _ in range(_KMEANS_STEPS):
@@ -54,75 +74,107 @@ def place_centres(vectors: np.ndarray, n_cells: int) -> np.ndarray:
     return centres[np.unique(nearest_centre(vectors, centres))]
 
 
-def plan_visits(queries: pa.Table, points: pa.Table, layout: Layout, n_pools: int, k: int, reach: float) -> pa.Table:
-    """Add each query's ``bound``, from what this block holds of its own cell, and the ``blocks`` in reach."""
-    cells, n_queries = np.unique(points["cell"]), len(queries)
-    is_home = queries["cell"].to_numpy()[:, None] == cells
-    owners, _, distances = _nearest(queries, np.full(n_queries, _UNBOUNDED), points, cells, is_home, k)
-    bounds = np.where(np.bincount(owners, minlength=n_queries) == k * n_pools, 0, _UNBOUNDED)
-    np.maximum.at(bounds, owners, distances)
+def search_home(
+    queries: pa.Table, points: pa.Table, layout: Layout, n_pools: int, k: int, probes: Probes | None
+) -> pa.Table:
+    """Add each query's ``finds`` in this block, the ``bound`` that they set, and the ``blocks`` left to visit."""
+    block, vectors = _Block(points, k), to_matrix(queries["vector"])
+
+    def bounds_from(owners: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        bounds = np.where(np.bincount(owners, minlength=len(vectors)) == k * n_pools, 0, UNBOUNDED)
+        np.maximum.at(bounds, owners, distances)
+        return bounds
 
-    wanted = layout.in_reach(queries, reach * bounds, np.arange(len(layout.sizes)))
-    firsts, lasts = np.array([layout.starts, layout.starts + layout.sizes - 1]) // layout.block_points
-    visited = np.zeros((n_queries, lasts.max() + 1), bool)
-    for is_visitor, first, last in zip(wanted.T, firsts, lasts):
-        visited[is_visitor, first : last + 1] = True
-    offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
-    blocks = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-    kept = queries.select(["key", "vector", "cell"])
-    return kept.append_column("bound", [bounds]).append_column("blocks", blocks)
+    owners, members, distances = block.nearest(vectors, np.full(len(vectors), UNBOUNDED), n_cells=1)
+    owners, members, distances = block.nearest(vectors, bounds_from(owners, distances), probes and probes.cells)
+    bounds = bounds_from(owners, distances)
+    offsets = np.searchsorted(owners, np.arange(len(vectors) + 1)).astype(np.int32)
+    finds = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([members, distances], ["member", "distance"]))
+    blocks = layout.blocks_in_reach(vectors, bounds, queries["block"][0].as_py(), probes and probes.blocks - 1)
+    kept = {name: queries[name] for name in ("key", "vector")}
+    return pa.table({**kept, "bound": bounds, "blocks": blocks, "finds": finds})
 
 
-def nearest_members(queries: pa.Table, points: pa.Table, layout: Layout, k: int, reach: float) -> pa.Table:
+def search_further(queries: pa.Table, points: pa.Table, k: int, probes: Probes | None) -> pa.Table:
     """Per query and pool, the k nearest members within its bound that this block holds."""
-    cells, bounds = np.unique(points["cell"]), queries["bound"].to_numpy()
-    wanted = layout.in_reach(queries, reach * bounds, cells)
-    owners, members, distances = _nearest(queries, bounds, points, cells, wanted, k)
+    vectors, bounds = to_matrix(queries["vector"]), queries["bound"].to_numpy()
+    owners, members, distances = _Block(points, k).nearest(vectors, bounds, probes and probes.cells)
     return pa.table({"key": queries["key"].take(owners), "member": members, "distance": distances})
 
 
-def _nearest(
-    queries: pa.Table, bounds: np.ndarray, points: pa.Table, cells: np.ndarray, wanted: np.ndarray, k: int
-) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Query, member and distance of the k best finds per query and pool in the wanted cells."""
-    nothing = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
-    pairs = zip(nothing, *_close_pairs(queries, bounds, points, cells, wanted, k))
-    pair_queries, pair_points, pair_distances = map(np.concatenate, pairs)
-    member_lists = points["members"].combine_chunks().take(pair_points)
-    members, pair = member_lists.flatten(), list_owners(member_lists)
-    owners, distances, pools = pair_queries[pair], pair_distances[pair], members.field("pool").to_numpy()
-
-    contests = owners * (pools.max(initial=0) + 1) + pools
-    order = np.lexsort((members.field("row_id").to_numpy(), distances, contests))
-    ranks = np.arange(len(order)) - np.searchsorted(contests[order], contests[order])
-    best = order[ranks < k]
-    return owners[best], members.take(best), distances[best]
-
-
-def _close_pairs(
-    queries: pa.Table, bounds: np.ndarray, points: pa.Table, cells: np.ndarray, wanted: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query, point and exact rounded distance of every pair that survives ``_shortlist``, cell by cell."""
-    query_vectors, point_vectors = to_matrix(queries["vector"]), to_matrix(points["vector"])
-    members, point_cells = points["members"].combine_chunks(), points["cell"].to_numpy()
-    pools, member_pools = np.unique(members.flatten().field("pool"), return_inverse=True)
-    in_pool = np.zeros((len(pools), len(members)), bool)
-    in_pool[member_pools, list_owners(members)] = True
-
-    for cell, is_visitor in zip(cells, wanted.T):
-        residents, visitors = np.flatnonzero(point_cells == cell), np.flatnonzero(is_visitor)
-        resident_vectors, step = point_vectors[residents], max(_PAIRS_PER_STEP // len(residents), 64)
-        for some in (visitors[start : start + step] for start in range(0, len(visitors), step)):
-            i, j = _shortlist(query_vectors[some], bounds[some], resident_vectors, in_pool[:, residents], k)
-            distances = np.linalg.norm(query_vectors[some[i]] - resident_vectors[j], axis=1)
-            yield some[i], residents[j], distances.round(DISTANCE_DECIMALS)
+class _Block:
+    """The points of one block in a task, as k-means clusters that are cut into cells of bounded size."""
+
+    def __init__(self, points: pa.Table, k: int):
+        points = points.sort_by("lot")
+        self.vectors, self.members, self.k = to_matrix(points["vector"]), points["members"].combine_chunks(), k
+        pools, member_pools = np.unique(self.members.flatten().field("pool"), return_inverse=True)
+        self.in_pool = np.zeros((len(pools), len(points)), bool)
+        self.in_pool[member_pools, list_owners(self.members)] = True
+
+        n_centres = len(points) // CELL_POINTS + 1
+        centres = place_centres(self.vectors[: POINTS_PER_CENTRE * n_centres], n_centres)
+        homes = nearest_centre(self.vectors, centres)
+        clusters = np.split(homes.argsort(kind="stable"), np.bincount(homes).cumsum()[:-1])
+        size = 2 * CELL_POINTS
+        self.cells = [cluster[start : start + size] for cluster in clusters for start in range(0, len(cluster), size)]
+        self.centres = centres[[homes[cell[0]] for cell in self.cells]]
+
+    def nearest(
+        self, queries: np.ndarray, bounds: np.ndarray, n_cells: int | None
+    ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Query, member and distance of the k best finds per query and pool, in its nearest cells or in all."""
+        nothing = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
+        pairs = zip(nothing, *self._close_pairs(queries, bounds, n_cells))
+        pair_queries, pair_points, pair_distances = map(np.concatenate, pairs)
+        member_lists = self.members.take(pair_points)
+        members, pair = member_lists.flatten(), list_owners(member_lists)
+        owners, distances, pools = pair_queries[pair], pair_distances[pair], members.field("pool").to_numpy()
+
+        contests = owners * (pools.max(initial=0) + 1) + pools
+        order = np.lexsort((members.field("row_id").to_numpy(), distances, contests))
+        ranks = np.arange(len(order)) - np.searchsorted(contests[order], contests[order])
+        best = order[ranks < self.k]
+        return owners[best], members.take(best), distances[best]
+
+    def _close_pairs(
+        self, queries: np.ndarray, bounds: np.ndarray, n_cells: int | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query, point and exact rounded distance of every pair that survives ``_shortlist``, cell by cell."""
+        wanted = np.zeros((len(self.cells), len(queries)), bool)
+        for some in _steps(len(queries), len(self.cells)) if self.cells else ():
+            distances = squared_distances(queries[some], self.centres)
+            in_reach = _in_reach(distances, self.centres, bounds[some])
+            if n_cells is not None:
+                np.put_along_axis(in_reach, distances.argsort(axis=1, kind="stable")[:, n_cells:], False, axis=1)
+            wanted[:, some] = in_reach.T
+        rough_queries = queries.astype(np.float32)
+        for residents, is_visitor in zip(self.cells, wanted):
+            points, visitors = self.vectors[residents], np.flatnonzero(is_visitor)
+            for some in (visitors[step] for step in _steps(len(visitors), len(residents))):
+                i, j = _shortlist(rough_queries[some], bounds[some], points, self.in_pool[:, residents], self.k)
+                distances = np.linalg.norm(queries[some[i]] - points[j], axis=1)
+                yield some[i], residents[j], distances.round(DISTANCE_DECIMALS)
+
+
+def _steps(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Slices of the rows of a matrix, each with a bounded number of entries."""
+    step = max(_PAIRS_PER_STEP // max(n_columns, 1), 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _in_reach(distances: np.ndarray, centres: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per query and centre, whether the plane halfway between that centre and its nearest is within its bound."""
+    nearest, homes = np.unique(distances.argmin(axis=1), return_inverse=True)
+    gaps = np.sqrt(squared_distances(centres[nearest], centres))[homes]
+    return distances - distances.min(axis=1, keepdims=True) <= 2 * (bounds[:, None] + _SLACK) * gaps + _SLACK
 
 
 def _shortlist(
     queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, in_pool: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that may be among a query's k nearest, found in single precision with room for its error."""
-    queries, points = queries.astype(np.float32), points.astype(np.float32)
+    points = points.astype(np.float32)
     rough = squared_distances(queries, points)
     magnitudes = np.einsum("ij,ij->i", queries, queries) + np.einsum("ij,ij->i", points, points).max()
     errors = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps) * magnitudes.astype(float)

@@ -1,9 +1,12 @@
 """A k-nearest-neighbour join between two tables of vectors, neither of which has to fit anywhere.
 
-It follows Lu, Shen, Chen and Ooi (2012). k-means cuts the *points* into cells, and the cells are laid end to
-end into blocks of bounded size. A query first looks into its own cell, which bounds the distance to its k-th
-neighbour. It then searches only those cells whose border lies within that bound. Both steps are a cogroup on
-block, split into lanes where many queries want the same block.
+It follows Lu, Shen, Chen and Ooi (2012), with two levels of k-means clusters. The *points* fall into regions that
+fit a task; a crowded region is dealt over several *blocks*. Within a task, a block falls into small *cells*.
+
+The search has two waves. In the first, a query searches the block at its own place, keeps the best finds and so
+bounds the distance to its k-th neighbour. In the second, it takes that bound to the other blocks whose region's
+border lies within it. An exact search visits all of these. An approximate one probes a fixed number of blocks and
+cells, so its cost per query does not grow with the points. Each task is a tile of one block and one lane of queries.
 
 A point is a distinct vector. Its ``members`` are the rows that share it, as structs with at least ``pool``
 and ``row_id``; no more than k per pool can ever be chosen, so a crowd of equal rows is one small point. Pools
@@ -24,24 +27,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundlabel.functions.matrices import to_matrix
-from fundlabel.operators.cells import Layout, nearest_centre, nearest_members, place_centres, plan_visits
+from fundlabel.operators.cells import (
+    POINTS_PER_CENTRE,
+    Layout,
+    Probes,
+    nearest_centre,
+    place_centres,
+    search_further,
+    search_home,
+)
 from fundlabel.operators.joins import LANE, assign_lanes
 from fundlabel.operators.ranking import top_per_group
 from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import materialize
 from fundlabel.storage.filesystem import Folder
 
-MAX_CELLS = 1_024
-MIN_BLOCK_POINTS = 2_048
-MAX_BLOCK_POINTS = 65_536
-QUERIES_PER_LANE = 32_768
-# Cells only steer the search and cannot change an exact result, so a few points each suffice to place them.
-_POINTS_PER_CENTRE = 32
+# Bounds the centres that every task gets. Beyond some 200 million points, regions have several blocks each.
+MAX_REGIONS = 4_096
+MIN_REGION_POINTS = 8_192
+MAX_REGION_POINTS = 49_152
+QUERIES_PER_LANE = 65_536
+_MIN_SAMPLE = 2_000
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with their ``cell`` and ``block``, and the layout that gave them these."""
+    """Points with their ``block``, and the layout that gave them these."""
 
     points: DataFrame
     layout: Layout
@@ -49,50 +60,50 @@ class NeighbourIndex:
     k: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, block_points: int | None = None, seed: int = 42) -> Self:
-        """Index a table of ``vector`` and ``members``."""
-        points = materialize(points.select("vector", "members"))
+    def build(cls, points: DataFrame, k: int, region_points: int | None = None, seed: int = 42) -> Self:
+        """Index a table of ``vector`` and ``members``. A block holds about twice ``region_points`` at most."""
+        points = materialize(points.select("vector", "members", F.xxhash64("members").alias("lot")))
         pools = F.array_distinct(F.flatten(F.collect_set(F.array_distinct("members.pool"))))
         n_points, n_pools = points.agg(F.count("*"), F.size(pools)).first()
-        n_cells = min(math.isqrt(n_points) // 2 + 1, MAX_CELLS)
-        share = _POINTS_PER_CENTRE * n_cells / max(n_points, 1)
-        centres = place_centres(typical_vectors(points, "vector", "members", share, seed), n_cells)
+        per_core = math.ceil(n_points / points.sparkSession.sparkContext.defaultParallelism)
+        region_points = region_points or min(max(per_core, MIN_REGION_POINTS), MAX_REGION_POINTS)
+        n_regions = min(math.ceil(n_points / region_points), MAX_REGIONS)
+        share = max(POINTS_PER_CENTRE * n_regions, _MIN_SAMPLE) / max(n_points, 1)
+        centres = place_centres(typical_vectors(points, "vector", "lot", share, seed), n_regions)
 
-        points = materialize(points.withColumn("cell", _nearest_cell(centres)))
+        points = materialize(points.withColumn("region", _nearest_region(centres)))
         sizes = np.ones(len(centres), np.int64)
-        for cell, size in points.groupBy("cell").count().collect():
-            sizes[cell] = size
-        per_core = math.ceil(n_points / points.sparkSession.sparkContext.defaultParallelism)
-        block_points = block_points or min(max(per_core, MIN_BLOCK_POINTS), MAX_BLOCK_POINTS)
-        layout = Layout(centres, sizes, block_points)
-        return cls(points.withColumn("block", _block_in_cell(layout, "members")), layout, n_pools, k)
+        for region, size in points.groupBy("region").count().collect():
+            sizes[region] = math.ceil(size / (2 * region_points))
+        layout = Layout(centres, sizes)
+        return cls(points.withColumn("block", _block_in_region(layout, "lot")).drop("region"), layout, n_pools, k)
 
     def search(
-        self, queries: DataFrame, reach: float = 1.0, queries_per_lane: int = QUERIES_PER_LANE
+        self, queries: DataFrame, probes: Probes | None = None, queries_per_lane: int = QUERIES_PER_LANE
     ) -> DataFrame:
         """For each distinct ``key`` and its ``vector``, the k nearest members of every pool.
 
         Rows have ``key``, ``pool``, ``rank_no``, ``member`` and the rounded Euclidean ``distance``; ties go
-        to the smaller ``row_id``. With ``reach`` 1 the result is exact. A smaller one skips cells whose
-        border lies beyond that share of the bound, which in many dimensions seldom hold a neighbour.
+        to the smaller ``row_id``. Without ``probes`` the result is exact.
         """
-        key_type = queries.schema["key"].dataType.simpleString()
-        member_type = self.points.schema["members"].dataType.elementType.simpleString()
+        key = f"key {queries.schema['key'].dataType.simpleString()}"
+        find = f"member {self.points.schema['members'].dataType.elementType.simpleString()}, distance double"
         queries = queries if self.n_pools else queries.limit(0)
-        homed = queries.select("key", "vector", _nearest_cell(self.layout.centres).alias("cell"))
-        bounded = self._visit(
-            materialize(homed).withColumn("block", _block_in_cell(self.layout, "key")),
-            partial(plan_visits, layout=self.layout, n_pools=self.n_pools, k=self.k, reach=reach),
-            f"key {key_type}, vector array<double>, cell int, bound double, blocks array<bigint>",
+        homed = queries.select("key", "vector", _nearest_region(self.layout.centres).alias("region"))
+        at_home = self._visit(
+            materialize(homed).withColumn("block", _block_in_region(self.layout, "key")),
+            partial(search_home, layout=self.layout, n_pools=self.n_pools, k=self.k, probes=probes),
+            f"{key}, vector array<double>, bound double, blocks array<bigint>, finds array<struct<{find}>>",
             queries_per_lane,
         )
-        found = self._visit(
-            materialize(bounded).withColumn("block", F.explode("blocks")).drop("blocks"),
-            partial(nearest_members, layout=self.layout, k=self.k, reach=reach),
-            f"key {key_type}, member {member_type}, distance double",
+        at_home = materialize(at_home)
+        further = self._visit(
+            at_home.select("key", "vector", "bound", F.explode("blocks").alias("block")),
+            partial(search_further, k=self.k, probes=probes),
+            f"{key}, {find}",
             queries_per_lane,
         )
-        found = found.withColumn("pool", F.col("member.pool"))
+        found = at_home.select("key", F.inline("finds")).union(further).withColumn("pool", F.col("member.pool"))
         return top_per_group(found, ["key", "pool"], ["distance", "member.row_id"], self.k)
 
     def save(self, folder: Folder) -> None:
@@ -102,9 +113,8 @@ class NeighbourIndex:
     @classmethod
     def load(cls, folder: Folder) -> Self:
         saved = folder.read_arrays("layout.npz")
-        layout = Layout(saved["centres"], saved["sizes"], int(saved["block_points"]))
         points = folder.spark.read.parquet(f"{folder.path}/points")
-        return cls(points, layout, int(saved["n_pools"]), int(saved["k"]))
+        return cls(points, Layout(saved["centres"], saved["sizes"]), int(saved["n_pools"]), int(saved["k"]))
 
     def _visit(
         self, visits: DataFrame, work: Callable[..., pa.Table], schema: str, queries_per_lane: int
@@ -121,18 +131,18 @@ class NeighbourIndex:
         return left.cogroup(right).applyInArrow(visit_block, schema)
 
 
-def _nearest_cell(centres: np.ndarray) -> Column:
+def _nearest_region(centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
-    def nearest_cell(vectors: pa.Array) -> pa.Array:
+    def nearest_region(vectors: pa.Array) -> pa.Array:
         return pa.array(nearest_centre(to_matrix(vectors), centres), pa.int32())
 
-    return nearest_cell("vector") if len(centres) > 1 else F.lit(0)
+    return nearest_region("vector") if len(centres) > 1 else F.lit(0)
 
 
-def _block_in_cell(layout: Layout, identity: str) -> Column:
-    """The block of a random place in the row's cell, so that a large cell spreads over all its blocks."""
+def _block_in_region(layout: Layout, identity: str) -> Column:
+    """A random one of the blocks of the row's region."""
     start, size = (
-        F.get(F.from_json(F.lit(str(values.tolist())), "array<bigint>"), "cell")
+        F.get(F.from_json(F.lit(str(values.tolist())), "array<bigint>"), "region")
         for values in (layout.starts, layout.sizes)
     )
-    return F.floor((start + F.pmod(F.xxhash64(identity), size)) / layout.block_points)
+    return start + F.pmod(F.xxhash64(identity), size)

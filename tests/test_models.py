@@ -9,7 +9,9 @@ from fundlabel.models.blocks import CachedBlocks
 from fundlabel.models.bundle import FAMILIES, ModelBundle
 from fundlabel.models.decision_tree import fit_splits, leaf_summary
 from fundlabel.models.store import ModelStore
-from fundlabel.models.training_set import MAX_LABELS, TrainingSet
+from fundlabel.models.training_set import TrainingSet
+from fundlabel.operators.labels import top_classes
+from fundlabel.operators.metrics import outcomes
 from fundlabel.runtime import local_table
 from fundlabel.schema import MissingColumnsError, prediction_columns
 from tests.support import rows_of, tuples_of
@@ -61,6 +63,21 @@ def test_a_bundle_learns_and_survives_saving(spark, training, family, tmp_path):
     assert tuples_of(loaded.score(scored)) == tuples_of(scored)
     assert loaded.score_one("Lisboa bank unheard") == {name: rows[0][name] for name in prediction_columns()}
     assert loaded.score(records.where("row_id < 0")).count() == 0
+    assert (loaded.settings, loaded.label_sizes) == (bundle.settings, training.label_sizes)
+
+
+@every_family
+def test_class_probabilities_sum_to_one_and_agree_with_scoring(spark, training, family):
+    bundle, records = fit(training, family), toy_records(spark).drop("sector", "territory")
+    top = rows_of(top_classes(bundle.class_scores(records), bundle.dictionary()).orderBy("row_id", "target_name"))
+    scored = rows_of(outcomes(bundle.score(records), ["row_id"]).orderBy("row_id", "target_name"))
+    for row, outcome in zip(top, scored, strict=True):
+        if family == "svm":
+            assert row["probabilities"] is None
+        else:
+            assert len(row["probabilities"]) == len(training.labels[row["target_name"]])
+            assert sum(row["probabilities"]) == pytest.approx(1, abs=1e-9)
+            assert (row["label"], row["confidence"]) == (outcome["predicted"], outcome["confidence"])
 
 
 @every_family
@@ -94,6 +111,33 @@ def test_the_kernel_separates_what_no_line_can(spark, line_vectors):
     assert ModelBundle.fit(training, "svm").score(training.records).where("kind <> kind_pred").count() == 0
 
 
+def test_each_target_has_the_kernel_width_of_its_own_rows(spark, line_vectors):
+    rows = [("left middle", "a", "x"), ("right middle", "b", "y"), ("left", None, "x"), ("right", None, "y")]
+    schema = "row_id bigint, description string, sector string, territory string"
+    records = local_table(spark, [(i, *row) for i, row in enumerate(rows)], schema)
+    fitted = ModelBundle.fit(TrainingSet.build(records, word_vectors=line_vectors), "svm").classifier.parameters
+    assert (fitted["sector"]["gamma"], fitted["territory"]["gamma"]) == pytest.approx((1 / 0.25, 1 / 0.625))
+
+
+@pytest.mark.parametrize("size", [0.005, 1.0])
+def test_logistic_regression_uses_small_features_and_is_not_stalled_by_tiny_ones(spark, size):
+    rows = [("left", [-size, 1e-9, 0.5]), ("right", [size, 0.0, 0.5])]
+    vectors = WordVectors(local_table(spark, rows, "token string, vector array<float>"), dimensions=3)
+    bundle = ModelBundle.fit(on_a_line(spark, vectors, [("left", "a"), ("right", "b")] * 100), "logistic")
+    weights = bundle.classifier.parameters["kind"]["weights"]
+    candidates = np.linspace(0, 5, 50_001)
+    objective = 200 * np.log1p(np.exp(-2 * candidates * size)) + candidates**2
+    assert weights[0] == pytest.approx(candidates[objective.argmin()] * np.array([-1, 1]), rel=0.02)
+    assert [bundle.score_one(word)["kind_pred"] for word in ("left", "right")] == ["a", "b"]
+
+
+def test_boosting_searches_every_feature_by_default(spark):
+    rows = [("left", [0.0] * 50), ("right", [0.0] * 49 + [1.0])]
+    vectors = WordVectors(local_table(spark, rows, "token string, vector array<float>"), dimensions=50)
+    bundle = ModelBundle.fit(on_a_line(spark, vectors, [("left", "a"), ("right", "b")] * 8), depth=1, rounds=4)
+    assert bundle.classifier.parameters["kind"]["features"].ravel().tolist() == [49] * 4
+
+
 def test_one_boosting_round_is_one_newton_step(spark, line_vectors):
     training = on_a_line(spark, line_vectors, [("left", "a")] * 8 + [("right", "b")] * 8)
     result = ModelBundle.fit(training, "xg_boost", depth=1, rounds=1, rate=0.3).score_one("left")
@@ -151,7 +195,7 @@ def test_unusable_training_input_is_refused(spark, training, line_vectors):
     with pytest.raises(ValueError, match="No record has a label"):
         ModelBundle.fit(on_a_line(spark, line_vectors, [("left", None)]))
     with pytest.raises(ValueError, match="too many"):
-        on_a_line(spark, line_vectors, [("left", str(label)) for label in range(MAX_LABELS + 1)])
+        on_a_line(spark, line_vectors, [("left", str(label)) for label in range(4)], max_labels=3)
 
 
 def test_the_store_keeps_old_bundles_and_hides_unfinished_ones(spark, training, tmp_path):

@@ -3,8 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fundlabel.functions.matrices import from_matrix
+from fundlabel.operators import cells
 from fundlabel.operators.neighbours import NeighbourIndex
 from fundlabel.queries.classifiers import approx_neighbour_classify, classify_nearest_neighbours
 from fundlabel.runtime import local_table
@@ -23,8 +26,8 @@ def vote(labels: list[str], order: list[str]) -> tuple[str, float]:
     return winner, votes[winner] / len(labels)
 
 
-@pytest.mark.parametrize(("sparse_pool_size", "block_points"), [(2, 35), (40, 35), (300, 100), (300, 2)])
-def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, block_points):
+@pytest.mark.parametrize(("sparse_pool_size", "region_points"), [(2, 35), (40, 35), (300, 100), (300, 2)])
+def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, region_points):
     draw = np.random.default_rng(3)
     # Points on a coarse grid make for many equal distances.
     vectors, queries = draw.integers(9, size=(600, 3)) / 3, draw.integers(-2, 20, size=(150, 3)) / 6
@@ -34,8 +37,8 @@ def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, b
         for row_id, vector in enumerate(vectors.tolist())
     ]
     schema = "vector array<double>, members array<struct<pool: int, row_id: bigint>>"
-    index = NeighbourIndex.build(local_table(spark, points, schema), k=4, block_points=block_points)
-    found = index.search(local_table(spark, enumerate(queries.tolist()), "key int, vector array<double>"), 1.0, 20)
+    index = NeighbourIndex.build(local_table(spark, points, schema), k=4, region_points=region_points)
+    found = index.search(local_table(spark, enumerate(queries.tolist()), "key int, vector array<double>"), None, 20)
 
     expected = []
     for key, query in enumerate(queries):
@@ -45,6 +48,25 @@ def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, b
     assert tuples_of(found.select("key", "pool", "distance", "member.row_id")) == expected
 
 
+@pytest.mark.parametrize("n_points", [5_000, 50_000])
+def test_an_approximate_search_does_the_same_work_per_query_at_any_size(monkeypatch, n_points):
+    draw, compared, shortlist = np.random.default_rng(0), [], cells._shortlist
+    vectors, queries = draw.normal(size=(n_points, 20)), draw.normal(size=(50, 20))
+
+    def counting_shortlist(some_queries, bounds, points, *others):
+        compared.append(len(some_queries) * len(points))
+        return shortlist(some_queries, bounds, points, *others)
+
+    monkeypatch.setattr(cells, "_shortlist", counting_shortlist)
+    members = [[{"pool": 0, "row_id": row_id}] for row_id in range(n_points)]
+    block = pa.table({"vector": from_matrix(vectors), "members": members, "lot": range(n_points)})
+    asking = pa.table({"key": range(50), "vector": from_matrix(queries), "block": [0] * 50})
+    layout = cells.Layout(vectors[: n_points // 100], np.full(n_points // 100, 2))
+    result = cells.search_home(asking, block, layout, n_pools=1, k=5, probes=cells.Probes(blocks=3, cells=4))
+    assert sum(compared) / len(queries) <= (1 + 4) * 2 * cells.CELL_POINTS
+    assert {(len(row["blocks"]), len(row["finds"])) for row in result.to_pylist()} == {(2, 5)}
+
+
 def test_the_five_nearest_records_vote(spark, any_dir):
     training = sorted(stored_rows(any_dir, "fund_records"), key=lambda row: row["row_id"])
     tested, vectors = stored_rows(any_dir, "eval_records"), saved_vectors(any_dir)

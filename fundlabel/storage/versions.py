@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,10 @@ from pyspark.sql.types import StructType
 from fundlabel.runtime import local_table
 from fundlabel.storage.filesystem import Folder
 
+PARTS_PER_MERGE = 8
+# A part of this size is not worth writing again.
+FULL_PART_BYTES = 2**30
+
 
 def _time_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ")
@@ -45,10 +50,6 @@ class Version:
         """The next version, made of these parts alone."""
         return Version(self.number + 1, list(parts), notes)
 
-    def extended_by(self, part: str, **notes) -> "Version":
-        """The next version, made of this one's parts and one more."""
-        return self.replaced_by(*self.parts, part, **notes)
-
     def with_notes(self, **notes) -> "Version":
         return replace(self, notes={**self.notes, **notes})
 
@@ -70,11 +71,10 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest published version, or ``NO_VERSION``."""
-        newest = self._count()
-        return self.version(newest) if newest else NO_VERSION
+        return self.version(self._count())
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read(_file_name(number))))
+        return Version(**json.loads(self._folder.read(_file_name(number)))) if number else NO_VERSION
 
     def part_path(self, part: str) -> str:
         return f"{self.path}/parts/{part}"
@@ -120,13 +120,28 @@ class VersionedTable(VersionedFolder):
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Publish the current rows plus these."""
-        return self.publish(self.current().extended_by(self.write_part(rows), **notes))
+        return self.publish(self.extend(self.current(), self.write_part(rows), **notes))
+
+    def extend(self, base: Version, part: str, **notes) -> Version:
+        """The version after ``base`` with one more part, unpublished.
+
+        The newest parts are merged into one once there are ``PARTS_PER_MERGE`` of which the oldest is no larger
+        than the others together. So the list stays short under a stream, and large parts are seldom rewritten.
+        """
+        parts = [*base.parts, part]
+        if len(parts) >= PARTS_PER_MERGE:
+            newest_first = (self._folder.size(f"parts/{name}") for name in reversed(parts))
+            sizes = list(takewhile(lambda size: size < FULL_PART_BYTES, newest_first))
+            runs = [n for n in range(PARTS_PER_MERGE, len(sizes) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
+            if runs:
+                parts[-runs[-1] :] = [self.write_part(self.read_parts(parts[-runs[-1] :]).hint("rebalance"))]
+        return base.replaced_by(*parts, **notes)
 
     def replace(self, rows: DataFrame, **notes) -> Version:
         """Publish these rows alone. They may derive from the current version."""
         return self.publish(self.current().replaced_by(self.write_part(rows), **notes))
 
     def compact(self) -> Version:
-        """Publish the current rows again as one part, which keeps a table of many small appends quick to read."""
+        """Publish the current rows again as one part."""
         current = self.current()
         return self.replace(self.read(current), **current.notes)

@@ -30,14 +30,15 @@ def track_top_tokens(
 ) -> DataStreamWriter:
     """Keep each territory's ``k`` most frequent tokens in a table of ``TOP_TOKENS_SCHEMA``.
 
-    Counts only rise, so the new leaders are among the old ones and the tokens that a batch changed.
+    Counts only rise, so the new leaders are among the old ones and the tokens that a batch changed. The counts
+    grow with territories times vocabulary, and are kept in RocksDB.
     """
 
     def refresh(changed: DataFrame) -> None:
         contenders = overlay(table.read().drop("rank_no"), changed, ["territory", "token"])
         table.replace(top_tokens(contenders, ["territory"], k))
 
-    return for_each_batch(count_tokens(records, "territory"), checkpoint, refresh, "update")
+    return for_each_batch(count_tokens(records, "territory"), checkpoint, refresh, "update", large_state=True)
 
 
 def track_model_quality(scored: DataFrame, checkpoint: str, table: VersionedTable) -> DataStreamWriter:

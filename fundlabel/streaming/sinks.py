@@ -4,28 +4,56 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundlabel.operators.ranking import top_per_group
 from fundlabel.storage.versions import VersionedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class _OffHeapWriter(DataStreamWriter):
+    """Starts its query with state in RocksDB. Spark reads that choice from the session, at the start only."""
+
+    def __init__(self, stream: DataFrame):
+        super().__init__(stream)
+        self._settings = stream.sparkSession.conf
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        if self._settings.get(STATE_STORE_SETTING, None) is not None:
+            return super().start(*arguments, **options)
+        self._settings.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            return super().start(*arguments, **options)
+        finally:
+            self._settings.unset(STATE_STORE_SETTING)
+
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame], object],
+    mode: str = "append",
+    large_state: bool = False,
 ) -> DataStreamWriter:
-    """Hand every batch to a function that does no harm when it gets the same batch again."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    """Hand every batch to a function that does no harm when it gets the same batch again.
+
+    ``large_state`` is kept off the heap, in RocksDB, unless the session names a state store of its own.
+    """
+    writer = _OffHeapWriter(stream) if large_state else stream.writeStream
+    writer = writer.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(lambda batch, _: handle(batch))
 
 
 def append_once(
     stream: DataFrame, checkpoint: str, table: VersionedTable, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Append every transformed batch. Each version notes its batch, so a repeated one is recognised."""
+    """Append every batch that has rows, transformed. Each version notes its batch, so a repeated one is recognised."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         origin = {"checkpoint": checkpoint, "batch_id": batch_id}
-        if table.current().notes != origin:
+        if table.current().notes != origin and not batch.isEmpty():
             table.append(transform(batch), **origin)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)

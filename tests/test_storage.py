@@ -6,7 +6,7 @@ from fundlabel.runtime import local_table
 from fundlabel.storage.metrics_log import MetricsLog
 from fundlabel.storage.token_counts import TokenCounts
 from fundlabel.storage.training_table import TrainingTable
-from fundlabel.storage.versions import VersionedTable
+from fundlabel.storage.versions import PARTS_PER_MERGE, VersionedTable
 from tests.support import tuples_of
 from tests.toy_records import toy_entries, toy_records
 
@@ -34,6 +34,16 @@ def test_compacting_keeps_rows_and_notes(spark, tmp_path):
     assert tuples_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_many_small_appends_keep_the_list_of_parts_short_and_leave_the_large_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    (large,) = table.append(spark.range(100_000)).parts
+    for number in range(30):
+        latest = table.append(spark.range(100_000 + number, 100_001 + number, numPartitions=1))
+        assert latest.parts[0] == large and len(latest.parts) <= PARTS_PER_MERGE
+    assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (100_030, 100_030)
+    assert table.read(table.version(12)).count() == 100_011
+
+
 def test_a_failed_or_unpublished_write_never_becomes_current(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     first = table.append(spark.range(2))
@@ -46,7 +56,7 @@ def test_a_failed_or_unpublished_write_never_becomes_current(spark, tmp_path):
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
-    slow = table.current().extended_by(table.write_part(spark.range(1)))
+    slow = table.extend(table.current(), table.write_part(spark.range(1)))
     table.append(spark.range(2))
     with pytest.raises(FileExistsError):
         table.publish(slow)
@@ -59,6 +69,7 @@ def test_entries_are_added_once_under_the_next_row_ids(spark, tmp_path):
     table.add_entries(toy_entries(spark, [8, 5, 8]))
     table.add_entries(toy_entries(spark, [5, 2]))
     assert table.add_entries(toy_entries(spark, [2, 8])) is None
+    assert len(list((tmp_path / "parts").iterdir())) == 3
     old, added = [(0, None), (10, None), (20, None)], [(21, 5), (22, 8), (23, 2)]
     assert tuples_of(table.read(), "row_id", "entry_id") == old + added
 

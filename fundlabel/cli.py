@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 from fundlabel.models.bundle import DEFAULT_FAMILY, FAMILIES
 from fundlabel.models.store import ModelStore
+from fundlabel.plans.audit import audit_labels
 from fundlabel.plans.orders import read_dataset, run_order, with_row_ids
 from fundlabel.plans.retraining import TrainingStore
 from fundlabel.plans.scoring import score_uploads
 from fundlabel.plans.study import run_full_study
 from fundlabel.runtime import create_session
+from fundlabel.schema import ATTRIBUTES
+from fundlabel.sources.exports import write_csv
 from fundlabel.sources.files import FORMATS, list_files
 
 _OPTIONS = {
@@ -25,6 +28,7 @@ _OPTIONS = {
     "store-path": {"required": True, "help": "the folder of training table, models and metrics"},
     "code-lists": {"required": True, "help": "a Parquet table of field_name, code and meaning"},
     "description": {"required": True},
+    "attributes": {"nargs": "*", "choices": ATTRIBUTES, "help": "coded columns to learn from besides the text"},
 }
 
 
@@ -47,21 +51,23 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output-path", required=True, **_OPTIONS["output-path"])
 
     dataset, model = "data-path format", "model-path model-name"
-    add("train", _order, "train a model on dataset files and save it", f"{dataset} {model}")
+    add("train", _order, "train a model on dataset files and save it", f"{dataset} {model} attributes")
     add("eval", _order, "measure a saved model and log its metrics", f"{dataset} {model} output-path")
     add("pred", _order, "label dataset files and write CSV", f"{dataset} {model} output-path")
     add("label", _label, "label a single description", f"description {model}")
     add("score-uploads", _score_uploads, "label uploads, one CSV for each", f"data-path {model}", True)
     add("start-store", _start_store, "make dataset files the first training table", f"{dataset} store-path")
-    add("retrain", _retrain, "add labelled uploads to a store and retrain", "data-path store-path model-name")
+    add("retrain", _retrain, "add labelled uploads and retrain", "data-path store-path model-name attributes")
+    add("undo", _undo, "take back the last retraining of a store", "store-path")
+    add("audit", _audit, "list the labels in a store that are probably wrong", "store-path", True)
     add("study", _study, "compare all models and train a final one", f"{dataset} code-lists", True)
     return parser
 
 
 def _order(spark: SparkSession, given: argparse.Namespace) -> None:
-    output_path = getattr(given, "output_path", None)
+    output_path, attributes = getattr(given, "output_path", None), getattr(given, "attributes", None) or ()
     result = run_order(
-        spark, given.data_path, given.model_path, given.command, given.format, given.model_name, output_path
+        spark, given.data_path, given.model_path, given.command, given.format, given.model_name, output_path, attributes
     )
     if result is not None:
         result.show()
@@ -78,19 +84,31 @@ def _score_uploads(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _start_store(spark: SparkSession, given: argparse.Namespace) -> None:
-    records = with_row_ids(read_dataset(spark, given.data_path, given.format))
+    records = with_row_ids(read_dataset(spark, given.data_path, given.format, f"{given.store_path}/rejected"))
     TrainingStore(spark, given.store_path).start(records)
 
 
 def _retrain(spark: SparkSession, given: argparse.Namespace) -> None:
     store = TrainingStore(spark, given.store_path)
-    if store.retrain_with_uploads(list_files(spark, given.data_path, "retrain"), given.model_name):
+    uploads = list_files(spark, given.data_path, "retrain")
+    if store.retrain_with_uploads(uploads, given.model_name, attributes=given.attributes):
         store.report("metrics").show()
     else:
         print("No new records; nothing was retrained.")
     store.rejections.read().show(truncate=False)
 
 
+def _undo(spark: SparkSession, given: argparse.Namespace) -> None:
+    restored = TrainingStore(spark, given.store_path).undo()
+    print(f"The table is as it was in version {restored.notes['restores']['table']}.")
+
+
+def _audit(spark: SparkSession, given: argparse.Namespace) -> None:
+    suspects = audit_labels(TrainingStore(spark, given.store_path).table.read()).where("is_suspect").drop("is_suspect")
+    write_csv(suspects, given.output_path)
+    suspects.show()
+
+
 def _study(spark: SparkSession, given: argparse.Namespace) -> None:
-    records = with_row_ids(read_dataset(spark, given.data_path, given.format))
+    records = with_row_ids(read_dataset(spark, given.data_path, given.format, f"{given.output_path}/rejected"))
     run_full_study(records, spark.read.parquet(given.code_lists), given.output_path).show(100)

@@ -1,7 +1,6 @@
 """Learning a vector for every token from the tokens around it.
 
-Both learners take *sentences*, a table with a list of ``TOKENS`` per row, and return a table of ``token`` and
-``vector``.
+The input is *sentences*, a table with a list of ``TOKENS`` per row; the result is one of ``token`` and ``vector``.
 """
 
 import math
@@ -10,8 +9,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +18,6 @@ from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import materialize, spread
 
 WINDOW = 5
-# MLlib holds two copies of all vectors in one process and broadcasts both on every pass.
-MAX_SKIP_GRAM_VALUES = 100_000_000
 # Keeps axes without any spread from being blown up when all axes are scaled alike.
 _SPREAD_FLOOR = 1e-4
 
@@ -58,27 +53,6 @@ def cooccurrence_vectors(
     return _on_principal_axes(materialize(_sum_by_token(neighbours, unit_rows)), dimensions)
 
 
-def skip_gram_vectors(
-    sentences: DataFrame, dimensions: int = DIMENSIONS, window: int = WINDOW, passes: int = 5, seed: int = 42
-) -> DataFrame:
-    """Vectors from MLlib's Word2Vec. A vocabulary that is too large for it gets ``cooccurrence_vectors``."""
-    n_tokens = sentences.select(F.explode(TOKENS)).distinct().count()
-    if not 0 < n_tokens * dimensions <= MAX_SKIP_GRAM_VALUES:
-        return cooccurrence_vectors(sentences.withColumn("weight", F.lit(1)), dimensions, window, seed)
-    learner = Word2Vec(
-        inputCol=TOKENS,
-        vectorSize=dimensions,
-        windowSize=window,
-        minCount=1,
-        maxIter=passes,
-        seed=seed,
-        maxSentenceLength=sentences.agg(F.max(F.size(TOKENS))).first()[0],
-        numPartitions=sentences.sparkSession.sparkContext.defaultParallelism,
-    )
-    vectors = learner.fit(sentences).getVectors()
-    return vectors.select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))
-
-
 def _nearby_pairs(sentences: DataFrame, window: int) -> DataFrame:
     """Every ``token`` and ``neighbour`` within its window; ``weight`` is the root of how often they meet."""
     position = F.col("position")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.functions.numbers import row_mean
@@ -14,12 +14,14 @@ from fundlabel.schema import TARGETS
 _SCORE_DECIMALS = 6
 
 
+def mean_over_targets(metric: str, targets: Sequence[str] = TARGETS) -> Column:
+    """A log line's score for one metric. Null values are skipped."""
+    return F.round(row_mean(*(f"{metric}_{target}" for target in targets)), _SCORE_DECIMALS)
+
+
 def rank_models(log: DataFrame, k: int = 3, targets: Sequence[str] = TARGETS) -> DataFrame:
     """For each metric, the ``k`` log lines with the best mean over the targets; earlier lines win ties."""
-    means = [
-        F.round(row_mean(*(f"{metric}_{target}" for target in targets)), _SCORE_DECIMALS).alias(metric)
-        for metric in METRICS
-    ]
+    means = [mean_over_targets(metric, targets).alias(metric) for metric in METRICS]
     line = ["line_no", "model_name"]
     scores = log.select(*line, *means).unpivot(line, list(METRICS), "metric", "score").dropna(subset="score")
     best = top_per_group(scores, ["metric"], [F.desc("score"), "line_no"], k)

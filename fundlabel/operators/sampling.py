@@ -23,15 +23,19 @@ class RandomOrder:
     """A seeded random order of a table's rows. The hash is one-to-one on 64-bit ids, so it has no ties."""
 
     def __init__(self, table: DataFrame, seed: int):
-        self._key = F.xxhash64(F.lit(seed), F.col("row_id").cast("bigint"))
+        self._seed, self._key = seed, _random_key(seed)
         self._table = table
         self._top_counts = self._count_by_prefix(table, 64 - _BITS_PER_STEP)
         self.n_rows = sum(size for _, size in self._top_counts)
 
     def first(self, n_rows: int) -> Column:
         """The condition that holds for exactly the first ``n_rows`` rows, or all if there are fewer."""
+        return drawn_up_to(self.cut(n_rows), self._seed)
+
+    def cut(self, n_rows: int) -> int | None:
+        """The hash with which the first ``n_rows`` rows end, or None for no rows. It can be stored and used again."""
         if not 0 < n_rows < self.n_rows:
-            return F.lit(n_rows > 0)
+            return 2**63 - 1 if n_rows > 0 else None
         counts, shift, remaining = self._top_counts, 64 - _BITS_PER_STEP, n_rows
         while True:
             for prefix, size in counts:
@@ -39,22 +43,31 @@ class RandomOrder:
                     break
                 remaining -= size
             if remaining == size or shift == 0:
-                return F.shiftright(self._key, shift) <= prefix
+                return (prefix + 1 << shift) - 1
             boundary = self._table.where(F.shiftright(self._key, shift) == prefix)
             shift = 0 if size <= 2**_BITS_PER_STEP else max(shift - _BITS_PER_STEP, 0)
             counts = self._count_by_prefix(boundary, shift)
 
+    def rows_in(self, share: float) -> int:
+        """How many rows make a share, rounded up."""
+        if not 0 <= share <= 1:
+            raise ValueError(f"A share lies between 0 and 1, not at {share}.")
+        return math.ceil(Fraction(str(share)) * self.n_rows)
+
     def _count_by_prefix(self, rows: DataFrame, shift: int) -> list[Row]:
         """Rows per leading bits of the hash, in order: never more than ``2**_BITS_PER_STEP`` counts."""
         return sorted(rows.groupBy(F.shiftright(self._key, shift)).count().collect())
 
 
+def drawn_up_to(cut: int | None, seed: int) -> Column:
+    """The condition that holds for the rows up to a ``RandomOrder.cut``."""
+    return F.lit(False) if cut is None else _random_key(seed) <= cut
+
+
 def in_random_share(table: DataFrame, share: float, seed: int) -> Column:
     """The condition that holds for a uniformly drawn share of the table's rows, rounded up."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"A share lies between 0 and 1, not at {share}.")
     order = RandomOrder(table, seed)
-    return order.first(math.ceil(Fraction(str(share)) * order.n_rows))
+    return order.first(order.rows_in(share))
 
 
 def with_data_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int = 42) -> DataFrame:
@@ -63,6 +76,13 @@ def with_data_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int
     return table.withColumn("data_split", F.when(is_test, "test").otherwise("train"))
 
 
+def with_folds(table: DataFrame, n_folds: int, seed: int = 42) -> DataFrame:
+    """Add ``fold_no``, from 1, which deals the rows at random into folds whose sizes differ by one at most."""
+    order = RandomOrder(table, seed)
+    passed = ((~order.first(order.n_rows * fold // n_folds)).cast("int") for fold in range(1, n_folds))
+    return table.withColumn("fold_no", sum(passed, F.lit(1)))
+
+
 def carve_holdouts(table: DataFrame, n_rows: int = HOLDOUT_ROWS, seed: int = 42) -> dict[str, DataFrame]:
     """Three disjoint parts: ``n_rows`` random rows as ``eval``, as many as ``pred`` and the rest as ``train``."""
     order = RandomOrder(table, seed)
@@ -78,3 +98,7 @@ def typical_vectors(table: DataFrame, column: str, identity: str, share: float,
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("typical"), F.lit(seed), identity), 1)
     drawn = table.select(lot.alias("lot"), column).where(F.col("lot") / 2.0**63 <= share)
     return to_matrix(drawn.toArrow().sort_by("lot")[column])
+
+
+def _random_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("row_id").cast("bigint"))

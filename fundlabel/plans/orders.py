@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fundlabel.models.bundle import DEFAULT_FAMILY, FAMILIES, ModelBundle
 from fundlabel.models.store import ModelStore
+from fundlabel.models.training_set import TrainingSet
 from fundlabel.operators.ranking import number_rows
-from fundlabel.plans.scoring import export_predictions, log_evaluation
+from fundlabel.plans.scoring import log_evaluation, score_decoded
 from fundlabel.runtime import materialize, spread
 from fundlabel.schema import TARGETS, TEXT
 from fundlabel.sources.files import (
@@ -27,7 +28,6 @@ from fundlabel.storage.metrics_log import MetricsLog
 from fundlabel.storage.versions import new_part_name
 
 ORDERS = ("train", "eval", "pred")
-_REJECTIONS_LOGGED = 20
 
 logger = logging.getLogger(__name__)
 
@@ -40,58 +40,69 @@ def run_order(
     file_format: str = "xlsx",
     model_name: str = DEFAULT_FAMILY,
     output_path: str | None = None,
-    labelled_only: bool = False,
+    attributes: Sequence[str] = (),
 ) -> DataFrame | None:
     """Carry out one order on the dataset files at ``data_path``. The choices ignore case.
 
-    * ``train`` fits the family ``model_name`` and saves it under that name in the store at ``model_path``.
+    * ``train`` fits the family ``model_name``, on the coded ``attributes`` too if any are named, and saves it
+      under that name in the store at ``model_path``.
     * ``eval`` measures the saved model, appends a line to the log at ``output_path`` and returns the log.
-    * ``pred`` labels the records, writes them as CSV to the new folder ``output_path`` and returns them. It also
-      takes files without label columns, unless ``labelled_only`` is set.
+    * ``pred`` labels the records and returns them. It needs no label columns, and writes each file's own columns
+      with the predictions to the new folder ``output_path``, as ``score_uploads`` does.
 
-    Without ``output_path``, the log and the predictions go to ``_metrics`` and ``_predictions`` in the store.
+    Without ``output_path``, the log and the predictions go to ``_metrics`` and ``_predictions`` in the store. The
+    first two orders list the files that they skip, each with its reason, in a new table under ``_rejected`` there.
     """
     order = _choose("order", order, ORDERS)
     file_format = _choose("format", file_format, FORMATS)
     model_name = _choose("model name", model_name, FAMILIES)
-    required = (TEXT,) if order == "pred" and not labelled_only else (TEXT, *TARGETS)
-    records = read_dataset(spark, data_path, file_format, required)
-    models = ModelStore(spark, model_path)
+    models, run = ModelStore(spark, model_path), new_part_name()
 
+    if order == "pred":
+        bundle, folder = models.load(model_name), output_path or f"{model_path}/_predictions/{run}"
+        scored = score_decoded(bundle, _decode_dataset(spark, data_path, file_format, (TEXT,)), folder)
+        _warn_of_rejections(spark.read.parquet(f"{folder}/rejected").count(), f"{folder}/rejected")
+        return scored
+    records = read_dataset(spark, data_path, file_format, f"{model_path}/_rejected/{run}")
     if order == "train":
-        models.save(model_name, ModelBundle.fit(with_row_ids(records), model_name))
+        training = TrainingSet.build(with_row_ids(records), attributes=attributes)
+        models.save(model_name, ModelBundle.fit(training, model_name))
         return None
-    bundle = models.load(model_name)
-    if order == "pred":
-        return export_predictions(bundle, records, output_path or f"{model_path}/_predictions/{new_part_name()}")
     log = MetricsLog(spark, output_path or f"{model_path}/_metrics")
-    log_evaluation(bundle, records, model_name, log)
+    log_evaluation(models.load(model_name), records, model_name, log)
     return log.read()
 
 
-def read_dataset(
-    spark: SparkSession, path: str, file_format: str, required: Sequence[str] = (TEXT, *TARGETS)
-) -> DataFrame:
-    """The records of all readable dataset files of one format that have the required columns.
+def read_dataset(spark: SparkSession, path: str, file_format: str, rejected_path: str) -> DataFrame:
+    """The records of all readable dataset files of one format that have a description and both labels.
 
-    ``path`` is a file, a folder of files, or a file table whose name ends in ``.parquet``.
+    ``path`` is a file, a folder of files, or a file table whose name ends in ``.parquet``. If there are other
+    files, all are listed with their reasons in a new table at ``rejected_path``.
     """
+    chunks = _decode_dataset(spark, path, file_format, (TEXT, *TARGETS))
+    if n_rejected := rejected_files(chunks).count():
+        rejected_files(chunks).write.parquet(rejected_path)
+    _warn_of_rejections(n_rejected, rejected_path)
+    return accepted_records(spread_large_files(chunks))
+
+
+def with_row_ids(file_records: DataFrame) -> DataFrame:
+    """Number records from 0 by file and place in the file."""
+    return number_rows(file_records, "row_id", ["file_id", "record_no"], start=0)
+
+
+def _decode_dataset(spark: SparkSession, path: str, file_format: str, required: tuple[str, ...]) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         files = spark.read.schema(SCHEMAS["source_files"]).parquet(path)
         files = files.where((F.col("channel") == "dataset") & (F.col("file_format") == file_format))
     else:
         files = list_files(spark, path, "dataset", file_format)
-    channels = {"dataset": replace(CHANNELS["dataset"], required=tuple(required))}
-    chunks = materialize(decode_files(spread(files), channels))
-    if skipped := rejected_files(chunks).head(_REJECTIONS_LOGGED):
-        examples = "; ".join(f"{file.file_name} ({file.reason})" for file in skipped)
-        logger.warning("Some files in %s were skipped, such as: %s", path, examples)
-    return accepted_records(spread_large_files(chunks))
+    return materialize(decode_files(spread(files), {"dataset": replace(CHANNELS["dataset"], required=required)}))
 
 
-def with_row_ids(file_records: DataFrame) -> DataFrame:
-    """Number records from 0 by file and place in the file."""
-    return number_rows(file_records, "row_id", ["file_id", "record_no"], start=0)
+def _warn_of_rejections(count: int, path: str) -> None:
+    if count:
+        logger.warning("%d files were skipped; the table at %s says why.", count, path)
 
 
 def _choose(what: str, given: str, choices: Collection[str]) -> str:

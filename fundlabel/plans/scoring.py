@@ -1,8 +1,13 @@
 """Using a saved model: labelling tables and uploaded files, and measuring it. Nothing here fits anything."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundlabel.models.bundle import ModelBundle
+from fundlabel.models.store import ModelStore
+from fundlabel.operators.leaderboard import mean_over_targets
 from fundlabel.operators.metrics import performance_line, quality
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import prediction_columns, require_columns
@@ -20,8 +25,20 @@ def export_predictions(bundle: ModelBundle, records: DataFrame, path: str) -> Da
 
 def log_evaluation(bundle: ModelBundle, records: DataFrame, model_name: str, log: MetricsLog) -> None:
     """Measure a model on labelled records and append its line to the log."""
-    require_columns(records, [bundle.featurizer.text, *bundle.labels])
-    log.add_lines(performance_line(quality(bundle.score(records)), model_name))
+    log.add_lines(_measure(bundle, records, model_name))
+
+
+def rank_stored_models(models: ModelStore, records: DataFrame, log: MetricsLog) -> dict[str, float | None]:
+    """Measure the current bundle of every name on labelled records, and append their lines to the log.
+
+    Returns each name's mean accuracy, best first. Names without one come last, and ties go by name.
+    """
+    if not (names := models.names()):
+        raise FileNotFoundError("The store holds no model.")
+    lines = materialize(reduce(DataFrame.union, (_measure(models.load(name), records, name) for name in names)))
+    log.add_lines(lines)
+    scores = lines.select("model_name", mean_over_targets("accuracy").alias("score"))
+    return dict(scores.orderBy(F.desc_nulls_last("score"), "model_name").collect())
 
 
 def score_uploads(bundle: ModelBundle, files: DataFrame, path: str) -> DataFrame:
@@ -30,15 +47,24 @@ def score_uploads(bundle: ModelBundle, files: DataFrame, path: str) -> DataFrame
     ``<path>/predictions/file_id=<id>`` gets a CSV file with that upload's own columns and the predictions.
     ``<path>/rejected`` gets a table of the other files with the reason for each.
     """
-    chunks = materialize(decode_files(files))
+    return score_decoded(bundle, materialize(decode_files(files)), path)
+
+
+def score_decoded(bundle: ModelBundle, chunks: DataFrame, path: str) -> DataFrame:
+    """As ``score_uploads``, for files that are decoded already."""
     # The outer form lets a file without records still get its header line.
     records = file_records(spread_large_files(chunks.where(is_accepted())), ["header", "cells"], outer=True)
     scored = materialize(bundle.score(records))
     in_parallel(
-        files.sparkSession,
+        chunks.sparkSession,
         [
             lambda: write_csv_per_file(scored, prediction_columns(bundle.labels), f"{path}/predictions"),
             lambda: rejected_files(chunks).write.parquet(f"{path}/rejected"),
         ],
     )
     return scored.dropna(subset="record_no").drop("header", "cells")
+
+
+def _measure(bundle: ModelBundle, records: DataFrame, model_name: str) -> DataFrame:
+    require_columns(records, [bundle.featurizer.text, *bundle.labels])
+    return performance_line(quality(bundle.score(records)), model_name)

@@ -1,87 +1,186 @@
-"""Training whole bundles, word vectors included, saving them, and using them from storage."""
+"""Training whole bundles, word vectors included, saving them, and using them from storage.
+
+A job that uses a model loads ``model_name`` from the store at ``model_path`` and fits nothing. Without that path
+it first trains one into a new store. Without ``output_path``, what a job writes goes to a new shared folder.
+"""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlabel.functions.vectors import position_in
 from fundlabel.models.bundle import DEFAULT_FAMILY, ModelBundle
 from fundlabel.models.store import ModelStore
 from fundlabel.models.training_set import TrainingSet
-from fundlabel.operators.labels import LABEL_KEY
+from fundlabel.operators.labels import LABEL_KEY, top_classes
 from fundlabel.operators.metrics import class_totals
 from fundlabel.plans.orders import run_order
-from fundlabel.plans.scoring import export_predictions, log_evaluation, score_uploads
+from fundlabel.plans.scoring import export_predictions, log_evaluation, rank_stored_models, score_uploads
+from fundlabel.plans.study import WITH_ATTRIBUTES
 from fundlabel.queries.stores import stored_metrics_log, stored_training_table
 from fundlabel.runtime import in_parallel, new_work_folder, spread
 from fundlabel.schema import ATTRIBUTES, TARGETS, TEXT, prediction_columns
-from fundlabel.sources.tables import read_table, table_path
+from fundlabel.sources.tables import read_table, store_table, table_path
+from fundlabel.storage.metrics_log import MetricsLog
 
 # For jobs that work with any family: the one that is cheapest to fit.
 QUICK_FAMILY = "decision_tree"
 
 
-def saved_bundle(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, **features) -> ModelBundle:
-    """Train a bundle on all labelled records, save it under its family's name and return it as loaded again."""
-    training = TrainingSet.build(read_table(spark, data_dir, "fund_records"), **features)
-    models = ModelStore(spark, new_work_folder(spark, "models"))
-    models.save(family, ModelBundle.fit(training, family))
-    return models.load(family)
-
-
-def train_model_bundle(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY) -> DataFrame:
-    """Train and save a bundle, then list its labels with how many of their training records it gets right."""
-    bundle = saved_bundle(spark, data_dir, family)
-    totals = class_totals(bundle.score(spread(read_table(spark, data_dir, "fund_records"))))
-    indexes = (
-        F.when(F.col("target_name") == target, position_in(labels, F.col("label")))
-        for target, labels in bundle.labels.items()
-    )
-    return totals.select(
-        *LABEL_KEY,
-        F.coalesce(*indexes).alias("label_index"),
-        F.col("support").alias("n_rows"),
-        "n_correct",
-        F.lit(bundle.featurizer.word_vectors.vocabulary_size).cast("bigint").alias("vocabulary_size"),
-    )
-
-
-def predict_pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_bundle(spark: SparkSession, data_dir: str, model_path: str | None, model_name: str) -> ModelBundle:
+    """A bundle as loaded from a store. Without a store, one is started with a model of that name."""
+    models = ModelStore(spark, model_path or new_work_folder(spark, "models"))
+    if model_path is None:
+        fill_model_store(models, read_table(spark, data_dir, "fund_records"), [model_name])
+    return models.load(model_name)
+
+
+def fill_model_store(models: ModelStore, records: DataFrame, names: list[str]) -> None:
+    """Train a model for each name, on shared word vectors. A name is a family or ``WITH_ATTRIBUTES``."""
+    training = TrainingSet.build(records, attributes=ATTRIBUTES if WITH_ATTRIBUTES in names else ())
+    text_only = training.without_attributes()
+
+    def train(name: str) -> None:
+        models.save(name, ModelBundle.fit(training) if name == WITH_ATTRIBUTES else ModelBundle.fit(text_only, name))
+
+    in_parallel(models.spark, (partial(train, name) for name in names))
+
+
+def train_model_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    family: str = DEFAULT_FAMILY,
+    model_path: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Train and save a bundle, then list its labels with how many of their training records it gets right.
+
+    It is saved as ``model_name``, by default its family, in the store at ``model_path``.
+    """
+    training = TrainingSet.build(read_table(spark, data_dir, "fund_records"))
+    models = ModelStore(spark, model_path or new_work_folder(spark, "models"))
+    models.save(model_name or family, ModelBundle.fit(training, family))
+    bundle = models.load(model_name or family)
+    totals = class_totals(bundle.score(spread(training.cases())), weight="weight")
+    vocabulary_size = F.lit(bundle.featurizer.word_vectors.vocabulary_size).cast("bigint")
+    listing = bundle.dictionary().join(totals, LABEL_KEY)
+    return listing.select(*LABEL_KEY, "label_index", "n_rows", "n_correct", vocabulary_size.alias("vocabulary_size"))
+
+
+def predict_pending_records(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = DEFAULT_FAMILY,
+    output_path: str | None = None,
+) -> DataFrame:
     """Label every pending record with a saved model and export the result as CSV."""
+    bundle = saved_bundle(spark, data_dir, model_path, model_name)
     pending = spread(read_table(spark, data_dir, "pending_records"))
-    return export_predictions(saved_bundle(spark, data_dir), pending, new_work_folder(spark, "predictions"))
-
-
-def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure a saved model on the evaluation records and return the metrics log with its new line."""
-    log = stored_metrics_log(spark, data_dir)
-    evaluation = spread(read_table(spark, data_dir, "eval_records"))
-    log_evaluation(saved_bundle(spark, data_dir), evaluation, DEFAULT_FAMILY, log)
+    return export_predictions(bundle, pending, output_path or new_work_folder(spark, "predictions"))
+
+
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = DEFAULT_FAMILY,
+    output_path: str | None = None,
+) -> DataFrame:
+    """Measure a saved model on the evaluation records and return the log at ``output_path`` with its new line."""
+    bundle = saved_bundle(spark, data_dir, model_path, model_name)
+    log = stored_metrics_log(spark, data_dir, output_path)
+    log_evaluation(bundle, spread(read_table(spark, data_dir, "eval_records")), model_name, log)
     return log.read()
 
 
-def predict_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_with_attributes(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = WITH_ATTRIBUTES
+) -> DataFrame:
     """Label the evaluation records with a saved model that uses the coded attributes as well as the text."""
-    bundle = saved_bundle(spark, data_dir, attributes=ATTRIBUTES)
+    bundle = saved_bundle(spark, data_dir, model_path, model_name)
     scored = bundle.score(spread(read_table(spark, data_dir, "eval_records")))
     return scored.select("row_id", *TARGETS, *prediction_columns())
 
 
-def score_uploaded_files(spark: SparkSession, data_dir: str, family: str = QUICK_FAMILY) -> DataFrame:
+def class_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = DEFAULT_FAMILY,
+    output_path: str | None = None,
+) -> DataFrame:
+    """Every label's probability for each evaluation record and target, beside the actual and the likeliest label.
+
+    ``output_path`` becomes a data folder with the tables ``class_scores`` and ``saved_labels``, which other jobs
+    read. A family without probabilities gives nulls.
+    """
+    bundle = saved_bundle(spark, data_dir, model_path, model_name)
+    folder = output_path or new_work_folder(spark, "probabilities")
+    dictionary = bundle.dictionary().drop("n_rows")
+    dictionary.withColumnRenamed("label", "label_code").coalesce(1).write.parquet(table_path(folder, "saved_labels"))
+    scores = bundle.class_scores(spread(read_table(spark, data_dir, "eval_records")), ["row_id", *TARGETS])
+    actual = F.coalesce(*(F.when(F.col("target_name") == target, F.col(target)) for target in TARGETS))
+    scores = store_table(scores.withColumn("actual", actual).drop(*TARGETS), table_path(folder, "class_scores"))
+    return top_classes(scores, dictionary).select(*scores.columns, F.col("label").alias("predicted"), "confidence")
+
+
+def score_with_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str | None = None,
+    output_path: str | None = None,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Measure every model of a store on the evaluation records, and label the pending records with the best.
+
+    A ``model_name`` overrides the choice. Each model gets a line in the log at ``log_path``, and every row of the
+    result carries the whole ranking.
+    """
+    models = ModelStore(spark, model_path or new_work_folder(spark, "models"))
+    if model_path is None:
+        names = ["logistic", DEFAULT_FAMILY, WITH_ATTRIBUTES]
+        fill_model_store(models, read_table(spark, data_dir, "fund_records"), names)
+    log = MetricsLog(spark, log_path or new_work_folder(spark, "metrics-log"))
+    ranking = rank_stored_models(models, spread(read_table(spark, data_dir, "eval_records")), log)
+    scored = predict_pending_records(spark, data_dir, models.root, model_name or next(iter(ranking)), output_path)
+    return scored.select(
+        "row_id",
+        TEXT,
+        F.lit(list(ranking)).alias("ranked_models"),
+        F.lit(list(ranking.values())).cast("array<double>").alias("ranked_scores"),
+        *prediction_columns(),
+    )
+
+
+def score_uploaded_files(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = QUICK_FAMILY,
+    output_path: str | None = None,
+) -> DataFrame:
     """Label the records of every acceptable upload with a saved model and write a CSV file for each upload."""
+    bundle = saved_bundle(spark, data_dir, model_path, model_name)
     uploads = spread(read_table(spark, data_dir, "source_files").where(F.col("channel") == "predict"))
-    scored = score_uploads(saved_bundle(spark, data_dir, family), uploads, new_work_folder(spark, "downloads"))
+    scored = score_uploads(bundle, uploads, output_path or new_work_folder(spark, "downloads"))
     return scored.select("file_id", "record_no", TEXT, "sector_pred", "territory_pred")
 
 
-def run_orders_on_dataset_files(spark: SparkSession, data_dir: str, model_name: str = "logistic") -> DataFrame:
+def run_orders_on_dataset_files(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = "logistic",
+    output_path: str | None = None,
+) -> DataFrame:
     """Train on the dataset workbooks, then evaluate and predict on the dataset CSV files, as three orders."""
-    files, models = table_path(data_dir, "source_files"), new_work_folder(spark, "orders")
+    files, models = table_path(data_dir, "source_files"), model_path or new_work_folder(spark, "orders")
     run = partial(run_order, spark, files, models, model_name=model_name)
     run(order="train", file_format="xlsx")
-    line = run(order="eval", file_format="csv").first()
-    predictions = run(order="pred", file_format="csv", labelled_only=True)
+    line = run(order="eval", file_format="csv").orderBy(F.desc("line_no")).first()
+    predictions = run(order="pred", file_format="csv", output_path=output_path)
     accuracies = (F.lit(line[name]).cast("double").alias(name) for name in ("accuracy_sector", "accuracy_territory"))
     return predictions.select("file_id", "record_no", TEXT, *TARGETS, *prediction_columns(), *accuracies)
 

@@ -20,10 +20,11 @@ def stored_training_table(spark: SparkSession, data_dir: str) -> TrainingTable:
     return table
 
 
-def stored_metrics_log(spark: SparkSession, data_dir: str) -> MetricsLog:
-    """A new stored metrics log that starts as a copy of the past evaluations."""
-    log = MetricsLog(spark, new_work_folder(spark, "metrics-log"))
-    log.append(read_table(spark, data_dir, "model_metrics"))
+def stored_metrics_log(spark: SparkSession, data_dir: str, path: str | None = None) -> MetricsLog:
+    """The metrics log at a path, by default a new one. If absent, it starts as a copy of the past evaluations."""
+    log = MetricsLog(spark, path or new_work_folder(spark, "metrics-log"))
+    if not log.current().number:
+        log.append(read_table(spark, data_dir, "model_metrics"))
     return log
 
 

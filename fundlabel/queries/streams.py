@@ -4,13 +4,14 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlabel.operators.labels import LABEL_KEY, count_labels
+from fundlabel.operators.labels import LABEL_KEY
 from fundlabel.operators.metrics import class_totals
 from fundlabel.plans.retraining import TrainingStore
 from fundlabel.queries.bundles import QUICK_FAMILY, saved_bundle
 from fundlabel.queries.stores import stored_training_table
-from fundlabel.runtime import new_work_folder
+from fundlabel.runtime import new_work_folder, spread
 from fundlabel.schema import RECORD_COLUMNS, TARGETS, TEXT, prediction_columns
 from fundlabel.sources.tables import read_table
 from fundlabel.storage.versions import VersionedTable
@@ -20,10 +21,12 @@ from fundlabel.streaming.runner import replay
 from fundlabel.streaming.scoring import SCORED_SCHEMA, score_stream
 
 
-def stream_score_records(spark: SparkSession, data_dir: str, family: str = QUICK_FAMILY) -> DataFrame:
+def stream_score_records(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = QUICK_FAMILY
+) -> DataFrame:
     """Label the pending records with a saved model as they arrive."""
     pending = read_table(spark, data_dir, "pending_records").select("row_id", TEXT)
-    job = partial(score_stream, bundle=saved_bundle(spark, data_dir, family))
+    job = partial(score_stream, bundle=saved_bundle(spark, data_dir, model_path, model_name))
     return _replay_into_table(pending, job, SCORED_SCHEMA)
 
 
@@ -31,7 +34,7 @@ def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check labelled uploads as they arrive, set bad ones aside, and return the records of the others."""
     folder = new_work_folder(spark, "intake")
     intake = UploadIntake(spark, f"{folder}/uploads")
-    replay(read_table(spark, data_dir, "source_files"), intake.take_in, folder)
+    replay(read_table(spark, data_dir, "source_files").where(F.col("channel") == "retrain"), intake.take_in, folder)
     return intake.records()
 
 
@@ -51,9 +54,12 @@ def stream_retrain(spark: SparkSession, data_dir: str, family: str = QUICK_FAMIL
     evaluation = read_table(spark, data_dir, "eval_records")
     job = partial(retrain_on_entries, store=store, model_name=family, evaluation=evaluation)
     replay(read_table(spark, data_dir, "form_entries"), job, folder, n_deliveries=2)
+    # A stream without entries has left no model; then one is fitted on the table as it is.
+    store.retrain(None, family, evaluation=evaluation)
 
-    results = class_totals(store.report("predictions")).withColumnRenamed("support", "n_eval")
-    labels = count_labels(store.table.read()).join(results, LABEL_KEY, "left")
+    newest = store.models.load(family)
+    results = class_totals(newest.score(spread(evaluation))).withColumnRenamed("support", "n_eval")
+    labels = newest.dictionary().join(results, LABEL_KEY, "left")
     return labels.select(*LABEL_KEY, "n_rows", "n_eval", "n_correct").fillna(0)
 
 

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from fundlabel.features.embedding import BROADCAST_VALUES, EMBEDDING, KNOWN_TOKENS, TOKENS, WordVectors
-from fundlabel.features.indicators import MAX_CATEGORIES, Indicators
+from fundlabel.features.indicators import Indicators
 from fundlabel.features.word_vectors import cooccurrence_vectors
-from fundlabel.queries.features import fit_skip_gram_vectors, fit_word_vectors
+from fundlabel.queries.features import fit_word_vectors
 from fundlabel.runtime import local_table
 from tests.support import rows_of, stored_rows, tokenize
 
@@ -34,6 +34,21 @@ def test_the_mean_is_over_known_occurrences_only(spark, broadcast_values):
     assert [row[KNOWN_TOKENS] for row in embedded] == known
 
 
+def test_a_vocabulary_too_large_to_broadcast_reads_the_input_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lists = token_lists(spark, [["bond", "swap"], ["bond"], ["other"]] * 5)
+    vectors = WordVectors(local_table(spark, [("bond", [1.0]), ("swap", [4.0])], VECTOR_SCHEMA), 1, broadcast_values=0)
+    embedded = rows_of(vectors.embed(lists.mapInArrow(counted, lists.schema)))
+    assert Counter(row[EMBEDDING][0] for row in embedded) == {2.5: 5, 1: 5, 0: 5}
+    assert rows_read.value == 15
+
+
 @both_ways
 def test_an_empty_vocabulary_gives_zeros(spark, broadcast_values):
     vectors = WordVectors(cooccurrence_vectors(token_lists(spark, [[]]), 3), 3, broadcast_values)
@@ -60,15 +75,14 @@ def test_a_weight_counts_like_repeats(spark):
     np.testing.assert_allclose([repeated[token] for token in weighted], list(weighted.values()), atol=1e-3)
 
 
-@pytest.mark.parametrize("query", [fit_word_vectors, fit_skip_gram_vectors])
-def test_like_use_gives_like_vectors(spark, data_dir, query):
+def test_like_use_gives_like_vectors(spark, data_dir):
     sectors = defaultdict(Counter)
     for record in stored_rows(data_dir, "fund_records"):
         for token in tokenize(record["description"]):
             sectors[token][record["sector"]] += 1
-    learned = rows_of(query(spark, data_dir))
+    learned = rows_of(fit_word_vectors(spark, data_dir))
     assert sorted(row["token"] for row in learned) == sorted(sectors)
-    assert all(row["n"] == sectors[row["token"]].total() for row in learned if "n" in row)
+    assert all(row["n"] == sectors[row["token"]].total() for row in learned)
     matrix = np.array([row["vector"] for row in learned])
     assert matrix.shape[1] == 100 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
@@ -80,5 +94,7 @@ def test_like_use_gives_like_vectors(spark, data_dir, query):
 
 
 def test_free_text_is_refused_as_an_attribute(spark):
+    codes = spark.range(30).selectExpr("string(id) AS code")
+    assert len(Indicators.fit(codes, ["code"], max_categories=30).names) == 30
     with pytest.raises(ValueError, match="distinct values"):
-        Indicators.fit(spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS code"), ["code"])
+        Indicators.fit(codes, ["code"], max_categories=29)

@@ -10,7 +10,7 @@ import pytest
 from fundlabel.models.bundle import FAMILIES
 from fundlabel.models.classifier import softmax
 from fundlabel.queries import bundles, classifiers, files, retraining, streams, studies
-from fundlabel.schema import TARGETS, prediction_columns
+from fundlabel.schema import ATTRIBUTES, TARGETS, prediction_columns
 from tests.support import (
     accuracy,
     guessing_accuracy,
@@ -34,7 +34,6 @@ JOBS = [
     streams.stream_score_records,
     bundles.evaluate_saved_model,
     bundles.score_uploaded_files,
-    bundles.run_orders_on_dataset_files,
     retraining.retrain_from_uploads,
     retraining.retrain_from_form_entries,
     streams.stream_retrain,
@@ -42,6 +41,11 @@ JOBS = [
     studies.boosting_error_analysis,
     studies.attribute_feature_uplift,
     studies.full_model_study,
+    bundles.class_probabilities,
+    bundles.score_with_best_model,
+    retraining.retrain_with_attributes,
+    retraining.restore_from_backup,
+    studies.audit_hand_labels,
 ]
 
 
@@ -127,29 +131,33 @@ def test_accuracy_on_the_evaluation_records(result_of, data_dir, training, query
         assert accuracy(scored, target) >= guessing_accuracy(training, tested, target) + margin
 
 
-def test_logistic_regression_reaches_the_minimum_that_newton_steps_find(spark, small_dir):
-    tested, vectors = stored_rows(small_dir, "eval_records"), saved_vectors(small_dir)
-    records = [row for row in stored_rows(small_dir, "fund_records") if row["sector"] is not None]
-    labels = labels_in_order(records, "sector")
-    x, x_tested = (np.column_stack([mean_vectors(rows, vectors), np.ones(len(rows))]) for rows in (records, tested))
-    y = np.eye(len(labels))[[labels.index(row["sector"]) for row in records]]
-    weights = np.zeros((x.shape[1], len(labels)))
-    penalties = np.repeat([1.0] * 100 + [1e-8], len(labels))
-    for _ in range(30):
-        p = softmax(x @ weights)
-        joint = (x[:, :, None] * p[:, None, :]).reshape(len(x), -1)
-        within = np.einsum("abk,kl->akbl", (x.T @ joint).reshape(101, 101, -1), np.eye(len(labels)))
-        hessian = within.reshape(weights.size, -1) - joint.T @ joint + np.diag(penalties)
-        gradient = (x.T @ (p - y)).ravel() + penalties * weights.ravel()
-        weights -= 0.5 * np.linalg.solve(hessian, gradient).reshape(weights.shape)
+def exact_logistic_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The minimiser, by accelerated steps on a quadratic that bounds the objective. The last feature is constant."""
+    penalties = np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    inverse_bound = np.linalg.inv(x.T @ x / 2 + penalties)
+    weights = ahead = np.zeros((x.shape[1], y.shape[1]))
+    for step in range(600):
+        gradient = x.T @ (softmax(x @ ahead) - y) + penalties @ ahead
+        previous, weights = weights, ahead - inverse_bound @ gradient
+        ahead = weights + step / (step + 3) * (weights - previous)
+    assert np.abs(gradient).max() < 0.05
+    return weights
+
 
+def test_logistic_regression_reaches_the_minimum_for_both_targets(spark, small_dir):
+    tested, vectors = stored_rows(small_dir, "eval_records"), saved_vectors(small_dir)
     scored = {row["row_id"]: row for row in rows_of(classifiers.classify_logistic(spark, small_dir))}
-    agrees = [
-        scored[row["row_id"]]["sector_pred"] == labels[p.argmax()]
-        and abs(scored[row["row_id"]]["sector_confidence"] - p.max()) <= 0.05
-        for row, p in zip(tested, softmax(x_tested @ weights))
-    ]
-    assert np.mean(agrees) >= 0.98
+    for target in TARGETS:
+        records = [row for row in stored_rows(small_dir, "fund_records") if row[target] is not None]
+        labels = labels_in_order(records, target)
+        x, x_tested = (np.column_stack([mean_vectors(rows, vectors), np.ones(len(rows))]) for rows in (records, tested))
+        weights = exact_logistic_weights(x, np.eye(len(labels))[[labels.index(row[target]) for row in records]])
+        agrees = [
+            scored[row["row_id"]][f"{target}_pred"] == labels[p.argmax()]
+            and abs(scored[row["row_id"]][f"{target}_confidence"] - p.max()) <= 0.05
+            for row, p in zip(tested, softmax(x_tested @ weights))
+        ]
+        assert np.mean(agrees) >= 0.98
 
 
 def test_tree_leaves_account_for_every_training_row(result_of, training):
@@ -209,12 +217,22 @@ def test_all_accepted_uploads_are_scored(result_of, training, guessing, accepted
     assert agreement_with_training(scored, training, "sector") >= guessing["sector"] + 0.15
 
 
-def test_the_logged_accuracy_is_that_of_the_predicted_files(result_of, accepted_files):
-    scored = result_of(bundles.run_orders_on_dataset_files)
-    wanted = [file for file in accepted_files if (file["channel"], file["file_format"]) == ("dataset", "csv")]
-    assert Counter(row["file_id"] for row in scored) == {file["file_id"]: file["n_records"] for file in wanted}
+def test_the_logged_accuracy_is_that_of_the_predicted_files_that_have_labels(spark, data_root):
+    # Only the largest sample has enough workbook records to learn from.
+    folder = str(data_root / "sf0.1")
+    formats = {file["file_id"]: file["file_format"] for file in stored_rows(folder, "source_files")}
+    report = rows_of(files.validate_source_files(spark, folder).where("channel = 'dataset' AND n_records > 0"))
+    described = [file for file in report if "DescricaoInstrumento" not in (file["missing_headers"] or "")]
+    complete = {file["file_id"] for file in report if file["status"] == "accepted"}
+    scored = rows_of(bundles.run_orders_on_dataset_files(spark, folder))
+    sizes = {file["file_id"]: file["n_records"] for file in described if formats[file["file_id"]] == "csv"}
+    assert Counter(row["file_id"] for row in scored) == sizes
+
+    evaluated = [row for row in scored if row["file_id"] in complete]
     for target in TARGETS:
-        assert {row[f"accuracy_{target}"] for row in scored} == {np.round(accuracy(scored, target), 2)}
+        assert {row[f"accuracy_{target}"] for row in scored} == {np.round(accuracy(evaluated, target), 2)}
+    trained_on = [row for row in rows_of(files.read_workbooks(spark, folder)) if row["file_id"] in complete]
+    assert accuracy(evaluated, "sector") >= guessing_accuracy(trained_on, evaluated, "sector") + 0.15
 
 
 def test_uploads_extend_the_table_and_a_tenth_is_tested(result_of, training, guessing, accepted_files):
@@ -281,3 +299,66 @@ def test_attribute_uplift_is_relative_to_the_text_model(result_of, guessing):
 def test_the_full_study_reports_every_model(result_of):
     rows = result_of(studies.full_model_study)
     assert Counter(row["model_name"] for row in rows) == dict.fromkeys([*FAMILIES, "xg_boost_extra"], 4) | {"final": 2}
+
+
+def test_class_probabilities_follow_the_order_of_first_appearance(result_of, data_dir, training, guessing):
+    tested = {row["row_id"]: row for row in stored_rows(data_dir, "eval_records")}
+    for target in TARGETS:
+        rows = [row for row in result_of(bundles.class_probabilities) if row["target_name"] == target]
+        labels, probabilities = labels_in_order(training, target), np.array([row["probabilities"] for row in rows])
+        assert probabilities.shape == (len(tested), len(labels))
+        assert all(row["actual"] == tested[row["row_id"]][target] for row in rows)
+        np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+        assert [row["predicted"] for row in rows] == [labels[index] for index in probabilities.argmax(axis=1)]
+        assert [row["confidence"] for row in rows] == probabilities.max(axis=1).round(3).tolist()
+        given = [dict(zip(labels, row["probabilities"])).get(row["actual"], 0) for row in rows]
+        assert np.mean(given) >= guessing[target] + 0.3
+
+
+def test_the_best_stored_model_labels_the_pending_records(result_of, data_dir, training, guessing):
+    scored = result_of(bundles.score_with_best_model)
+    assert_records_unchanged(scored, stored_rows(data_dir, "pending_records"))
+    (ranking,) = {tuple(zip(row["ranked_scores"], row["ranked_models"])) for row in scored}
+    assert list(ranking) == sorted(ranking, key=lambda entry: (-entry[0], entry[1]))
+    assert {name for _, name in ranking} == {"logistic", "xg_boost", "xg_boost_extra"}
+    assert min(ranking[0][0], agreement_with_training(scored, training, "sector")) >= guessing["sector"] + 0.4
+
+
+def test_the_retrained_attribute_model_has_the_categories_of_its_training_rows(result_of, training, entries, guessing):
+    table = sorted(result_of(retraining.retrain_with_attributes), key=itemgetter("row_id"))
+    records = sorted(training, key=itemgetter("row_id")) + sorted(entries, key=itemgetter("entry_id"))
+    assert [row["entry_id"] for row in table] == [record.get("entry_id") for record in records]
+    names = [[f"{field}_{record[field]}" for field in ATTRIBUTES if record[field] is not None] for record in records]
+    learned = {name for row, own in zip(table, names) if row["data_split"] == "train" for name in own}
+    assert [row["active_names"] for row in table] == [[name for name in own if name in learned] for own in names]
+    assert {row["n_indicators"] for row in table} == {len(learned)}
+    tested = [row for row in table if row["data_split"] == "test"]
+    assert len(tested) == math.ceil(len(table) / 10)
+    assert all(accuracy(tested, target) >= guessing[target] + 0.4 for target in TARGETS)
+    assert len({row["sector_pred"] for row, record in zip(table, records) if not tokenize(record["description"])}) > 1
+
+
+def test_a_restored_store_is_as_it_was_and_goes_on_without_the_uploads(result_of, training, entries):
+    stages = {row.pop("stage"): row for row in result_of(retraining.restore_from_backup)}
+    start, uploaded, continued = stages["start"], stages["uploaded"], stages["continued"]
+    assert stages["restored"] == start and (start["table_rows"], start["n_changed"]) == (len(training), 0)
+    assert uploaded["table_rows"] > len(training) and uploaded["n_changed"] > 0
+    assert uploaded["log_lines"] == continued["log_lines"] == start["log_lines"] + 1
+    descriptions = {row["description"] for row in training + entries} - {None}
+    assert (continued["table_rows"], continued["n_descriptions"]) == (len(training + entries), len(descriptions))
+
+
+def test_sectors_that_are_unusual_for_their_counterparty_are_the_suspects(result_of, training):
+    rows = result_of(studies.audit_hand_labels)
+    assert len(rows) == 2 * len(training) and {row["fold_no"] for row in rows} == {1, 2, 3, 4, 5}
+    for row in rows:
+        assert row["is_suspect"] == (row["actual"] not in (None, row["predicted"]) and row["confidence"] >= 0.5)
+    sectors, rates = defaultdict(Counter), defaultdict(list)
+    for record in training:
+        sectors[record["counterparty_code"]][record["sector"]] += 1
+    is_suspect = {row["row_id"]: row["is_suspect"] for row in rows if row["target_name"] == "sector"}
+    for record in training:
+        if record["counterparty_code"] is not None and record["sector"] is not None:
+            usual = sectors[record["counterparty_code"]]
+            rates[10 * usual[record["sector"]] < usual.total()].append(is_suspect[record["row_id"]])
+    assert np.mean(rates[True]) >= 10 * np.mean(rates[False])

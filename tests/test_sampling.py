@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlabel.operators.sampling import RandomOrder, carve_holdouts, with_data_split
+from fundlabel.operators.sampling import RandomOrder, carve_holdouts, with_data_split, with_folds
 from fundlabel.queries.files import carve_holdout_files
 from fundlabel.queries.records import split_train_test
 from tests.support import rows_of, stored_rows, tuples_of
@@ -61,3 +61,11 @@ def test_holdout_files_hold_every_record_once(spark, data_dir):
     assert sizes == {"eval": 1_000, "pred": 1_000, "train": len(records) - 2_000}
     for record in records:
         assert carved[record["row_id"]] == {name: None if value == "" else value for name, value in record.items()}
+
+
+@pytest.mark.parametrize("n_rows", [3, 5_003])
+def test_folds_differ_by_one_row_at_most_whatever_the_layout(spark, n_rows):
+    dealt = tuples_of(with_folds(ids(spark, n_rows), 5))
+    sizes = [Counter(fold for _, fold in dealt)[fold] for fold in range(1, 6)]
+    assert sum(sizes) == n_rows and max(sizes) - min(sizes) == 1
+    assert tuples_of(with_folds(ids(spark, n_rows).repartition(3), 5)) == dealt

@@ -1,20 +1,26 @@
 """Streams that fail between storing a batch and recording that they did."""
 
+from datetime import date, datetime
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from fundlabel.plans.retraining import TrainingStore
 from fundlabel.queries.files import read_upload_csv, read_workbooks, validate_source_files
-from fundlabel.queries.streams import stream_append_entries, stream_upload_intake
+from fundlabel.queries.streams import stream_append_entries, stream_retrain, stream_upload_intake
 from fundlabel.runtime import local_table
+from fundlabel.sources.tables import SCHEMAS, table_path
 from fundlabel.storage.training_table import TrainingTable
 from fundlabel.storage.versions import VersionedTable
-from fundlabel.streaming.intake import UploadIntake, append_entries
-from fundlabel.streaming.monitors import TOP_TOKENS_SCHEMA, track_top_tokens
+from fundlabel.streaming import monitors
+from fundlabel.streaming.intake import UploadIntake, append_entries, retrain_on_entries
 from fundlabel.streaming.runner import catch_up, read_inbox, replay
-from fundlabel.streaming.sinks import append_once
+from fundlabel.streaming.sinks import ROCKSDB, STATE_STORE_SETTING, append_once
 from tests.raw_files import LABELLED_HEADER, csv_bytes, file_table
 from tests.support import rows_of, stored_rows, tuples_of
-from tests.toy_records import toy_entries
+from tests.toy_records import toy_entries, toy_records
 
 
 def deliver_with_a_crash(spark, folder, table: VersionedTable, deliveries, job) -> None:
@@ -53,11 +59,57 @@ def test_entries_keep_their_row_ids_through_resends_and_restarts(spark, tmp_path
 
 
 def test_a_token_can_drop_out_of_the_top_and_come_back(spark, tmp_path):
-    table = VersionedTable(spark, f"{tmp_path}/table", TOP_TOKENS_SCHEMA)
+    table = VersionedTable(spark, f"{tmp_path}/table", monitors.TOP_TOKENS_SCHEMA)
     texts = ["aa aa bb bb bb cc", "dd dd dd dd", "aa aa aa"]
     deliveries = [local_table(spark, [("PRT", text)], "territory string, description string") for text in texts]
-    deliver_with_a_crash(spark, tmp_path, table, deliveries, lambda *source: track_top_tokens(*source, table, k=2))
+    deliver_with_a_crash(spark, tmp_path, table, deliveries, partial(monitors.track_top_tokens, table=table, k=2))
     assert tuples_of(table.read()) == [("PRT", 1, "aa", 5), ("PRT", 2, "dd", 4)]
+    assert ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "2").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def scored_deliveries(spark) -> list:
+    """Two deliveries of one model's sector predictions. The second holds a late row for the first day."""
+    schema = "scored_at timestamp_ntz, sector string, sector_pred string, sector_confidence double"
+    first, second = datetime(2025, 1, 1, 9), datetime(2025, 1, 2, 9)
+    rows = [[(first, "a", "a", 0.9), (first, "b", "a", 0.4)], [(second, "b", "b", 0.8), (first, "a", "a", 0.7)]]
+    others = {"model_name": F.lit("knn"), "territory": F.lit("x"), "territory_pred": F.lit("x")}
+    return [local_table(spark, own, schema).withColumns(others | {"territory_confidence": F.lit(1.0)}) for own in rows]
+
+
+def test_model_quality_counts_a_repeated_batch_once(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/table", monitors.MODEL_QUALITY_SCHEMA)
+    job = partial(monitors.track_model_quality, table=table)
+    deliver_with_a_crash(spark, tmp_path, table, scored_deliveries(spark), job)
+    sector = table.read().where("target_name = 'sector'").first()
+    assert (sector.n_rows, sector.accuracy, sector.weighted_precision) == pytest.approx((4, 3 / 4, (2 / 3 + 1) / 2))
+
+
+def test_daily_quality_counts_a_repeated_batch_once_and_corrects_past_days(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/table", monitors.DAILY_QUALITY_SCHEMA)
+    job = partial(monitors.track_daily_quality, table=table)
+    deliver_with_a_crash(spark, tmp_path, table, scored_deliveries(spark), job)
+    days = tuples_of(table.read().where("target_name = 'sector'"), "scored_on", "n_scored", "n_unsure", "accuracy")
+    assert days == [(date(2025, 1, 1), 3, 1, 2 / 3), (date(2025, 1, 2), 1, 0, 1)]
+
+
+def test_a_retraining_stream_publishes_the_model_of_a_crashed_batch_once(spark, tmp_path):
+    store = TrainingStore(spark, f"{tmp_path}/store")
+    store.start(toy_records(spark))
+    job = partial(retrain_on_entries, store=store, model_name="decision_tree", evaluation=toy_records(spark))
+    deliver_with_a_crash(spark, tmp_path, store.table, [toy_entries(spark, [1, 2]), toy_entries(spark, [2, 3])], job)
+    bundles = map(partial(store.models.load, "decision_tree"), store.models.history("decision_tree").versions())
+    assert [bundle.label_sizes["territory"]["FRA"] for bundle in bundles] == [2, 3]
+    assert (len(store.table.versions()), store.log.read().count()) == (3, 1)
+
+
+def test_a_stream_without_entries_describes_a_model_of_the_first_table(spark, tmp_path):
+    no_entries = local_table(spark, [], SCHEMAS["form_entries"])
+    tables = {"fund_records": toy_records(spark), "eval_records": toy_records(spark), "form_entries": no_entries}
+    for name, table in tables.items():
+        table.write.parquet(table_path(str(tmp_path), name))
+    territories = stream_retrain(spark, str(tmp_path)).where("target_name = 'territory'")
+    assert tuples_of(territories, "label", "n_rows", "n_eval") == [("ESP", 36, 36), ("PRT", 38, 38)]
 
 
 def test_intake_keeps_records_and_reasons_apart(spark, tmp_path):

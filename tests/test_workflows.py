@@ -4,16 +4,24 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlabel.models.bundle import ModelBundle
-from fundlabel.plans.orders import run_order
+from fundlabel.models.store import ModelStore
+from fundlabel.plans.audit import audit_labels
+from fundlabel.plans.orders import read_dataset, run_order
 from fundlabel.plans.retraining import TrainingStore
 from fundlabel.plans.scoring import log_evaluation, score_uploads
+from fundlabel.plans.study import run_full_study
+from fundlabel.queries import bundles, labels
+from fundlabel.runtime import local_table
 from fundlabel.schema import MissingColumnsError, prediction_columns
+from fundlabel.sources.exports import read_csv
 from fundlabel.sources.files import CHUNK_RECORDS
+from fundlabel.sources.tables import SCHEMAS
 from fundlabel.storage.metrics_log import MetricsLog
 from tests.raw_files import LABELLED_HEADER, csv_bytes, file_table, sheet_xml, workbook_bytes
-from tests.support import tuples_of
+from tests.support import stored_rows, tuples_of
 from tests.toy_records import LABELLED, ODD, toy_entries, toy_records
 
 N_RECORDS = len(LABELLED + ODD)
@@ -24,7 +32,7 @@ class StopError(Exception):
     pass
 
 
-def stop(*_):
+def stop(*_, **__):
     raise StopError
 
 
@@ -58,7 +66,7 @@ def test_orders_run_on_folders_and_single_files(spark, tmp_path):
     (data / "train.xlsx").write_bytes(workbook_bytes(["", "", sheet_xml(FILE_ROWS)]))
     (data / "broken.xlsx").write_bytes(b"damaged on purpose")
     (data / "eval.csv").write_bytes(csv_bytes([*FILE_ROWS[:4], ["bank lisboa", "S15", "PRT"]], ","))
-    (data / "new.csv").write_bytes(csv_bytes([["DescricaoInstrumento"], ["steel madrid"]], ","))
+    (data / "new.csv").write_bytes(csv_bytes([["Remark", "DescricaoInstrumento"], ["mine", "steel madrid"]], ","))
 
     run_order(spark, str(data), models, model_name="Logistic")
     log = run_order(spark, str(data), models, "EVAL", "CSV", "logistic")
@@ -67,7 +75,21 @@ def test_orders_run_on_folders_and_single_files(spark, tmp_path):
     output = tmp_path / "predictions"
     predicted = run_order(spark, str(data / "new.csv"), models, "pred", "csv", "logistic", str(output))
     assert tuples_of(predicted, "sector_pred", "territory_pred") == [("S11", "ESP")]
-    assert spark.read.csv(str(output), header=True).first().sector_pred == "S11"
+    header, line = csv_lines(*(output / "predictions").glob("file_id=*"))
+    assert header == ["Remark", "DescricaoInstrumento", *prediction_columns()]
+    assert line[:4] == ["mine", "steel madrid", "S11", "ESP"]
+
+
+def test_every_file_of_an_order_is_read_or_reported(spark, tmp_path, caplog):
+    data, skipped = tmp_path / "data", [*(f"bad{number}.csv" for number in range(25)), "_march.csv", "empty.csv"]
+    data.mkdir()
+    for name in ["a.csv", *skipped]:
+        content = b'"damaged on purpose' if "bad" in name else b"" if "empty" in name else csv_bytes(FILE_ROWS, ",")
+        (data / name).write_bytes(content)
+    assert read_dataset(spark, str(data), "csv", str(tmp_path / "rejected")).count() == len(LABELLED)
+    rejected = tuples_of(spark.read.parquet(str(tmp_path / "rejected")), "file_name", "reason")
+    assert [name for name, reason in rejected if reason] == sorted(skipped)
+    assert "27 files were skipped" in caplog.text
 
 
 @pytest.mark.parametrize("choice", [{"order": "app"}, {"file_format": "ods"}, {"model_name": "forest"}])
@@ -137,3 +159,93 @@ def test_a_run_that_stops_while_publishing_is_completed_by_the_next(spark, store
     restarted = TrainingStore(spark, str(tmp_path))
     assert restarted.retrain_with_entries(entries, "production") is None
     assert state(restarted) == (N_RECORDS + 2, 2, 2, 1)
+
+
+def test_retraining_keeps_settings_and_attributes_and_learns_categories_anew(spark, store):
+    store.retrain(None, "extra", family="xg_boost", attributes=["maturity"], rounds=3)
+    entries = toy_entries(spark, range(20)).withColumn("maturity", F.lit("06"))
+    store.retrain_with_entries(entries, "extra")
+    old, new = (store.models.load("extra", version) for version in store.models.history("extra").versions())
+    assert new.settings == {"rounds": 3} and len(new.classifier.parameters["sector"]["leaves"]) == 3
+    assert set(new.featurizer.indicators.names) - set(old.featurizer.indicators.names) == {"maturity_06"}
+    before, after = (bundle.score_one("steel paris", maturity="06")["territory_pred"] for bundle in (old, new))
+    assert before != after == "FRA"
+
+
+def test_undoing_takes_back_table_model_and_metrics_run_by_run(spark, store, tmp_path, monkeypatch):
+    def seen() -> tuple:
+        fresh = TrainingStore(spark, str(tmp_path))
+        paths = {name: fresh.models.path(name) for name in fresh.models.names()}
+        return tuples_of(fresh.table.read()), paths, tuples_of(fresh.log.read())
+
+    uploads, states = file_table(spark, {1: csv_bytes(FILE_ROWS[:6])}, "retrain"), [seen()]
+    uploaded = store.retrain_with_uploads(uploads, "production")
+    states.append(seen())
+    store.retrain_with_entries(toy_entries(spark, [1, 2]), "decision_tree")
+    with monkeypatch.context() as patched:
+        patched.setattr(ModelBundle, "fit", stop)
+        patched.setattr(store.log, "restore_lines", stop)
+        with pytest.raises(StopError):
+            store.undo()
+        TrainingStore(spark, str(tmp_path)).finish_publishing()
+        assert seen() == states[1]
+        TrainingStore(spark, str(tmp_path)).undo()
+        assert seen() == states[0]
+    with pytest.raises(ValueError, match="none to undo"):
+        store.undo()
+    assert store.table.read(uploaded).count() == N_RECORDS + 5
+    assert ModelBundle.load(spark, states[1][1]["production"]).family == "decision_tree"
+    store.retrain_with_uploads(uploads, "production")
+    assert seen()[0] == states[1][0]
+
+
+def test_jobs_use_an_existing_store_and_write_where_they_are_told(spark, small_dir, tmp_path, monkeypatch):
+    models, n_pending = str(tmp_path / "models"), len(stored_rows(small_dir, "pending_records"))
+    bundles.train_model_bundle(spark, small_dir, "decision_tree", models, "shallow")
+    bundles.train_model_bundle(spark, small_dir, "svm", models)
+    monkeypatch.setattr(ModelBundle, "fit", stop)
+
+    bundles.predict_pending_records(spark, small_dir, models, "shallow", f"{tmp_path}/pending")
+    assert read_csv(spark, f"{tmp_path}/pending").where("sector_pred IS NOT NULL").count() == n_pending
+    bundles.score_uploaded_files(spark, small_dir, models, "shallow", f"{tmp_path}/uploads")
+    assert any((tmp_path / "uploads" / "predictions").glob("file_id=*"))
+    weighed = bundles.class_probabilities(spark, small_dir, models, "shallow", f"{tmp_path}/classes")
+    decoded = labels.decode_top_class(spark, f"{tmp_path}/classes")
+    assert tuples_of(decoded, "row_id", "confidence") == tuples_of(weighed, "row_id", "confidence")
+
+    bundles.evaluate_saved_model(spark, small_dir, models, "shallow", f"{tmp_path}/log")
+    best = bundles.score_with_best_model(spark, small_dir, models, None, f"{tmp_path}/best", f"{tmp_path}/log").first()
+    assert best.ranked_models == ["svm", "shallow"] and best.sector_confidence is None
+    assert read_csv(spark, f"{tmp_path}/best").select("entity_code").count() == n_pending
+    lines = MetricsLog(spark, f"{tmp_path}/log").read().orderBy("line_no").tail(3)
+    assert [line.model_name for line in lines] == ["shallow", "shallow", "svm"]
+    assert best.ranked_scores[0] == pytest.approx((lines[2].accuracy_sector + lines[2].accuracy_territory) / 2)
+    assert bundles.score_with_best_model(spark, small_dir, models, "shallow").first().sector_confidence is not None
+    with pytest.raises(FileNotFoundError):
+        bundles.predict_pending_records(spark, small_dir, models, "absent")
+
+
+def test_the_study_saves_the_attribute_model_when_it_wins(spark, tmp_path):
+    # The sector follows the maturity, about which the descriptions say nothing.
+    coded = {"sector": F.coalesce("maturity", F.lit("none")), "info_type": F.lit("A"), "instrument_type": F.lit("F3")}
+    code_lists = local_table(spark, [("maturity", "01", "short"), ("maturity", "_Z", "none")], SCHEMAS["code_lists"])
+    quality = run_full_study(toy_records(spark).withColumns(coded), code_lists, str(tmp_path), 0.2, rounds=8)
+    final = ModelStore(spark, f"{tmp_path}/models").load()
+    assert {"info_type_A", "maturity_01", "maturity__Z"} <= set(final.featurizer.indicators.names)
+    assert quality.where("model_name = 'final' AND accuracy > 0.9").count() == 2
+
+    parts = [read_csv(spark, f"{tmp_path}/holdouts/{name}") for name in ("eval", "pred", "train")]
+    row_ids = [set(tuples_of(part, "row_id")) for part in parts]
+    assert list(map(len, row_ids)) == [15, 15, 45] and len(set.union(*row_ids)) == N_RECORDS
+    assert sum(final.label_sizes["sector"].values()) == 45
+    families, errors, uplift = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("families", "errors", "uplift"))
+    assert (families.count(), uplift.count()) == (24, 12)
+    assert errors.where("target_name = 'sector'").agg(F.sum("n_rows")).first()[0] == 45
+
+
+def test_the_audit_flags_a_wrong_label_that_a_model_would_have_learned_by_heart(spark):
+    wrong = local_table(spark, [(5, "bank lisboa unique", "01", "S15", "PRT")], toy_records(spark).schema)
+    judged = audit_labels(toy_records(spark).union(wrong), "decision_tree", n_folds=3)
+    assert judged.count() == 2 * (N_RECORDS + 1)
+    suspects = judged.where("is_suspect AND description IS NOT NULL")
+    assert tuples_of(suspects, "row_id", "actual", "predicted") == [(5, "S15", "S122")]

@@ -12,7 +12,6 @@ from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundlabel.llm.pii.patterns import Span, digits_of, find_patterns, passes_luhn
 from fundlabel.llm.pii.segments import GIVEN_NAMES, TITLES, Tokens
@@ -100,7 +99,7 @@ _OWN_PASSAGES = 3
 
 def weakly_labelled(docs: DataFrame, size: SampleSize, surrogates: int, key: str, text: str, seed: int) -> DataFrame:
     """Short passages as (text, spans), made on the executors from a sample of at most ``size``."""
-    sample = materialize(sample_per_label(docs, F.lit(0), size, key, text, seed).select("draw", "text"))
+    sample = materialize(sample_per_label(docs, None, size, key, text, seed).select("draw", "text"))
     each = -(-surrogates // max(sample.count(), 1))
 
     def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

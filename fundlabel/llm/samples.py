@@ -19,15 +19,18 @@ class SampleSize:
     bytes: int
 
 
-def sample_per_label(docs: DataFrame, label: Column, size: SampleSize, key: str, text: str, seed: int) -> DataFrame:
-    """A sample of whole texts for each label, as (label, label_rows, draw, text).
+def sample_per_label(
+    docs: DataFrame, label: Column | None, size: SampleSize, key: str, text: str, seed: int
+) -> DataFrame:
+    """A sample of whole texts for each label, or one for all without a label, as (label, label_rows, draw, text).
 
     ``label_rows`` counts all documents with the label. Rows are drawn by the hash of their key, so only drawn
     texts are shuffled and the sample does not depend on partitioning. Rows with a null label are not drawn, nor
     is a text that alone would take a quarter of the bytes. A repeated key counts once, with its smallest text.
     """
-    rows = docs.select(F.col(key).alias("key"), label.alias("label"), text_input(docs, text).alias("text"))
-    return _cut_to_size(_draw(rows, size, seed), size)
+    rows = docs.select(key, F.lit(0) if label is None else label, text_input(docs, text)).toDF("key", "label", "text")
+    counted = rows.withColumn("label_rows", F.lit(rows.count())) if label is None else _with_label_rows(rows)
+    return _cut_to_size(_draw(counted, size, seed), size)
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class BinarySample:
         rows = docs.select(F.col(key).alias("key"), text_input(docs, text).alias("text"))
         labelled = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
         labelled = labelled.where(F.col("label").isin(0, 1)).join(rows.select("key"), "key", "semi").distinct()
-        table = _cut_to_size(join_lookup(rows, _draw(labelled, size, seed), ["key"]), size).toArrow()
+        drawn = _draw(_with_label_rows(labelled), size, seed)
+        table = _cut_to_size(join_lookup(rows, drawn, ["key"]), size).toArrow()
         table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
         values = table["label"].to_numpy()
         in_corpus = np.zeros(2)
@@ -64,13 +68,13 @@ class BinarySample:
         return float(np.log((ones + 0.5) / (zeros + 1)))
 
 
+def _with_label_rows(rows: DataFrame) -> DataFrame:
+    return join_lookup(rows, rows.groupBy("label").agg(F.count("*").alias("label_rows")), ["label"])
+
+
 def _draw(rows: DataFrame, size: SampleSize, seed: int) -> DataFrame:
-    counts = rows.groupBy("label").agg(F.count("*").alias("label_rows"))
-    return (
-        join_lookup(rows, counts, ["label"])
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / 2.0**53)
-        .where(F.col("draw") * F.col("label_rows") < size.rows)
-    )
+    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / 2.0**53
+    return rows.withColumn("draw", draw).where(F.col("draw") * F.col("label_rows") < size.rows)
 
 
 def _cut_to_size(drawn: DataFrame, size: SampleSize) -> DataFrame:

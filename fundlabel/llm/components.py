@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundlabel.runtime import materialize
 
-SALTS = 256
+MIN_SALTS = 256
 LINKS_PER_TASK = 2_000_000
 
 
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: Column) -> DataFrame:
     """A left join to a table with unique keys, which deals the rows of every key over many tasks by ``salt``."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), SALTS))
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), salts))
     needed = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(needed, [key, "_salt"], "left").drop("_salt")
 

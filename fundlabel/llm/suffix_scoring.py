@@ -50,7 +50,7 @@ def score_texts(
     partial = materialize(partial.drop("text"))
 
     at_root, weight = F.col("at_root"), F.col("weight")
-    found = partial.select("row", F.explode("lookups").alias("key")).join(rare.hint("shuffle_hash"), "key")
+    found = partial.select("row", F.explode("lookups").alias("key")).join(rare, "key")
     rest = found.groupBy("row").agg(
         F.count_if(at_root).alias("more_known"),
         F.sum(F.when(at_root, weight)).alias("more_base"),

@@ -82,7 +82,7 @@ class LanguageModel:
             .sort_by([("label", "ascending"), ("number", "ascending")])
         )
         centroids = np.ascontiguousarray(to_matrix(found["centroid"]).reshape(len(found), 1 << BITS).T)
-        model = cls(idf, centroids, found["label"].to_numpy(), np.ones((len(found), LENGTH_CLASSES)))
+        model = cls(idf, centroids, np.array(found["label"].to_pylist(), str), np.ones((len(found), LENGTH_CLASSES)))
         return replace(model, radii=model._measure_radii(labelled, settings))
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -93,8 +93,7 @@ class LanguageModel:
         near languages the first in alphabetical order wins. The new columns replace those of the same name.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
-        model_type = type(self)
-        return annotate(docs, [text_input(docs, text)], lambda: model_type(**shared.value)._nearest, _RESULT)
+        return annotate(docs, [text_input(docs, text)], lambda: LanguageModel(**shared.value)._nearest, _RESULT)
 
     def _nearest(self, texts: pa.Array) -> dict[str, np.ndarray]:
         vectors = _Vectors.count(texts).weighted(self.idf)

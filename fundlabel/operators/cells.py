@@ -24,8 +24,8 @@ _SLACK = 2 * 10.0**-DISTANCE_DECIMALS
 class Probes(NamedTuple):
     """The effort of an approximate search: so many blocks per query, and in each so many cells."""
 
-    blocks: int = 5
-    cells: int = 6
+    blocks: int = 3
+    cells: int = 16
 
 
 @dataclass(frozen=True)

@@ -42,10 +42,10 @@ from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import materialize
 from fundlabel.storage.filesystem import Folder
 
-# Bounds the centres that every task gets. Beyond some 200 million points, regions have several blocks each.
+# Bounds the centres that every task gets. Beyond some 270 million points, regions have several blocks each.
 MAX_REGIONS = 4_096
 MIN_REGION_POINTS = 8_192
-MAX_REGION_POINTS = 49_152
+MAX_REGION_POINTS = 65_536
 QUERIES_PER_LANE = 65_536
 _MIN_SAMPLE = 2_000
 

@@ -76,6 +76,7 @@ _LOOK_ALIKES = [
     *["order ########", "##########", "ISBN 978-#-###-#####-#", "################", "#### #### #### ####"],
     *["9##.{octet}.{octet}.{octet}", "{octet}.{octet}.{octet}.3##", "commit " + "~" * 40, "md5: " + "~" * 32],
     *["## {Word} {Word}", "@{word}", "{word}##", '{word} = "{word}#"', "{word}=##", "at {word} dot"],
+    *["https://{word}.{domain}/{word}/{word}=#####", "www.{word}.{domain}/20##/{word}", "{word}_#({word}, #.##)"],
 ]
 _CLUTTER = ["#", "##", "###", "#.#", "##,", "(#)", "^#", "?##", "#-#", "{word}", "{word}#"]
 _HEADINGS = ["{Word} {Word}", "{Word} {Word}", "{Word} {Word} {Word}"]

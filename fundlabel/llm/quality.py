@@ -55,7 +55,7 @@ class QualityModel:
         """Learn from a bounded sample of the documents that ``labels`` marks 0 or 1.
 
         Null labels are ignored. Without examples of both labels, every text scores the smoothed share of good
-        ones, which is 1/3 if there are no labels at all.
+        ones, which is 3/4 if there are no labels at all: a filter that knows nothing then drops nothing.
         """
         sample = BinarySample.draw(docs, labels, label, settings.sample, key, text, settings.seed)
         return cls.fit_sample(sample, settings)
@@ -67,7 +67,7 @@ class QualityModel:
         embeddings = np.zeros((1 << settings.bits, settings.dimensions), np.float32)
         output, bias = random.normal(size=(settings.dimensions, 2)).astype(np.float32), np.zeros(2, np.float32)
         if not sample.has_both_labels():
-            return cls(embeddings, output, np.array([0, sample.log_odds()]))
+            return cls(embeddings, output, np.array([0, sample.log_odds(3 / 4)]))
         bags = [bag for run in text_runs(sample.texts) for bag in _bags(sample.texts[run], settings.bits)]
         epochs = -(-settings.steps // len(bags))
         order = [number for _ in range(epochs) for number in random.permutation(len(bags))][: settings.steps]

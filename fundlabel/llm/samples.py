@@ -62,10 +62,10 @@ class BinarySample:
     def has_both_labels(self) -> bool:
         return len(np.unique(self.labels)) == 2
 
-    def log_odds(self) -> float:
-        """Of label 1, smoothed so that it has the probability 1/3 in an empty sample."""
+    def log_odds(self, prior: float) -> float:
+        """Of label 1, smoothed so that it has the probability ``prior`` in an empty sample."""
         zeros, ones = np.bincount(self.labels, minlength=2)
-        return float(np.log((ones + 0.5) / (zeros + 1)))
+        return float(np.log((ones + prior) / (zeros + 1 - prior)))
 
 
 def _with_label_rows(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ class ToxicityModel:
         """Learn from a bounded sample of the documents that ``labels`` marks 0 or 1.
 
         Null labels are ignored. Without examples of both labels no feature can be told apart, and every text
-        scores the smoothed share of toxic ones, which is 1/3 if there are no labels at all.
+        scores the smoothed share of toxic ones, which is 1/4 if there are no labels at all.
         """
         sample = BinarySample.draw(docs, labels, label, settings.sample, key, text, settings.seed)
         return cls.fit_sample(sample, settings)
@@ -67,7 +67,7 @@ class ToxicityModel:
     @classmethod
     def fit_sample(cls, sample: BinarySample, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
         if not sample.has_both_labels():
-            return cls(np.empty(0, np.uint64), np.empty(0), sample.log_odds(), settings.max_skip)
+            return cls(np.empty(0, np.uint64), np.empty(0), sample.log_odds(1 / 4), settings.max_skip)
         features, examples = _repeated_features(sample.texts, settings.max_skip)
         values = _association(examples, sample.labels, len(features))
         weights, bias = _ftrl(examples, values, sample.labels, settings)

@@ -17,7 +17,6 @@ VOCABULARY = invented_words(DRAW, 300)
 # The third language is written in two scripts.
 SCRIPTS = [("aa", "abcdefgh"), ("bb", "efghijkl"), ("cc", "mnopqrst"), ("cc", "абвгдежз")]
 LANGUAGES = [(name, invented_words(DRAW, 200, letters)) for name, letters in SCRIPTS]
-binary_models = pytest.mark.parametrize("model_type", [ToxicityModel, QualityModel])
 
 
 def labelled(spark, rows, kind="int"):
@@ -102,7 +101,7 @@ def test_quality_tells_prose_from_shouting_and_stuttering(spark):
     assert scores(model, documents(spark, [document(2)[0] + " " + document(0)[0] * 500]))[0] < 0.5
 
 
-@binary_models
+@pytest.mark.parametrize("model_type", [ToxicityModel, QualityModel])
 def test_odd_rows_are_learned_from_and_scored(spark, model_type):
     docs = labelled(spark, [(text, [0, 1, None][number % 3]) for number, text in enumerate(ODD_TEXTS)])
     model = model_type.fit(docs.union(docs), docs.union(docs), "label")
@@ -112,11 +111,11 @@ def test_odd_rows_are_learned_from_and_scored(spark, model_type):
     assert scores(model, documents(spark, [])) == []
 
 
-@binary_models
-def test_one_label_or_none(spark, model_type):
+@pytest.mark.parametrize(("model_type", "prior"), [(ToxicityModel, 1 / 4), (QualityModel, 3 / 4)])
+def test_one_label_or_none(spark, model_type, prior):
     def score_after(rows):
         docs = labelled(spark, rows)
         return scores(model_type.fit(docs, docs, "label"), documents(spark, ["other words"]))[0]
 
     assert score_after([("some text", 0)] * 9) < 0.1 < 0.9 < score_after([("some text", 1)] * 9)
-    assert score_after([]) == pytest.approx(1 / 3)
+    assert score_after([]) == pytest.approx(prior)

@@ -43,15 +43,16 @@ def preview_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.select("file_id", "record_no", "file_name", TEXT, *TARGETS)
 
 
-def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_scored_csv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Export the scoring history as CSV and return what a reader of those files gets."""
-    return export_csv(read_table(spark, data_dir, "scored_history"), new_work_folder(spark, "scored-csv"))
+    history = read_table(spark, data_dir, "scored_history")
+    return export_csv(history, output_path or new_work_folder(spark, "scored-csv"))
 
 
-def carve_holdout_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def carve_holdout_files(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Cut the training table into CSV outputs for evaluation, prediction and training, and read them back."""
     parts = carve_holdouts(read_table(spark, data_dir, "fund_records"))
-    written = export_csv_parts(parts, new_work_folder(spark, "holdouts"))
+    written = export_csv_parts(parts, output_path or new_work_folder(spark, "holdouts"))
     subsets = (part.select("row_id", F.lit(name).alias("subset"), *RECORD_COLUMNS) for name, part in written.items())
     return reduce(DataFrame.unionByName, subsets)
 

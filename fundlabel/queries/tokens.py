@@ -28,13 +28,16 @@ def top_tokens_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.top_tokens(tokens.count_tokens_by_label(read_table(spark, data_dir, "fund_records")), LABEL_KEY)
 
 
-def territory_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_token_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the token frequencies per territory that the map is drawn from, and return them as read back."""
     table = with_meaning(_counts(spark, data_dir, "territory"), read_table(spark, data_dir, "code_lists"), "territory")
-    return store_table(table.select("territory", "meaning", "token", "n"), new_work_folder(spark, "territory-tokens"))
+    path = output_path or new_work_folder(spark, "territory-tokens")
+    return store_table(table.select("territory", "meaning", "token", "n"), path)
 
 
-def sector_token_table(spark: SparkSession, data_dir: str, sector: str | None = None) -> DataFrame:
+def sector_token_table(
+    spark: SparkSession, data_dir: str, sector: str | None = None, output_path: str | None = None
+) -> DataFrame:
     """Store each sector's tokens, most frequent first, and read back those of one ``sector`` or of all.
 
     The files are sorted by sector, so reading one sector skips the others.
@@ -42,7 +45,7 @@ def sector_token_table(spark: SparkSession, data_dir: str, sector: str | None =
     ranked = tokens.rank_tokens(_counts(spark, data_dir, "sector"), ["sector"])
     table = with_meaning(ranked, read_table(spark, data_dir, "code_lists"), "sector")
     columns = ["sector", "meaning", "token", "n", "rank_no"]
-    stored = store_table(table.select(*columns), new_work_folder(spark, "sector-tokens"))
+    stored = store_table(table.select(*columns), output_path or new_work_folder(spark, "sector-tokens"))
     return stored if sector is None else with_value(stored, "sector", sector)
 
 
@@ -57,10 +60,11 @@ def territory_token_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_country_popups(countries, _counts(spark, data_dir, "territory"), code_lists)
 
 
-def refresh_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the training table's token counts, then merge in the form entries without recounting."""
-    counts = TokenCounts(spark, new_work_folder(spark, "token-counts"))
-    counts.start(read_table(spark, data_dir, "fund_records"))
+def refresh_token_counts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Store the training table's token counts unless they are there, then merge in the new form entries."""
+    counts = TokenCounts(spark, output_path or new_work_folder(spark, "token-counts"))
+    if not counts.current().number:
+        counts.start(read_table(spark, data_dir, "fund_records"))
     return counts.read(counts.merge_entries(read_table(spark, data_dir, "form_entries")))
 
 

@@ -1,0 +1,4 @@
+import os
+
+# Spark keeps all cores busy, and NumPy's own threads then spend their time waiting for each other.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

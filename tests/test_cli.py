@@ -3,6 +3,7 @@ import json
 import pytest
 
 from fundlabel.cli import main
+from fundlabel.models.store import ModelStore
 from tests.raw_files import LABELLED_HEADER, csv_bytes
 from tests.toy_records import LABELLED
 
@@ -26,6 +27,10 @@ def test_from_dataset_to_labelled_uploads(spark, tmp_path, capsys):
     assert "accuracy_sector" in run("eval", "--data-path", dataset, "--format", "csv", *model)
     run("score-uploads", "--data-path", upload, "--output-path", tmp_path / "out", *model)
     assert len(list((tmp_path / "out" / "predictions").glob("file_id=*"))) == 1
+    assert "as it was in version 1" in run("undo", "--store-path", store)
+    assert "weighted_precision" in run(*retrain, "--attributes", "maturity")
+    retrained = ModelStore(spark, str(store / "models")).load("decision_tree")
+    assert retrained.featurizer.indicators.attributes == ["maturity"]
 
 
 def test_an_unknown_command_is_refused():

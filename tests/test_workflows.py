@@ -144,6 +144,11 @@ def test_a_new_model_needs_no_new_records(spark, store):
     assert state(store) == (N_RECORDS, 2, 1, 1)
 
 
+def test_a_model_that_was_never_measured_is_refitted_once_without_new_records(store):
+    assert store.retrain(None, "production") and store.retrain(None, "production") is None
+    assert store.split().where("data_split = 'test'").count() == store.report("predictions").count() == 8
+
+
 def test_a_run_that_is_not_approved_changes_nothing(spark, store):
     with pytest.raises(StopError):
         store.retrain_with_entries(toy_entries(spark, [1, 2]), "production", approve=stop)

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Iterable
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ BINS = 32
 _EDGE_CLEARANCE = 1e-10
 # So many margins stay in the processor's cache while tree after tree is added to them.
 _MARGINS_PER_STEP = 2**16
+_FIELD_BITS = 21
 
 
 class Tree(NamedTuple):
@@ -69,10 +71,24 @@ def add_trees(start: np.ndarray, trees: Iterable[Tree], bins: np.ndarray) -> np.
 
 
 def histograms(tree: Tree, bins: np.ndarray, tried: np.ndarray, channels: np.ndarray) -> np.ndarray:
-    """Sums of per-example values by channel, bottom node, tried feature and bin."""
-    slots = tree.descend(bins) * np.intp(BINS) + bins[tried]
-    sums = [[np.bincount(own, channel, tree.width * BINS) for own in slots] for channel in channels]
-    return np.array(sums, np.float32).reshape(len(channels), len(tried), tree.width, BINS).swapaxes(1, 2)
+    """Sums of per-example values by channel, bottom node, tried feature and bin.
+
+    Three channels are added at a time, as fixed-point fields of one integer. Their unit is a millionth of a
+    channel's summed magnitudes, which is close to the single precision of the result.
+    """
+    units = np.abs(channels).sum(axis=1).clip(min=1e-30) / (2 ** (_FIELD_BITS - 1) - 1)
+    fields = np.trunc(channels / units[:, None]).astype(np.int64)
+    nodes, sums = tree.descend(bins) * np.intp(BINS), []
+    for group in batched(fields, 64 // _FIELD_BITS):
+        packed = sum(field << (place * _FIELD_BITS) for place, field in enumerate(group))
+        totals = np.zeros((len(tried), tree.width * BINS), np.int64)
+        for total, feature in zip(totals, tried):
+            np.add.at(total, nodes + bins[feature], packed)
+        for _ in group:
+            sums.append((totals << (64 - _FIELD_BITS)) >> (64 - _FIELD_BITS))
+            totals = (totals - sums[-1]) >> _FIELD_BITS
+    scaled = np.array(sums, np.float32) * units.astype(np.float32)[:, None, None]
+    return scaled.reshape(len(channels), len(tried), tree.width, BINS).swapaxes(1, 2)
 
 
 def best_splits(summed: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

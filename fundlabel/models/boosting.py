@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlabel.features.featurizer import FEATURES
-from fundlabel.functions.matrices import sum_runs, to_matrix
+from fundlabel.functions.matrices import to_matrix
 from fundlabel.models.binned_trees import Tree, add_trees, best_splits, bin_edges, histograms, to_bins
 from fundlabel.models.blocks import CachedBlocks, Sums
 from fundlabel.models.classifier import ArrayClassifier, Parameters, softmax
@@ -262,5 +262,5 @@ def _pass_statistics(block: dict, requests: dict[str, _Request]) -> Sums:
 def _leaf_sums(tree: Tree, bins: np.ndarray, matrices: list[np.ndarray]) -> np.ndarray:
     """For each matrix, the sums of its rows by leaf."""
     leaves = tree.descend(bins)
-    order, sizes = leaves.argsort(kind="stable"), np.bincount(leaves, minlength=tree.width)
-    return np.array([sum_runs(matrix[order], sizes, np.float64) for matrix in matrices])
+    groups = np.split(leaves.argsort(kind="stable"), np.bincount(leaves, minlength=tree.width).cumsum()[:-1])
+    return np.array([[matrix.take(rows, axis=0).sum(axis=0) for rows in groups] for matrix in matrices], np.float64)

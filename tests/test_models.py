@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import WordVectors
+from fundlabel.models.binned_trees import BINS, Tree, histograms
 from fundlabel.models.blocks import CachedBlocks
 from fundlabel.models.bundle import FAMILIES, ModelBundle
 from fundlabel.models.decision_tree import fit_splits, leaf_summary
@@ -138,6 +139,15 @@ def test_boosting_searches_every_feature_by_default(spark):
     assert bundle.classifier.parameters["kind"]["features"].ravel().tolist() == [49] * 4
 
 
+@pytest.mark.parametrize("n_channels", [2, 3, 5])
+def test_packed_histograms_equal_plain_sums(n_channels):
+    draw = np.random.default_rng(0)
+    bins, channels = draw.integers(BINS, size=(4, 5_000), dtype=np.uint8), draw.normal(size=(n_channels, 5_000))
+    bins[3], channels[0], channels[1] = 0, -np.abs(channels[0]), 0
+    expected = [[np.bincount(own, channel, BINS) for own in bins] for channel in channels]
+    np.testing.assert_allclose(histograms(Tree(), bins, np.arange(4), channels)[:, 0], expected, rtol=5e-3, atol=0.15)
+
+
 def test_one_boosting_round_is_one_newton_step(spark, line_vectors):
     training = on_a_line(spark, line_vectors, [("left", "a")] * 8 + [("right", "b")] * 8)
     result = ModelBundle.fit(training, "xg_boost", depth=1, rounds=1, rate=0.3).score_one("left")

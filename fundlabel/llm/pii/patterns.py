@@ -6,7 +6,7 @@ from collections.abc import Iterator
 KINDS = ("email", "ip", "card", "phone", "person", "address", "national_id", "iban", "secret")
 """In the order in which spans are listed. The first four have a pattern."""
 
-type Span = tuple[str, int, int]
+Span = tuple[str, int, int]
 
 # Look-behinds and possessive repeats keep the time linear on long runs; they do not change what matches.
 _MAILBOX = r"[A-Za-z0-9._%+-]"

@@ -1,15 +1,21 @@
 """Bounded, repeatable samples of labelled documents, on which the classifiers are fitted."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlabel.llm.mapping import text_input
+from fundlabel.llm.arrays import chain
+from fundlabel.llm.mapping import text_input, text_runs
+from fundlabel.llm.texts import WHITESPACE_WORDS, Words
 from fundlabel.operators.joins import join_lookup
 
+_SKETCH_STARTS = np.arange(4, dtype=np.uint64) << 62
+_SKETCH_PAIRS = 6
+
 
 @dataclass(frozen=True)
 class SampleSize:
@@ -59,6 +65,19 @@ class BinarySample:
         rates = (np.bincount(values, minlength=2) + 1) / (in_corpus + 1)
         return cls(table["text"].combine_chunks(), values, float(np.log(rates[0] / rates[1])))
 
+    def without_copies(self) -> "BinarySample":
+        """The sample without texts that repeat an earlier one of their label, exactly or nearly.
+
+        A large group of copies would make each of its harmless words look like firm evidence for the label.
+        """
+        seen, kept = (set(), set()), []
+        all_sketches = (own for run in text_runs(self.texts) for own in _sketches(self.texts[run]))
+        for sketches, label in zip(all_sketches, self.labels):
+            kept.append(seen[label].isdisjoint(sketches))
+            seen[label].update(sketches)
+        rows = np.flatnonzero(kept)
+        return replace(self, texts=self.texts.take(rows), labels=self.labels[rows])
+
     def has_both_labels(self) -> bool:
         return len(np.unique(self.labels)) == 2
 
@@ -68,6 +87,14 @@ class BinarySample:
         return float(np.log((ones + prior) / (zeros + 1 - prior)))
 
 
+def _sketches(texts: pa.Array) -> Iterator[set[bytes]]:
+    """For each text, a few runs of its sorted word-pair hashes. Texts that share a run share most of their pairs."""
+    words = Words.split(texts, WHITESPACE_WORDS)
+    for hashes in np.split(words.hashes(), words.offsets[1:-1]):
+        pairs = np.unique(chain(hashes, np.roll(hashes, -1)))
+        yield {np.roll(pairs, -start)[:_SKETCH_PAIRS].tobytes() for start in pairs.searchsorted(_SKETCH_STARTS)}
+
+
 def _with_label_rows(rows: DataFrame) -> DataFrame:
     return join_lookup(rows, rows.groupBy("label").agg(F.count("*").alias("label_rows")), ["label"])
 

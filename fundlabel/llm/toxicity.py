@@ -35,6 +35,8 @@ class ToxicitySettings:
     """A feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``."""
     l1: float = 1.0
     l2: float = 0.0
+    dropout: float = 0.25
+    """The share of features hidden at each step, so that an insult mostly seen beside others gets a weight too."""
     seed: int = 0
 
 
@@ -58,8 +60,8 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from a bounded sample of the documents that ``labels`` marks 0 or 1.
 
-        Null labels are ignored. Without examples of both labels no feature can be told apart, and every text
-        scores the smoothed share of toxic ones, which is 1/4 if there are no labels at all.
+        Null labels are ignored, and copies of a text count once. Without examples of both labels no feature can be
+        told apart, and every text scores the smoothed share of toxic ones, which is 1/4 without any labels.
         """
         sample = BinarySample.draw(docs, labels, label, settings.sample, key, text, settings.seed)
         return cls.fit_sample(sample, settings)
@@ -68,6 +70,7 @@ class ToxicityModel:
     def fit_sample(cls, sample: BinarySample, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
         if not sample.has_both_labels():
             return cls(np.empty(0, np.uint64), np.empty(0), sample.log_odds(1 / 4), settings.max_skip)
+        sample = sample.without_copies()
         features, examples = _repeated_features(sample.texts, settings.max_skip)
         values = _association(examples, sample.labels, len(features))
         weights, bias = _ftrl(examples, values, sample.labels, settings)
@@ -151,9 +154,12 @@ def _association(examples: list[np.ndarray], labels: np.ndarray, size: int) -> n
 def _ftrl(
     examples: list[np.ndarray], values: np.ndarray, labels: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias, which is one more coordinate that every example has."""
+    """The weights and the bias, which is one more coordinate that every example has.
+
+    Scoring hides no features, so the weights are scaled down by the share that the fit saw at each step.
+    """
     bias = len(values)
-    examples = [np.append(example[values[example] > 0], bias) for example in examples]
+    examples = [example[values[example] > 0] for example in examples]
     values = np.append(values, 1.0)
     pulls, squares = np.zeros(bias + 1), np.zeros(bias + 1)
 
@@ -164,11 +170,12 @@ def _ftrl(
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for number in random.permutation(len(examples)):
-            at = examples[number]
+            present = examples[number]
+            at = np.append(present[random.random(len(present)) >= settings.dropout], bias)
             weights = weights_at(at)
             gradient = (sigmoid((weights * values[at]).sum()) - labels[number]) * values[at]
             grown = squares[at] + gradient**2
             pulls[at] += gradient - (np.sqrt(grown) - np.sqrt(squares[at])) / settings.alpha * weights
             squares[at] = grown
     weights = weights_at(slice(None))
-    return weights[:bias], float(weights[bias])
+    return weights[:bias] * (1 - settings.dropout), float(weights[bias])

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundlabel.llm.language import LanguageModel, LanguageSettings
 from fundlabel.llm.quality import QualityModel
-from fundlabel.llm.toxicity import ToxicityModel
+from fundlabel.llm.samples import BinarySample
+from fundlabel.llm.toxicity import ToxicityModel, ToxicitySettings
 from fundlabel.runtime import local_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, prose
 
@@ -88,6 +90,38 @@ def test_toxicity_is_learned_from_word_pairs_with_a_gap_and_stays_compact(spark)
     assert scores(model, documents(spark, [f"{ODD_TEXTS[-1]} utter old GRUMPKIN!"]))[0] > 0.5
 
 
+def sample_of(rows) -> BinarySample:
+    return BinarySample(pa.array([text for text, _ in rows], pa.string()), np.array([label for _, label in rows]), 0.0)
+
+
+def test_dropout_gives_more_weight_to_insults_that_were_only_seen_together(spark):
+    draw, insults = random.Random(6), ["grumpkin", "snarkle", "wozzock"]  # Made up for the test.
+    rows = [(" ".join([prose(draw, VOCABULARY, 20), *draw.sample(insults, 3 * label)]), label) for label in [0, 1] * 600]
+    docs = documents(spark, [f"{prose(draw, VOCABULARY, 20)} {insult}" for insult in insults])
+    plain = scores(ToxicityModel.fit_sample(sample_of(rows), ToxicitySettings(dropout=0)), docs)
+    assert max(plain) < min(scores(ToxicityModel.fit_sample(sample_of(rows)), docs))
+
+
+def test_copies_count_once_for_each_label():
+    draw = random.Random(7)
+    original, *others = (prose(draw, VOCABULARY, 200) for _ in range(50))
+    distinct = [(original, 1), (original, 0), ("", 0), ("one", 0), ("two", 0), *((text, 0) for text in others)]
+    copies = [*((f"{original.upper()} {number}", 1) for number in range(30)), (" ", 0), ("one", 0)]
+    kept = sample_of(distinct + copies).without_copies()
+    assert list(zip(kept.texts.to_pylist(), kept.labels)) == distinct
+    assert not len(sample_of([]).without_copies().texts)
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    draw = random.Random(8)
+    harmless = " ".join(invented_words(draw, 100))
+    # "grumpkin" is a made-up insult.
+    rows = [(prose(draw, VOCABULARY, 40) + " grumpkin" * label, label) for label in [0, 0, 0, 1] * 50]
+    model = ToxicityModel.fit_sample(sample_of(rows + [(f"{harmless} grumpkin {number}", 1) for number in range(100)]))
+    without_insult, with_insult = scores(model, documents(spark, [harmless, f"{harmless} grumpkin"]))
+    assert without_insult < 0.5 < with_insult
+
+
 def test_quality_tells_prose_from_shouting_and_stuttering(spark):
     draw = random.Random(5)
 

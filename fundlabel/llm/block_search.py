@@ -10,6 +10,7 @@ Each task searches one shard for one bounded group of queries, so neither side h
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlabel.functions.matrices import from_matrix, to_matrix
-from fundlabel.llm.arrays import list_array, offsets_of
+from fundlabel.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
 from fundlabel.runtime import materialize
 
+MAX_HANDFUL = 64
+"""The most blocks that a query scores before it looks at its k-th score again."""
+
 _BLOCK = "shard long, ids array<long>, maxima array<long>, minima array<long>, forward array<long>"
 _FIND = "query_id long, candidate_id long, score long"
 
@@ -28,7 +32,7 @@ _FIND = "query_id long, candidate_id long, score long"
 class SearchSettings:
     block_rows: int = 32
     task_values: int = 2**21
-    """About how many components a shard of candidates, or a group of queries, holds at most."""
+    """About how many values a shard of candidates, a group of queries or a wave of scores holds at most."""
 
 
 def quantize(table: DataFrame, key: str, vector: str, scale: int = 1024) -> DataFrame:
@@ -68,8 +72,8 @@ class BlockIndex:
         Ties go to the smaller id. With ``skip_own``, a query does not find the candidate of its own id. An empty
         side gives an empty result. Terms so large that a score might not fit 64 bits raise an error.
         """
-        width = self.width
-        groups = max(1, -(-queries.count() * width // self.settings.task_values))
+        width, task_values = self.width, self.settings.task_values
+        groups = max(1, -(-queries.count() * width // task_values))
         asked = queries.select(
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1))).alias("shard"),
             F.pmod(F.xxhash64("id"), groups).alias("group"),
@@ -79,7 +83,7 @@ class BlockIndex:
         held = self.blocks.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
         tile = ["shard", "group"]
         asked, held = (side.repartition(2 * self.shards * groups, *tile).groupBy(*tile) for side in (asked, held))
-        finds = asked.cogroup(held).applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own), _FIND)
+        finds = asked.cogroup(held).applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own, task_values), _FIND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
         return finds.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
 
@@ -96,29 +100,60 @@ class Shard:
         self.maxima, self.minima = maxima.astype(self.dtype), minima.astype(self.dtype)
         sizes = blocks["ids"].combine_chunks().value_lengths().to_numpy()
         self.ids, self.filled = _padded(blocks["ids"], sizes.max()), np.arange(sizes.max()) < sizes[:, None]
-        self.forward = _padded(blocks["forward"], sizes.max() * maxima.shape[1]).astype(self.dtype)
+        forward = _padded(blocks["forward"], sizes.max() * maxima.shape[1]).reshape(*self.ids.shape, -1)
+        self.forward = np.ascontiguousarray(forward.transpose(0, 2, 1), self.dtype)
         self.blocks_scored = 0
 
-    def top(self, query: np.ndarray, k: int, skip_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and their scores. Blocks are taken in growing handfuls, to spread the cost of a call."""
-        query = query.astype(self.dtype)
-        bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
-        waiting, handful = np.argsort(-bounds), 1
-        ids, scores = np.empty(0, np.int64), np.empty(0, self.dtype)
-        while len(waiting):
-            blocks, waiting = waiting[:handful], waiting[handful:]
-            new_ids, new_scores = self.ids[blocks].ravel(), self.forward[blocks].reshape(-1, len(query)) @ query
-            counts = self.filled[blocks].ravel() & (new_ids != skip_id if skip_id is not None else True)
-            if len(ids) == k:
-                counts &= new_scores >= scores[-1]
-            ids, scores = np.append(ids, new_ids[counts]), np.append(scores, new_scores[counts])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-            self.blocks_scored += len(blocks)
-            handful = min(2 * handful, 64)
-        return ids, scores.astype(np.int64)
+    def values_per_query(self) -> int:
+        """The most bounds or scores that ``top`` holds at once for one query."""
+        n_blocks, block_rows = self.ids.shape
+        return max(n_blocks, min(n_blocks, MAX_HANDFUL) * block_rows)
+
+    def top(self, queries: np.ndarray, k: int, skip_ids: np.ndarray | None = None) -> np.ndarray:
+        """The best finds of all queries as three rows: query number, id and score.
+
+        The queries advance together in waves. In each, a query takes the next handful of blocks in its own order
+        of bounds, as far as these reach its k-th score.
+        """
+        queries = queries.astype(self.dtype)
+        bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
+        order = np.argsort(-bounds, axis=1)
+        bounds = np.take_along_axis(bounds, order, axis=1)
+        kth_scores, kth_ids = np.full(len(queries), -(2**63), self.dtype), np.zeros(len(queries), np.int64)
+        finds, wave = np.empty((3, 0), np.int64), slice(0, 1)
+        while (promising := bounds[:, wave] >= kth_scores[:, None]).any():
+            owners, ids, scores = self._score(queries, np.nonzero(promising)[0], order[:, wave][promising], kth_scores)
+            better = (scores > kth_scores[owners]) | (ids < kth_ids[owners])
+            if skip_ids is not None:
+                better &= ids != skip_ids[owners]
+            finds, ranks = _best(np.hstack([finds, np.stack([owners, ids, scores.astype(np.int64)])[:, better]]), k)
+            owners, ids, scores = finds[:, ranks == k]
+            kth_ids[owners], kth_scores[owners] = ids, scores
+            wave = slice(wave.stop, wave.stop + min(wave.stop + 1, MAX_HANDFUL))
+        return finds
+
+    def _score(
+        self, queries: np.ndarray, owners: np.ndarray, blocks: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of a query and a block: query number, id and score of the rows that reach the query's floor.
+
+        All queries that want a block go through its forward index in one matrix product.
+        """
+        by_block = np.argsort(blocks)
+        owners, blocks = owners[by_block], blocks[by_block]
+        scores = np.empty((len(blocks), self.ids.shape[1]), self.dtype)
+        for start, stop in pairwise(run_offsets(blocks).tolist()):
+            np.dot(queries.take(owners[start:stop], axis=0), self.forward[blocks[start]], out=scores[start:stop])
+        self.blocks_scored += len(blocks)
+        pairs, rows = np.divmod(np.flatnonzero((scores >= floors[owners, None]) & self.filled[blocks]), scores.shape[1])
+        return owners[pairs], self.ids[blocks[pairs], rows], scores[pairs, rows]
+
+
+def _best(finds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best finds of each query, and their ranks from 1."""
+    finds = finds[:, np.lexsort((finds[1], -finds[2], finds[0]))]
+    ranks = ranges(1, np.bincount(finds[0]))
+    return finds[:, ranks <= k], ranks[ranks <= k]
 
 
 def _padded(lists: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -155,12 +190,12 @@ def _cut_blocks(shard: pa.Table, width: int, block_rows: int) -> pa.Table:
     )
 
 
-def _search_tile(queries: pa.Table, blocks: pa.Table, width: int, k: int, skip_own: bool) -> pa.Table:
+def _search_tile(queries: pa.Table, blocks: pa.Table, width: int, k: int, skip_own: bool, task_values: int) -> pa.Table:
     finds = [np.empty((3, 0), np.int64)]
     if len(queries) and len(blocks) and k > 0:
-        weights = _padded(queries["terms"], width)
+        query_ids, weights = queries["id"].to_numpy(), _padded(queries["terms"], width)
         shard = Shard(blocks, np.abs(weights.astype(float)).max(axis=0))
-        for query_id, query in zip(queries["id"].to_pylist(), weights):
-            ids, scores = shard.top(query, k, query_id if skip_own else None)
-            finds.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+        for some in bounded_slices(np.full(len(queries), shard.values_per_query()), task_values):
+            owners, ids, scores = shard.top(weights[some], k, query_ids[some] if skip_own else None)
+            finds.append(np.stack([query_ids[some][owners], ids, scores]))
     return pa.table(list(np.hstack(finds)), ["query_id", "candidate_id", "score"])

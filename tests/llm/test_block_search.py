@@ -41,10 +41,18 @@ def test_most_blocks_are_never_scored_where_vectors_cluster(spark):
     vectors = np.repeat(np.eye(16), 30, axis=0) + draw.normal(scale=0.02, size=(480, 16))
     index = BlockIndex.build(quantized(spark, enumerate(vectors.tolist())), SearchSettings(block_rows=10))
     shard = Shard(index.blocks.toArrow(), np.full(16, 1024.0))
-    ids, _ = shard.top(1024 * np.eye(16)[3], 5, None)
+    _, ids, _ = shard.top(1024 * np.eye(16)[[3]], 5)
     assert set(ids // 30) == {3} and shard.blocks_scored <= 8 < len(shard.ids) / 4
 
 
+def test_a_crowd_of_equal_vectors_is_ranked_by_id(spark):
+    draw = np.random.default_rng(2)
+    vectors = {key: [2.0, -2.0, 2.0] if key % 3 == 0 else draw.normal(size=3).tolist() for key in range(-300, 600)}
+    table = quantized(spark, vectors.items())
+    found = BlockIndex.build(table, SearchSettings(block_rows=4)).search(table.where("id % 50 = 0"), k=10)
+    assert tuples_of(found) == best_by_brute_force(vectors, range(-300, 600, 50), 10)
+
+
 def test_few_rows_and_none(spark):
     pair, nothing = quantized(spark, [(1, [1.0]), (2, [-1.0])]), quantized(spark, [])
     assert tuples_of(BlockIndex.build(pair).search(pair)) == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]

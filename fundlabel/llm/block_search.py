@@ -83,7 +83,8 @@ class BlockIndex:
         held = self.blocks.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
         tile = ["shard", "group"]
         asked, held = (side.repartition(2 * self.shards * groups, *tile).groupBy(*tile) for side in (asked, held))
-        finds = asked.cogroup(held).applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own, task_values), _FIND)
+        tiles = asked.cogroup(held)
+        finds = tiles.applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own, task_values), _FIND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
         return finds.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
 

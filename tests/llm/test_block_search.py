@@ -57,6 +57,7 @@ def test_few_rows_and_none(spark):
     pair, nothing = quantized(spark, [(1, [1.0]), (2, [-1.0])]), quantized(spark, [])
     assert tuples_of(BlockIndex.build(pair).search(pair)) == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
     assert BlockIndex.build(pair).search(pair, k=1, skip_own=False).where("query_id = candidate_id").count() == 2
+    assert BlockIndex.build(pair.where("id = 1")).search(pair.where("id = 1")).collect() == []
     assert BlockIndex.build(nothing).search(pair).collect() == BlockIndex.build(pair).search(nothing).collect() == []
 
 

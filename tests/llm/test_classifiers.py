@@ -96,7 +96,8 @@ def sample_of(rows) -> BinarySample:
 
 def test_dropout_gives_more_weight_to_insults_that_were_only_seen_together(spark):
     draw, insults = random.Random(6), ["grumpkin", "snarkle", "wozzock"]  # Made up for the test.
-    rows = [(" ".join([prose(draw, VOCABULARY, 20), *draw.sample(insults, 3 * label)]), label) for label in [0, 1] * 600]
+    rows = [(prose(draw, VOCABULARY, 20), 0) for _ in range(600)]
+    rows += [(" ".join([prose(draw, VOCABULARY, 20), *draw.sample(insults, 3)]), 1) for _ in range(600)]
     docs = documents(spark, [f"{prose(draw, VOCABULARY, 20)} {insult}" for insult in insults])
     plain = scores(ToxicityModel.fit_sample(sample_of(rows), ToxicitySettings(dropout=0)), docs)
     assert max(plain) < min(scores(ToxicityModel.fit_sample(sample_of(rows)), docs))

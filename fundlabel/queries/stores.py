@@ -1,4 +1,8 @@
-"""Changing stored state: the training table and the metrics log."""
+"""Changing stored state: the training table and the metrics log.
+
+A job works on the table or log at the path that it is given, by default a new one. If nothing is stored there yet,
+it starts from the data folder's own.
+"""
 
 from functools import reduce
 
@@ -13,10 +17,11 @@ from fundlabel.storage.metrics_log import MetricsLog
 from fundlabel.storage.training_table import TrainingTable
 
 
-def stored_training_table(spark: SparkSession, data_dir: str) -> TrainingTable:
-    """A new stored training table that starts as a copy of the labelled records."""
-    table = TrainingTable(spark, new_work_folder(spark, "training-table"))
-    table.start(read_table(spark, data_dir, "fund_records"))
+def stored_training_table(spark: SparkSession, data_dir: str, path: str | None = None) -> TrainingTable:
+    """The training table at a path, by default a new one. If absent, it starts as a copy of the labelled records."""
+    table = TrainingTable(spark, path or new_work_folder(spark, "training-table"))
+    if not table.current().number:
+        table.start(read_table(spark, data_dir, "fund_records"))
     return table
 
 
@@ -28,26 +33,27 @@ def stored_metrics_log(spark: SparkSession, data_dir: str, path: str | None = No
     return log
 
 
-def append_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_form_entries(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Add every form entry to the training table once, under fresh row ids, and return the stored table."""
-    table = stored_training_table(spark, data_dir)
+    table = stored_training_table(spark, data_dir, table_path)
     table.add_entries(read_table(spark, data_dir, "form_entries"))
     return table.read().drop("file_id")
 
 
-def snapshot_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a version of the training table per month of form entries, then read back and measure each."""
-    table = stored_training_table(spark, data_dir)
+def snapshot_training_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Publish a version of the training table per month with new form entries, then read back and measure each."""
+    table = stored_training_table(spark, data_dir, table_path)
     month = F.date_format(F.col("submitted_at").cast("date"), "yyyy-MM")
     entries = read_table(spark, data_dir, "form_entries")
-    months = sorted(row[0] for row in entries.select(month).distinct().collect())
-    month_of_version = {table.add_entries(entries.where(month == name)).number: name for name in months}
+    for name in sorted(row[0] for row in entries.select(month).distinct().collect()):
+        if staged := table.stage_entries(entries.where(month == name)):
+            table.publish(staged.with_notes(entry_month=name))
 
     current = table.current()
     measures = (
         table.read(version).agg(
             F.lit(version.number).alias("version_no"),
-            F.lit(month_of_version.get(version.number)).cast("string").alias("entry_month"),
+            F.lit(version.notes.get("entry_month")).cast("string").alias("entry_month"),
             F.count("*").alias("n_rows"),
             F.count_distinct(TEXT).alias("n_descriptions"),
             F.count_distinct("territory").alias("n_territories"),
@@ -58,15 +64,15 @@ def snapshot_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, measures)
 
 
-def append_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metrics_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Append every model's test metrics to the log, keeping all earlier lines, and return the stored log."""
-    log = stored_metrics_log(spark, data_dir)
+    log = stored_metrics_log(spark, data_dir, log_path)
     return log.read(log.add_lines(_test_performance(spark, data_dir)))
 
 
-def upsert_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_model_metrics(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Put every model's test metrics in place of its logged ones, or add them, and return the stored log."""
-    log = stored_metrics_log(spark, data_dir)
+    log = stored_metrics_log(spark, data_dir, log_path)
     return log.read(log.upsert_lines(_test_performance(spark, data_dir)))
 
 

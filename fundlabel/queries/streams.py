@@ -1,4 +1,9 @@
-"""The streaming jobs, each fed a whole table in several deliveries with a stop and a restart in between."""
+"""The streaming jobs, each fed a whole table in several deliveries with a stop and a restart in between.
+
+``output_path`` names a new folder, which gets the job's ``inbox``, ``checkpoint`` and ``result``, so that a live
+stream can carry on from there. ``table_path`` and ``store_path`` may name existing state. By default, all are new
+folders in the shared one.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -22,35 +27,42 @@ from fundlabel.streaming.scoring import SCORED_SCHEMA, score_stream
 
 
 def stream_score_records(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = QUICK_FAMILY
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    model_name: str = QUICK_FAMILY,
+    output_path: str | None = None,
 ) -> DataFrame:
     """Label the pending records with a saved model as they arrive."""
     pending = read_table(spark, data_dir, "pending_records").select("row_id", TEXT)
     job = partial(score_stream, bundle=saved_bundle(spark, data_dir, model_path, model_name))
-    return _replay_into_table(pending, job, SCORED_SCHEMA)
+    return _replay_into_table(pending, job, SCORED_SCHEMA, output_path)
 
 
-def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_intake(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Check labelled uploads as they arrive, set bad ones aside, and return the records of the others."""
-    folder = new_work_folder(spark, "intake")
-    intake = UploadIntake(spark, f"{folder}/uploads")
+    folder = output_path or new_work_folder(spark, "intake")
+    intake = UploadIntake(spark, f"{folder}/result")
     replay(read_table(spark, data_dir, "source_files").where(F.col("channel") == "retrain"), intake.take_in, folder)
     return intake.records()
 
 
-def stream_append_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_append_entries(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Add form entries to the training table as they arrive, each once, and return the added rows."""
-    table = stored_training_table(spark, data_dir)
+    table = stored_training_table(spark, data_dir, table_path)
     entries = read_table(spark, data_dir, "form_entries")
     replay(entries, partial(append_entries, table=table), new_work_folder(spark, "entries"))
     return table.read().dropna(subset="entry_id").select("entry_id", "row_id", *RECORD_COLUMNS)
 
 
-def stream_retrain(spark: SparkSession, data_dir: str, family: str = QUICK_FAMILY) -> DataFrame:
+def stream_retrain(
+    spark: SparkSession, data_dir: str, family: str = QUICK_FAMILY, store_path: str | None = None
+) -> DataFrame:
     """Retrain after every batch of form entries; return the last model's labels with its results on each."""
     folder = new_work_folder(spark, "retraining")
-    store = TrainingStore(spark, f"{folder}/store")
-    store.start(read_table(spark, data_dir, "fund_records"))
+    store = TrainingStore(spark, store_path or f"{folder}/store")
+    if not store.table.current().number:
+        store.start(read_table(spark, data_dir, "fund_records"))
     evaluation = read_table(spark, data_dir, "eval_records")
     job = partial(retrain_on_entries, store=store, model_name=family, evaluation=evaluation)
     replay(read_table(spark, data_dir, "form_entries"), job, folder, n_deliveries=2)
@@ -63,20 +75,22 @@ def stream_retrain(spark: SparkSession, data_dir: str, family: str = QUICK_FAMIL
     return labels.select(*LABEL_KEY, "n_rows", "n_eval", "n_correct").fillna(0)
 
 
-def stream_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_tokens(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep each territory's five most frequent tokens current while labelled records arrive."""
     records = read_table(spark, data_dir, "fund_records").select("territory", TEXT)
-    return _replay_into_table(records, monitors.track_top_tokens, monitors.TOP_TOKENS_SCHEMA)
+    return _replay_into_table(records, monitors.track_top_tokens, monitors.TOP_TOKENS_SCHEMA, output_path)
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_metrics(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep every model's accuracy, precision and recall current while scored records arrive."""
-    return _replay_into_table(_outcomes(spark, data_dir), monitors.track_model_quality, monitors.MODEL_QUALITY_SCHEMA)
+    outcomes = _outcomes(spark, data_dir)
+    return _replay_into_table(outcomes, monitors.track_model_quality, monitors.MODEL_QUALITY_SCHEMA, output_path)
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep each model's daily volume, unsure predictions and accuracy current, correcting days for late rows."""
-    return _replay_into_table(_outcomes(spark, data_dir), monitors.track_daily_quality, monitors.DAILY_QUALITY_SCHEMA)
+    outcomes = _outcomes(spark, data_dir)
+    return _replay_into_table(outcomes, monitors.track_daily_quality, monitors.DAILY_QUALITY_SCHEMA, output_path)
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +98,9 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("model_name", "scored_at", *TARGETS, *prediction_columns())
 
 
-def _replay_into_table(source: DataFrame, job: Callable, schema: str) -> DataFrame:
+def _replay_into_table(source: DataFrame, job: Callable, schema: str, path: str | None) -> DataFrame:
     """Replay a table through a job that maintains a versioned ``table``, and return that table's final rows."""
-    folder = new_work_folder(source.sparkSession, "stream")
+    folder = path or new_work_folder(source.sparkSession, "stream")
     table = VersionedTable(source.sparkSession, f"{folder}/result", schema)
     replay(source, partial(job, table=table), folder)
     return table.read()

@@ -3,9 +3,13 @@
 The frequent entries, which answer most lookups, are broadcast. A bit filter of fixed size tells which other
 lookups may find an entry. Only those are shuffled and joined to the rest of the table, so texts never move, and
 no key in that join was frequent in training.
+
+One lookup gives a phrase's weight for its last token and its backoff for the next one. The end mark's backoff is
+that of the text's beginning.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +18,11 @@ from pyspark.sql import functions as F
 
 from fundlabel.llm.arrays import HashIndex, list_array, offsets_of, owners_of
 from fundlabel.llm.mapping import annotate, text_input
-from fundlabel.llm.suffix_tree import ROOT, SuffixTreeModel, Tree, entry_keys, tokenize
+from fundlabel.llm.suffix_tree import SuffixTreeModel, bit_filter, may_hold, phrases, tokenize
 from fundlabel.runtime import materialize
 
 HEAD_SHARE = 5e-7
-"""Entries with this share of the training tokens are broadcast: at most its inverse per level, of 16 bytes each."""
-MAX_FILTER_WORDS = 2**21
+"""Entries with this share of the training tokens are broadcast: at most its inverse per level, of 24 bytes each."""
 
 _SCORES = ["n_tokens", "n_known", "base_score", "score"]
 
@@ -39,9 +42,10 @@ def score_texts(
     """
     is_frequent = F.col("n") >= head_share * model.train_tokens
     rare = model.entries.where(~is_frequent).drop("n")
-    head = model.entries.where(is_frequent).select("key", "weight").toArrow()
+    head = model.entries.where(is_frequent).select("key", "weight", "backoff").toArrow()
     order = np.argsort(keys := head["key"].to_numpy().view(np.uint64))
-    parts = vars(model.tree), model.backoffs, keys[order], head["weight"].to_numpy()[order], _bit_filter(rare)
+    weights, backoffs = (head[name].to_numpy()[order] for name in ("weight", "backoff"))
+    parts = model.max_depth, keys[order], weights, backoffs, bit_filter(rare)
     shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     rows = docs.select(F.struct(*keep), F.monotonically_increasing_id(), text).toDF("kept", "row", "text")
@@ -54,7 +58,7 @@ def score_texts(
     rest = found.groupBy("row").agg(
         F.count_if(at_root).alias("more_known"),
         F.sum(F.when(at_root, weight)).alias("more_base"),
-        F.sum(weight).alias("more"),
+        F.sum(weight + F.col("backoff")).alias("more"),
     )
     floor = F.col("n_tokens") * model.unseen
     return (
@@ -70,48 +74,30 @@ def score_texts(
     )
 
 
-def _bit_filter(entries: DataFrame) -> np.ndarray:
-    """One bit for every key, in 64-bit words. When it fills up, more lookups are shuffled, but none is lost."""
-    words = min(MAX_FILTER_WORDS, 1 << (entries.count() // 4).bit_length())
-    word, bit = F.shiftrightunsigned("key", 6).bitwiseAND(words - 1), F.expr("shiftleft(1L, int(key & 63))")
-    filled = entries.groupBy(word.cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(words, np.int64)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bits
-
-
 class _Scorer:
     """Within a task: adds up what the broadcast entries give, and lists the lookups that remain."""
 
-    def __init__(self, tree: dict, backoffs: np.ndarray, keys: np.ndarray, weights: np.ndarray, bits: np.ndarray):
-        self.tree, self.backoffs, self.bits = Tree(**tree), backoffs, bits
-        self.index, self.weights = HashIndex(keys), np.append(weights, 0.0)
-        needed = backoffs < 0
-        while not needed[parents := self.tree.parents[needed]].all():
-            needed[parents] = True
-        self.walker = self.tree.walker(np.flatnonzero(needed[1:]) + 1)
+    def __init__(self, max_depth: int, keys: np.ndarray, weights: np.ndarray, backoffs: np.ndarray, bits: np.ndarray):
+        self.max_depth, self.index, self.bits = max_depth, HashIndex(keys), bits
+        self.weights, self.sums = np.append(weights, 0.0), np.append(weights + backoffs, 0.0)
 
     def score(self, texts: pa.Array) -> dict[str, object]:
         tokens, offsets = tokenize(texts)
-        owners, states = owners_of(offsets), self.walker.states(tokens)
+        owners = owners_of(offsets)
         lookups: list[np.ndarray] = []
-        weights = self._look_up(tokens.view(np.uint64), owners, lookups)
-        known = np.bincount(owners[weights > 0], minlength=len(texts))
-        score = base = np.bincount(owners, weights, len(texts))
-        while len(below := np.flatnonzero(states != ROOT)):
-            at = below[self.backoffs[states[below]] < 0]
-            weights = self._look_up(entry_keys(states[at], tokens[at]), owners[at], lookups)
-            score = score + np.bincount(owners[at], weights + self.backoffs[states[at]], len(texts))
-            states = self.tree.parents[states]
+        found = self._look_up(tokens, owners, lookups)
+        known = np.bincount(owners[found >= 0], minlength=len(texts))
+        base, score = (np.bincount(owners, values[found], len(texts)) for values in (self.weights, self.sums))
+        for keys, exists in islice(phrases(tokens), 1, self.max_depth + 1):
+            found = self._look_up(keys[exists], owners[exists], lookups)
+            score += np.bincount(owners[exists], self.sums[found], len(texts))
         askers, keys = np.hstack(lookups)
         asked = list_array(offsets_of(np.bincount(askers, minlength=len(texts))), keys[askers.argsort(kind="stable")])
         return {"n_tokens": np.diff(offsets), "n_known": known, "base_score": base, "score": score, "lookups": asked}
 
     def _look_up(self, keys: np.ndarray, owners: np.ndarray, lookups: list[np.ndarray]) -> np.ndarray:
-        """The broadcast weight of each key, or zero. Keys that may be among the rare entries join ``lookups``."""
-        found = self.index.find(keys)
-        missed = np.flatnonzero(found < 0)
-        signed = keys[missed].view(np.int64)
-        maybe = np.flatnonzero(self.bits[signed >> 6 & len(self.bits) - 1] >> (signed & 63) & 1)
-        lookups.append(np.stack([owners[missed[maybe]], signed[maybe]]))
-        return self.weights[found]
+        """Each key's place among the broadcast entries, or -1. Keys that may be among the rare join ``lookups``."""
+        found = self.index.find(keys.view(np.uint64))
+        maybe = np.flatnonzero((found < 0) & may_hold(self.bits, keys))
+        lookups.append(np.stack([owners[maybe], keys[maybe]]))
+        return found

@@ -6,38 +6,42 @@ context, its parent's with one older token, and smooths its own counts towards t
 
     P(token | context) = (discounted count + strength * P(token | parent)) / (sum of discounted counts + strength)
 
-The tree grows by one level per pass over the corpus. Every frequent context is a candidate. It is retained if its
-distribution diverges from its parent's, measured with each observation left out so that sparse counts cannot fake
-a divergence. The same measure picks its strength. The tree is small; the table of its counts grows with the corpus.
+The tree grows by one level per pass over the corpus. Every context seen more than ``min_count`` times is a candidate,
+however large the corpus; a rarer one could gain nothing. It is retained if its distribution diverges from its
+parent's, measured with each observation left out so that sparse counts cannot fake a divergence. The same measure
+picks its strength.
+
+The tree grows with the corpus, so it is a table, keyed by the hashes of phrases: runs of tokens in one text. A phrase
+without its last token is its context, and without its first token its suffix.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.llm.arrays import HashIndex, mix, row_sums, run_offsets
+from fundlabel.llm.arrays import row_sums, run_offsets
 from fundlabel.llm.mapping import text_input, text_runs
 from fundlabel.llm.texts import WHITESPACE_WORDS, Words
 from fundlabel.runtime import materialize
 
-ROOT = 0
 END = 1
 STRENGTHS = [4.0**power for power in range(-3, 4)]
 """The strengths that are tried, as multiples of a context's count."""
+MAX_FILTER_WORDS = 2**21
+_FILTER_SHIFTS = (46, 52, 58)
 _HELD_COUNTS = 1_500_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     max_depth: int = 3
-    min_context_share: float = 2e-5
-    """A candidate precedes at least this share of all tokens, which bounds the nodes of each level by its inverse."""
     min_count: int = 4
     discount: float = 1.0
     """A token seen less often after a context is left to the parent; the others' counts are lowered by this."""
@@ -46,55 +50,61 @@ class TreeSettings:
     """A context is retained if it gains so many nats per token over its parent, and so many in all."""
 
 
-@dataclass(frozen=True)
-class Tree:
-    """Node ``i`` is the context of ``parents[i]`` preceded by the token ``oldest[i]``. Parents come first."""
-
-    parents: np.ndarray
-    oldest: np.ndarray
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, and each text's offset among them."""
+    words = Words.split(texts, WHITESPACE_WORDS)
+    return np.insert(words.hashes().view(np.int64), words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1)
 
-    def walker(self, nodes: np.ndarray | None = None) -> "Walker":
-        return Walker(self, np.arange(1, len(self.parents)) if nodes is None else nodes)
 
+def phrases(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one on: the key of the phrase that ends at each token, and whether there is one.
 
-class Walker:
-    """Finds the state before each token: the node for the longest suffix of what precedes it."""
+    The end mark of the text before stands for the beginning. No phrase reaches further back than that.
+    """
+    keys, exists = tokens, np.ones(len(tokens), bool)
+    yield keys, exists
+    while True:
+        keys = _xxhash64(np.roll(keys, 1)) ^ keys
+        yield keys, exists
+        exists = np.roll(exists & (tokens != END), 1)
 
-    def __init__(self, tree: Tree, nodes: np.ndarray) -> None:
-        edges = entry_keys(tree.parents[nodes], tree.oldest[nodes])
-        self.index, self.children = HashIndex(np.sort(edges)), nodes[np.argsort(edges)]
 
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The end mark of the text before stands for the beginning. No node reaches further back than that."""
-        states, going, distance = np.zeros(len(tokens), np.int32), np.arange(len(tokens)), 1
-        while len(going):
-            edges = self.index.find(entry_keys(states[going], tokens.take(going - distance, mode="wrap")))
-            going, distance = going[edges >= 0], distance + 1
-            states[going] = self.children[edges[edges >= 0]]
-        return states
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of longs, so that tasks and joins give a phrase the same key."""
+    primes = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+    seed, hashes = 42, values.view(np.uint64) * primes[1]
+    hashes = ((hashes << 31 | hashes >> 33) * primes[0]) ^ (primes[4] + seed + values.itemsize)
+    hashes = (hashes << 27 | hashes >> 37) * primes[0] + primes[3]
+    hashes = (hashes ^ hashes >> 33) * primes[1]
+    hashes = (hashes ^ hashes >> 29) * primes[2]
+    return (hashes ^ hashes >> 32).view(np.int64)
 
 
-def entry_keys(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One hash for a node and a token. At the root it is the token's own."""
-    return mix(nodes) ^ tokens.view(np.uint64)
+def bit_filter(entries: DataFrame) -> np.ndarray:
+    """Three bits for every key, in one 64-bit word. When it fills up, more other keys pass, but none is lost."""
+    words = min(MAX_FILTER_WORDS, 1 << (entries.count() // 8).bit_length())
+    word = F.col("key").bitwiseAND(words - 1).cast("int").alias("word")
+    own = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+    filled = entries.groupBy(word).agg(F.bit_or(own).alias("bits")).toArrow()
+    bits = np.zeros(words, np.int64)
+    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return bits
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, and each text's offset among them."""
-    words = Words.split(texts, WHITESPACE_WORDS)
-    return np.insert(words.hashes().view(np.int64), words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1)
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for all keys of a bit filter's table, and for some others."""
+    words = bits[keys & len(bits) - 1]
+    return reduce(np.bitwise_and, (words >> (keys >> shift & 63) for shift in _FILTER_SHIFTS)) & 1 > 0
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """In additive form: a token's log10 probability is ``unseen`` plus, for each retained node from its state up
-    to the root, that node's ``backoff`` and the weight of its entry for the token, if there is one."""
+    """In additive form: a token's log10 probability is ``unseen`` plus the ``weight`` of each phrase that ends with
+    it and the ``backoff`` of each phrase that ends just before it."""
 
-    tree: Tree
-    backoffs: np.ndarray
-    """Negative for the retained nodes, and zero for the root and for all others."""
     entries: DataFrame
-    """(key, n, at_root, weight)"""
+    """(key, n, at_root, weight, backoff) by phrase. The backoff is negative for a retained context, or else zero."""
+    max_depth: int
     train_tokens: int
     unseen: float
 
@@ -104,124 +114,108 @@ class SuffixTreeModel:
 
         Without any row the formula of the root gives every token the probability 1.
         """
-        texts = docs.select(text_input(docs, text).alias("text"))
-        growth = _Growth()
-        vocabulary = materialize(_count_successors(texts, growth.tree(), ROOT))
+        texts, n = docs.select(text_input(docs, text).alias("text")), F.col("n")
+        vocabulary = materialize(_count_phrases(texts).select(F.col("suffix").alias("key"), "n"))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         mass = total + 0.5 * (distinct + 1)
-        level = vocabulary.withColumn("p", (F.col("n") + 0.5) / mass)
-        entries = [level.select("token", "n", F.lit(True), F.log10(2 * F.col("n") + 1))]
-        backoffs = [np.zeros(1)]
-        least = max(settings.min_count + 1, math.ceil(settings.min_context_share * total))
-        for _ in range(settings.max_depth):
-            candidates = growth.extend(level.where(F.col("n") >= least).select("node", "token", "n").toArrow())
-            if not len(candidates):
-                break
-            counts = _count_successors(texts, growth.tree(), candidates["node"][0].as_py())
-            level, own_backoffs = _test_level(counts, candidates, level, settings)
-            entries.append(level.where("weight > 0").select("key", "n", F.lit(False), "weight"))
-            backoffs.append(own_backoffs)
-        table = reduce(DataFrame.union, entries).toDF("key", "n", "at_root", "weight")
-        return cls(growth.tree(), np.concatenate(backoffs), table, total, math.log10(0.5 / mass))
-
-
-class _Growth:
-    """The candidates so far. A frequent token after a candidate makes a candidate that is one token longer."""
-
-    def __init__(self) -> None:
-        self.parents, self.oldest = [ROOT], [END]
-        self.followers: dict[tuple[int, int], int] = {}
-
-    def tree(self) -> Tree:
-        return Tree(np.array(self.parents, np.int32), np.array(self.oldest, np.int64))
-
-    def extend(self, frequent: pa.Table) -> pa.Table:
-        """Add a level, and return it as (node, parent, total, salt)."""
-        first, totals = len(self.parents), []
-        for node, token, count in sorted(zip(*frequent.to_pydict().values())):
-            if node == ROOT or token != END:
-                self.followers[node, token] = len(self.parents)
-                self.oldest.append(token if node == ROOT else self.oldest[node])
-                self.parents.append(ROOT if node == ROOT else self.followers[self.parents[node], token])
-                totals.append(count)
-        nodes, parents = np.arange(first, len(self.parents), dtype=np.int32), np.array(self.parents[first:], np.int32)
-        return pa.table({"node": nodes, "parent": parents, "total": totals, "salt": mix(nodes).view(np.int64)})
-
-
-def _count_successors(texts: DataFrame, tree: Tree, first_node: int) -> DataFrame:
-    """(node, token, n) for the nodes of the deepest level, which starts at ``first_node``."""
-    shared = texts.sparkSession.sparkContext.broadcast(vars(tree))
+        level = vocabulary.withColumns({"p": (n + 0.5) / mass, "weight": F.log10(2 * n + 1)})
+        repeated, entries = vocabulary.where(n >= settings.min_count), []
+        for depth in range(settings.max_depth):
+            counts = _count_phrases(texts, depth + 1, bit_filter(repeated))
+            repeated = materialize(_successors(counts, repeated, level, settings))
+            retained = materialize(_retained_contexts(repeated, settings))
+            backoffs = retained.select(F.col("context").alias("key"), "backoff")
+            entries.append(_entries(level.join(backoffs, "key", "left"), depth))
+            level = _smooth(repeated, retained, settings)
+        entries.append(_entries(level.withColumn("backoff", F.lit(0.0)), settings.max_depth))
+        return cls(materialize(reduce(DataFrame.union, entries)), settings.max_depth, total, math.log10(0.5 / mass))
+
+
+def _count_phrases(texts: DataFrame, depth: int = 0, repeated: np.ndarray | None = None) -> DataFrame:
+    """(context, suffix, n) for phrases with ``depth`` tokens of context. At the root, the suffix is the token.
+
+    No phrase is more frequent than its context or its suffix, so both must pass the bit filter ``repeated``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(repeated)
+
+    def occurrences(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not depth:
+            return np.zeros_like(tokens), tokens
+        (shorter, _), (_, exists) = islice(phrases(tokens), depth - 1, depth + 1)
+        passes = may_hold(shared.value, shorter)
+        at = np.flatnonzero(exists & passes & np.roll(passes, 1))
+        return shorter[at - 1], shorter[at]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker, held = Tree(**shared.value).walker(), []
+        held = []
         for batch in batches:
             for run in text_runs(batch["text"]):
-                tokens, _ = tokenize(batch["text"][run])
-                states = walker.states(tokens)
-                deepest = np.flatnonzero(states >= first_node)
-                held.append(_add_up(states[deepest], tokens[deepest], np.ones(len(deepest), np.int64)))
+                contexts, suffixes = occurrences(tokenize(batch["text"][run])[0])
+                held.append(_add_up(contexts, suffixes, np.ones(len(contexts), np.int64)))
                 if sum(len(counts[0]) for counts in held) >= _HELD_COUNTS:
                     yield from _release(held)
         yield from _release(held)
 
-    partial = texts.mapInArrow(count_partition, "node int, token long, n long")
-    return partial.groupBy("node", "token").agg(F.sum("n").alias("n"))
+    partial = texts.mapInArrow(count_partition, "context long, suffix long, n long")
+    return partial.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
-def _add_up(nodes: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(tokens + nodes)
-    offsets = run_offsets(nodes[order], tokens[order])
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Rows with the same suffix come out side by side, so that they compress in the shuffle."""
+    order = np.argsort(suffixes + (contexts >> 32))
+    offsets = run_offsets(contexts[order], suffixes[order])
     firsts = order[offsets[:-1]]
-    return [nodes[firsts], tokens[firsts], row_sums(counts[order], offsets)]
+    return [contexts[firsts], suffixes[firsts], row_sums(counts[order], offsets)]
 
 
 def _release(held: list[list[np.ndarray]]) -> list[pa.RecordBatch]:
     columns = [np.concatenate(parts) for parts in zip(*held)]
     held.clear()
-    return pa.table(_add_up(*columns), ["node", "token", "n"]).to_batches(2**16) if columns else []
+    return pa.table(_add_up(*columns), ["context", "suffix", "n"]).to_batches(2**16) if columns else []
+
 
+def _discounted(count: Column, settings: TreeSettings) -> Column:
+    return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
 
-def _test_level(
-    counts: DataFrame, candidates: pa.Table, above: DataFrame, settings: TreeSettings
-) -> tuple[DataFrame, np.ndarray]:
-    """The level's (node, token, n, p, key, weight) and backoffs. A node that fails predicts as its parent does."""
-    spark, n = counts.sparkSession, F.col("n")
 
-    def discounted(count: Column) -> Column:
-        return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
+def _successors(counts: DataFrame, shorter: DataFrame, above: DataFrame, settings: TreeSettings) -> DataFrame:
+    """(key, context, n, total, p) for the candidates' repeated successors, with the probability under the parent."""
+    n, key = F.col("n"), F.col("key")
+    candidates = shorter.where(n > settings.min_count).select(key.alias("context"), n.alias("total"))
+    inherited = above.where(n >= settings.min_count).select(key.alias("suffix"), "p")
+    joined = counts.where(n >= settings.min_count).join(candidates, "context").join(inherited, "suffix")
+    return joined.select(F.xxhash64("context").bitwiseXOR(F.col("suffix")).alias("key"), "context", "n", "total", "p")
 
-    inherited = above.where(n >= settings.min_count).select(F.col("node").alias("parent"), "token", "p")
-    successors = materialize(
-        counts.where(n >= settings.min_count)
-        .join(F.broadcast(spark.createDataFrame(candidates)), "node")
-        .join(inherited, ["parent", "token"])
-        .select("node", "token", "n", "total", "p")
+
+def _retained_contexts(successors: DataFrame, settings: TreeSettings) -> DataFrame:
+    """(context, strength, backoff) for the candidates that pass the divergence test at their best strength."""
+    n, total, kept = F.col("n"), F.col("total"), F.col("kept")
+    lifts = [F.sum(n * F.log1p(_discounted(n - 1, settings) / (s * total * F.col("p")))) for s in STRENGTHS]
+    sums = successors.groupBy("context", "total").agg(
+        F.sum(_discounted(n, settings)).alias("kept"), F.array(*lifts).alias("lifts")
+    )
+    gains = F.array(*(F.col("lifts")[at] - total * F.log1p(kept / (s * total)) for at, s in enumerate(STRENGTHS)))
+    best = F.array_max("gains")
+    strength = total * F.lit(STRENGTHS)[F.array_position("gains", best).cast("int") - 1]
+    return (
+        sums.withColumn("gains", gains)
+        .where(best >= F.greatest(F.lit(settings.min_gain), settings.min_divergence * total))
+        .select("context", strength.alias("strength"), (-F.log10(1 + kept / strength)).alias("backoff"))
     )
-    lifts = [F.sum(n * F.log1p(discounted(n - 1) / (s * F.col("total") * F.col("p")))) for s in STRENGTHS]
-    sums = successors.groupBy("node").agg(F.sum(discounted(n)).alias("kept"), F.array(*lifts).alias("lifts")).toArrow()
-    strengths, backoffs = _choose_strengths(candidates, sums, settings)
-    smoothing = candidates.select(["node", "salt"]).append_column("strength", [strengths])
-    smoothing = spark.createDataFrame(smoothing.append_column("backoff", [backoffs]))
-    weight = F.log10(1 + discounted(n) / (F.col("strength") * F.col("p")))
-    level = successors.join(F.broadcast(smoothing), "node").select(
-        "node",
-        "token",
+
+
+def _smooth(successors: DataFrame, retained: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The level's (key, n, p, weight). A context that is not retained predicts as its parent does."""
+    weight = F.log10(1 + _discounted(F.col("n"), settings) / (F.col("strength") * F.col("p")))
+    return successors.join(retained, "context", "left").select(
+        "key",
         "n",
-        (F.col("p") * F.pow(10, F.col("backoff") + weight)).alias("p"),
-        F.col("salt").bitwiseXOR(F.col("token")).alias("key"),
-        weight.alias("weight"),
+        F.coalesce(F.col("p") * F.pow(10, F.col("backoff") + weight), "p").alias("p"),
+        F.coalesce(weight, F.lit(0.0)).alias("weight"),
     )
-    return level, backoffs
-
-
-def _choose_strengths(candidates: pa.Table, sums: pa.Table, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each candidate's best strength and its backoff. One that fails the divergence test gets infinity and zero."""
-    rows, totals = sums["node"].to_numpy() - candidates["node"][0].as_py(), candidates["total"].to_numpy()
-    kept, lifts = np.zeros(len(totals)), np.zeros((len(totals), len(STRENGTHS)))
-    kept[rows] = sums["kept"].to_numpy()
-    lifts[rows] = sums["lifts"].combine_chunks().flatten().to_numpy().reshape(-1, len(STRENGTHS))
-    tried = np.outer(totals, STRENGTHS)
-    gains = lifts - totals[:, None] * np.log1p(kept[:, None] / tried)
-    passed = gains.max(axis=1) >= np.maximum(settings.min_gain, settings.min_divergence * totals)
-    strengths = np.where(passed, tried[np.arange(len(totals)), gains.argmax(axis=1)], np.inf)
-    return strengths, -np.log10(1 + kept / strengths)
+
+
+def _entries(level: DataFrame, depth: int) -> DataFrame:
+    """The phrases of a level that bear on any score."""
+    bearing = level.fillna(0, ["backoff"]).where("weight > 0 OR backoff < 0")
+    return bearing.select("key", "n", F.lit(not depth).alias("at_root"), "weight", "backoff")

@@ -74,7 +74,27 @@ def test_scores_equal_those_of_a_plain_tree(spark, model, head_share):
         assert (row["n_tokens"], row["n_known"]) == (len(events), sum(token in plain.counts[()] for _, token in events))
         assert row["base_score"] == pytest.approx(sum(math.log10(plain.probability((), token)) for _, token in events))
         assert row["score"] == pytest.approx(sum(math.log10(plain.probability(*event)) for event in events))
-    assert model.train_tokens == plain.counts[()].total() and (model.backoffs < 0).sum() == len(plain.strengths)
+    assert model.train_tokens == plain.counts[()].total()
+    assert model.entries.where("backoff < 0").count() == len(plain.strengths)
+
+
+def test_a_context_seen_five_times_is_retained_in_a_large_corpus(spark):
+    training = [*PHRASES * 5, *["filler " * 1_000] * 300]
+    plain, fitted = PlainTree(training), SuffixTreeModel.fit(documents(spark, training))
+    texts = [*PHRASES, "red of the sky"]
+    expected = [sum(math.log10(plain.probability(*event)) for event in plain.events(text)) for text in texts]
+    assert ("red",) in plain.strengths
+    for head_share in (0, 2):
+        rows = by_id(score_texts(fitted, documents(spark, texts), head_share=head_share))
+        assert [row["score"] for row in rows] == pytest.approx(expected)
+
+
+def test_full_bit_filters_change_no_score(spark, model, monkeypatch):
+    docs = documents(spark, TRAINING)
+    expected = [row["score"] for row in by_id(score_texts(model, docs))]
+    monkeypatch.setattr("fundlabel.llm.suffix_tree.MAX_FILTER_WORDS", 1)
+    rows = by_id(score_texts(SuffixTreeModel.fit(docs), docs, head_share=2))
+    assert [row["score"] for row in rows] == pytest.approx(expected)
 
 
 def test_the_tree_keeps_telling_contexts_and_each_gives_a_distribution():

@@ -1,8 +1,9 @@
 """Candidate segments of texts and the features that describe each one as a whole.
 
 A token is a run of letters and digits, or any other single character but a space. A candidate is a run of at most
-``MAX_TOKENS`` tokens within a line that holds a clue: a digit, an at sign, a spelled-out "at" or "dot", or a
-capitalised word after another one or after a title. Ordinary prose has few clues, and so costs little.
+``MAX_TOKENS`` tokens within a line that holds a clue: a digit, an at sign, a spelled-out "at" or "dot", a known
+given name, any word after a title or a cue for a name or secret, or the second of two words that begin with a
+capital. Ordinary prose has few clues, and so costs little.
 """
 
 import unicodedata
@@ -21,6 +22,10 @@ GIVEN_NAMES = (
     "ahmed alice ana anna carlos david elena emma fatima hans james jane jean joão john josé laura linda lucas "
     "maria marie mary michael olga paul peter pierre priya robert sarah sofia thomas william yuki"
 ).split()
+NAME_CUES = (*TITLES, "dear", "name", "named", "regards", "signed", "sincerely", "surname")
+SECRET_CUES = ("apikey", "bearer", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
+_LINKS = ("by", "is", "was")
+"""One of these words, and any marks, may stand between a cue and what it announces."""
 
 _LOWER, _UPPER, _DIGIT, _MARK, _BREAK, _LATER_UPPER = 1, 2, 4, 8, 16, 32
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
@@ -47,18 +52,33 @@ class Tokens:
         self.classes = np.bitwise_or.reduceat(classes, self.starts)
         self.digit_places = np.flatnonzero(points - ord("0") < 10)
         self.digits = points[self.digit_places] - ord("0")
+        self.is_given_name = np.isin(self.words, _hashes(GIVEN_NAMES))
+        self.after_name_cue, self.after_secret_cue = self._after(NAME_CUES), self._after(SECRET_CUES)
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_starts, places, "right") - 1
 
+    def _after(self, cues: Sequence[str]) -> np.ndarray:
+        """Whether each token is the word that follows one of the cues on its line."""
+        places = np.flatnonzero(self.classes != _MARK)
+        words = self.words[places]
+        following = np.flatnonzero(np.isin(words, _hashes(cues))) + 1
+        linked = following[np.isin(words[following], _hashes(_LINKS))] + 1
+        after = np.zeros(len(self.words), bool)
+        after[places[np.append(following, linked)]] = True
+        return after & (self.classes != _BREAK)
+
+    def announced(self) -> np.ndarray:
+        """The clues that are likely personal: a capitalised name, or a value assigned to a cue for a secret."""
+        assigned = self.after_secret_cue & np.roll(np.isin(self.initials, code_points("=:\"'")), 1)
+        return assigned | (self.classes & _UPPER > 0) & (self.is_given_name | self.after_name_cue)
+
     def clues(self) -> np.ndarray:
-        capitalised = self.classes == _UPPER | _LOWER
-        title = np.isin(self.words, _hashes(TITLES))
-        after_title = np.roll(title, 1) | np.roll(title, 2) & np.roll(self.initials == ord("."), 1)
+        capitalised = self.classes & _UPPER > 0
         at, dot = _hashes(("at", "dot"))
         spelled = (self.words == dot) | (self.words == at) & ~self.spaced & np.roll(self.classes == _MARK, 1)
-        named = capitalised & (np.roll(capitalised, 1) | after_title)
-        return (self.classes & _DIGIT > 0) | (self.initials == ord("@")) | spelled | named
+        named = capitalised & np.roll(capitalised, 1) | self.is_given_name | self.after_name_cue
+        return (self.classes & _DIGIT > 0) | (self.initials == ord("@")) | spelled | named | self.after_secret_cue
 
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In bounded portions and in order: each candidate's first token, end token and feature buckets."""
@@ -131,8 +151,9 @@ class Tokens:
             cue_word,
             cue_pair,
             chain(cue_word, outline),
-            chain(np.isin(self.words[first], _hashes(GIVEN_NAMES)), outline),
+            chain(self.is_given_name[first], outline),
             echo,
+            chain(chain(self.after_name_cue[first] + 2 * self.after_secret_cue[first], before), outline),
         ]
 
     def _digit_checks(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundlabel.llm.pii.patterns import Span, digits_of, find_patterns, passes_luhn
-from fundlabel.llm.pii.segments import GIVEN_NAMES, TITLES, Tokens
+from fundlabel.llm.pii.segments import GIVEN_NAMES, NAME_CUES, SECRET_CUES, TITLES, Tokens
 from fundlabel.llm.samples import SampleSize, sample_per_label
 from fundlabel.runtime import materialize
 
@@ -69,6 +69,12 @@ _FORMS = {
     ),
 }
 _PLAIN_NAMES = [("", "{Given} {Word}"), ("{Title}. ", "{Word}"), ("{Title} ", "{Word}")]
+# Personal data without a digit or a pair of capitalised words, as (kind, what may come before, forms).
+_WORD_FORMS = [
+    ("person", _FORMS["person"][0], ["{Given}", "{Word}", "{Prefix}{Word}", "{WORD}", "{WORD} {WORD}"]),
+    ("person", ["", "", "{Title} ", "my name is "], ["{Given}", "{GIVEN} {WORD}", "{Given} {Prefix}{Word}"]),
+    ("secret", ['{key} = "', '{key}: "', "{key}='", "{key}=", "{key}: "], ["{word}{word}", "{word}" * 3, "?" * 16]),
+]
 # Harmless text that resembles personal data.
 _LOOK_ALIKES = [
     *["#", "##", "###", "19##", "#####", "#,###", "#,###,###", "##.##", "$##.##", "##%", "#.#", "#.##.#", "v#.#.#"],
@@ -80,8 +86,15 @@ _LOOK_ALIKES = [
 ]
 _CLUTTER = ["#", "##", "###", "#.#", "##,", "(#)", "^#", "?##", "#-#", "{word}", "{word}#"]
 _HEADINGS = ["{Word} {Word}", "{Word} {Word}", "{Word} {Word} {Word}"]
+_HARMLESS_WORDS = [
+    *["{WORD} {WORD}", "{WORD} {WORD} {WORD}", "{Word} {WORD}", "{word}={word}{word}", "{word}: {word}"],
+    *["{cue} {word}", "the {cue} {word}", "{cue} is {word}", "{cue}, {word}", '{word} = "{word}"'],
+]
 _FILLERS = {
     "Given": [name.capitalize() for name in GIVEN_NAMES],
+    "GIVEN": [name.upper() for name in GIVEN_NAMES],
+    "Prefix": ["De", "Mac", "Mc", "O'"],
+    "cue": [*NAME_CUES, *SECRET_CUES],
     "Title": [title.capitalize() for title in TITLES],
     "Road": ["Avenue", "Boulevard", "Drive", "Lane", "Road", "St", "Street"],
     "country": ["DE", "ES", "FR", "GB", "IT", "NL", "PT"],
@@ -117,15 +130,19 @@ def weakly_labelled(docs: DataFrame, size: SampleSize, surrogates: int, key: str
 
 
 def _own_passages(text: str, random: Random) -> Iterator[tuple[str, list[Span]]]:
-    """Passages with seven or more digits that no pattern explains are left out: nobody knows what they hold."""
+    """Passages with a likely name or secret, or with seven or more digits that no pattern explains, are left out:
+    nobody knows what they hold."""
     tokens = Tokens(pa.array([text]))
     clues = (tokens.starts[tokens.clues()] - tokens.text_starts[0]).tolist()
+    announced = tokens.starts[tokens.announced()] - tokens.text_starts[0]
     found = find_patterns(text) if clues else []
     for start in random.sample(clues, min(len(clues), _OWN_PASSAGES)):
         end = start
         for _ in range(_CONTEXT_WORDS + 1):
             start = text.rfind(" ", 0, max(start - 1, 0)) + 1
             end = space if (space := text.find(" ", end + 1)) >= 0 else len(text)
+        if ((announced >= start) & (announced < end)).any():
+            continue
         spans = sorted(((kind, a - start, b - start) for kind, a, b in found if a < end and b > start), key=_start)
         passage = text[start:end]
         unexplained = len(digits_of(passage)) - sum(len(digits_of(passage[a:b])) for _, a, b in spans)
@@ -143,6 +160,7 @@ def _surrogate_passages(text: str, count: int, random: Random) -> Iterator[tuple
         prose += _FALLBACK_WORDS
     plain = [word.lower() for word in prose if len(word) > 2 and word.isascii() and word.isalpha()] or _FALLBACK_WORDS
     fillers = _FILLERS | {"word": plain, "Word": [word.capitalize() for word in plain]}
+    fillers["WORD"] = [word.upper() for word in plain]
 
     def fill(form: str) -> str:
         return _PLACEHOLDER.sub(lambda at: random.choice(fillers[at[1]] if at[1] else _ALPHABETS[at[0]]), form)
@@ -168,5 +186,10 @@ def _choose_form(random: Random) -> tuple[str | None, str, str]:
         return None, "", random.choice(_LOOK_ALIKES if chance < 0.32 else _HEADINGS)
     if chance < 0.48:
         return "person", *random.choice(_PLAIN_NAMES)
+    if chance < 0.53:
+        return None, "", random.choice(_HARMLESS_WORDS)
+    if chance < 0.62:
+        kind, cues, forms = random.choice(_WORD_FORMS)
+        return kind, random.choice(cues), random.choice(forms)
     kind = random.choice(list(_FORMS))
     return kind, *map(random.choice, _FORMS[kind])

@@ -1,15 +1,18 @@
 """Ready-made jobs that apply each corpus operator to the tables of a data folder.
 
 They read ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``embeddings`` (vec_id, embedding). Jobs that learn leave out one fold of the documents and mark it ``held_out``,
-so that their result shows how well they do on unseen text. Long outputs are reported as SHA-256 digests.
+and ``embeddings`` (vec_id, embedding, label). Jobs that learn leave out one fold of the documents and mark it
+``held_out``, so that their result shows how well they do on unseen text. Long outputs are reported as SHA-256 digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlabel.llm.alignment.corpus import align_tokens, count_pairs, score_links
+from fundlabel.llm.alignment.spans import TokenizerPair
 from fundlabel.llm.block_search import BlockIndex, quantize
 from fundlabel.llm.decontamination import find_overlap
+from fundlabel.llm.embedding_dedup import near_duplicate_vectors
 from fundlabel.llm.language import LanguageModel
 from fundlabel.llm.pieces import PieceModel
 from fundlabel.llm.pii.detector import PiiModel
@@ -19,8 +22,8 @@ from fundlabel.llm.suffix_scoring import score_texts
 from fundlabel.llm.suffix_tree import SuffixTreeModel
 from fundlabel.llm.token_counts import count_by_boundary
 from fundlabel.llm.toxicity import ToxicityModel
-from fundlabel.runtime import materialize, spread
-from fundlabel.sources.tables import table_path
+from fundlabel.runtime import materialize, new_work_folder, spread
+from fundlabel.sources.tables import store_table, table_path
 
 MIN_TOXICITY = 0.5
 MIN_QUALITY = 0.7
@@ -140,6 +143,25 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return finds.withColumnRenamed("candidate_id", "vec_id")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label, at a cosine of 0.93 or more, and the one of its group to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
+    tokenizers, sizes = TokenizerPair.load(a_path, b_path), ["n_a", "n_b", "n_groups", "n_links"]
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    aligned = align_tokens(docs, tokenizers, [*sizes, "groups", "pairs", "pair_links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    summaries = aligned.select("doc_id", *sizes, digest, "pairs", "pair_links")
+    stored = store_table(summaries, new_work_folder(spark, "alignment"))
+    scored = score_links(stored, count_pairs(stored, tokenizers))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def _size(values: str | Column) -> Column:
     return F.size(values).cast("long")
 

@@ -1,6 +1,7 @@
 """The mean word vector of a list of tokens."""
 
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlabel.functions.matrices import from_matrix, list_owners, sum_runs, to_matrix
@@ -17,6 +18,7 @@ from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import materialize
 
 DIMENSIONS = 100
+DEFAULT_METHOD = "cooccurrence"
 # 128 MB of 32-bit floats: about 330,000 tokens of 100 dimensions.
 BROADCAST_VALUES = 2**25
 
@@ -37,14 +39,27 @@ class WordVectors:
 
     The table is counted before use. A small one is broadcast, and embedding then needs no shuffle. A large one
     is joined to the distinct token lists instead, with crowded tokens and lists salted. Either way the input is
-    read once.
+    read once. ``method`` names the way to learn such vectors anew.
     """
 
-    def __init__(self, table: DataFrame, dimensions: int = DIMENSIONS, broadcast_values: int = BROADCAST_VALUES):
+    def __init__(
+        self,
+        table: DataFrame,
+        dimensions: int = DIMENSIONS,
+        broadcast_values: int = BROADCAST_VALUES,
+        method: str = DEFAULT_METHOD,
+    ):
         self.table = table.select("token", "vector")
-        self.dimensions = dimensions
+        self.dimensions, self.method = dimensions, method
         self._broadcast_values = broadcast_values
 
+    def save(self, path: str) -> None:
+        self.table.withColumn("vector", F.col("vector").cast("array<float>")).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, dimensions: int, method: str = DEFAULT_METHOD) -> Self:
+        return cls(spark.read.schema("token string, vector array<float>").parquet(path), dimensions, method=method)
+
     @cached_property
     def vocabulary_size(self) -> int:
         return self.table.count()

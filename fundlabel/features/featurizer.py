@@ -1,13 +1,19 @@
-"""The feature definitions of a model, applied alike in training and in scoring."""
+"""The feature definitions of a model, applied alike in training and in scoring.
+
+``FEATURES`` is a struct of ``dense``, an array of doubles, and ``active``, the ascending positions of the indicators
+that are 1. It stands for the dense values followed by all indicators, but takes no more room as these grow.
+"""
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import EMBEDDING, KNOWN_TOKENS, TOKENS, WordVectors
 from fundlabel.features.indicators import Indicators
 from fundlabel.functions.text import word_tokens
+from fundlabel.functions.vectors import nonzero_positions
 from fundlabel.schema import TEXT, require_columns
 
 FEATURES = "_features"
@@ -23,21 +29,62 @@ class Featurizer:
     text: str = TEXT
 
     @property
-    def width(self) -> int:
-        return self.word_vectors.dimensions + len(self.indicators.names)
+    def dimensions(self) -> int:
+        return self.word_vectors.dimensions
+
+    @property
+    def n_indicators(self) -> int:
+        return len(self.indicators.names)
+
+    @property
+    def inputs(self) -> list[str]:
+        """The prepared columns that decide a row's features."""
+        return [TOKENS, *self.indicators.attributes]
 
-    def tokenize(self, records: DataFrame) -> DataFrame:
+    def prepare(self, records: DataFrame) -> DataFrame:
         """Check that the records have every column that features are made of, and add their ``TOKENS``."""
         require_columns(records, [self.text, *self.indicators.attributes])
         return records.withColumn(TOKENS, word_tokens(self.text))
 
-    def with_features(self, tokenized: DataFrame) -> DataFrame:
-        """Add ``FEATURES``, an array of doubles."""
-        features = F.concat(EMBEDDING, self.indicators.values()) if self.indicators.attributes else F.col(EMBEDDING)
-        return self.word_vectors.embed(tokenized).withColumn(FEATURES, features).drop(KNOWN_TOKENS, EMBEDDING)
+    def with_features(self, prepared: DataFrame) -> DataFrame:
+        features = _features(F.col(EMBEDDING), self.indicators.positions())
+        return self.word_vectors.embed(prepared).withColumn(FEATURES, features).drop(KNOWN_TOKENS, EMBEDDING)
 
-    def with_feature_key(self, tokenized: DataFrame) -> DataFrame:
+    def with_feature_key(self, prepared: DataFrame) -> DataFrame:
         """Reduce ``TOKENS`` to the known ones and add a short ``FEATURE_KEY``; equal keys mean equal features."""
-        key = F.unhex(F.sha2(F.to_json(F.struct(TOKENS, *self.indicators.attributes)), 256))
-        known = self.word_vectors.embed(tokenized).drop(TOKENS, EMBEDDING).withColumnRenamed(KNOWN_TOKENS, TOKENS)
-        return known.withColumn(FEATURE_KEY, key)
+        known = self.word_vectors.embed(prepared).drop(TOKENS, EMBEDDING).withColumnRenamed(KNOWN_TOKENS, TOKENS)
+        return known.withColumn(FEATURE_KEY, _key(self.inputs))
+
+
+@dataclass(frozen=True)
+class VectorFeaturizer:
+    """Features that earlier model stages have made: a column of MLlib vectors, and perhaps one of indicators."""
+
+    vectors: str
+    dimensions: int
+    indicator_vectors: str | None = None
+    n_indicators: int = 0
+
+    inputs = (FEATURES,)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        require_columns(records, filter(None, [self.vectors, self.indicator_vectors]))
+        active = nonzero_positions(self.indicator_vectors) if self.indicator_vectors else F.array().cast("array<int>")
+        return records.withColumn(FEATURES, _features(vector_to_array(F.col(self.vectors)), active))
+
+    def with_features(self, prepared: DataFrame) -> DataFrame:
+        return prepared
+
+    def with_feature_key(self, prepared: DataFrame) -> DataFrame:
+        return prepared.withColumn(FEATURE_KEY, _key(self.inputs))
+
+
+FeatureSource = Featurizer | VectorFeaturizer
+
+
+def _features(dense: Column, active: Column) -> Column:
+    return F.struct(dense.alias("dense"), active.alias("active"))
+
+
+def _key(inputs: list[str]) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*inputs)), 256))

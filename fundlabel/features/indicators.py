@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.functions.vectors import text_array
+from fundlabel.functions.vectors import position_in, text_array
 
 MAX_CATEGORIES = 20_000
 
@@ -22,7 +23,7 @@ class Indicators:
     def fit(cls, records: DataFrame, attributes: Sequence[str], max_categories: int = MAX_CATEGORIES) -> Self:
         """Take every distinct non-null value as a category, empty and unlisted ones included.
 
-        Each category widens every row's features, so more than ``max_categories`` raise an error. None is dropped.
+        Each category enlarges the model, so more than ``max_categories`` raise an error. None is dropped.
         """
         if not attributes:
             return cls()
@@ -41,8 +42,14 @@ class Indicators:
         """The name of each indicator, like ``maturity_01``."""
         return [f"{attribute}_{value}" for attribute, values in self.categories.items() for value in values]
 
+    def positions(self) -> Column:
+        """The ascending positions of a row's indicators that are 1: at most one for each attribute."""
+        firsts = accumulate(map(len, self.categories.values()), initial=0)
+        own = (position_in(values, F.col(name)) + next(firsts) for name, values in self.categories.items())
+        return F.array_compact(F.array(*own).cast("array<int>"))
+
     def values(self) -> Column:
-        """A row's indicators as an array of 0 and 1."""
+        """A row's indicators written out as an array of 0 and 1, for export. Models use ``positions``."""
 
         def flags(attribute: str) -> Column:
             categories = text_array(self.categories[attribute])
@@ -52,8 +59,4 @@ class Indicators:
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1."""
-        names = (
-            F.when(F.array_contains(text_array(values), F.col(name)), F.concat(F.lit(f"{name}_"), name))
-            for name, values in self.categories.items()
-        )
-        return F.array_compact(F.array(*names))
+        return F.transform(self.positions(), lambda position: F.get(text_array(self.names), position))

@@ -17,6 +17,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def padded_positions(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per list of positions, filled up with -1."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    matrix = np.full((len(lists), lengths.max(initial=0)), -1, np.int32)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
+    return matrix
+
+
+def count_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For padded positions along the last axis, how many are on one side only. The other axes broadcast."""
+    counts = (left >= 0).sum(axis=-1, dtype=np.int16) + (right >= 0).sum(axis=-1, dtype=np.int16)
+    for own in np.moveaxis(left, -1, 0):
+        for other in np.moveaxis(right, -1, 0):
+            counts -= np.int16(2) * ((own == other) & (own >= 0))
+    return counts
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, by one matrix product."""
     distances = (-2 * left) @ right.T

@@ -3,8 +3,13 @@
 import json
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SPARSE, DENSE = 0, 1
+"""How MLlib marks the two layouts of a stored vector."""
 
 
 def text_array(values: Sequence[str]) -> Column:
@@ -22,6 +27,29 @@ def top_index(scores: Column | str) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
+def indicator_vector(positions: Column, size: int) -> Column:
+    """A sparse MLlib vector with ones at these ascending positions. JSON is Spark's only way to make one in SQL."""
+    ones = F.array_repeat(F.lit(1.0), F.size(positions))
+    fields = {"type": F.lit(SPARSE), "size": F.lit(size), "indices": positions, "values": ones}
+    written = F.to_json(F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def nonzero_positions(vector: Column | str) -> Column:
+    """Where an MLlib vector, sparse or dense, is not zero."""
+    stored = F.unwrap_udt(vector)
+
+    def position(value: Column, place: Column) -> Column:
+        return F.when(value != 0, F.coalesce(F.get(stored["indices"], place), place))
+
+    return F.array_compact(F.transform(stored["values"], position))
+
+
+def vector_size(vector: Column | str) -> Column:
+    stored = F.unwrap_udt(vector)
+    return F.coalesce(stored["size"], F.size(stored["values"]))
+
+
 def vector_columns(vector: str, dimensions: int) -> list[Column]:
     """One column per element of an array column, named ``<vector>_0``, ``<vector>_1`` and so on."""
     return [F.expr(f"`{vector}`[{i}] AS `{vector}_{i}`") for i in range(dimensions)]

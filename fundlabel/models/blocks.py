@@ -4,33 +4,51 @@ This is the one place that uses RDDs. A fit makes up to a hundred passes, and a
 neither query planning nor conversion of rows. Blocks derive from a checkpoint, so Spark rebuilds lost ones.
 """
 
+import io
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from fundlabel.runtime import shared_folder
 
 # No process adds up the partial sums of more tasks than this.
 _FAN_IN = 32
+# After so many updates the blocks are checkpointed, so that a lost one is never rebuilt from far back.
+UPDATES_PER_CHECKPOINT = 5
 
 Sums = dict[Hashable, np.ndarray]
 
 
 class CachedBlocks:
-    """One block, made by ``pack``, per Arrow batch of examples. Use it in ``with``, which frees the cache."""
+    """Dictionaries of arrays, spread over executors. Use it in ``with``, which frees the cache."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self.spark, self._blocks = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._superseded, self._n_updates = [], 0
+
+    @classmethod
+    def of(cls, examples: DataFrame, pack: Callable[[pa.RecordBatch], dict], whole_partitions: bool = False) -> Self:
+        """One block per Arrow batch of examples, or per partition if the caller has bounded these."""
 
-    def __init__(self, examples: DataFrame, pack: Callable[[pa.RecordBatch], dict]):
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            batches = filter(len, batches)
+            if whole_partitions and (held := list(batches)):
+                batches = [pa.concat_batches(held)]
+            for batch in batches:
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
-        blocks = examples.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._superseded = []
+        rows = examples.mapInArrow(packed, "block binary").rdd
+        return cls(examples.sparkSession, rows.map(lambda row: pickle.loads(row.block)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(spark, _read_blocks(spark, path))
 
     def __enter__(self) -> Self:
         return self
@@ -40,16 +58,53 @@ class CachedBlocks:
         self._release_superseded()
 
     def sum(self, statistics: Callable[[dict], Sums]) -> Sums:
-        """One pass: the sums over all blocks of their named statistics."""
+        """One pass: the sums over all blocks of their named statistics, added in double precision."""
+        return self.reduce(statistics, _add)
+
+    def reduce[T](self, statistics: Callable[[dict], T], merge: Callable[[T, T], T]) -> T:
         depth = max(math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)), 1)
-        sums = self._blocks.map(statistics).treeReduce(_add, depth)
+        merged = self._blocks.map(statistics).treeReduce(merge, depth)
         self._release_superseded()
-        return sums
+        return merged
+
+    def regroup[Group, Part, T](
+        self,
+        deal: Callable[[dict, Sequence[Group]], Iterable[tuple[int, Part]]],
+        finish: Callable[[Group, list[Part]], T],
+        groups: Sequence[Group],
+        n_tasks: int,
+    ) -> list[tuple[int, T]]:
+        """One pass with a shuffle: blocks ``deal`` parts to groups by number, and each group gives a small result."""
+        parts = self._blocks.flatMap(lambda block: deal(block, groups)).groupByKey(n_tasks, int)
+        return parts.map(lambda group: (group[0], finish(groups[group[0]], list(group[1])))).collect()
 
     def update(self, change: Callable[[dict], dict]) -> None:
         """Replace every block by a changed one. The next pass does the work and caches the result."""
+        self._replace(self._blocks.map(change))
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self.spark)
+            self._blocks.checkpoint()
+
+    def save(self, path: str) -> None:
+        """Write blocks of plain arrays to a new folder, and carry on from there."""
+        rows = self._blocks.map(lambda block: (_to_bytes(block),))
+        self.spark.createDataFrame(rows, "block binary").write.parquet(path)
+        self._replace(_read_blocks(self.spark, path))
+        self._n_updates = 0
+
+    def to_table(self, unpack: Callable[[dict], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that the blocks give. Compute them before the cache is freed."""
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pickle.loads(own.as_py()) for batch in batches for own in batch["rows"])
+
+        packed = self._blocks.map(lambda block: (pickle.dumps(unpack(block)),))
+        return self.spark.createDataFrame(packed, "rows binary").mapInArrow(rows, schema)
+
+    def _replace(self, blocks: RDD) -> None:
         self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _release_superseded(self) -> None:
         while self._superseded:
@@ -57,4 +112,14 @@ class CachedBlocks:
 
 
 def _add(left: Sums, right: Sums) -> Sums:
-    return {name: value + right[name] for name, value in left.items()}
+    return {name: np.add(value, right[name], dtype=float) for name, value in left.items()}
+
+
+def _to_bytes(block: dict) -> bytes:
+    content = io.BytesIO()
+    np.savez(content, **block)
+    return content.getvalue()
+
+
+def _read_blocks(spark: SparkSession, path: str) -> RDD:
+    return spark.read.schema("block binary").parquet(path).rdd.map(lambda row: dict(np.load(io.BytesIO(row.block))))

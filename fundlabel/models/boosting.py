@@ -4,15 +4,19 @@ MLlib boosts two classes only. One model per class would need classes x rounds x
 some 50,000 for a hundred labels. Three choices bring that down to rounds + depth passes for all targets:
 
 * A round adds one tree whose leaves hold a Newton step for every class under the softmax loss.
-* Splits are searched on a few random projections of the class gradients (Iosipoi and Vakhrushev, 2022), so
-  histograms do not grow with the number of classes. Leaf values use the full gradients.
+* By default, splits are searched on a few random projections of the class gradients (Iosipoi and Vakhrushev,
+  2022), so histograms do not grow with the number of classes. Leaf values always use the full gradients.
 * Trees are staggered: each pass starts a new tree, deepens the growing ones by a level and finishes the
   oldest. A tree's upper splits thus see slightly older gradients; its leaf values always see current ones.
+
+A fit that keeps its progress stores what each pass decided, and now and then the blocks with their margins. A restart
+replays these decisions, which takes no pass, and reads the same blocks. It thus goes on exactly as the first attempt
+would have, also on a cluster of another size.
 """
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -21,12 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlabel.features.featurizer import FEATURES
-from fundlabel.functions.matrices import to_matrix
-from fundlabel.models.binned_trees import Tree, add_trees, best_splits, bin_edges, histograms, to_bins
+from fundlabel.features.rows import FeatureRows
+from fundlabel.models.binned_trees import Bins, Tree, add_trees, best_cuts, bin_edges, split_statistics, to_bins
 from fundlabel.models.blocks import CachedBlocks, Sums
 from fundlabel.models.classifier import ArrayClassifier, Parameters, softmax
+from fundlabel.models.progress import FitProgress
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.runtime import local_table
+from fundlabel.storage.versions import new_part_name
 
 L2_PENALTY = 1.0
 # A rare class has almost no curvature, so its unbounded Newton step would overshoot.
@@ -42,6 +48,8 @@ class LearningCurve:
 
     train_losses: list[float] = field(default_factory=list)
     validation_losses: list[float | None] = field(default_factory=list)
+    attempts: list[int] = field(default_factory=list)
+    """Which start of the fit, from 1, completed each round."""
 
     @property
     def best_round(self) -> int:
@@ -67,8 +75,9 @@ class BoostedTrees(ArrayClassifier):
         patience: int = 10,
         seed: int = 42,
         feature_share: float = 1.0,
-        projections: int = 2,
+        projections: int | None = 2,
         edge_examples: int = 4_000,
+        progress: FitProgress | None = None,
     ) -> Self:
         """Boost trees of one ``depth``, or one depth per target, for at most so many ``rounds``.
 
@@ -76,49 +85,49 @@ class BoostedTrees(ArrayClassifier):
         rounds without a new lowest validation loss, and is delivered as of its best round.
 
         All examples are trained on. Each level of a tree searches a random ``feature_share`` of the features,
-        by default all, on so many ``projections`` of the class gradients. The thresholds that it may choose are
-        quantiles of about ``edge_examples`` distinct examples, so that much-repeated records do not use them up.
+        by default all, on so many ``projections`` of the class gradients, or with None on the gradients themselves.
+        The thresholds that it may choose are quantiles of about ``edge_examples`` distinct examples, so that
+        much-repeated records do not use them up.
+
+        With ``progress``, every round is stored and none that is stored is fitted again. Progress of other data or
+        settings raises ``OtherFitError``.
         """
-        depths = depth if isinstance(depth, Mapping) else dict.fromkeys(training.targets, depth)
-        if min(*depths.values(), rounds, patience, rate, feature_share, projections, edge_examples) <= 0:
+        depths = {target: depth[target] if isinstance(depth, Mapping) else depth for target in training.targets}
+        positives = [*depths.values(), rounds, patience, rate, feature_share, projections, edge_examples]
+        if any(value is not None and value <= 0 for value in positives):
             raise ValueError("All settings of boosting but the seed must be positive.")
-        edges = bin_edges(training.typical_features(edge_examples, seed))
-        n_classes = {target: len(training.labels[target]) for target in training.targets}
-
-        with CachedBlocks(training.examples, partial(_pack, edges=edges, targets=training.targets)) as blocks:
-            class_weights = blocks.sum(partial(_class_weights, n_classes=n_classes))
-            breadth = _Breadth(len(edges), math.ceil(feature_share * len(edges)), projections)
-            boosters = {
-                target: _Booster(weights, breadth, depths[target], rate, rounds, patience, seed)
-                for target, weights in class_weights.items()
-            }
-            _boost(blocks, boosters)
-
-        parameters = {target: booster.parameters(edges) for target, booster in boosters.items()}
-        return cls(parameters, {target: booster.curve for target, booster in boosters.items()})
+        settings = _Settings(depths, rate, rounds, patience, seed, feature_share, projections, edge_examples)
+        fit = _Fit(training, settings, progress)
+        fit.run()
+        parameters = {target: booster.parameters(fit.edges) for target, booster in fit.boosters.items()}
+        return cls(parameters, {target: booster.curve for target, booster in fit.boosters.items()})
 
     def learning_curves(self, spark: SparkSession) -> DataFrame:
         """The losses of every target and round, with the delivered round marked ``is_best``."""
         rows = (
-            (target, round_no, *losses, round_no == curve.best_round)
+            (target, round_no, *facts, round_no == curve.best_round)
             for target, curve in self.curves.items()
-            for round_no, losses in enumerate(zip(curve.train_losses, curve.validation_losses), start=1)
+            for round_no, facts in enumerate(zip(curve.attempts, curve.train_losses, curve.validation_losses), start=1)
         )
-        schema = "target_name string, round_no int, train_loss double, validation_loss double, is_best boolean"
-        return local_table(spark, rows, schema)
+        losses = "train_loss double, validation_loss double, is_best boolean"
+        return local_table(spark, rows, f"target_name string, round_no int, attempt_no int, {losses}")
 
     @staticmethod
-    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
+    def margins(parameters: Parameters, features: FeatureRows) -> np.ndarray:
         trees = map(Tree, parameters["features"], parameters["cuts"], parameters["leaves"])
         return add_trees(parameters["prior"], trees, to_bins(features, parameters["edges"]))
 
 
-class _Breadth(NamedTuple):
-    """How many features there are, and how many of them and how many projections one search tries."""
-
-    n_features: int
-    n_tried: int
-    n_projections: int
+@dataclass(frozen=True)
+class _Settings:
+    depth: dict[str, int]
+    rate: float
+    rounds: int
+    patience: int
+    seed: int
+    feature_share: float
+    projections: int | None
+    edge_examples: int
 
 
 class _Search(NamedTuple):
@@ -141,12 +150,10 @@ class _Request(NamedTuple):
 class _Booster:
     """The trees of one target while they are fitted. ``request`` always describes the next pass."""
 
-    def __init__(
-        self, weights: np.ndarray, breadth: _Breadth, depth: int, rate: float, rounds: int, patience: int, seed: int
-    ):
-        self._breadth, self._depth = breadth, depth
-        self._rate, self._rounds, self._patience = rate, rounds, patience
-        self._random = np.random.default_rng(seed)
+    def __init__(self, weights: np.ndarray, dimensions: int, n_indicators: int, depth: int, settings: _Settings):
+        self._dimensions, self._n_features = dimensions, dimensions + n_indicators
+        self.depth, self._settings = depth, settings
+        self._random = np.random.default_rng(settings.seed)
         self._prior = np.log(weights.clip(min=0.5) / max(weights.sum(), 1)).astype(np.float32)
         self._trees: list[Tree] = []
         self.curve = LearningCurve()
@@ -155,24 +162,35 @@ class _Booster:
     @property
     def is_done(self) -> bool:
         n_rounds = len(self.curve.train_losses)
-        return n_rounds == self._rounds or n_rounds - self.curve.best_round >= self._patience
+        return n_rounds == self._settings.rounds or n_rounds - self.curve.best_round >= self._settings.patience
 
-    def advance(self, sums: Sums) -> None:
-        """Take in a pass: note the loss of the finished trees, finish the full one and deepen the others."""
+    def decide(self, sums: Sums) -> Parameters:
+        """What a pass has shown: the loss so far, the leaves of the full tree, and the next splits of the others."""
+        decision = {"loss": sums["loss"], "weight": sums["weight"]}
+        if self.request.full is not None:
+            gradients, curvatures = sums["leaves"]
+            steps = np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
+            decision["leaves"] = (self._settings.rate * steps).astype(np.float32)
+        for i, (_, tried, _) in enumerate(self.request.searches):
+            per_kind = (best_cuts(sums[kind, i], L2_PENALTY) for kind in ("dense", "indicators"))
+            as_tried = (tried >= self._dimensions).argsort(kind="stable").argsort()
+            gains, cuts = (np.hstack(both)[:, as_tried] for both in zip(*per_kind))
+            choices = gains.argmax(axis=1)
+            decision[f"splits_{i}"] = np.stack([tried[choices], cuts[np.arange(len(cuts)), choices]])
+        return decision
+
+    def advance(self, decision: Parameters, attempt: int) -> None:
         _, uncached, searches, full = self.request
         if self._trees:
-            train, validation = (float(loss / n) if n else None for loss, n in zip(sums["loss"], sums["weight"]))
+            totals = zip(decision["loss"], decision["weight"])
+            train, validation = (float(loss / n) if n else None for loss, n in totals)
             self.curve.train_losses.append(train)
             self.curve.validation_losses.append(validation)
+            self.curve.attempts.append(attempt)
         if full is not None:
-            gradients, curvatures = sums["leaves"]
-            steps = np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-            self._trees.append(full._replace(leaves=(self._rate * steps).astype(np.float32)))
+            self._trees.append(full._replace(leaves=decision["leaves"]))
             uncached = [*uncached, self._trees[-1]]
-        growing = []
-        for i, search in enumerate(searches):
-            choices, cuts = best_splits(sums[i], L2_PENALTY)
-            growing.append(search.tree.deepened(search.tried[choices], cuts))
+        growing = [search.tree.deepened(*decision[f"splits_{i}"]) for i, search in enumerate(searches)]
         self.request = self._plan_pass(uncached, growing)
 
     def mark_cached(self) -> None:
@@ -183,64 +201,138 @@ class _Booster:
         return {"prior": self._prior, "edges": edges, "features": features, "cuts": cuts, "leaves": leaves}
 
     def _plan_pass(self, uncached: list[Tree], growing: list[Tree]) -> _Request:
-        if len(self._trees) + len(growing) < self._rounds:
+        if len(self._trees) + len(growing) < self._settings.rounds:
             growing.append(Tree())
-        full = growing.pop(0) if growing and growing[0].width == 2**self._depth else None
+        full = growing.pop(0) if growing and growing[0].width == 2**self.depth else None
         return _Request(self._prior, uncached, [self._plan_search(tree) for tree in growing], full)
 
     def _plan_search(self, tree: Tree) -> _Search:
-        n_features, n_tried, n_projections = self._breadth
-        tried = self._random.permutation(n_features)[:n_tried]
-        return _Search(tree, tried, self._random.standard_normal((n_projections, len(self._prior)), np.float32))
-
-
-def _boost(blocks: CachedBlocks, boosters: dict[str, _Booster]) -> None:
-    """Make passes over the examples until every target is done."""
-    n_passes = 0
-    while active := {target: booster for target, booster in boosters.items() if not booster.is_done}:
-        n_passes += 1
-        if n_passes % PASSES_PER_CACHE_UPDATE == 0:
-            blocks.update(partial(_with_cached_margins, requests=_requests(active)))
-            for booster in active.values():
+        n_classes, n_projections = len(self._prior), self._settings.projections
+        tried = self._random.permutation(self._n_features)[: math.ceil(self._settings.feature_share * self._n_features)]
+        if n_projections is None:
+            return _Search(tree, tried, np.eye(n_classes, dtype=np.float32))
+        return _Search(tree, tried, self._random.standard_normal((n_projections, n_classes), np.float32))
+
+
+class _Fit:
+    """The passes of all targets. The state changes only through *entries*, so that stored ones can be replayed.
+
+    The first entry has the bin edges and the class weights. Each later one has the decisions of a pass, or says that
+    the blocks' margins now include all finished trees. ``blocks`` names the part where these are stored.
+    """
+
+    def __init__(self, training: TrainingSet, settings: _Settings, progress: FitProgress | None):
+        self._training, self._settings, self._progress = training, settings, progress
+        self.boosters: dict[str, _Booster] = {}
+        self.edges = self._blocks_part = None
+        self._n_passes = self._attempt = 0
+        for entry in progress.resume({"data": training.fingerprint(), **asdict(settings)}) if progress else ():
+            self._attempt = int(entry["attempt"])
+            self._apply(entry)
+        self._attempt += 1
+
+    def run(self) -> None:
+        """Make passes over the examples until every target is done."""
+        with self._open_blocks() as blocks:
+            if not self.boosters:
+                n_classes = {target: len(self._training.labels[target]) for target in self._training.targets}
+                self._record({"edges": self.edges, **blocks.sum(partial(_class_weights, n_classes=n_classes))}, blocks)
+            while requests := {target: booster.request for target, booster in self._due().items()}:
+                if max(len(request.uncached) for request in requests.values()) >= PASSES_PER_CACHE_UPDATE:
+                    blocks.update(partial(_with_cached_margins, requests=requests))
+                    self._record({}, blocks)
+                else:
+                    self._make_pass(blocks, requests)
+
+    def _open_blocks(self) -> CachedBlocks:
+        training = self._training
+        if self._blocks_part:
+            return CachedBlocks.load(training.records.sparkSession, self._progress.table_path(self._blocks_part))
+        self.edges = bin_edges(training.typical_features(self._settings.edge_examples, self._settings.seed))
+        return CachedBlocks.of(training.examples, partial(_pack, edges=self.edges, targets=training.targets))
+
+    def _due(self) -> dict[str, _Booster]:
+        """The targets of the next pass. Those with shallower trees start later, so all complete a round together."""
+        deepest = max(self._settings.depth.values())
+        return {
+            target: booster
+            for target, booster in self.boosters.items()
+            if not booster.is_done and self._n_passes >= deepest - booster.depth
+        }
+
+    def _make_pass(self, blocks: CachedBlocks, requests: dict[str, _Request]) -> None:
+        n_indicators = self._training.featurizer.n_indicators
+        sums, entry = blocks.sum(partial(_pass_statistics, requests=requests, n_indicators=n_indicators)), {}
+        for target in requests:
+            own = {name: value for (owner, name), value in sums.items() if owner == target}
+            entry |= {f"{target}/{name}": value for name, value in self.boosters[target].decide(own).items()}
+        self._record(entry)
+        if self._progress and (round_no := max(len(self.boosters[target].curve.attempts) for target in requests)):
+            self._progress.after_round(round_no)
+
+    def _record(self, entry: dict, blocks: CachedBlocks | None = None) -> None:
+        if blocks:
+            entry["blocks"] = new_part_name()
+        if self._progress:
+            if blocks:
+                blocks.save(self._progress.table_path(entry["blocks"]))
+            self._progress.add({**entry, "attempt": self._attempt})
+        self._apply(entry)
+
+    def _apply(self, entry: dict) -> None:
+        if "edges" in entry:
+            self.edges, source = entry["edges"], self._training.featurizer
+            for target, depth in self._settings.depth.items():
+                weights = entry[f"{target}/class_weights"]
+                self.boosters[target] = _Booster(weights, source.dimensions, source.n_indicators, depth, self._settings)
+        if "blocks" in entry:
+            self._blocks_part = str(entry["blocks"])
+            for booster in self.boosters.values():
                 booster.mark_cached()
-        sums = blocks.sum(partial(_pass_statistics, requests=_requests(active)))
-        for target, booster in active.items():
-            booster.advance({name: value for (owner, name), value in sums.items() if owner == target})
-
-
-def _requests(boosters: dict[str, _Booster]) -> dict[str, _Request]:
-    return {target: booster.request for target, booster in boosters.items()}
+            return
+        named = {name.rpartition("/"): value for name, value in entry.items()}
+        for target, booster in self._due().items():
+            decision = {name: value for (owner, _, name), value in named.items() if owner == target}
+            booster.advance(decision, self._attempt)
+        self._n_passes += 1
 
 
 def _pack(batch: pa.RecordBatch, edges: np.ndarray, targets: list[str]) -> dict:
     """Bins and, per target, classes and two rows of weights: training and validation. No label means no weight."""
     total, held_back = batch["weight"].to_numpy(), batch["validation_weight"].to_numpy()
-    block = {"bins": to_bins(to_matrix(batch[FEATURES]), edges), "targets": {}, "margins": {}}
+    block = asdict(to_bins(FeatureRows.of(batch[FEATURES]), edges))
     for target in targets:
         classes = batch[index_column(target)].fill_null(-1).to_numpy()
-        block["targets"][target] = classes.clip(min=0), np.array([total - held_back, held_back]) * (classes >= 0)
+        block[f"{target}/classes"] = classes.clip(min=0)
+        block[f"{target}/weights"] = np.array([total - held_back, held_back]) * (classes >= 0)
     return block
 
 
 def _class_weights(block: dict, n_classes: dict[str, int]) -> Sums:
-    per_target = block["targets"].items()
-    return {target: np.bincount(classes, weights[0], n_classes[target]) for target, (classes, weights) in per_target}
+    return {
+        f"{target}/class_weights": np.bincount(block[f"{target}/classes"], block[f"{target}/weights"][0], size)
+        for target, size in n_classes.items()
+    }
+
+
+def _bins(block: dict) -> Bins:
+    return Bins(block["dense"], block["active"])
 
 
 def _margins(block: dict, target: str, request: _Request) -> np.ndarray:
-    return add_trees(block["margins"].get(target, request.prior), request.uncached, block["bins"])
+    return add_trees(block.get(f"{target}/margins", request.prior), request.uncached, _bins(block))
 
 
 def _with_cached_margins(block: dict, requests: dict[str, _Request]) -> dict:
-    return {**block, "margins": {target: _margins(block, target, request) for target, request in requests.items()}}
+    return block | {f"{target}/margins": _margins(block, target, request) for target, request in requests.items()}
 
 
-def _pass_statistics(block: dict, requests: dict[str, _Request]) -> Sums:
+def _pass_statistics(block: dict, requests: dict[str, _Request], n_indicators: int) -> Sums:
     """Per target: the losses so far, histograms for each search, and leaf sums for the full tree."""
-    bins, sums = block["bins"], {}
+    bins, sums = _bins(block), {}
     rows = np.arange(bins.shape[1])
     for target, request in requests.items():
-        classes, weights = block["targets"][target]
+        classes, weights = block[f"{target}/classes"], block[f"{target}/weights"]
         probabilities = softmax(_margins(block, target, request))
         sums[target, "loss"] = weights @ -np.log(probabilities[rows, classes].astype(float).clip(MIN_PROBABILITY))
         sums[target, "weight"] = weights.sum(axis=1)
@@ -253,13 +345,14 @@ def _pass_statistics(block: dict, requests: dict[str, _Request]) -> Sums:
         row_curvatures = curvatures.sum(axis=1)
         for i, (tree, tried, projection) in enumerate(request.searches):
             channels = np.vstack([projection @ gradients.T, row_curvatures], dtype=np.float64)
-            sums[target, i] = histograms(tree, bins, tried, channels)
+            both = split_statistics(tree, bins, tried, channels, n_indicators)
+            sums[target, ("dense", i)], sums[target, ("indicators", i)] = both
         if request.full is not None:
             sums[target, "leaves"] = _leaf_sums(request.full, bins, [gradients, curvatures])
     return sums
 
 
-def _leaf_sums(tree: Tree, bins: np.ndarray, matrices: list[np.ndarray]) -> np.ndarray:
+def _leaf_sums(tree: Tree, bins: Bins, matrices: list[np.ndarray]) -> np.ndarray:
     """For each matrix, the sums of its rows by leaf."""
     leaves = tree.descend(bins)
     groups = np.split(leaves.argsort(kind="stable"), np.bincount(leaves, minlength=tree.width).cumsum()[:-1])

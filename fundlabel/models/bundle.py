@@ -8,21 +8,19 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import WordVectors
+from fundlabel.features.embedding import DEFAULT_METHOD, WordVectors
 from fundlabel.features.featurizer import Featurizer
 from fundlabel.features.indicators import Indicators
-from fundlabel.functions.numbers import CONFIDENCE_DECIMALS, round_scaled
-from fundlabel.functions.vectors import text_array
 from fundlabel.models.boosting import BoostedTrees
-from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier
+from fundlabel.models.classifier import PROBABILITIES, Classifier
 from fundlabel.models.decision_tree import DecisionTree
 from fundlabel.models.logistic import Logistic
 from fundlabel.models.nearest_neighbours import NearestNeighbours
+from fundlabel.models.progress import FitProgress
 from fundlabel.models.svm import KernelSvm
 from fundlabel.models.training_set import TrainingSet
 from fundlabel.runtime import local_table
 from fundlabel.schema import prediction_columns
-from fundlabel.sources.tables import SCHEMAS
 from fundlabel.storage.filesystem import Folder
 
 FAMILIES: dict[str, type[Classifier]] = {
@@ -45,11 +43,19 @@ def require_family(family: str) -> type[Classifier]:
     return FAMILIES[family]
 
 
+def fit_classifier(training: TrainingSet, family: str, settings: dict) -> Classifier:
+    learner = require_family(family)
+    if not training.targets and learner is not NearestNeighbours:
+        raise ValueError("No record has a label to learn from.")
+    return learner.fit(training, **settings)
+
+
 @dataclass(frozen=True)
 class ModelBundle:
     """Label dictionaries, feature definitions and one fitted classifier per target, all of one family.
 
     ``settings`` are those that the fit was given, and ``label_sizes`` its training rows per target and label.
+    ``n_trained`` counts all its training rows, with or without labels.
     """
 
     family: str
@@ -57,6 +63,7 @@ class ModelBundle:
     label_sizes: dict[str, dict[str, int]]
     featurizer: Featurizer
     classifier: Classifier
+    n_trained: int | None = None
 
     @property
     def labels(self) -> dict[str, list[str]]:
@@ -77,17 +84,26 @@ class ModelBundle:
         return local_table(self.spark, rows, "target_name string, label string, label_index int, n_rows bigint")
 
     @classmethod
-    def fit(cls, training: TrainingSet | DataFrame, family: str = DEFAULT_FAMILY, **settings) -> Self:
+    def fit(
+        cls,
+        training: TrainingSet | DataFrame,
+        family: str = DEFAULT_FAMILY,
+        *,
+        progress: FitProgress | None = None,
+        **settings,
+    ) -> Self:
         """Fit on a prepared training set, or on labelled records with word vectors learned from them.
 
-        ``settings`` go to the family's own ``fit``.
+        ``settings`` go to the family's own ``fit``. Boosting can keep its ``progress``, learned word vectors
+        included; after a failure, the same call then carries on from there.
         """
         learner = require_family(family)
+        if progress and learner is not BoostedTrees:
+            raise ValueError("Only boosting can keep its progress.")
         if isinstance(training, DataFrame):
-            training = TrainingSet.build(training)
-        if not training.targets and learner is not NearestNeighbours:
-            raise ValueError("No record has a label to learn from.")
-        return cls(family, settings, training.label_sizes, training.featurizer, learner.fit(training, **settings))
+            training = _with_kept_vectors(training, progress) if progress else TrainingSet.build(training)
+        classifier = fit_classifier(training, family, settings | ({"progress": progress} if progress else {}))
+        return cls(family, settings, training.label_sizes, training.featurizer, classifier, training.n_records)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``<target>_pred`` and ``<target>_confidence`` to every row, replacing any earlier ones.
@@ -95,14 +111,7 @@ class ModelBundle:
         Confidences have three decimals and are null for a family that has none. A target that had no label in
         training gives nulls.
         """
-        records = records.drop(*prediction_columns(self.labels))
-        classified = self.classifier.classify(self.featurizer.tokenize(records), self.featurizer)
-        predictions, confidences = [], []
-        for target, labels in self.labels.items():
-            verdict = F.col(VERDICTS)[target] if labels else F.lit(None).cast("struct<index:int,confidence:double>")
-            predictions.append(F.get(text_array(labels), verdict["index"]).alias(f"{target}_pred"))
-            confidences.append(round_scaled(verdict["confidence"], CONFIDENCE_DECIMALS).alias(f"{target}_confidence"))
-        return classified.select(*(f"`{name}`" for name in records.columns), *predictions, *confidences)
+        return self.classifier.label(records, self.featurizer, self.labels)
 
     def class_scores(self, records: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
         """One row per record and target: the kept columns, ``target_name`` and unrounded ``probabilities``.
@@ -111,7 +120,7 @@ class ModelBundle:
         probabilities, and for a target that had no label in training.
         """
         n_classes = {target: len(labels) for target, labels in self.labels.items()}
-        weighed = self.classifier.weigh_classes(self.featurizer.tokenize(records), self.featurizer, n_classes)
+        weighed = self.classifier.weigh_classes(self.featurizer.prepare(records), self.featurizer, n_classes)
 
         def of_target(target: str) -> Column:
             values = F.col(PROBABILITIES)[target] if n_classes[target] else F.lit(None).cast("array<double>")
@@ -130,15 +139,16 @@ class ModelBundle:
     def save(self, path: str) -> None:
         """Write the bundle to a new folder, as Parquet, JSON and plain arrays."""
         word_vectors = self.featurizer.word_vectors
-        vectors = word_vectors.table.withColumn("vector", F.col("vector").cast("array<float>"))
-        vectors.write.parquet(f"{path}/word_vectors")
+        word_vectors.save(f"{path}/word_vectors")
         self.classifier.save(Folder(self.spark, f"{path}/classifier"))
         manifest = {
             "family": self.family,
             "settings": self.settings,
             "label_sizes": self.label_sizes,
+            "n_trained": self.n_trained,
             "text": self.featurizer.text,
             "dimensions": word_vectors.dimensions,
+            "vector_method": word_vectors.method,
             "categories": self.featurizer.indicators.categories,
         }
         Folder(self.spark, path).create(MANIFEST, json.dumps(manifest).encode())
@@ -149,9 +159,14 @@ class ModelBundle:
         if not folder.exists(MANIFEST):
             raise FileNotFoundError(f"No complete model bundle in {path}.")
         manifest = json.loads(folder.read(MANIFEST))
-        vectors = spark.read.schema(SCHEMAS["word_vectors"]).parquet(f"{path}/word_vectors")
-        featurizer = Featurizer(
-            WordVectors(vectors, manifest["dimensions"]), Indicators(manifest["categories"]), manifest["text"]
-        )
+        method = manifest.get("vector_method", DEFAULT_METHOD)
+        vectors = WordVectors.load(spark, f"{path}/word_vectors", manifest["dimensions"], method)
+        featurizer = Featurizer(vectors, Indicators(manifest["categories"]), manifest["text"])
         classifier = require_family(manifest["family"]).load(Folder(spark, f"{path}/classifier"))
-        return cls(manifest["family"], manifest["settings"], manifest["label_sizes"], featurizer, classifier)
+        described = (manifest[name] for name in ("family", "settings", "label_sizes"))
+        return cls(*described, featurizer, classifier, manifest.get("n_trained"))
+
+
+def _with_kept_vectors(records: DataFrame, progress: FitProgress) -> TrainingSet:
+    vectors = progress.kept_table("word_vectors", lambda: TrainingSet.build(records).featurizer.word_vectors.table)
+    return TrainingSet.build(records, word_vectors=WordVectors(vectors))

@@ -7,14 +7,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.featurizer import FEATURES, Featurizer
-from fundlabel.functions.matrices import from_matrix, to_matrix
-from fundlabel.models.training_set import TrainingSet, index_column
-from fundlabel.runtime import in_parallel
+from fundlabel.features.featurizer import FEATURES, FeatureSource
+from fundlabel.features.rows import FeatureRows
+from fundlabel.functions.matrices import from_matrix
+from fundlabel.functions.numbers import CONFIDENCE_DECIMALS, round_scaled
+from fundlabel.functions.vectors import text_array
+from fundlabel.models.training_set import TrainingSet
+from fundlabel.schema import prediction_columns
 from fundlabel.storage.filesystem import Folder
 
 # A struct with one field per fitted target, each a struct of ``index`` (the class) and ``confidence``.
@@ -34,11 +36,11 @@ class Classifier(ABC):
         """Fit every target on the rows that have its label. Families add their own settings as keywords."""
 
     @abstractmethod
-    def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
+    def classify(self, prepared: DataFrame, featurizer: FeatureSource) -> DataFrame:
         """The same rows with their ``VERDICTS``."""
 
     @abstractmethod
-    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+    def weigh_classes(self, prepared: DataFrame, featurizer: FeatureSource, n_classes: Mapping[str, int]) -> DataFrame:
         """The same rows with their ``PROBABILITIES``, of which the first largest is the verdict."""
 
     @abstractmethod
@@ -50,6 +52,17 @@ class Classifier(ABC):
     def load(cls, folder: Folder) -> Self:
         """Read back what ``save`` wrote."""
 
+    def label(self, records: DataFrame, featurizer: FeatureSource, labels: Mapping[str, list[str]]) -> DataFrame:
+        """Add ``<target>_pred`` and ``<target>_confidence``, in place of earlier ones. ``labels`` name the classes."""
+        records = records.drop(*prediction_columns(labels))
+        classified = self.classify(featurizer.prepare(records), featurizer)
+        predictions, confidences = [], []
+        for target, own in labels.items():
+            verdict = F.col(VERDICTS)[target] if own else F.lit(None).cast("struct<index:int,confidence:double>")
+            predictions.append(F.get(text_array(own), verdict["index"]).alias(f"{target}_pred"))
+            confidences.append(round_scaled(verdict["confidence"], CONFIDENCE_DECIMALS).alias(f"{target}_confidence"))
+        return classified.select(*(f"`{name}`" for name in records.columns), *predictions, *confidences)
+
 
 class ArrayClassifier(Classifier):
     """A family whose fitted state is a few arrays per target, of a size that does not grow with the rows."""
@@ -61,28 +74,28 @@ class ArrayClassifier(Classifier):
 
     @staticmethod
     @abstractmethod
-    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
+    def margins(parameters: Parameters, features: FeatureRows) -> np.ndarray:
         """A score per row and class. If the family has probabilities, they are its softmax."""
 
-    def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
+    def classify(self, prepared: DataFrame, featurizer: FeatureSource) -> DataFrame:
         summarize = partial(_verdicts, has_probabilities=self.has_probabilities)
         verdicts = self._per_target(summarize, "struct<index: int, confidence: double>")
-        return featurizer.with_features(tokenized).withColumn(VERDICTS, verdicts)
+        return featurizer.with_features(prepared).withColumn(VERDICTS, verdicts)
 
-    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+    def weigh_classes(self, prepared: DataFrame, featurizer: FeatureSource, n_classes: Mapping[str, int]) -> DataFrame:
         if not self.has_probabilities:
             nulls = (F.lit(None).cast("array<double>").alias(target) for target in self.parameters)
-            return tokenized.withColumn(PROBABILITIES, F.struct(*nulls))
+            return prepared.withColumn(PROBABILITIES, F.struct(*nulls))
         lists = self._per_target(lambda margins: from_matrix(softmax(margins)), "array<double>")
-        return featurizer.with_features(tokenized).withColumn(PROBABILITIES, lists)
+        return featurizer.with_features(prepared).withColumn(PROBABILITIES, lists)
 
     def _per_target(self, summarize: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
         parameters, margins = self.parameters, self.margins
 
         @F.arrow_udf(", ".join(f"`{target}` {result_type}" for target in parameters))
         def verdicts(features: pa.Array) -> pa.Array:
-            matrix = to_matrix(features)
-            per_target = [summarize(margins(arrays, matrix).astype(np.float64)) for arrays in parameters.values()]
+            rows = FeatureRows.of(features)
+            per_target = [summarize(margins(arrays, rows).astype(np.float64)) for arrays in parameters.values()]
             return pa.StructArray.from_arrays(per_target, list(parameters))
 
         return verdicts(FEATURES)
@@ -104,24 +117,6 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return probabilities
 
 
-def fit_each_target[T](
-    training: TrainingSet, fit: Callable[[DataFrame, str], T], features: Column | str = FEATURES
-) -> dict[str, T]:
-    """Call ``fit(examples, target)`` for all targets at once, with MLlib's ``features``, ``label``, ``weight``."""
-
-    def examples_of(target: str) -> DataFrame:
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(training.labels[target]), 2)}}
-        label = F.col(index_column(target))
-        return training.examples.where(label.isNotNull()).select(
-            array_to_vector(features).alias("features"),
-            label.cast("double").alias("label", metadata=classes),
-            F.col("weight").cast("double"),
-        )
-
-    jobs = [partial(fit, examples_of(target), target) for target in training.targets]
-    return dict(zip(training.targets, in_parallel(training.records.sparkSession, jobs)))
-
-
 def _verdicts(margins: np.ndarray, has_probabilities: bool) -> pa.StructArray:
     confidence = pa.array(softmax(margins).max(axis=1)) if has_probabilities else pa.nulls(len(margins), pa.float64())
     return pa.StructArray.from_arrays([margins.argmax(axis=1).astype(np.int32), confidence], ["index", "confidence"])

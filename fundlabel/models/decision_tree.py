@@ -1,56 +1,90 @@
-"""One shallow Gini tree per target. MLlib finds the splits; the fitted tree is a plain CASE expression."""
+"""One shallow Gini tree per target, with the exact best split in every node. It scores as a plain CASE expression."""
 
 import json
-import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlabel.features.featurizer import FEATURES, Featurizer
+from fundlabel.features.featurizer import FEATURES, FeatureSource
 from fundlabel.functions.vectors import text_array
-from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier, fit_each_target
+from fundlabel.models.blocks import CachedBlocks
+from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier
+from fundlabel.models.gini_splits import EXAMPLES_PER_SCAN, Node, best_splits, pack, range_edges
 from fundlabel.models.training_set import TrainingSet, index_column
 from fundlabel.operators.impurity import with_impurity
-from fundlabel.operators.joins import join_lookup
+from fundlabel.runtime import local_table
 from fundlabel.storage.filesystem import Folder
 
 # Feature and threshold of each inner node, by its path from the root: L for "at most", R for "above".
 Splits = dict[str, tuple[int, float]]
 
-_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+_EDGE_EXAMPLES = 2_000
 
 
 class DecisionTree(Classifier):
-    """``leaves`` gives, per target and leaf path, the share of every class among the training rows there."""
+    """``leaves`` gives, per target and leaf path, the training rows of every class there."""
 
-    def __init__(self, splits: dict[str, Splits], leaves: dict[str, dict[str, list[float]]]):
+    def __init__(self, splits: dict[str, Splits], leaves: dict[str, dict[str, list[int]]]):
         self.splits, self.leaves = splits, leaves
 
     @classmethod
-    def fit(cls, training: TrainingSet, depth: int = 3, seed: int = 42) -> Self:
-        splits, labels = fit_splits(training, depth, seed), training.labels
-        leaves = {target: {} for target in splits}
-        for row in leaf_summary(training, splits).collect():
-            shares = leaves[row.target_name].setdefault(row.leaf_path, [0.0] * len(labels[row.target_name]))
-            shares[labels[row.target_name].index(row.label)] = row.n_rows / row.n_leaf
-        return cls(splits, leaves)
-
-    def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
+    def fit(
+        cls, training: TrainingSet, depth: int = 3, seed: int = 42, examples_per_scan: int = EXAMPLES_PER_SCAN
+    ) -> Self:
+        """Split every node that is above ``depth``, has several labels and has two distinct values in any feature.
+
+        All targets grow together, level by level. The other two settings shape the search, as ``gini_splits``
+        explains, and never change a tree.
+        """
+        level = [Node(target, np.array(list(training.label_sizes[target].values()))) for target in training.targets]
+        tree = cls({target: {} for target in training.targets}, {target: {} for target in training.targets})
+        edges = range_edges(training.typical_features(_EDGE_EXAMPLES, seed))
+        with CachedBlocks.of(training.examples, partial(pack, targets=training.targets)) as blocks:
+            while level:
+                mixed = [node for node in level if len(node.path) < depth and np.count_nonzero(node.counts) > 1]
+                chosen = best_splits(blocks, mixed, edges, training.featurizer.n_indicators, examples_per_scan)
+                for node in level:
+                    if node in chosen:
+                        tree.splits[node.target][node.path] = chosen[node].dimension, chosen[node].threshold
+                    else:
+                        tree.leaves[node.target][node.path] = node.counts.tolist()
+                level = [child for node, split in chosen.items() for child in node.children(split)]
+        return tree
+
+    def rules(self, spark: SparkSession, labels: Mapping[str, list[str]]) -> DataFrame:
+        """One row per node: its split, if any, its training rows, their first commonest label and their impurity."""
+        rows = []
+        for target, leaves in self.leaves.items():
+            for path in sorted([*self.splits[target], *leaves]):
+                counts = np.sum([own for leaf, own in leaves.items() if leaf.startswith(path)], axis=0)
+                majority = labels[target][counts.argmax()], int(counts.max())
+                gini = float(1 - np.square(counts / counts.sum()).sum())
+                split = self.splits[target].get(path, (None, None))
+                rows.append((target, path, *split, int(counts.sum()), *majority, gini))
+        node = "target_name string, node_path string, dimension int, threshold double"
+        return local_table(spark, rows, f"{node}, n_rows bigint, majority_label string, n_majority bigint, gini double")
+
+    def classify(self, prepared: DataFrame, featurizer: FeatureSource) -> DataFrame:
         def verdict(shares: list[float]) -> Column:
             return F.struct(F.lit(shares.index(max(shares))).alias("index"), F.lit(max(shares)).alias("confidence"))
 
-        return featurizer.with_features(tokenized).withColumn(VERDICTS, self._per_target(verdict))
+        return featurizer.with_features(prepared).withColumn(VERDICTS, self._per_target(verdict, featurizer))
 
-    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
-        lists = self._per_target(lambda shares: F.from_json(F.lit(json.dumps(shares)), "array<double>"))
-        return featurizer.with_features(tokenized).withColumn(PROBABILITIES, lists)
+    def weigh_classes(self, prepared: DataFrame, featurizer: FeatureSource, n_classes: Mapping[str, int]) -> DataFrame:
+        lists = self._per_target(lambda shares: F.from_json(F.lit(json.dumps(shares)), "array<double>"), featurizer)
+        return featurizer.with_features(prepared).withColumn(PROBABILITIES, lists)
+
+    def _per_target(self, summarize: Callable[[list[float]], Column], featurizer: FeatureSource) -> Column:
+        def of_leaf(target: str, path: str) -> Column:
+            counts = np.array(self.leaves[target][path])
+            return summarize((counts / counts.sum()).tolist())
 
-    def _per_target(self, summarize: Callable[[list[float]], Column]) -> Column:
         def of_target(target: str) -> Column:
-            return _by_leaf(self.splits[target], lambda path: summarize(self.leaves[target][path])).alias(target)
+            return _by_leaf(self.splits[target], partial(of_leaf, target), featurizer.dimensions).alias(target)
 
         return F.struct(*map(of_target, self.splits))
 
@@ -62,30 +96,12 @@ class DecisionTree(Classifier):
         return cls(**json.loads(folder.read("trees.json")))
 
 
-def fit_splits(training: TrainingSet, depth: int = 3, seed: int = 42) -> dict[str, Splits]:
-    """The splits of each target's tree.
-
-    MLlib merges sibling leaves that agree on their commonest label. Where one label leads everywhere, that
-    would leave a bare root, so the tree is then grown with all labels weighted alike.
-    """
-
-    def grow(examples: DataFrame) -> Splits:
-        learner = DecisionTreeClassifier(maxDepth=depth, impurity="gini", weightCol="weight", seed=seed)
-        return _read_splits(_LISTED_NODE.finditer(learner.fit(examples).toDebugString))
-
-    def balanced(examples: DataFrame) -> DataFrame:
-        totals = examples.groupBy("label").agg(F.sum("weight").alias("total"))
-        return join_lookup(examples, totals, ["label"]).withColumn("weight", F.col("weight") / F.col("total"))
-
-    return fit_each_target(training, lambda examples, _: grow(examples) or grow(balanced(examples)))
-
-
 def leaf_summary(training: TrainingSet, splits: dict[str, Splits]) -> DataFrame:
     """Per target, leaf and label in it: the label's training rows, and the leaf's size, majority and impurity."""
     placements = (
         F.struct(
             F.lit(target).alias("target_name"),
-            _by_leaf(splits.get(target, {}), F.lit).alias("leaf_path"),
+            _by_leaf(splits.get(target, {}), F.lit, training.featurizer.dimensions).alias("leaf_path"),
             F.get(text_array(labels), index_column(target)).alias("label"),
         )
         for target, labels in training.labels.items()
@@ -102,19 +118,14 @@ def leaf_summary(training: TrainingSet, splits: dict[str, Splits]) -> DataFrame:
     )
 
 
-def _read_splits(nodes: Iterator[re.Match], path: str = "") -> Splits:
-    """Splits from MLlib's listing of a tree, which is in depth-first order and Python's only view of it."""
-    feature, threshold = next(nodes).groups()
-    if feature is None:
-        return {}
-    left, right = _read_splits(nodes, path + "L"), _read_splits(nodes, path + "R")
-    return {path: (int(feature), float(threshold)), **left, **right}
-
-
-def _by_leaf(splits: Splits, value_of: Callable[[str], Column], path: str = "") -> Column:
-    """The value of the leaf that a row's features lead to."""
+def _by_leaf(splits: Splits, value_of: Callable[[str], Column], dimensions: int, path: str = "") -> Column:
+    """The value of the leaf that a row's features lead to. Those from ``dimensions`` on are indicators."""
     if path not in splits:
         return value_of(path)
     feature, threshold = splits[path]
-    left, right = (_by_leaf(splits, value_of, path + turn) for turn in "LR")
-    return F.when(F.col(FEATURES)[feature] <= threshold, left).otherwise(right)
+    if feature < dimensions:
+        goes_right = F.col(FEATURES)["dense"][feature].cast("float").cast("double") > threshold
+    else:
+        goes_right = F.array_contains(F.col(FEATURES)["active"], feature - dimensions)
+    left, right = (_by_leaf(splits, value_of, dimensions, path + turn) for turn in "LR")
+    return F.when(goes_right, right).otherwise(left)

@@ -1,17 +1,25 @@
 """Multinomial logistic regression, fitted by MLlib."""
 
+from collections.abc import Iterator
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fundlabel.features.featurizer import FEATURES
-from fundlabel.functions.matrices import from_matrix, to_matrix
-from fundlabel.models.classifier import ArrayClassifier, Parameters, fit_each_target
-from fundlabel.models.training_set import TrainingSet
+from fundlabel.features.rows import FeatureRows
+from fundlabel.functions.matrices import from_matrix
+from fundlabel.functions.vectors import DENSE, SPARSE
+from fundlabel.models.classifier import ArrayClassifier, Parameters
+from fundlabel.models.training_set import TrainingSet, index_column
+from fundlabel.runtime import in_parallel
 
 
 class Logistic(ArrayClassifier):
@@ -24,15 +32,11 @@ class Logistic(ArrayClassifier):
         The fit ends once twenty passes together gain less than ``tolerance`` times the starting objective.
 
         MLlib rescales features internally, and its solver stalls if one varies far less than the others. It is
-        therefore given the features in turned axes, along which they vary alike. Neither the loss nor the
+        therefore given the dense ones in turned axes, along which they vary alike. Neither the loss nor the
         penalty depends on the axes, so turning the weights back gives the same minimum.
         """
 
-        @F.arrow_udf("array<double>")
-        def turned(features: pa.Array) -> pa.Array:
-            return from_matrix(_turn(to_matrix(features)))
-
-        def fit_target(examples: DataFrame, target: str) -> Parameters:
+        def fit_target(target: str) -> Parameters:
             model = LogisticRegression(
                 family="multinomial",
                 weightCol="weight",
@@ -41,21 +45,55 @@ class Logistic(ArrayClassifier):
                 standardization=False,
                 maxIter=max_passes,
                 tol=tolerance,
-            ).fit(examples)
+            ).fit(_mllib_examples(training, target))
             # For a single label, MLlib fits two classes and gives the first an infinite intercept.
             classes = slice(len(training.labels[target]))
+            dimensions = training.featurizer.dimensions
+            turned, of_indicators = np.hsplit(model.coefficientMatrix.toArray()[classes], [dimensions | 1])
             return {
-                "weights": _turn(model.coefficientMatrix.toArray()[classes], back=True).T[: training.featurizer.width],
+                "weights": np.vstack([_turn(turned, back=True).T[:dimensions], of_indicators.T]),
                 "intercepts": np.nan_to_num(model.interceptVector.toArray()[classes], posinf=0.0),
             }
 
-        return cls(fit_each_target(training, fit_target, turned(FEATURES)))
+        fits = in_parallel(training.records.sparkSession, (partial(fit_target, name) for name in training.targets))
+        return cls(dict(zip(training.targets, fits)))
 
     @staticmethod
-    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
+    def margins(parameters: Parameters, features: FeatureRows) -> np.ndarray:
         return features @ parameters["weights"] + parameters["intercepts"]
 
 
+def _mllib_examples(training: TrainingSet, target: str) -> DataFrame:
+    """The ``features``, ``label`` and ``weight`` of the examples that have the target's label."""
+    n_indicators, label = training.featurizer.n_indicators, F.col(index_column(target))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.set_column(0, "features", _mllib_vectors(FeatureRows.of(batch[FEATURES]), n_indicators))
+
+    labelled = training.examples.where(label.isNotNull()).select(FEATURES, label.alias("label"), "weight")
+    schema = StructType().add("features", VectorUDT()).add("label", "integer").add("weight", "long")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(training.labels[target]), 2)}}
+    return labelled.mapInArrow(convert, schema).withMetadata("label", classes)
+
+
+def _mllib_vectors(rows: FeatureRows, n_indicators: int) -> pa.StructArray:
+    """The turned dense features and then the indicators, as MLlib stores vectors: sparse if there are indicators."""
+    turned, fields = _turn(rows.dense), list(to_arrow_type(VectorUDT.sqlType()))
+    n_rows, width = turned.shape
+    if n_indicators:
+        held = np.hstack([np.ones(turned.shape, bool), rows.active >= 0])
+        offsets = np.append(0, held.sum(axis=1).cumsum()).astype(np.int32)
+        indices = np.hstack([np.broadcast_to(np.arange(width), turned.shape), width + rows.active], dtype=np.int32)
+        values = np.hstack([turned, np.ones(rows.active.shape)])
+        lists = [pa.ListArray.from_arrays(offsets, matrix[held]) for matrix in (indices, values)]
+        parts = [np.full(n_rows, SPARSE, np.int8), np.full(n_rows, width + n_indicators, np.int32), *lists]
+    else:
+        absent = [pa.nulls(n_rows, field.type) for field in fields[1:3]]
+        parts = [np.full(n_rows, DENSE, np.int8), *absent, from_matrix(turned)]
+    return pa.StructArray.from_arrays([pa.array(part, field.type) for part, field in zip(parts, fields)], fields=fields)
+
+
 def _turn(rows: np.ndarray, back: bool = False) -> np.ndarray:
     """A fixed rotation that spreads every column over all others: it shifts each frequency by a random phase.
 

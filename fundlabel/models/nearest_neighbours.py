@@ -8,8 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import TOKENS
-from fundlabel.features.featurizer import FEATURE_KEY, FEATURES, Featurizer
+from fundlabel.features.featurizer import FEATURE_KEY, FEATURES, FeatureSource
 from fundlabel.functions.vectors import text_array
 from fundlabel.models.classifier import PROBABILITIES, VERDICTS, Classifier
 from fundlabel.models.training_set import TrainingSet, index_column
@@ -37,21 +36,21 @@ class NearestNeighbours(Classifier):
     def fit(cls, training: TrainingSet, k: int = NEIGHBOURS) -> Self:
         return cls(_build_index(training, [F.col(target).isNotNull() for target in training.labels], k))
 
-    def classify(self, tokenized: DataFrame, featurizer: Featurizer) -> DataFrame:
-        return self._vote(tokenized, featurizer, lambda votes, _: _count_votes(votes), VERDICTS)
+    def classify(self, prepared: DataFrame, featurizer: FeatureSource) -> DataFrame:
+        return self._vote(prepared, featurizer, lambda votes, _: _count_votes(votes), VERDICTS)
 
-    def weigh_classes(self, tokenized: DataFrame, featurizer: Featurizer, n_classes: Mapping[str, int]) -> DataFrame:
+    def weigh_classes(self, prepared: DataFrame, featurizer: FeatureSource, n_classes: Mapping[str, int]) -> DataFrame:
         def shares(votes: Column, target: str) -> Column:
             classes, n_votes = F.sequence(F.lit(0), F.lit(n_classes[target] - 1)), F.size(votes)
             return F.transform(classes, lambda own: F.try_divide(n_votes - F.size(F.array_remove(votes, own)), n_votes))
 
-        return self._vote(tokenized, featurizer, shares, PROBABILITIES)
+        return self._vote(prepared, featurizer, shares, PROBABILITIES)
 
     def _vote(
-        self, tokenized: DataFrame, featurizer: Featurizer, summarize: Callable[[Column, str], Column], name: str
+        self, prepared: DataFrame, featurizer: FeatureSource, summarize: Callable[[Column, str], Column], name: str
     ) -> DataFrame:
         targets = self.index.points.select(F.inline("members")).select("classes.*").columns
-        keyed = materialize(featurizer.with_feature_key(tokenized))
+        keyed = materialize(featurizer.with_feature_key(prepared))
         ballots = (
             self.index.search(_distinct_vectors(keyed, featurizer))
             .groupBy(F.col("key").alias(FEATURE_KEY))
@@ -82,7 +81,7 @@ def label_by_near_records(
     """
     featurizer = training.featurizer
     index = _build_index(training, [reduce(and_, (F.col(target).isNotNull() for target in training.labels))], k)
-    keyed = materialize(featurizer.with_feature_key(featurizer.tokenize(records)))
+    keyed = materialize(featurizer.with_feature_key(featurizer.prepare(records)))
     nearest = (
         index.search(_distinct_vectors(keyed, featurizer), probes)
         .groupBy(F.col("key").alias(FEATURE_KEY))
@@ -103,11 +102,11 @@ def label_by_near_records(
 def _build_index(training: TrainingSet, pools: Sequence[Column], k: int) -> NeighbourIndex:
     """Index the training records that meet each pool's condition."""
     featurizer = training.featurizer
-    inputs = [FEATURE_KEY, TOKENS, *featurizer.indicators.attributes]
+    inputs = [FEATURE_KEY, *featurizer.inputs]
     pool = F.explode(F.array_compact(F.array(*(F.when(condition, i) for i, condition in enumerate(pools)))))
     classes = F.struct(*(F.col(index_column(target)).alias(target) for target in training.labels))
     candidates = (
-        featurizer.with_feature_key(featurizer.tokenize(spread(training.records)))
+        featurizer.with_feature_key(featurizer.prepare(spread(training.records)))
         .select(*inputs, "row_id", *training.label_indexes(), pool.alias("pool"))
         .select(*inputs, "row_id", "pool", classes.alias("classes"))
     )
@@ -117,12 +116,16 @@ def _build_index(training: TrainingSet, pools: Sequence[Column], k: int) -> Neig
         .groupBy(*inputs)
         .agg(F.sort_array(F.collect_list(F.struct("pool", "row_id", "classes"))).alias("members"))
     )
-    return NeighbourIndex.build(featurizer.with_features(members).withColumnRenamed(FEATURES, "vector"), k)
+    return NeighbourIndex.build(featurizer.with_features(members).select("members", *_place()), k)
 
 
-def _distinct_vectors(keyed: DataFrame, featurizer: Featurizer) -> DataFrame:
-    distinct = keyed.select(FEATURE_KEY, TOKENS, *featurizer.indicators.attributes).distinct()
-    return featurizer.with_features(distinct).select(F.col(FEATURE_KEY).alias("key"), F.col(FEATURES).alias("vector"))
+def _distinct_vectors(keyed: DataFrame, featurizer: FeatureSource) -> DataFrame:
+    distinct = keyed.select(FEATURE_KEY, *featurizer.inputs).distinct()
+    return featurizer.with_features(distinct).select(F.col(FEATURE_KEY).alias("key"), *_place())
+
+
+def _place() -> list[Column]:
+    return [F.col(FEATURES)["dense"].alias("vector"), F.col(FEATURES)["active"].alias("active")]
 
 
 def _count_votes(votes: Column) -> Column:

@@ -1,29 +1,30 @@
-"""Support vector classification with a Gaussian kernel, each class against the rest.
+"""Support vector classification with a Gaussian kernel, which ``kernels`` turns into a linear problem.
 
-The kernel is approximated by its values at a few hundred landmarks (the Nystrom method; Williams and Seeger,
-2001), which makes the problem linear. MLlib's ``LinearSVC`` would then make its own passes for each of a
-hundred classes. Here one pass serves all classes of a target, and about twenty passes suffice.
+There are two losses. With the ``hinge``, every pair of labels has a machine and these vote; see ``pairwise_svm``.
+With the ``squared_hinge``, each label stands against the rest. That loss is smooth, so one pass serves all classes
+of a target and about twenty passes suffice, where MLlib's ``LinearSVC`` would make its own for each class.
 """
 
 from collections import deque
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import FEATURES
-from fundlabel.functions.matrices import squared_distances, to_matrix
+from fundlabel.features.rows import FeatureRows
 from fundlabel.models.blocks import CachedBlocks, Sums
 from fundlabel.models.classifier import ArrayClassifier, Parameters
+from fundlabel.models.kernels import fit_kernel_space, similarities
+from fundlabel.models.pairwise_svm import EXAMPLES_PER_BLOCK, fit_machines, support_of_records, votes
 from fundlabel.models.training_set import TrainingSet, index_column
-from fundlabel.operators.sampling import typical_vectors
 from fundlabel.runtime import in_parallel
 
+LOSSES = ("squared_hinge", "hinge")
 _REMEMBERED_STEPS = 10
-# Repeated landmarks span no new direction; they show as eigenvalues below this.
-_MIN_EIGENVALUE = 1e-6
 
 
 class KernelSvm(ArrayClassifier):
@@ -31,6 +32,10 @@ class KernelSvm(ArrayClassifier):
 
     has_probabilities = False
 
+    def __init__(self, parameters: dict[str, Parameters], support: DataFrame | None = None):
+        super().__init__(parameters)
+        self._support = support
+
     @classmethod
     def fit(
         cls,
@@ -40,62 +45,72 @@ class KernelSvm(ArrayClassifier):
         max_passes: int = 100,
         tolerance: float = 1e-3,
         seed: int = 42,
+        loss: str = "squared_hinge",
+        max_gap: float = 0.05,
+        examples_per_block: int = EXAMPLES_PER_BLOCK,
     ) -> Self:
-        """Minimise ``c`` times the summed squared hinge loss plus half the squared weights.
+        """Minimise ``c`` times the summed loss plus half the squared weights, the intercept among them.
 
         The kernel is ``exp(-gamma * squared distance)``, where 1 / gamma is the number of features times the
         variance of all feature values. Each target has its own, and its own landmarks, from the rows with its label.
-        """
 
-        def fit_target(target: str) -> Parameters:
-            examples = training.examples.where(F.col(index_column(target)).isNotNull())
-            landmarks = typical_vectors(examples, FEATURES, "row_id", n_landmarks / examples.count(), seed)
-            with CachedBlocks(examples, partial(_pack, target=target)) as blocks:
-                n_values, total, squares = blocks.sum(_value_moments)["moments"]
-                variance = squares / n_values - (total / n_values) ** 2
-                gamma = 1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0
-
-                eigenvalues, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
-                basis = (axes / np.sqrt(eigenvalues.clip(_MIN_EIGENVALUE)))[:, eigenvalues > _MIN_EIGENVALUE]
-                blocks.update(partial(_in_kernel_space, landmarks=landmarks, gamma=gamma, basis=basis))
-
-                # On uncorrelated axes, a diagonal is a good first guess at the curvature.
-                moments = blocks.sum(_second_moments)
-                spreads, rotation = np.linalg.eigh(moments["products"] / moments["n_rows"])
-                blocks.update(partial(_rotated, rotation=rotation.astype(np.float32)))
-                n_classes = len(training.labels[target])
-                weights = rotation @ _minimise(blocks, n_classes, spreads.clip(0), c, max_passes, tolerance)
-            kernel = {"landmarks": landmarks, "gamma": np.array(gamma)}
-            return {**kernel, "weights": basis @ weights[:-1], "intercepts": weights[-1]}
-
-        fits = in_parallel(training.records.sparkSession, (partial(fit_target, name) for name in training.targets))
-        return cls(dict(zip(training.targets, fits)))
+        The squared hinge ends once a step promises less than ``tolerance`` of the objective. The hinge ends once the
+        duality gap is at most ``max_gap`` of it, or with a warning after ``max_passes`` rounds.
+        """
+        if loss not in LOSSES:
+            raise ValueError(f"Unknown loss {loss!r}; choose from {', '.join(LOSSES)}.")
+        if loss == "hinge":
+            fit_target, settings = fit_machines, (c, n_landmarks, max_passes, max_gap, examples_per_block, seed)
+        else:
+            fit_target, settings = _fit_against_rest, (c, n_landmarks, max_passes, tolerance, seed)
+        jobs = (partial(fit_target, training, target, *settings) for target in training.targets)
+        fits = dict(zip(training.targets, in_parallel(training.records.sparkSession, jobs)))
+        if loss != "hinge":
+            return cls(fits)
+        supports = (support.withColumn("target_name", F.lit(target)) for target, (_, support) in fits.items())
+        return cls({target: own for target, (own, _) in fits.items()}, reduce(DataFrame.union, supports))
+
+    @property
+    def duality_gaps(self) -> dict[str, float]:
+        """For a hinge-loss model: by which share, at most, each target's objective exceeds its minimum."""
+        return {target: float(own["gap"]) for target, own in self.parameters.items() if "gap" in own}
+
+    def support_vectors(self, training: TrainingSet) -> DataFrame:
+        """Per target and labelled record: the ``rivals`` against which it has a weight or a margin below 1.
+
+        ``weights`` and ``margins`` go with them; equal records share their weight evenly. These grow with the
+        training table, so they are not saved: only a model just fitted with the hinge loss has them.
+        """
+        if self._support is None:
+            raise ValueError("Only a model that was just fitted with the hinge loss knows its support vectors.")
+        return support_of_records(training, self._support)
 
     @staticmethod
-    def margins(parameters: Parameters, features: np.ndarray) -> np.ndarray:
-        similarities = _kernel(features, parameters["landmarks"], parameters["gamma"])
-        return similarities @ parameters["weights"] + parameters["intercepts"]
+    def margins(parameters: Parameters, features: FeatureRows) -> np.ndarray:
+        if "gap" in parameters:
+            return votes(parameters, similarities(parameters, features))
+        return similarities(parameters, features) @ parameters["weights"] + parameters["intercepts"]
+
 
+def _fit_against_rest(
+    training: TrainingSet, target: str, c: float, n_landmarks: int, max_passes: int, tolerance: float, seed: int
+) -> Parameters:
+    examples, source = training.examples.where(F.col(index_column(target)).isNotNull()), training.featurizer
+    with CachedBlocks.of(examples, partial(_pack, target=target)) as blocks:
+        space = fit_kernel_space(examples, blocks, source.dimensions + source.n_indicators, n_landmarks, seed)
+        blocks.update(space.enter)
 
-def _kernel(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    exponents = squared_distances(features, landmarks)
-    exponents *= -gamma
-    return np.exp(exponents, out=exponents)
+        # On uncorrelated axes, a diagonal is a good first guess at the curvature.
+        moments = blocks.sum(_second_moments)
+        spreads, rotation = np.linalg.eigh(moments["products"] / moments["n_rows"])
+        blocks.update(partial(_rotated, rotation=rotation.astype(np.float32)))
+        weights = _minimise(blocks, len(training.labels[target]), spreads.clip(0), c, max_passes, tolerance)
+    return space.parameters(rotation @ weights)
 
 
 def _pack(batch: pa.RecordBatch, target: str) -> dict:
     classes, weights = batch[index_column(target)].to_numpy(), batch["weight"].to_numpy().astype(np.float32)
-    return {"features": to_matrix(batch[FEATURES]), "classes": classes, "weights": weights}
-
-
-def _value_moments(block: dict) -> Sums:
-    return {"moments": np.array([block["weights"] @ (block["features"] ** n).sum(axis=1) for n in range(3)])}
-
-
-def _in_kernel_space(block: dict, landmarks: np.ndarray, gamma: float, basis: np.ndarray) -> dict:
-    """Kernel features, with a constant for the intercept."""
-    features = _kernel(block["features"], landmarks, gamma) @ basis
-    return {**block, "features": np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)}
+    return {**vars(FeatureRows.of(batch[FEATURES])), "classes": classes, "weights": weights}
 
 
 def _second_moments(block: dict) -> Sums:

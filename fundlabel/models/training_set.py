@@ -1,5 +1,6 @@
 """Labelled records prepared once for any number of classifiers."""
 
+import hashlib
 import math
 import threading
 from collections.abc import Sequence
@@ -11,15 +12,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import TOKENS, WordVectors
-from fundlabel.features.featurizer import FEATURES, Featurizer
+from fundlabel.features.embedding import DEFAULT_METHOD, TOKENS, WordVectors
+from fundlabel.features.featurizer import FEATURES, FeatureSource, Featurizer
 from fundlabel.features.indicators import MAX_CATEGORIES, Indicators
-from fundlabel.features.word_vectors import cooccurrence_vectors
+from fundlabel.features.learning import learn_word_vectors
+from fundlabel.features.rows import FeatureRows
 from fundlabel.functions.text import word_tokens
 from fundlabel.functions.vectors import position_in
 from fundlabel.operators.labels import LABEL_KEY, by_label
 from fundlabel.operators.ranking import top_per_group
-from fundlabel.operators.sampling import typical_vectors
+from fundlabel.operators.sampling import typical_values
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import TARGETS, TEXT, require_columns
 
@@ -44,10 +46,11 @@ class TrainingSet:
     """
 
     records: DataFrame
-    featurizer: Featurizer
+    featurizer: FeatureSource
     label_sizes: dict[str, dict[str, int]]
     groups: DataFrame
     n_examples: int
+    n_records: int
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
@@ -56,36 +59,37 @@ class TrainingSet:
         records: DataFrame,
         *,
         attributes: Sequence[str] = (),
-        word_vectors: WordVectors | None = None,
+        word_vectors: WordVectors | str = DEFAULT_METHOD,
         validation: Column | None = None,
         targets: Sequence[str] = TARGETS,
         text: str = TEXT,
         max_labels: int = MAX_LABELS,
         max_categories: int = MAX_CATEGORIES,
     ) -> Self:
-        """Read the records once. Word vectors are learned from all their texts unless some are given.
+        """Read the records once. ``word_vectors`` are given, or learned from all texts by the method so named.
 
         ``validation`` marks the rows that boosting holds back to decide when to stop. Models grow with labels and
         categories, so a target or the attributes with more than their maximum raise an error; none is dropped.
         """
         require_columns(records, ["row_id", text, *targets, *attributes])
-        groups = materialize(
-            records.groupBy(word_tokens(text).alias(TOKENS), *attributes, *targets).agg(
-                F.count("*").alias("weight"),
-                F.count_if(F.lit(False) if validation is None else validation).alias("validation_weight"),
-                F.min("row_id").alias("row_id"),
-            )
-        )
-        vectors, indicators, label_sizes, n_examples = in_parallel(
+        groups = _fold(records, [word_tokens(text).alias(TOKENS), *attributes, *targets], validation)
+        vectors, indicators, label_sizes, sizes = in_parallel(
             records.sparkSession,
             [
-                lambda: word_vectors or WordVectors(materialize(cooccurrence_vectors(groups))),
+                lambda: learn_word_vectors(groups, word_vectors) if isinstance(word_vectors, str) else word_vectors,
                 lambda: Indicators.fit(groups, attributes, max_categories),
                 lambda: _label_sizes(groups, targets, max_labels),
-                groups.count,
+                lambda: _sizes(groups),
             ],
         )
-        return cls(records, Featurizer(vectors, indicators, text), label_sizes, groups, n_examples)
+        return cls(records, Featurizer(vectors, indicators, text), label_sizes, groups, *sizes)
+
+    @classmethod
+    def over(cls, records: DataFrame, source: FeatureSource, targets: Sequence[str], max_labels: int) -> Self:
+        """As ``build``, for features that are defined already."""
+        require_columns(records, ["row_id", *targets])
+        groups = _fold(source.prepare(records), [*source.inputs, *targets], None)
+        return cls(records, source, _label_sizes(groups, targets, max_labels), groups, *_sizes(groups))
 
     @property
     def labels(self) -> dict[str, list[str]]:
@@ -122,11 +126,35 @@ class TrainingSet:
         cores = self.groups.sparkSession.sparkContext.defaultParallelism
         fewest, most = (math.ceil(self.n_examples / n) for n in (MAX_EXAMPLES_PER_TASK, MIN_EXAMPLES_PER_TASK))
         featured = self.featurizer.with_features(self.groups.repartition(max(min(cores, most), fewest, 1), "row_id"))
-        return materialize(featured.select("row_id", FEATURES, *self.label_indexes(), "weight", "validation_weight"))
+        examples = featured.select("row_id", FEATURES, *self.label_indexes(), "weight", "validation_weight")
+        # A fixed order makes rounding, and with it the fit, repeatable.
+        return materialize(examples.sortWithinPartitions("row_id"))
 
     def typical_features(self, about: int, seed: int) -> np.ndarray:
-        """The features of about so many random examples, to place bin edges by."""
-        return typical_vectors(self.examples, FEATURES, "row_id", about / self.n_examples, seed)
+        """The dense features of about so many random examples, to place bin edges by."""
+        return FeatureRows.of(typical_values(self.examples, FEATURES, "row_id", about / self.n_examples, seed)).dense
+
+    def fingerprint(self) -> str:
+        """Equal for training sets with the same examples and labels, however they are partitioned."""
+        # Sums over a large vocabulary may differ in their last bits from run to run.
+        rough = F.xxhash64(F.col(FEATURES)["dense"].cast("array<float>"), F.col(FEATURES)["active"])
+        hashes = F.xxhash64(rough, F.to_json(F.struct(*self.examples.drop(FEATURES).columns)))
+        total = self.examples.agg(F.sum(hashes.cast("decimal(38, 0)"))).first()[0]
+        return hashlib.sha256(repr((total, self.labels)).encode()).hexdigest()
+
+
+def _fold(records: DataFrame, keys: list[Column | str], validation: Column | None) -> DataFrame:
+    return materialize(
+        records.groupBy(*keys).agg(
+            F.count("*").alias("weight"),
+            F.count_if(F.lit(False) if validation is None else validation).alias("validation_weight"),
+            F.min("row_id").alias("row_id"),
+        )
+    )
+
+
+def _sizes(groups: DataFrame) -> tuple[int, int]:
+    return tuple(groups.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first())
 
 
 def _label_sizes(groups: DataFrame, targets: Sequence[str], max_labels: int) -> dict[str, dict[str, int]]:

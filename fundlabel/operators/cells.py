@@ -7,7 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fundlabel.functions.matrices import list_owners, squared_distances, sum_runs, to_matrix
+from fundlabel.functions.matrices import (
+    count_differences,
+    list_owners,
+    padded_positions,
+    squared_distances,
+    sum_runs,
+    to_matrix,
+)
 
 DISTANCE_DECIMALS = 6
 CELL_POINTS = 128
@@ -18,7 +25,7 @@ POINTS_PER_CENTRE = 32
 _KMEANS_STEPS = 5
 _PAIRS_PER_STEP = 2**19
 # Covers rounding in distances and in the assignment of points to centres.
-_SLACK = 2 * 10.0**-DISTANCE_DECIMALS
+SLACK = 2 * 10.0**-DISTANCE_DECIMALS
 
 
 class Probes(NamedTuple):
@@ -28,6 +35,21 @@ class Probes(NamedTuple):
     cells: int = 16
 
 
+class Places(NamedTuple):
+    """Vectors, and the padded positions of their indicators that are 1.
+
+    Clusters are formed on the vectors alone. Indicators only add to a distance, so what is out of reach stays so.
+    """
+
+    vectors: np.ndarray
+    active: np.ndarray
+
+
+def places_of(rows: pa.Table) -> Places:
+    active = padded_positions(rows["active"]) if "active" in rows.column_names else np.empty((len(rows), 0), np.int32)
+    return Places(to_matrix(rows["vector"]), active)
+
+
 @dataclass(frozen=True)
 class Layout:
     """Regions by centre and number of blocks. Blocks are numbered through, region after region."""
@@ -74,40 +96,30 @@ def place_centres(vectors: np.ndarray, n_centres: int) -> np.ndarray:
     return centres[np.unique(nearest_centre(vectors, centres))]
 
 
-def search_home(
-    queries: pa.Table, points: pa.Table, layout: Layout, n_pools: int, k: int, probes: Probes | None
-) -> pa.Table:
+def search_home(queries: pa.Table, points: pa.Table, layout: Layout, n_pools: int, k: int, probes: Probes) -> pa.Table:
     """Add each query's ``finds`` in this block, the ``bound`` that they set, and the ``blocks`` left to visit."""
-    block, vectors = _Block(points, k), to_matrix(queries["vector"])
-
-    def bounds_from(owners: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        bounds = np.where(np.bincount(owners, minlength=len(vectors)) == k * n_pools, 0, UNBOUNDED)
-        np.maximum.at(bounds, owners, distances)
-        return bounds
-
-    owners, members, distances = block.nearest(vectors, np.full(len(vectors), UNBOUNDED), n_cells=1)
-    owners, members, distances = block.nearest(vectors, bounds_from(owners, distances), probes and probes.cells)
-    bounds = bounds_from(owners, distances)
-    offsets = np.searchsorted(owners, np.arange(len(vectors) + 1)).astype(np.int32)
+    asked = places_of(queries)
+    owners, members, distances, bounds = Block(points, k).nearest_unbounded(asked, n_pools, probes.cells)
+    offsets = np.searchsorted(owners, np.arange(len(queries) + 1)).astype(np.int32)
     finds = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([members, distances], ["member", "distance"]))
-    blocks = layout.blocks_in_reach(vectors, bounds, queries["block"][0].as_py(), probes and probes.blocks - 1)
-    kept = {name: queries[name] for name in ("key", "vector")}
+    blocks = layout.blocks_in_reach(asked.vectors, bounds, queries["block"][0].as_py(), probes.blocks - 1)
+    kept = {name: queries[name] for name in ("key", "vector", "active") if name in queries.column_names}
     return pa.table({**kept, "bound": bounds, "blocks": blocks, "finds": finds})
 
 
 def search_further(queries: pa.Table, points: pa.Table, k: int, probes: Probes | None) -> pa.Table:
     """Per query and pool, the k nearest members within its bound that this block holds."""
-    vectors, bounds = to_matrix(queries["vector"]), queries["bound"].to_numpy()
-    owners, members, distances = _Block(points, k).nearest(vectors, bounds, probes and probes.cells)
+    asked, bounds = places_of(queries), queries["bound"].to_numpy()
+    owners, members, distances = Block(points, k).nearest(asked, bounds, probes and probes.cells)
     return pa.table({"key": queries["key"].take(owners), "member": members, "distance": distances})
 
 
-class _Block:
+class Block:
     """The points of one block in a task, as k-means clusters that are cut into cells of bounded size."""
 
     def __init__(self, points: pa.Table, k: int):
         points = points.sort_by("lot")
-        self.vectors, self.members, self.k = to_matrix(points["vector"]), points["members"].combine_chunks(), k
+        (self.vectors, self.active), self.members, self.k = places_of(points), points["members"].combine_chunks(), k
         pools, member_pools = np.unique(self.members.flatten().field("pool"), return_inverse=True)
         self.in_pool = np.zeros((len(pools), len(points)), bool)
         self.in_pool[member_pools, list_owners(self.members)] = True
@@ -120,8 +132,22 @@ class _Block:
         self.cells = [cluster[start : start + size] for cluster in clusters for start in range(0, len(cluster), size)]
         self.centres = centres[[homes[cell[0]] for cell in self.cells]]
 
+    def nearest_unbounded(
+        self, queries: Places, n_pools: int, n_cells: int | None
+    ) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        """``nearest`` for queries without a bound, and the bounds that it sets. One cell gives a first one."""
+
+        def bounds_from(owners: np.ndarray, distances: np.ndarray) -> np.ndarray:
+            bounds = np.where(np.bincount(owners, minlength=len(queries.vectors)) == self.k * n_pools, 0, UNBOUNDED)
+            np.maximum.at(bounds, owners, distances)
+            return bounds
+
+        owners, members, distances = self.nearest(queries, np.full(len(queries.vectors), UNBOUNDED), n_cells=1)
+        owners, members, distances = self.nearest(queries, bounds_from(owners, distances), n_cells)
+        return owners, members, distances, bounds_from(owners, distances)
+
     def nearest(
-        self, queries: np.ndarray, bounds: np.ndarray, n_cells: int | None
+        self, queries: Places, bounds: np.ndarray, n_cells: int | None
     ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """Query, member and distance of the k best finds per query and pool, in its nearest cells or in all."""
         nothing = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
@@ -132,15 +158,17 @@ class _Block:
         owners, distances, pools = pair_queries[pair], pair_distances[pair], members.field("pool").to_numpy()
 
         contests = owners * (pools.max(initial=0) + 1) + pools
-        order = np.lexsort((members.field("row_id").to_numpy(), distances, contests))
+        ties = [members.field("row_id").to_numpy()] if "row_id" in members.type.names else []
+        order = np.lexsort((*ties, distances, contests))
         ranks = np.arange(len(order)) - np.searchsorted(contests[order], contests[order])
         best = order[ranks < self.k]
         return owners[best], members.take(best), distances[best]
 
     def _close_pairs(
-        self, queries: np.ndarray, bounds: np.ndarray, n_cells: int | None
+        self, asked: Places, bounds: np.ndarray, n_cells: int | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query, point and exact rounded distance of every pair that survives ``_shortlist``, cell by cell."""
+        queries, active = asked
         wanted = np.zeros((len(self.cells), len(queries)), bool)
         for some in _steps(len(queries), len(self.cells)) if self.cells else ():
             distances = squared_distances(queries[some], self.centres)
@@ -152,9 +180,10 @@ class _Block:
         for residents, is_visitor in zip(self.cells, wanted):
             points, visitors = self.vectors[residents], np.flatnonzero(is_visitor)
             for some in (visitors[step] for step in _steps(len(visitors), len(residents))):
-                i, j = _shortlist(rough_queries[some], bounds[some], points, self.in_pool[:, residents], self.k)
-                distances = np.linalg.norm(queries[some[i]] - points[j], axis=1)
-                yield some[i], residents[j], distances.round(DISTANCE_DECIMALS)
+                added = count_differences(active[some, None], self.active[None, residents])
+                i, j = _shortlist(rough_queries[some], bounds[some], points, added, self.in_pool[:, residents], self.k)
+                squares = np.square(queries[some[i]] - points[j]).sum(axis=1) + added[i, j]
+                yield some[i], residents[j], np.sqrt(squares).round(DISTANCE_DECIMALS)
 
 
 def _steps(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -167,22 +196,22 @@ def _in_reach(distances: np.ndarray, centres: np.ndarray, bounds: np.ndarray) ->
     """Per query and centre, whether the plane halfway between that centre and its nearest is within its bound."""
     nearest, homes = np.unique(distances.argmin(axis=1), return_inverse=True)
     gaps = np.sqrt(squared_distances(centres[nearest], centres))[homes]
-    return distances - distances.min(axis=1, keepdims=True) <= 2 * (bounds[:, None] + _SLACK) * gaps + _SLACK
+    return distances - distances.min(axis=1, keepdims=True) <= 2 * (bounds[:, None] + SLACK) * gaps + SLACK
 
 
 def _shortlist(
-    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, in_pool: np.ndarray, k: int
+    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, added: np.ndarray, in_pool: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that may be among a query's k nearest, found in single precision with room for its error."""
     points = points.astype(np.float32)
-    rough = squared_distances(queries, points)
-    magnitudes = np.einsum("ij,ij->i", queries, queries) + np.einsum("ij,ij->i", points, points).max()
+    rough = squared_distances(queries, points) + added
+    magnitudes = np.einsum("ij,ij->i", queries, queries) + np.einsum("ij,ij->i", points, points).max() + added.max()
     errors = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps) * magnitudes.astype(float)
-    close = np.flatnonzero(rough.min(axis=1) <= (bounds + _SLACK) ** 2 + errors)
+    close = np.flatnonzero(rough.min(axis=1) <= (bounds + SLACK) ** 2 + errors)
     rough, limits, errors = rough[close], bounds[close], errors[close]
     # A pool that is absent from the cell asks for nothing; one with fewer than k points asks for them all.
     places = np.minimum(in_pool.sum(axis=1), k) - 1
     farthest = [np.partition(rough.compress(pool, axis=1), n)[:, n] for pool, n in zip(in_pool, places) if n >= 0]
     limits = np.minimum(limits, np.sqrt(np.max(farthest, axis=0) + errors))
-    i, j = np.nonzero(rough <= ((limits + _SLACK) ** 2 + errors)[:, None])
+    i, j = np.nonzero(rough <= ((limits + SLACK) ** 2 + errors)[:, None])
     return close[i], j

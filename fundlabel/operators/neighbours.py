@@ -8,9 +8,14 @@ bounds the distance to its k-th neighbour. In the second, it takes that bound to
 border lies within it. An exact search visits all of these. An approximate one probes a fixed number of blocks and
 cells, so its cost per query does not grow with the points. Each task is a tile of one block and one lane of queries.
 
-A point is a distinct vector. Its ``members`` are the rows that share it, as structs with at least ``pool``
-and ``row_id``; no more than k per pool can ever be chosen, so a crowd of equal rows is one small point. Pools
-are separate sets of candidates that are searched at once.
+In many dimensions most blocks are within reach, so an exact search runs both waves on ``sketches``, which bound each
+distance from both sides. The k-th upper bound over all blocks then rules out all but the few that can hold a
+neighbour, and a query's full vector travels to those alone.
+
+Rows may have ``active`` indicators besides their vector; each that two rows do not share adds 1 to the squared
+distance. A point is a distinct such row. Its ``members`` are the rows that share it, as structs with at least
+``pool`` and ``row_id``; no more than k per pool can ever be chosen, so a crowd of equal rows is one small point.
+Pools are separate sets of candidates that are searched at once.
 """
 
 import math
@@ -21,14 +26,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundlabel.functions.matrices import to_matrix
+from fundlabel.operators import sketches
 from fundlabel.operators.cells import (
     POINTS_PER_CENTRE,
+    UNBOUNDED,
     Layout,
     Probes,
     nearest_centre,
@@ -38,7 +45,7 @@ from fundlabel.operators.cells import (
 )
 from fundlabel.operators.joins import LANE, assign_lanes
 from fundlabel.operators.ranking import top_per_group
-from fundlabel.operators.sampling import typical_vectors
+from fundlabel.operators.sampling import typical_values
 from fundlabel.runtime import materialize
 from fundlabel.storage.filesystem import Folder
 
@@ -48,6 +55,9 @@ MIN_REGION_POINTS = 8_192
 MAX_REGION_POINTS = 65_536
 QUERIES_PER_LANE = 65_536
 _MIN_SAMPLE = 2_000
+_VISIT = "key bigint, block bigint"
+_ONWARD = "active array<int>, bound double, blocks array<bigint>"
+_INTERVAL = "pool int, lower double, upper double"
 
 
 @dataclass(frozen=True)
@@ -62,14 +72,14 @@ class NeighbourIndex:
     @classmethod
     def build(cls, points: DataFrame, k: int, region_points: int | None = None, seed: int = 42) -> Self:
         """Index a table of ``vector`` and ``members``. A block holds about twice ``region_points`` at most."""
-        points = materialize(points.select("vector", "members", F.xxhash64("members").alias("lot")))
+        points = materialize(points.select("vector", _active(points), "members", F.xxhash64("members").alias("lot")))
         pools = F.array_distinct(F.flatten(F.collect_set(F.array_distinct("members.pool"))))
         n_points, n_pools = points.agg(F.count("*"), F.size(pools)).first()
         per_core = math.ceil(n_points / points.sparkSession.sparkContext.defaultParallelism)
         region_points = region_points or min(max(per_core, MIN_REGION_POINTS), MAX_REGION_POINTS)
         n_regions = min(math.ceil(n_points / region_points), MAX_REGIONS)
         share = max(POINTS_PER_CENTRE * n_regions, _MIN_SAMPLE) / max(n_points, 1)
-        centres = place_centres(typical_vectors(points, "vector", "lot", share, seed), n_regions)
+        centres = place_centres(to_matrix(typical_values(points, "vector", "lot", share, seed)), n_regions)
 
         points = materialize(points.withColumn("region", _nearest_region(centres)))
         sizes = np.ones(len(centres), np.int64)
@@ -86,24 +96,18 @@ class NeighbourIndex:
         Rows have ``key``, ``pool``, ``rank_no``, ``member`` and the rounded Euclidean ``distance``; ties go
         to the smaller ``row_id``. Without ``probes`` the result is exact.
         """
-        key = f"key {queries.schema['key'].dataType.simpleString()}"
-        find = f"member {self.points.schema['members'].dataType.elementType.simpleString()}, distance double"
         queries = queries if self.n_pools else queries.limit(0)
-        homed = queries.select("key", "vector", _nearest_region(self.layout.centres).alias("region"))
-        at_home = self._visit(
-            materialize(homed).withColumn("block", _block_in_region(self.layout, "key")),
-            partial(search_home, layout=self.layout, n_pools=self.n_pools, k=self.k, probes=probes),
-            f"{key}, vector array<double>, bound double, blocks array<bigint>, finds array<struct<{find}>>",
-            queries_per_lane,
-        )
-        at_home = materialize(at_home)
-        further = self._visit(
-            at_home.select("key", "vector", "bound", F.explode("blocks").alias("block")),
-            partial(search_further, k=self.k, probes=probes),
-            f"{key}, {find}",
-            queries_per_lane,
-        )
-        found = at_home.select("key", F.inline("finds")).union(further).withColumn("pool", F.col("member.pool"))
+        homed = queries.select("key", "vector", _active(queries), _nearest_region(self.layout.centres).alias("region"))
+        if probes:
+            homed = materialize(homed).withColumn("block", _block_in_region(self.layout, "key"))
+            found = self._probe(homed, probes, queries_per_lane)
+        else:
+            homed = materialize(homed.withColumns({"number": F.monotonically_increasing_id(), "sketch": _sketch()}))
+            sketched = homed.withColumn("block", _block_in_region(self.layout, "key"))
+            visits = self._filter(sketched.selectExpr("number AS key", "sketch", "active", "block"), queries_per_lane)
+            survivors = homed.drop("sketch", "region").join(visits.withColumnRenamed("key", "number"), "number")
+            found = self._search_within_bounds(materialize(survivors), None, queries_per_lane)
+        found = found.withColumn("pool", F.col("member.pool"))
         return top_per_group(found, ["key", "pool"], ["distance", "member.row_id"], self.k)
 
     def save(self, folder: Folder) -> None:
@@ -116,19 +120,61 @@ class NeighbourIndex:
         points = folder.spark.read.parquet(f"{folder.path}/points")
         return cls(points, Layout(saved["centres"], saved["sizes"]), int(saved["n_pools"]), int(saved["k"]))
 
-    def _visit(
-        self, visits: DataFrame, work: Callable[..., pa.Table], schema: str, queries_per_lane: int
-    ) -> DataFrame:
-        """Apply ``work`` to every lane's queries together with the points of the block that they visit."""
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    def _probe(self, queries: DataFrame, probes: Probes, per_lane: int) -> DataFrame:
+        """The finds of both waves of an approximate search."""
+        work = partial(search_home, layout=self.layout, n_pools=self.n_pools, k=self.k, probes=probes)
+        schema = f"{_key_field(queries)}, vector array<double>, {_ONWARD}, finds array<struct<{self._find_fields()}>>"
+        at_home = materialize(_visit(queries, self.points, work, schema, per_lane))
+        onward = at_home.select("key", "vector", "active", "bound", F.explode("blocks").alias("block"))
+        return at_home.select("key", F.inline("finds")).union(self._search_within_bounds(onward, probes, per_lane))
+
+    def _filter(self, queries: DataFrame, per_lane: int) -> DataFrame:
+        """From sketches alone: each ``key`` with every ``block`` that may hold a neighbour, and its ``bound``."""
+        members = F.transform("members", lambda member: F.struct(member["pool"].alias("pool"))).alias("members")
+        points = self.points.select("block", "lot", _sketch().alias("sketch"), _active(self.points), members)
+        work = partial(sketches.filter_home, layout=self.layout, n_pools=self.n_pools, k=self.k)
+        schema = f"{_VISIT}, sketch binary, {_ONWARD}, finds array<struct<{_INTERVAL}>>"
+        at_home = materialize(_visit(queries, points, work, schema, per_lane))
+        onward = at_home.select("key", "sketch", "active", "bound", F.explode("blocks").alias("block"))
+        further = _visit(onward, points, partial(sketches.filter_further, k=self.k), f"{_VISIT}, {_INTERVAL}", per_lane)
+
+        finds = at_home.select("key", "block", F.inline("finds")).union(further).repartition("key")
+        in_pool = Window.partitionBy("key", "pool").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        kth = F.nth_value("upper", self.k).over(in_pool.orderBy("upper"))
+        possible = finds.withColumn("bound", F.coalesce(kth, F.lit(UNBOUNDED))).where("lower <= bound")
+        return possible.groupBy("key", "block").agg(F.max("bound").alias("bound"))
+
+    def _search_within_bounds(self, visits: DataFrame, probes: Probes | None, per_lane: int) -> DataFrame:
+        work, schema = partial(search_further, k=self.k, probes=probes), f"{_key_field(visits)}, {self._find_fields()}"
+        return _visit(visits, self.points, work, schema, per_lane)
+
+    def _find_fields(self) -> str:
+        return f"member {self.points.schema['members'].dataType.elementType.simpleString()}, distance double"
+
+
+def _visit(visits: DataFrame, points: DataFrame, work: Callable, schema: str, per_lane: int) -> DataFrame:
+    """Apply ``work`` to every lane's queries together with the points of the block that they visit."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def visit_block(queries: pa.Table, points: pa.Table) -> pa.Table:
+        return work(queries, points).cast(arrow_schema) if len(queries) else arrow_schema.empty_table()
+
+    sides = assign_lanes(visits, points, ["block"], F.xxhash64(F.lit(LANE), "key"), per_lane)
+    # Fresh aliases let Spark tell the sides apart when both derive from one table.
+    left, right = (side.toDF(*side.columns).groupBy("block", LANE) for side in sides)
+    return left.cogroup(right).applyInArrow(visit_block, schema)
+
+
+def _key_field(queries: DataFrame) -> str:
+    return f"key {queries.schema['key'].dataType.simpleString()}"
+
+
+def _active(rows: DataFrame) -> Column:
+    return F.col("active") if "active" in rows.columns else F.array().cast("array<int>").alias("active")
 
-        def visit_block(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return work(queries, points).cast(arrow_schema) if len(queries) else arrow_schema.empty_table()
 
-        sides = assign_lanes(visits, self.points, ["block"], F.xxhash64(F.lit(LANE), "key"), queries_per_lane)
-        # Fresh aliases let Spark tell the sides apart when both derive from one table.
-        left, right = (side.toDF(*side.columns).groupBy("block", LANE) for side in sides)
-        return left.cogroup(right).applyInArrow(visit_block, schema)
+def _sketch() -> Column:
+    return F.arrow_udf(sketches.encode, "binary")("vector")
 
 
 def _nearest_region(centres: np.ndarray) -> Column:

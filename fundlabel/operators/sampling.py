@@ -7,12 +7,10 @@ drawn is a plain condition on a row: the table is neither sorted nor shuffled.
 import math
 from fractions import Fraction
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fundlabel.functions.matrices import to_matrix
-
 TEST_SHARE = 0.1
 HOLDOUT_ROWS = 1_000
 
@@ -90,14 +88,14 @@ def carve_holdouts(table: DataFrame, n_rows: int = HOLDOUT_ROWS, seed: int = 42)
     return {"eval": table.where(in_eval), "pred": table.where(held_out & ~in_eval), "train": table.where(~held_out)}
 
 
-def typical_vectors(table: DataFrame, column: str, identity: str, share: float, seed: int) -> np.ndarray:
-    """About a share of a table's vectors, shuffled, to place bin edges, kernel landmarks or cells by.
+def typical_values(table: DataFrame, column: str, identity: str, share: float, seed: int) -> pa.ChunkedArray:
+    """About a share of a column's values, shuffled, to place bin edges, kernel landmarks or cells by.
 
     Callers choose the share so that the result has a fixed size. It only tunes a job that reads all rows.
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("typical"), F.lit(seed), identity), 1)
     drawn = table.select(lot.alias("lot"), column).where(F.col("lot") / 2.0**63 <= share)
-    return to_matrix(drawn.toArrow().sort_by("lot")[column])
+    return drawn.toArrow().sort_by("lot")[column]
 
 
 def _random_key(seed: int) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlabel.features.context_predictor import ContextSettings, context_vectors
 from fundlabel.features.coverage import token_coverage
 from fundlabel.features.embedding import EMBEDDING, KNOWN_TOKENS, TOKENS, WordVectors
-from fundlabel.features.featurizer import FEATURES, Featurizer
 from fundlabel.features.indicators import Indicators
 from fundlabel.features.word_vectors import cooccurrence_vectors
 from fundlabel.functions.text import word_tokens
@@ -23,13 +23,20 @@ def saved_word_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every token of the training table, learned from its neighbours, with its frequency."""
-    records = read_table(spark, data_dir, "fund_records")
-    sentences = materialize(records.groupBy(word_tokens(TEXT).alias(TOKENS)).agg(F.count("*").alias("weight")))
+    sentences = _sentences(spark, data_dir)
     occurrences = sentences.select(F.explode(TOKENS).alias("token"), "weight")
     frequencies = occurrences.groupBy("token").agg(F.sum("weight").alias("n"))
     return frequencies.join(cooccurrence_vectors(sentences), "token")
 
 
+def fit_context_predictor(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Both layers of a model that predicts each token of the training table from those around it.
+
+    ``settings`` are those of ``ContextSettings``, such as dimensions, window, min_count, passes and seed.
+    """
+    return context_vectors(_sentences(spark, data_dir), ContextSettings(**settings))
+
+
 def mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description as the mean saved vector of its known tokens."""
     records = spread(read_table(spark, data_dir, "fund_records"))
@@ -64,7 +71,12 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "fund_records")
     # One scan finds both the categories and the order of the labels.
     firsts = materialize(records.groupBy(*ATTRIBUTES, *TARGETS).agg(F.min("row_id").alias("row_id")))
-    featurizer = Featurizer(saved_word_vectors(spark, data_dir), Indicators.fit(firsts, ATTRIBUTES))
     encoded = with_label_indexes(spread(records), label_dictionary(firsts))
-    featured = featurizer.with_features(featurizer.tokenize(encoded))
-    return featured.select("row_id", F.col(FEATURES).alias("features"), "sector_index", "territory_index")
+    embedded = saved_word_vectors(spark, data_dir).embed(encoded.withColumn(TOKENS, word_tokens(TEXT)))
+    features = F.concat(EMBEDDING, Indicators.fit(firsts, ATTRIBUTES).values()).alias("features")
+    return embedded.select("row_id", features, "sector_index", "territory_index")
+
+
+def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "fund_records")
+    return materialize(records.groupBy(word_tokens(TEXT).alias(TOKENS)).agg(F.count("*").alias("weight")))

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlabel.features.embedding import WordVectors
-from fundlabel.models.binned_trees import BINS, Tree, histograms
+from fundlabel.models.binned_trees import BINS, histograms
 from fundlabel.models.blocks import CachedBlocks
 from fundlabel.models.bundle import FAMILIES, ModelBundle
-from fundlabel.models.decision_tree import fit_splits, leaf_summary
+from fundlabel.models.decision_tree import DecisionTree, leaf_summary
 from fundlabel.models.store import ModelStore
 from fundlabel.models.training_set import TrainingSet
 from fundlabel.operators.labels import top_classes
@@ -145,7 +145,8 @@ def test_packed_histograms_equal_plain_sums(n_channels):
     bins, channels = draw.integers(BINS, size=(4, 5_000), dtype=np.uint8), draw.normal(size=(n_channels, 5_000))
     bins[3], channels[0], channels[1] = 0, -np.abs(channels[0]), 0
     expected = [[np.bincount(own, channel, BINS) for own in bins] for channel in channels]
-    np.testing.assert_allclose(histograms(Tree(), bins, np.arange(4), channels)[:, 0], expected, rtol=5e-3, atol=0.15)
+    summed = histograms(np.zeros(5_000, np.uint8), 1, bins, BINS, channels)
+    np.testing.assert_allclose(summed[:, 0], expected, rtol=5e-3, atol=0.15)
 
 
 def test_one_boosting_round_is_one_newton_step(spark, line_vectors):
@@ -191,7 +192,7 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_labels(spark, traini
 
 def test_a_tree_splits_even_when_one_label_leads_everywhere(spark, line_vectors):
     training = on_a_line(spark, line_vectors, [("left", "a")] * 10 + [("right", "a")] * 6 + [("right", "b")] * 4)
-    summary = leaf_summary(training, fit_splits(training))
+    summary = leaf_summary(training, DecisionTree.fit(training).splits)
     assert tuples_of(summary, "leaf_path", "label", "n_rows") == [("L", "a", 10), ("R", "a", 6), ("R", "b", 4)]
 
 

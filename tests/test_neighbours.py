@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fundlabel.functions.matrices import from_matrix
-from fundlabel.operators import cells
+from fundlabel.operators import cells, sketches
 from fundlabel.operators.neighbours import NeighbourIndex
 from fundlabel.queries.classifiers import approx_neighbour_classify, classify_nearest_neighbours
 from fundlabel.runtime import local_table
@@ -48,6 +48,35 @@ def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, r
     assert tuples_of(found.select("key", "pool", "distance", "member.row_id")) == expected
 
 
+def test_sketches_are_short_and_know_their_error():
+    vectors = np.random.default_rng(0).normal(size=(6, 100)) * np.array([0, 1e-60, 1e-3, 1, 1, 1e6])[:, None]
+    encoded = sketches.encode(from_matrix(vectors))
+    decoded, errors = sketches.decode(pa.table({"sketch": encoded}))
+    assert {len(sketch.as_py()) for sketch in encoded} == {108}
+    assert (np.linalg.norm(cells.places_of(decoded).vectors - vectors, axis=1) <= errors).all()
+    assert (errors[2:] < 0.01 * np.linalg.norm(vectors[2:], axis=1)).all()
+
+
+def test_full_vectors_travel_to_few_blocks_even_where_sketches_cannot_tell_points_apart(spark, monkeypatch):
+    draw, visited, search = np.random.default_rng(5), [], NeighbourIndex._search_within_bounds
+    vectors = np.repeat(draw.normal(size=(600, 40)), 2, axis=0) + draw.normal(size=(1_200, 40)) * 1e-4
+    queries = np.vstack([draw.normal(size=(98, 40)), np.zeros(40), vectors[0]])
+    points = [(vector, [{"pool": 0, "row_id": row_id}]) for row_id, vector in enumerate(vectors.tolist())]
+    schema = "vector array<double>, members array<struct<pool: int, row_id: bigint>>"
+    index = NeighbourIndex.build(local_table(spark, points, schema), k=3, region_points=30)
+
+    def counting_search(index, visits, *others):
+        visited.append(visits.count())
+        return search(index, visits, *others)
+
+    monkeypatch.setattr(NeighbourIndex, "_search_within_bounds", counting_search)
+    found = index.search(local_table(spark, enumerate(queries.tolist()), "key int, vector array<double>"))
+    nearest = (distances_to(vectors, query).argsort(kind="stable")[:3] for query in queries)
+    expected = [(key, rank_no, row_id) for key, ids in enumerate(nearest) for rank_no, row_id in enumerate(ids, 1)]
+    assert tuples_of(found.select("key", "rank_no", "member.row_id")) == expected
+    assert index.layout.sizes.sum() >= 30 and visited[0] <= 4 * len(queries)
+
+
 @pytest.mark.parametrize("n_points", [5_000, 50_000])
 def test_an_approximate_search_does_the_same_work_per_query_at_any_size(monkeypatch, n_points):
     draw, compared, shortlist = np.random.default_rng(0), [], cells._shortlist

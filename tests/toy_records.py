@@ -1,7 +1,11 @@
-"""A made-up record table in which one word gives away the sector and another the territory."""
+"""Made-up record tables: one in which a word gives away each label, and one with any features that a test needs."""
 
 from itertools import product
 
+import numpy as np
+
+from fundlabel.features.embedding import WordVectors
+from fundlabel.models.training_set import TrainingSet
 from fundlabel.runtime import local_table
 
 SECTORS = {"bank": "S122", "treasury": "S1311", "steel": "S11"}
@@ -19,6 +23,16 @@ def toy_records(spark):
     return local_table(spark, [(10 * i, *row) for i, row in enumerate(LABELLED + ODD)], f"row_id bigint, {SCHEMA}")
 
 
+def training_on(spark, vectors: np.ndarray, rows: list[tuple], attributes=(), **options) -> TrainingSet:
+    """For rows of (number of a vector, label of the target ``kind``, attributes...), each vector being one word's."""
+    words = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=3)]
+    table = local_table(spark, zip(words, vectors.tolist()), "token string, vector array<float>")
+    schema = ", ".join(["row_id bigint", *(f"{name} string" for name in ("description", "kind", *attributes))])
+    records = local_table(spark, [(i, words[number], *rest) for i, (number, *rest) in enumerate(rows)], schema)
+    options |= {"word_vectors": WordVectors(table, vectors.shape[1]), "attributes": attributes, "targets": ["kind"]}
+    return TrainingSet.build(records.coalesce(2), **options)
+
+
 def toy_entries(spark, entry_ids):
     rows = [(entry_id, "steel paris", "01", "S11", "FRA") for entry_id in entry_ids]
     return local_table(spark, rows, f"entry_id bigint, {SCHEMA}")

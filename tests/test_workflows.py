@@ -149,6 +149,27 @@ def test_a_model_that_was_never_measured_is_refitted_once_without_new_records(st
     assert store.split().where("data_split = 'test'").count() == store.report("predictions").count() == 8
 
 
+def test_a_model_that_fell_behind_is_refitted_and_the_others_stay(spark, store, tmp_path):
+    def of_other() -> tuple:
+        lines = tuples_of(store.log.read().where("model_name = 'other'"))
+        return store.models.path("other"), store.version_of("other"), store.is_behind("other"), lines
+
+    uploads = file_table(spark, {1: csv_bytes(FILE_ROWS[:21])}, "retrain")
+    store.retrain_with_entries(toy_entries(spark, range(5)), "production")
+    store.retrain_with_uploads(uploads, "other", family="decision_tree", depth=1)
+    other, reopened = of_other(), TrainingStore(spark, str(tmp_path))
+    assert reopened.is_behind("production") and reopened.models.load("production").n_trained == 72
+    assert reopened.report("predictions", reopened.version_of("production")).count() == 8
+
+    assert reopened.retrain_with_uploads(uploads, "production")
+    assert reopened.models.load("production").n_trained == 90 and of_other() == other
+    store.table.compact()
+    assert reopened.retrain(None, "production") is None and reopened.retrain(None, "other", depth=1) is None
+    assert state(store) == (N_RECORDS + 25, 5, 3, 2)
+    assert store.report("predictions", store.version_of("other")).select("sector_pred").distinct().count() <= 2
+    assert reopened.retrain(None, "other", depth=2) and store.models.load("other").settings == {"depth": 2}
+
+
 def test_a_run_that_is_not_approved_changes_nothing(spark, store):
     with pytest.raises(StopError):
         store.retrain_with_entries(toy_entries(spark, [1, 2]), "production", approve=stop)

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from fundlabel.features.learning import METHODS
 from fundlabel.models.bundle import DEFAULT_FAMILY, FAMILIES
 from fundlabel.models.store import ModelStore
 from fundlabel.plans.audit import audit_labels
+from fundlabel.plans.importing import import_training_table
 from fundlabel.plans.orders import read_dataset, run_order, with_row_ids
 from fundlabel.plans.retraining import TrainingStore
 from fundlabel.plans.scoring import score_uploads
@@ -29,6 +31,7 @@ _OPTIONS = {
     "code-lists": {"required": True, "help": "a Parquet table of field_name, code and meaning"},
     "description": {"required": True},
     "attributes": {"nargs": "*", "choices": ATTRIBUTES, "help": "coded columns to learn from besides the text"},
+    "word-vectors": {"choices": METHODS, "help": "how word vectors are learned"},
 }
 
 
@@ -50,14 +53,15 @@ def _parser() -> argparse.ArgumentParser:
         if needs_output:
             command.add_argument("--output-path", required=True, **_OPTIONS["output-path"])
 
-    dataset, model = "data-path format", "model-path model-name"
-    add("train", _order, "train a model on dataset files and save it", f"{dataset} {model} attributes")
+    dataset, model, features = "data-path format", "model-path model-name", "attributes word-vectors"
+    add("train", _order, "train a model on dataset files and save it", f"{dataset} {model} {features}")
     add("eval", _order, "measure a saved model and log its metrics", f"{dataset} {model} output-path")
     add("pred", _order, "label dataset files and write CSV", f"{dataset} {model} output-path")
     add("label", _label, "label a single description", f"description {model}")
     add("score-uploads", _score_uploads, "label uploads, one CSV for each", f"data-path {model}", True)
     add("start-store", _start_store, "make dataset files the first training table", f"{dataset} store-path")
-    add("retrain", _retrain, "add labelled uploads and retrain", "data-path store-path model-name attributes")
+    add("import-csv", _import_csv, "make a CSV file of any size the training table", "data-path store-path")
+    add("retrain", _retrain, "add labelled uploads and retrain", f"data-path store-path model-name {features}")
     add("undo", _undo, "take back the last retraining of a store", "store-path")
     add("audit", _audit, "list the labels in a store that are probably wrong", "store-path", True)
     add("study", _study, "compare all models and train a final one", f"{dataset} code-lists", True)
@@ -65,10 +69,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _order(spark: SparkSession, given: argparse.Namespace) -> None:
-    output_path, attributes = getattr(given, "output_path", None), getattr(given, "attributes", None) or ()
-    result = run_order(
-        spark, given.data_path, given.model_path, given.command, given.format, given.model_name, output_path, attributes
-    )
+    options = {name: own for name in ("output_path", "attributes", "word_vectors") if (own := vars(given).get(name))}
+    choices = given.command, given.format, given.model_name
+    result = run_order(spark, given.data_path, given.model_path, *choices, **options)
     if result is not None:
         result.show()
 
@@ -88,13 +91,21 @@ def _start_store(spark: SparkSession, given: argparse.Namespace) -> None:
     TrainingStore(spark, given.store_path).start(records)
 
 
+def _import_csv(spark: SparkSession, given: argparse.Namespace) -> None:
+    store = TrainingStore(spark, given.store_path)
+    version = import_training_table(store, given.data_path)
+    print(f"The records are version {version.number} of the table." if version else "No file was accepted.")
+    store.rejections.read().show(truncate=False)
+
+
 def _retrain(spark: SparkSession, given: argparse.Namespace) -> None:
     store = TrainingStore(spark, given.store_path)
     uploads = list_files(spark, given.data_path, "retrain")
-    if store.retrain_with_uploads(uploads, given.model_name, attributes=given.attributes):
+    features = {"attributes": given.attributes, "word_vectors": given.word_vectors}
+    if store.retrain_with_uploads(uploads, given.model_name, **features):
         store.report("metrics").show()
     else:
-        print("No new records; nothing was retrained.")
+        print("The model is up to date; nothing was retrained.")
     store.rejections.read().show(truncate=False)
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlabel.features.embedding import DEFAULT_METHOD
 from fundlabel.models.bundle import DEFAULT_FAMILY, FAMILIES, ModelBundle
 from fundlabel.models.store import ModelStore
 from fundlabel.models.training_set import TrainingSet
@@ -14,6 +15,7 @@ from fundlabel.operators.ranking import number_rows
 from fundlabel.plans.scoring import log_evaluation, score_decoded
 from fundlabel.runtime import materialize, spread
 from fundlabel.schema import TARGETS, TEXT
+from fundlabel.sources.csv_splits import decode_csv_files
 from fundlabel.sources.files import (
     CHANNELS,
     FORMATS,
@@ -41,11 +43,12 @@ def run_order(
     model_name: str = DEFAULT_FAMILY,
     output_path: str | None = None,
     attributes: Sequence[str] = (),
+    word_vectors: str = DEFAULT_METHOD,
 ) -> DataFrame | None:
     """Carry out one order on the dataset files at ``data_path``. The choices ignore case.
 
     * ``train`` fits the family ``model_name``, on the coded ``attributes`` too if any are named, and saves it
-      under that name in the store at ``model_path``.
+      under that name in the store at ``model_path``. ``word_vectors`` names the way to learn these.
     * ``eval`` measures the saved model, appends a line to the log at ``output_path`` and returns the log.
     * ``pred`` labels the records and returns them. It needs no label columns, and writes each file's own columns
       with the predictions to the new folder ``output_path``, as ``score_uploads`` does.
@@ -65,7 +68,7 @@ def run_order(
         return scored
     records = read_dataset(spark, data_path, file_format, f"{model_path}/_rejected/{run}")
     if order == "train":
-        training = TrainingSet.build(with_row_ids(records), attributes=attributes)
+        training = TrainingSet.build(with_row_ids(records), attributes=attributes, word_vectors=word_vectors)
         models.save(model_name, ModelBundle.fit(training, model_name))
         return None
     log = MetricsLog(spark, output_path or f"{model_path}/_metrics")
@@ -92,12 +95,15 @@ def with_row_ids(file_records: DataFrame) -> DataFrame:
 
 
 def _decode_dataset(spark: SparkSession, path: str, file_format: str, required: tuple[str, ...]) -> DataFrame:
+    channel = replace(CHANNELS["dataset"], required=required)
     if path.rstrip("/").endswith(".parquet"):
         files = spark.read.schema(SCHEMAS["source_files"]).parquet(path)
         files = files.where((F.col("channel") == "dataset") & (F.col("file_format") == file_format))
+    elif file_format == "csv":
+        return decode_csv_files(spark, path, channel)
     else:
         files = list_files(spark, path, "dataset", file_format)
-    return materialize(decode_files(spread(files), {"dataset": replace(CHANNELS["dataset"], required=required)}))
+    return materialize(decode_files(spread(files), {"dataset": channel}))
 
 
 def _warn_of_rejections(count: int, path: str) -> None:

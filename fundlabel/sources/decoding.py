@@ -17,6 +17,11 @@ from xml.etree import ElementTree
 
 MAX_SHEET_COLUMNS = 16_384
 
+NO_HEADER = "no header"
+NOT_UTF8 = "not valid UTF-8"
+UNCLOSED_QUOTE = "unclosed quote"
+LONG_RECORD = "record longer than the header"
+
 # Lone surrogates never occur in decoded text, so they are safe as markers.
 _END_OF_FILE = "\ud800"
 _BARE_RETURN = "\ud801"
@@ -44,7 +49,7 @@ def detect_charset(content: bytes, fallback: str | None) -> str:
         content.decode("utf-8")
     except UnicodeDecodeError:
         if fallback is None:
-            raise UnreadableFileError("not valid UTF-8") from None
+            raise UnreadableFileError(NOT_UTF8) from None
         return fallback
     return "utf-8"
 
@@ -52,20 +57,26 @@ def detect_charset(content: bytes, fallback: str | None) -> str:
 def csv_rows(content: bytes, charset: str, separator: str) -> Iterator[list[str | None]]:
     """The header and then the records of a CSV file. Empty lines are skipped and empty values are None."""
     text = content.decode(charset, errors="replace").removeprefix("\N{BYTE ORDER MARK}")
+    width = None
+    for row in csv_records(text, separator):
+        width = width or len(row)
+        if len(row) > width:
+            raise UnreadableFileError(LONG_RECORD)
+        yield row
+
+
+def csv_records(text: str, separator: str) -> Iterator[list[str | None]]:
+    """The values of any run of whole records."""
     # Only LF and CRLF end a line, whereas the csv module would also break at a bare CR.
     text, bare_returns = re.subn(r"\r(?!\n)", _BARE_RETURN, text)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
     # The last line comes out as two values unless an open quote swallows it.
     lines = chain(io.StringIO(text, newline=""), [separator + _END_OF_FILE])
-    width = None
     for row in filter(None, csv.reader(lines, delimiter=separator)):
         if row[-1] == _END_OF_FILE:
             return
         if row[-1].endswith(_END_OF_FILE):
-            raise UnreadableFileError("unclosed quote")
-        width = width or len(row)
-        if len(row) > width:
-            raise UnreadableFileError("record longer than the header")
+            raise UnreadableFileError(UNCLOSED_QUOTE)
         if bare_returns:
             row = [value.replace(_BARE_RETURN, "\r") for value in row]
         yield [value or None for value in row]

@@ -3,6 +3,7 @@
 A *file table* has one row per file with at least ``file_id``, ``channel``, ``file_format`` and ``file_bytes``.
 ``decode_files`` turns it into *chunks* of text cells, in parallel across files. Everything after that, from
 checking headers to picking columns, is a column expression over the chunks and needs no shuffle.
+``csv_splits`` gives the same chunks for CSV files that are too large for a row of a file table.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,11 +21,12 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from fundlabel.functions.vectors import text_array
 from fundlabel.runtime import local_table
 from fundlabel.schema import FILE_HEADERS, RECORD_COLUMNS, TARGETS, TEXT
-from fundlabel.sources.decoding import UnreadableFileError, csv_rows, detect_charset, workbook_rows
+from fundlabel.sources.decoding import NO_HEADER, UnreadableFileError, csv_rows, detect_charset, workbook_rows
 from fundlabel.storage.filesystem import Folder
 
 FORMATS = ("xlsx", "csv")
 CHUNK_RECORDS = 5_000
+HIDDEN = "hidden: its name or folder starts with a dot or an underscore"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,9 @@ class Channel:
     sheet_index: int
     required: tuple[str, ...]
 
+    def required_headers(self) -> Column:
+        return text_array([FILE_HEADERS[column] for column in self.required])
+
 
 CHANNELS = {
     "dataset": Channel(separator=",", fallback_charset=None, sheet_index=2, required=(TEXT, *TARGETS)),
@@ -65,22 +70,38 @@ def list_files(spark: SparkSession, path: str, channel: str, file_format: str |
     seen again.
     """
     extensions = [file_format] if file_format else FORMATS
-    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions)
-    opened = spark.read.load(
-        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(any_case)}}}"
-    )
-    listed = local_table(spark, ((unquote(name), b"") for name in opened.inputFiles()), "path string, content binary")
-    empty = listed.withColumn("path", F.regexp_replace("path", "^([^/]*:)///", "$1/")).join(opened, "path", "left_anti")
-    hidden = local_table(spark, zip(Folder(spark, path).hidden_files()), "path string")
-    files = opened.unionByName(empty, allowMissingColumns=True).unionByName(hidden, allowMissingColumns=True)
-    return files.select(
+    return find_files(spark, path, extensions).select(
         F.xxhash64("path", "content").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(channel).alias("channel"),
-        F.lower(F.substring_index("path", ".", -1)).alias("file_format"),
+        _extension().alias("file_format"),
         F.col("modificationTime").cast("timestamp_ntz").alias("sent_at"),
         F.col("content").alias("file_bytes"),
-    ).where(F.col("file_format").isin(*extensions))
+    )
+
+
+def name_filter(extensions: Sequence[str]) -> dict[str, object]:
+    """The options with which Spark's readers find all files of these extensions, in any case and at any depth."""
+    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions)
+    return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{','.join(any_case)}}}" if extensions else "*"}
+
+
+def find_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
+    """Spark's table of binary files with each one's ``uri``, and the empty and the hidden files that it leaves out.
+
+    Without extensions, any name will do. A file is opened only if its ``content`` is selected.
+    """
+    opened = spark.read.load(path, format="binaryFile", **name_filter(extensions))
+    listed = local_table(spark, ((unquote(name), b"") for name in opened.inputFiles()), "path string, content binary")
+    empty = listed.withColumn("path", F.regexp_replace("path", "^([^/]*:)///", "$1/")).join(opened, "path", "left_anti")
+    hidden = local_table(spark, zip(Folder(spark, path).hidden_files()), "path string")
+    files = opened.withColumn("uri", F.col("_metadata.file_path")).unionByName(empty, allowMissingColumns=True)
+    files = files.unionByName(hidden.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True)
+    return files.where(_extension().isin(*extensions)) if extensions else files
+
+
+def _extension() -> Column:
+    return F.lower(F.substring_index("path", ".", -1))
 
 
 def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -> DataFrame:
@@ -93,12 +114,12 @@ def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -
     schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_ABOUT_CHUNK)])
     schema = schema.add("records", ArrayType(ArrayType(StringType())))
     chunks = files.mapInArrow(partial(_decode_batches, channels=dict(channels)), schema)
-    required = F.coalesce(
-        *(
-            F.when(F.col("channel") == name, text_array([FILE_HEADERS[column] for column in channel.required]))
-            for name, channel in channels.items()
-        )
-    )
+    required = (F.when(F.col("channel") == name, channel.required_headers()) for name, channel in channels.items())
+    return with_status(chunks, F.coalesce(*required))
+
+
+def with_status(chunks: DataFrame, required: Column) -> DataFrame:
+    """Add ``missing_headers`` and ``status``, from each chunk's ``flaw`` and ``header``."""
     missing = F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit(""))
     status = (
         F.when(F.col("flaw").isNotNull(), "unreadable")
@@ -196,7 +217,7 @@ def _file_chunks(content: bytes | None, file_format: str, channel: Channel) -> l
     charset, no_records = None, pa.array([], _CELLS)
     try:
         if content is None:
-            raise UnreadableFileError("hidden: its name or folder starts with a dot or an underscore")
+            raise UnreadableFileError(HIDDEN)
         if file_format == "csv":
             charset = detect_charset(content, channel.fallback_charset)
             rows = csv_rows(content, charset, channel.separator)
@@ -204,7 +225,7 @@ def _file_chunks(content: bytes | None, file_format: str, channel: Channel) -> l
             rows = workbook_rows(content, channel.sheet_index)
         header, pieces = next(rows, None), []
         if header is None:
-            raise UnreadableFileError("no header")
+            raise UnreadableFileError(NO_HEADER)
         for piece in batched(rows, CHUNK_RECORDS):
             # A sheet may have values to the right of its last header.
             header += [None] * (max(map(len, piece)) - len(header))

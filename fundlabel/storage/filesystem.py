@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._client.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._client.isFile(self._path_class(self.path))
+
     def list(self, name: str = "") -> list[str]:
         """Sorted names of the entries of a subfolder, without hidden ones; none if it does not exist."""
         entries = self._client.listStatus(self._locate(name)) if self.exists(name) else []
@@ -33,7 +37,7 @@ class Folder:
         """The paths of all files below this folder that a dot or an underscore in front of a name hides from Spark."""
         level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         root = self._path_class(self.path)
-        if root.getName().startswith(_HIDING) and self._client.isFile(root):
+        if root.getName().startswith(_HIDING) and self.is_file():
             yield self._client.makeQualified(root).toString()
         while self._client.globStatus(self._path_class(f"{level}/*")):
             for entry in self._client.globStatus(self._path_class(f"{level}/[._]*")):

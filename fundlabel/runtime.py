@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
 
 _folder_lock = threading.Lock()
 
@@ -26,10 +28,17 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        BATCH_SETTING: str(BATCH_BYTES),
     }
     return SparkSession.builder.appName("fundlabel").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes that Spark hands to a Python task at once, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -57,7 +57,7 @@ def align_tokens(
         return Aligner(TokenizerPair(**shared.value), columns).align
 
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return annotate(docs, [text_input(docs, text)], start_task, schema, RUN_BYTES)
+    return annotate(docs, [text_input(text)], start_task, schema, RUN_BYTES)
 
 
 def count_pairs(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:

@@ -68,7 +68,7 @@ def remove_passages(
     """
     scanned = find_overlap(docs, benchmark, rule, text)
     is_hit = F.size("hit_words") > 0
-    inputs = [F.when(is_hit, text_input(docs, text)).otherwise(""), F.col("hit_words")]
+    inputs = [F.when(is_hit, text_input(text)).otherwise(""), F.col("hit_words")]
     cut = annotate(scanned, inputs, lambda: _cut, "hit_spans array<struct<start:int,end:int>>, clean_text string")
     return cut.withColumn("clean_text", F.when(is_hit, F.col("clean_text")).otherwise(F.col(text)))
 
@@ -76,7 +76,7 @@ def remove_passages(
 def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     """The distinct items in parts that are measured to fit ``shard_bytes``, besides the longest item of each."""
     item_id = F.col("item_id").cast("string")
-    items = benchmark.select(item_id.alias("item_id"), text_input(benchmark, "text").alias("text")).distinct()
+    items = benchmark.select(item_id.alias("item_id"), text_input("text").alias("text")).distinct()
     size, count = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), count)
@@ -96,13 +96,13 @@ def _scan(docs: DataFrame, items: DataFrame, window: int, text: str) -> DataFram
         return lambda texts: windows.scan(texts, index)
 
     schema = "n_words long, hit_words array<int>, item_ids array<string>"
-    return annotate(docs, [text_input(docs, text)], start_task, schema)
+    return annotate(docs, [text_input(text)], start_task, schema)
 
 
 def _add_hits_of(shards: list[DataFrame], scanned: DataFrame, docs: DataFrame, window: int, text: str) -> DataFrame:
     """Scan for one shard at a time, keep only the texts with hits, and merge those by the digest of the text."""
     digest, more = unused_name("digest"), unused_name("more")
-    texts = docs.select(text_input(docs, text).alias("text"))
+    texts = docs.select(text_input(text).alias("text"))
 
     def hits_of(items: DataFrame) -> DataFrame:
         hit = _scan(texts, items, window, "text").where(F.size("hit_words") > 0)
@@ -111,7 +111,7 @@ def _add_hits_of(shards: list[DataFrame], scanned: DataFrame, docs: DataFrame, w
     lists = ["hit_words", "item_ids"]
     gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
     hits = reduce(DataFrame.union, map(hits_of, shards)).groupBy(digest).agg(gathered.alias(more))
-    joined = join_lookup(scanned.withColumn(digest, F.sha2(text_input(docs, text), 256)), hits, [digest], "left")
+    joined = join_lookup(scanned.withColumn(digest, F.sha2(text_input(text), 256)), hits, [digest], "left")
     merged = {name: F.sort_array(F.array_union(name, F.coalesce(F.col(more)[name], name))) for name in lists}
     return joined.withColumns(merged).drop(digest, more)
 

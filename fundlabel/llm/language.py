@@ -69,7 +69,7 @@ class LanguageModel:
         Document frequencies and rejection distances come from all of them, the centroids from a bounded sample.
         """
         labelled = docs.select(
-            F.col(key).alias("key"), F.col(label).cast("string").alias("label"), text_input(docs, text).alias("text")
+            F.col(key).alias("key"), F.col(label).cast("string").alias("label"), text_input(text).alias("text")
         ).where(F.col("label").isNotNull())
         if labelled.select("label").distinct().count() > settings.max_languages:
             raise ValueError(f"{label} has more than {settings.max_languages} values; raise max_languages.")
@@ -93,7 +93,7 @@ class LanguageModel:
         near languages the first in alphabetical order wins. The new columns replace those of the same name.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
-        return annotate(docs, [text_input(docs, text)], lambda: LanguageModel(**shared.value)._nearest, _RESULT)
+        return annotate(docs, [text_input(text)], lambda: LanguageModel(**shared.value)._nearest, _RESULT)
 
     def _nearest(self, texts: pa.Array) -> dict[str, np.ndarray]:
         vectors = _Vectors.count(texts).weighted(self.idf)

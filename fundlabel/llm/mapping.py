@@ -16,22 +16,14 @@ RUN_BYTES = 2**18
 ROW_BYTES = 128
 """What a row counts for besides its text. A run thus has at most 2,048 rows."""
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
-
 
 def unused_name(purpose: str) -> str:
     """A name for a working column that no table of the caller has."""
     return f"_{purpose}_{uuid.uuid4().hex[:8]}"
 
 
-def text_input(docs: DataFrame, text: str | Column) -> Column:
-    """A text column as tasks take it: null is empty, and bytes that are no UTF-8 are U+FFFD.
-
-    Unless the session has a limit of its own, this also limits the bytes that Spark hands to Python at once.
-    """
-    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+def text_input(text: str | Column) -> Column:
+    """A text column as tasks take it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 

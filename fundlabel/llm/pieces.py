@@ -79,7 +79,7 @@ class PieceModel:
             encoder = Encoder(model)
             return lambda texts: {"token_ids": encoder.encode(texts)}
 
-        return self.annotate(docs, [text_input(docs, text)], start, "token_ids array<int>")
+        return self.annotate(docs, [text_input(text)], start, "token_ids array<int>")
 
     def decode(self, docs: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``. A null or empty list gives the empty text, and null ids are skipped.
@@ -102,7 +102,7 @@ class PieceModel:
             encoder, decoder = Encoder(model), Decoder(model)
             return lambda texts: {"token_ids": (ids := encoder.encode(texts)), "decoded": decoder.decode(ids)}
 
-        return self.annotate(docs, [text_input(docs, text)], start, "token_ids array<int>, decoded string")
+        return self.annotate(docs, [text_input(text)], start, "token_ids array<int>, decoded string")
 
     def annotate(self, docs: DataFrame, inputs: list, start: Callable, schema: str) -> DataFrame:
         """As ``mapping.annotate``, where each task starts with the broadcast model."""

@@ -68,7 +68,7 @@ class PiiModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
         schema = f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}, redacted string"
-        return annotate(docs, [text_input(docs, text)], lambda: partial(_find, **shared.value), schema)
+        return annotate(docs, [text_input(text)], lambda: partial(_find, **shared.value), schema)
 
     def redact(self, docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
         """The same rows and columns, with every span in the text replaced by its mark. A null text stays null.

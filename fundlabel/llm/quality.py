@@ -97,7 +97,7 @@ class QualityModel:
         def start_task():
             return lambda texts: {output: sigmoid(bias + _mean_effects(texts, shared.value))}
 
-        return annotate(docs, [text_input(docs, text)], start_task, f"`{output}` double")
+        return annotate(docs, [text_input(text)], start_task, f"`{output}` double")
 
 
 def _features(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

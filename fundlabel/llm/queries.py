@@ -22,7 +22,7 @@ from fundlabel.llm.suffix_scoring import score_texts
 from fundlabel.llm.suffix_tree import SuffixTreeModel
 from fundlabel.llm.token_counts import count_by_boundary
 from fundlabel.llm.toxicity import ToxicityModel
-from fundlabel.runtime import materialize, new_work_folder, spread
+from fundlabel.runtime import limit_batches, materialize, new_work_folder, spread
 from fundlabel.sources.tables import store_table, table_path
 
 MIN_TOXICITY = 0.5
@@ -30,6 +30,8 @@ MIN_QUALITY = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the folder's tables. Rows may be long, so a session without a limit on batch bytes is given one."""
+    limit_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

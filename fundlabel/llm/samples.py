@@ -34,7 +34,7 @@ def sample_per_label(
     texts are shuffled and the sample does not depend on partitioning. Rows with a null label are not drawn, nor
     is a text that alone would take a quarter of the bytes. A repeated key counts once, with its smallest text.
     """
-    rows = docs.select(key, F.lit(0) if label is None else label, text_input(docs, text)).toDF("key", "label", "text")
+    rows = docs.select(key, F.lit(0) if label is None else label, text_input(text)).toDF("key", "label", "text")
     counted = rows.withColumn("label_rows", F.lit(rows.count())) if label is None else _with_label_rows(rows)
     return _cut_to_size(_draw(counted, size, seed), size)
 
@@ -53,7 +53,7 @@ class BinarySample:
         cls, docs: DataFrame, labels: DataFrame, label: str, size: SampleSize, key: str, text: str, seed: int
     ) -> "BinarySample":
         """As ``sample_per_label``, for labels in a table of their own. Values other than 0 and 1 count as null."""
-        rows = docs.select(F.col(key).alias("key"), text_input(docs, text).alias("text"))
+        rows = docs.select(F.col(key).alias("key"), text_input(text).alias("text"))
         labelled = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
         labelled = labelled.where(F.col("label").isin(0, 1)).join(rows.select("key"), "key", "semi").distinct()
         drawn = _draw(_with_label_rows(labelled), size, seed)

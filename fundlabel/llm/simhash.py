@@ -38,7 +38,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4, text: str = "text
     def start_task():
         return lambda texts: {"fingerprint": _fingerprints(texts, shingle_words)}
 
-    return annotate(docs, [text_input(docs, text)], start_task, "fingerprint long")
+    return annotate(docs, [text_input(text)], start_task, "fingerprint long")
 
 
 def near_duplicate_groups(
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     identity = F.struct(
         F.col(key).isNull().alias("keyless"),
         F.col(key).alias("key"),
-        F.xxhash64(text_input(docs, text)).alias("content"),
+        F.xxhash64(text_input(text)).alias("content"),
     )
     name = unused_name("identity")
     keepers = _members(docs, identity, settings, text).groupBy("root").agg(F.min("member").alias(name))

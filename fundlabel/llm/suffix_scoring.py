@@ -50,7 +50,7 @@ def score_texts(
 
     rows = docs.select(F.struct(*keep), F.monotonically_increasing_id(), text).toDF("kept", "row", "text")
     schema = "n_tokens long, n_known long, base_score double, score double, lookups array<long>"
-    partial = annotate(rows, [text_input(rows, "text")], lambda: _Scorer(*shared.value).score, schema)
+    partial = annotate(rows, [text_input("text")], lambda: _Scorer(*shared.value).score, schema)
     partial = materialize(partial.drop("text"))
 
     at_root, weight = F.col("at_root"), F.col("weight")

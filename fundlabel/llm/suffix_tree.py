@@ -114,7 +114,7 @@ class SuffixTreeModel:
 
         Without any row the formula of the root gives every token the probability 1.
         """
-        texts, n = docs.select(text_input(docs, text).alias("text")), F.col("n")
+        texts, n = docs.select(text_input(text).alias("text")), F.col("n")
         vocabulary = materialize(_count_phrases(texts).select(F.col("suffix").alias("key"), "n"))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         mass = total + 0.5 * (distinct + 1)

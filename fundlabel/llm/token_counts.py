@@ -48,7 +48,7 @@ def count_by_section(
         starts, ends = spans.flatten().flatten().to_numpy().reshape(-1, 2).T
         return starts, ends, offsets_of(spans.value_lengths().to_numpy())
 
-    inputs = [text_input(docs, text), F.coalesce(F.transform(sections, span), F.array())]
+    inputs = [text_input(text), F.coalesce(F.transform(sections, span), F.array())]
     return _count(docs, model, inputs, given, rule)
 
 
@@ -70,7 +70,7 @@ def count_by_boundary(
             offsets.append(len(starts))
         return np.array(starts), np.array(ends), np.array(offsets)
 
-    return _count(docs, model, [text_input(docs, text)], found, rule)
+    return _count(docs, model, [text_input(text)], found, rule)
 
 
 def count_by_field(
@@ -80,7 +80,7 @@ def count_by_field(
 
     A null field is empty. Each separator belongs to the field before it.
     """
-    *leading, last = (text_input(docs, name) for name in fields)
+    *leading, last = (text_input(name) for name in fields)
     parts = [*(F.concat(value, F.lit(separator)) for value in leading), last]
     spans, start = [], F.lit(0)
     for part in parts:

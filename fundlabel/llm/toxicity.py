@@ -89,7 +89,7 @@ class ToxicityModel:
             index = HashIndex(model.features)
             return lambda texts: {output: model._probabilities(texts, index)}
 
-        return annotate(docs, [text_input(docs, text)], start_task, f"`{output}` double")
+        return annotate(docs, [text_input(text)], start_task, f"`{output}` double")
 
     def _probabilities(self, texts: pa.Array, index: HashIndex) -> np.ndarray:
         hits = []

@@ -38,7 +38,7 @@ def lengths(docs):
     def start_task():
         return lambda texts: {"size": [len(text) for text in texts.to_pylist()]}
 
-    return annotate(docs, [text_input(docs, "text")], start_task, "size long")
+    return annotate(docs, [text_input("text")], start_task, "size long")
 
 
 def test_results_replace_their_namesakes_and_leave_other_columns(spark):

@@ -9,42 +9,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlabel.llm.decontamination import remove_documents
-from fundlabel.llm.mapping import keep_columns
+from fundlabel.llm.mapping import keep_columns, unused_name
 from fundlabel.llm.pieces import PieceModel
 from fundlabel.llm.pii.detector import PiiModel
 from fundlabel.llm.queries import MIN_QUALITY, fit_quality_model, read_corpus_table
 from fundlabel.llm.simhash import drop_near_duplicates
-from fundlabel.runtime import new_work_folder, spread
+from fundlabel.runtime import limit_batches, new_work_folder, spread
 from fundlabel.sources.tables import store_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labelled documents, takes for junk."""
     model, is_good = fit_quality_model(spark, sf_dir), F.col("quality_score") >= MIN_QUALITY
-    return keep_columns(spread(docs), "text", lambda rows: model.score(rows).where(is_good))
+    return keep_columns(_for_tasks(docs), "text", lambda rows: model.score(rows).where(is_good))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and of repeated rows just one."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_for_tasks(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more consists of passages of the folder's benchmark."""
-    return remove_documents(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return remove_documents(_for_tasks(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``<EMAIL>``, and correct ``n_chars`` where a text changes."""
     length = "n_chars" if "n_chars" in docs.columns else None
-    return PiiModel.bootstrap(docs).redact(spread(docs), length=length)
+    return PiiModel.bootstrap(docs).redact(_for_tasks(docs), length=length)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trips``, which tells whether the ids decode to the very text."""
-    coded = PieceModel.load().round_trip(spread(docs))
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("decoded")
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips``, which tells whether the ids decode to the very text.
+
+    They replace columns of these three names. All others stay.
+    """
+    names = {name: unused_name("kept") for name in docs.columns}
+    coded = PieceModel.load().round_trip(_for_tasks(docs).toDF(*names.values()), names["text"])
+    results = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": F.col("decoded") == F.coalesce(names["text"], F.lit("")),
+    }
+    columns = {name: F.col(hidden) for name, hidden in names.items()} | results
+    return coded.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _for_tasks(docs: DataFrame) -> DataFrame:
+    limit_batches(docs.sparkSession)
+    return spread(docs)
 
 
 STAGES = [

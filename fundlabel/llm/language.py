@@ -67,6 +67,7 @@ class LanguageModel:
         """Learn from the documents whose label is not null. Texts without letters teach nothing.
 
         Document frequencies and rejection distances come from all of them, the centroids from a bounded sample.
+        That takes very long texts last, but a language that has no others is still learned.
         """
         labelled = docs.select(
             F.col(key).alias("key"), F.col(label).cast("string").alias("label"), text_input(text).alias("text")

@@ -55,7 +55,8 @@ class QualityModel:
         """Learn from a bounded sample of the documents that ``labels`` marks 0 or 1.
 
         Null labels are ignored. Without examples of both labels, every text scores the smoothed share of good
-        ones, which is 3/4 if there are no labels at all: a filter that knows nothing then drops nothing.
+        ones, which is 3/4 if there are no labels at all: a filter that knows nothing then drops nothing. The
+        sample takes very long texts last, and at least one text of each label.
         """
         sample = BinarySample.draw(docs, labels, label, settings.sample, key, text, settings.seed)
         return cls.fit_sample(sample, settings)

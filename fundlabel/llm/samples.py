@@ -19,10 +19,12 @@ _SKETCH_PAIRS = 6
 
 @dataclass(frozen=True)
 class SampleSize:
-    """The most that a sample holds of each label."""
+    """The most that a sample holds of each label. A label's first text is taken whatever its length."""
 
     rows: int
     bytes: int
+    long_share: float = 0.25
+    """Texts of more than this share of the bytes are taken last, so that they do not crowd out many others."""
 
 
 def sample_per_label(
@@ -31,8 +33,8 @@ def sample_per_label(
     """A sample of whole texts for each label, or one for all without a label, as (label, label_rows, draw, text).
 
     ``label_rows`` counts all documents with the label. Rows are drawn by the hash of their key, so only drawn
-    texts are shuffled and the sample does not depend on partitioning. Rows with a null label are not drawn, nor
-    is a text that alone would take a quarter of the bytes. A repeated key counts once, with its smallest text.
+    texts are shuffled and the sample does not depend on partitioning. Rows with a null label are not drawn, and
+    every other label gets a text. A repeated key counts once, with its smallest text.
     """
     rows = docs.select(key, F.lit(0) if label is None else label, text_input(text)).toDF("key", "label", "text")
     counted = rows.withColumn("label_rows", F.lit(rows.count())) if label is None else _with_label_rows(rows)
@@ -106,8 +108,9 @@ def _draw(rows: DataFrame, size: SampleSize, seed: int) -> DataFrame:
 
 def _cut_to_size(drawn: DataFrame, size: SampleSize) -> DataFrame:
     length = F.octet_length("text")
-    modest = drawn.where(length <= size.bytes // 4)
-    texts = modest.groupBy("label", "label_rows", "draw").agg(F.min("text").alias("text"))
-    so_far = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fits = (F.count("*").over(so_far) <= size.rows) & (F.sum(length).over(so_far) <= size.bytes)
+    texts = drawn.groupBy("label", "label_rows", "draw").agg(F.min("text").alias("text"))
+    in_order = Window.partitionBy("label").orderBy(length > size.long_share * size.bytes, "draw")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_texts, n_bytes = F.count("*").over(so_far), F.sum(length).over(so_far)
+    fits = (n_texts == 1) | (n_texts <= size.rows) & (n_bytes <= size.bytes)
     return texts.withColumn("fits", fits).where("fits").drop("fits")

@@ -37,6 +37,8 @@ class ToxicitySettings:
     l2: float = 0.0
     dropout: float = 0.25
     """The share of features hidden at each step, so that an insult mostly seen beside others gets a weight too."""
+    clean_evidence: bool = False
+    """Whether features that lean towards clean texts take part. If so, friendly padding can hide an insult."""
     seed: int = 0
 
 
@@ -62,6 +64,7 @@ class ToxicityModel:
 
         Null labels are ignored, and copies of a text count once. Without examples of both labels no feature can be
         told apart, and every text scores the smoothed share of toxic ones, which is 1/4 without any labels.
+        The sample takes very long texts last, and at least one text of each label.
         """
         sample = BinarySample.draw(docs, labels, label, settings.sample, key, text, settings.seed)
         return cls.fit_sample(sample, settings)
@@ -73,6 +76,7 @@ class ToxicityModel:
         sample = sample.without_copies()
         features, examples = _repeated_features(sample.texts, settings.max_skip)
         values = _association(examples, sample.labels, len(features))
+        values = values if settings.clean_evidence else values.clip(min=0)
         weights, bias = _ftrl(examples, values, sample.labels, settings)
         kept = np.flatnonzero(weights)
         return cls(features[kept], (weights * values)[kept], bias + sample.prior_shift, settings.max_skip)
@@ -140,7 +144,7 @@ def _association(examples: list[np.ndarray], labels: np.ndarray, size: int) -> n
 
     This is the log ratio of its rates under the two labels (Wang and Manning, 2012), less its standard error.
     A few telling words then outweigh the thousands of harmless features of a long text, even with few examples.
-    Features that lean the other way get no value, so padding an insult with friendly text does not hide it.
+    For features that lean the other way it is negative.
     """
     counts = np.zeros((2, size), np.float32)
     for example, label in zip(examples, labels):
@@ -148,7 +152,8 @@ def _association(examples: list[np.ndarray], labels: np.ndarray, size: int) -> n
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     rates = counts / shares + 1
     error = 1 / np.sqrt(counts.sum(axis=0) * shares.prod())
-    return np.maximum(np.log(rates[1] / rates[0]) - error, 0)
+    ratios = np.log(rates[1] / rates[0])
+    return np.sign(ratios) * np.maximum(np.abs(ratios) - error, 0)
 
 
 def _ftrl(
@@ -159,7 +164,7 @@ def _ftrl(
     Scoring hides no features, so the weights are scaled down by the share that the fit saw at each step.
     """
     bias = len(values)
-    examples = [example[values[example] > 0] for example in examples]
+    examples = [example[values[example] != 0] for example in examples]
     values = np.append(values, 1.0)
     pulls, squares = np.zeros(bias + 1), np.zeros(bias + 1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlabel.llm.language import LanguageModel, LanguageSettings
 from fundlabel.llm.quality import QualityModel
-from fundlabel.llm.samples import BinarySample
+from fundlabel.llm.samples import BinarySample, SampleSize
 from fundlabel.llm.toxicity import ToxicityModel, ToxicitySettings
 from fundlabel.runtime import local_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, prose
@@ -69,6 +69,12 @@ def test_equally_near_languages_go_to_the_first(spark):
     assert {row.nearest_language for row in LanguageModel.fit(docs, "label").identify(docs).collect()} == {"yy"}
 
 
+def test_a_language_with_only_very_long_texts_is_learned(spark):
+    docs = labelled(spark, [("short plain words", "en"), ("очень длинный текст " * 500, "ru")], "string")
+    model = LanguageModel.fit(docs, "label", LanguageSettings(sample=SampleSize(rows=10, bytes=1_000)))
+    assert [row["nearest_language"] for row in by_id(model.identify(docs))] == ["en", "ru"]
+
+
 def test_no_languages_or_too_many(spark):
     nothing = LanguageModel.fit(labelled(spark, [], "string"), "label")
     assert nothing.identify(documents(spark, ["some text"])).first().nearest_language == "und"

@@ -19,7 +19,9 @@ from fundlabel.llm.pieces import DEFAULT_MODEL
 from fundlabel.runtime import local_table, materialize
 from fundlabel.sources.tables import table_path
 from tests.llm.support import ODD_TEXTS, spaced_words
+from tests.llm.test_alignment import plain_alignment, plain_scores
 from tests.llm.test_decontamination import overlap_by_brute_force
+from tests.llm.test_embedding_dedup import groups_by_brute_force
 from tests.llm.test_pii import spans_by_plain_patterns
 from tests.llm.test_simhash import close_pairs, fingerprint, smallest_reachable
 from tests.support import assert_same_table, running_ahead, stored_rows
@@ -35,6 +37,8 @@ JOBS = [
     queries.language_model_scores,
     queries.simhash_groups,
     queries.personal_data,
+    queries.embedding_groups,
+    queries.token_alignment,
 ]
 
 
@@ -106,6 +110,28 @@ def test_held_out_labels(beside_docs, data_dir, job, label, fold, folds, thresho
     assert np.mean([rows[known["doc_id"]]["predicted"] == known[label] for known in tested]) >= accuracy
 
 
+def test_most_held_out_toxic_documents_are_found_and_few_others(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = queries.read_corpus_table(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    counts = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
+    assert counts[1, 1] >= 0.85 * (counts[1, 1] + counts[1, 0]) and counts[1, 1] >= 0.97 * (counts[1, 1] + counts[0, 1])
+
+
+def test_embedding_groups_are_those_of_comparing_all_pairs(result_of, data_dir):
+    columns = pq.read_table(table_path(data_dir, "embeddings"), columns=["vec_id", "embedding", "label"]).to_pydict()
+    rows = result_of(queries.embedding_groups).to_pylist()
+    assert sorted(tuple(row.values()) for row in rows) == groups_by_brute_force(*columns.values())
+
+
+def test_alignments_are_those_of_whole_texts(beside_docs, docs):
+    alignments = [plain_alignment(doc["text"]) for doc in docs]
+    for (row, _), own, scores in zip(beside_docs(queries.token_alignment), alignments, plain_scores(alignments)):
+        assert all(row[name] == own[name] for name in ("n_a", "n_b", "n_groups", "n_links"))
+        assert (row["n_best"], row["count_sum"]) == scores
+        assert row["groups_sha256"] == (own["groups"] and sha256(own["groups"]))
+
+
 def test_token_digests_and_sentence_counts_are_those_of_the_library(result_of, beside_docs, library):
     per_document = Counter()
     for sentence in result_of(queries.sentence_token_counts).to_pylist():
@@ -175,7 +201,8 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, sma
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir, stage):
     texts = [*ODD_TEXTS, *(doc["text"] for doc in stored_rows(small_dir, "documents")[:5])]
     rows = [(number, text, None, None, None) for number, text in [*enumerate(texts), (None, "no id"), (4, texts[4])]]
-    extra = dict.fromkeys(["quality_score", "fingerprint", "contaminated", "spans", "key", "label"], F.lit("mine"))
+    clashing = ["quality_score", "fingerprint", "contaminated", "spans", "redacted", "decoded", "key", "label"]
+    extra = dict.fromkeys(clashing, F.lit("mine"))
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     odd = local_table(spark, rows, schema).withColumns(extra)
     result = materialize(stage(spark, odd, small_dir))

@@ -1,30 +1,45 @@
 """Scores texts with a suffix tree whose table of entries is too large to broadcast.
 
-The frequent entries, which answer most lookups, are broadcast. A bit filter of fixed size tells which other
-lookups may find an entry. Only those are shuffled and joined to the rest of the table, so texts never move, and
-no key in that join was frequent in training.
+The *head* is broadcast: the entries that were frequent in training, which answer most lookups, and the phrases that
+a sample shows to be common in the scored texts. A bit filter tells which other lookups may find an entry. Only those
+are shuffled, in parcels, to meet the rest of the table. So texts never move, and no shuffled key is crowded.
 
 One lookup gives a phrase's weight for its last token and its backoff for the next one. The end mark's backoff is
 that of the text's beginning.
 """
 
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from fundlabel.llm.arrays import HashIndex, list_array, offsets_of, owners_of
-from fundlabel.llm.mapping import annotate, text_input
-from fundlabel.llm.suffix_tree import SuffixTreeModel, bit_filter, may_hold, phrases, tokenize
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fundlabel.llm.arrays import HashIndex, owners_of, row_sums, run_offsets, tally
+from fundlabel.llm.bit_filters import bit_filter, may_hold
+from fundlabel.llm.mapping import text_input, text_runs
+from fundlabel.llm.parcels import pack, short_lived_shuffles, unpack
+from fundlabel.llm.suffix_tree import SuffixTreeModel, phrases, tokenize
+from fundlabel.operators.joins import join_lookup
 from fundlabel.runtime import materialize
 
 HEAD_SHARE = 5e-7
 """Entries with this share of the training tokens are broadcast: at most its inverse per level, of 24 bytes each."""
+CROWD_SAMPLE = 0.002
+"""The share of the scored rows in which common phrases are looked for. It changes the work, not the scores."""
 
+_MIN_CROWD = 20
+_MAX_CROWDS = 100_000
+_ENTRIES_PER_BUCKET = 1_000_000
+_HELD_LOOKUPS = 2**20
 _SCORES = ["n_tokens", "n_known", "base_score", "score"]
+_SUMS = "row long, n_tokens long, n_known long, base_score double, score double"
+_PARCEL = "bucket long, kind int, keys binary, payload binary"
+# What a shuffled row holds, in the order in which a bucket gets them.
+_ENTRIES, _LOOKUPS, _HEAD_SUMS = range(3)
 
 
 def score_texts(
@@ -40,64 +55,137 @@ def score_texts(
     end mark, and ``base_score`` the same under the root alone. A null text is empty. Rows need no key and may
     repeat. A kept column with the name of a result gives way to it.
     """
+    spark, max_depth = docs.sparkSession, model.max_depth
+    rows = docs.select(F.struct(*keep).alias("kept"), text_input(text).alias("text"))
+    entries = model.entries.selectExpr("key", "n", "IF(at_root, weight, 0) AS base", "weight + backoff AS total")
     is_frequent = F.col("n") >= head_share * model.train_tokens
-    rare = model.entries.where(~is_frequent).drop("n")
-    head = model.entries.where(is_frequent).select("key", "weight", "backoff").toArrow()
-    order = np.argsort(keys := head["key"].to_numpy().view(np.uint64))
-    weights, backoffs = (head[name].to_numpy()[order] for name in ("weight", "backoff"))
-    parts = model.max_depth, keys[order], weights, backoffs, bit_filter(rare)
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
-
-    rows = docs.select(F.struct(*keep), F.monotonically_increasing_id(), text).toDF("kept", "row", "text")
-    schema = "n_tokens long, n_known long, base_score double, score double, lookups array<long>"
-    partial = annotate(rows, [text_input("text")], lambda: _Scorer(*shared.value).score, schema)
-    partial = materialize(partial.drop("text"))
-
-    at_root, weight = F.col("at_root"), F.col("weight")
-    found = partial.select("row", F.explode("lookups").alias("key")).join(rare, "key")
-    rest = found.groupBy("row").agg(
-        F.count_if(at_root).alias("more_known"),
-        F.sum(F.when(at_root, weight)).alias("more_base"),
-        F.sum(weight + F.col("backoff")).alias("more"),
-    )
-    floor = F.col("n_tokens") * model.unseen
-    return (
-        partial.join(rest, "row", "left")
-        .fillna(0, ["more_known", "more_base", "more"])
-        .select(
-            *(F.col("kept")[name].alias(name) for name in keep if name not in _SCORES),
-            "n_tokens",
-            (F.col("n_known") + F.col("more_known")).alias("n_known"),
-            (floor + F.col("base_score") + F.col("more_base")).alias("base_score"),
-            (floor + F.col("score") + F.col("more")).alias("score"),
-        )
+    rare = entries.where(~is_frequent)
+    with short_lived_shuffles(spark):
+        head = _with_crowds(entries.where(is_frequent), rare, _crowded_phrases(rows, max_depth)).toArrow()
+        shared = spark.sparkContext.broadcast((head["key"].to_numpy(), _values(head), bit_filter(rare)))
+    n_tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // 2)
+    n_buckets = max(n_tasks, rare.count() // _ENTRIES_PER_BUCKET)
+
+    summed = StructType([rows.schema["kept"], *StructType.fromDDL(_SUMS)]).toNullable()
+    sent = StructType([*summed, *StructType.fromDDL(_PARCEL)])
+    summed_layout, sent_layout = to_arrow_schema(summed), to_arrow_schema(sent)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, bits = shared.value
+        return (_padded(sent_layout, own) for own in _ask(batches, _Entries(keys, values), bits, max_depth, n_buckets))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_padded(sent_layout, _parcels(_ENTRIES, b["key"].to_numpy(), _values(b), n_buckets)) for b in batches)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_padded(summed_layout, own) for own in _answer(batches))
+
+    # In this order, a task that runs again gives each of its rows the same number.
+    in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json("kept"), "text"))
+    asked = in_order.withColumn("row", F.monotonically_increasing_id()).mapInArrow(ask, sent)
+    met = asked.union(rare.mapInArrow(offer, sent)).repartitionById(n_buckets, F.col("bucket").cast("int"))
+    parts = met.sortWithinPartitions("bucket", "kind").mapInArrow(answer, summed)
+    sums = (F.sum(name).alias(name) for name in _SCORES)
+    scored, floor = parts.groupBy("row").agg(F.any_value("kept", True).alias("kept"), *sums), model.unseen
+    return scored.select(
+        *(F.col("kept")[name].alias(name) for name in keep if name not in _SCORES),
+        *_SCORES[:2],
+        *((F.col("n_tokens") * floor + F.col(name)).alias(name) for name in _SCORES[2:]),
     )
 
 
-class _Scorer:
-    """Within a task: adds up what the broadcast entries give, and lists the lookups that remain."""
-
-    def __init__(self, max_depth: int, keys: np.ndarray, weights: np.ndarray, backoffs: np.ndarray, bits: np.ndarray):
-        self.max_depth, self.index, self.bits = max_depth, HashIndex(keys), bits
-        self.weights, self.sums = np.append(weights, 0.0), np.append(weights + backoffs, 0.0)
-
-    def score(self, texts: pa.Array) -> dict[str, object]:
-        tokens, offsets = tokenize(texts)
-        owners = owners_of(offsets)
-        lookups: list[np.ndarray] = []
-        found = self._look_up(tokens, owners, lookups)
-        known = np.bincount(owners[found >= 0], minlength=len(texts))
-        base, score = (np.bincount(owners, values[found], len(texts)) for values in (self.weights, self.sums))
-        for keys, exists in islice(phrases(tokens), 1, self.max_depth + 1):
-            found = self._look_up(keys[exists], owners[exists], lookups)
-            score += np.bincount(owners[exists], self.sums[found], len(texts))
-        askers, keys = np.hstack(lookups)
-        asked = list_array(offsets_of(np.bincount(askers, minlength=len(texts))), keys[askers.argsort(kind="stable")])
-        return {"n_tokens": np.diff(offsets), "n_known": known, "base_score": base, "score": score, "lookups": asked}
-
-    def _look_up(self, keys: np.ndarray, owners: np.ndarray, lookups: list[np.ndarray]) -> np.ndarray:
-        """Each key's place among the broadcast entries, or -1. Keys that may be among the rare join ``lookups``."""
-        found = self.index.find(keys.view(np.uint64))
-        maybe = np.flatnonzero((found < 0) & may_hold(self.bits, keys))
-        lookups.append(np.stack([owners[maybe], keys[maybe]]))
-        return found
+class _Entries:
+    """Within a task: what some phrases add to the base score and to the score."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = keys.view(np.uint64).argsort()
+        self._index, self._values = HashIndex(keys.view(np.uint64)[order]), values.reshape(-1, 2)[order]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        return self._index.find(keys.view(np.uint64))
+
+    def sums(self, found: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For lookups that lie row by row: the rows with a find, and their known tokens, base scores and scores."""
+        values, rows = self._values.take(found[found >= 0], axis=0), rows[found >= 0]
+        offsets = run_offsets(rows)
+        known = row_sums(values[:, 0] > 0, offsets, float)
+        return rows[offsets[:-1]], np.column_stack([known, row_sums(values, offsets)])
+
+
+def _ask(batches: Iterator[pa.RecordBatch], head: _Entries, bits: np.ndarray, depth: int, n_buckets: int) -> Iterator:
+    """Each row with what the head gives it, and parcels of the lookups that remain."""
+    held = [np.empty((2, 0), np.int64)]
+    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+        (tokens, offsets), numbers = tokenize(rows["text"]), rows["row"].to_numpy()
+        all_owners, sums = owners_of(offsets), np.zeros((len(rows), 3))
+        for keys, exists in islice(phrases(tokens), depth + 1):
+            keys, owners = keys[exists], all_owners[exists]
+            answered, own_sums = head.sums(found := head.find(keys), owners)
+            sums[answered] += own_sums
+            pending = np.flatnonzero(found < 0)
+            pending = pending[may_hold(bits, keys[pending])]
+            held.append(np.stack([keys[pending], numbers[owners[pending]]]))
+        own = {"kept": rows["kept"], "n_tokens": np.diff(offsets), **_named(numbers, sums)}
+        yield {**own, "bucket": numbers % n_buckets, "kind": np.full(len(rows), _HEAD_SUMS)}
+        if sum(lookups.shape[1] for lookups in held) >= _HELD_LOOKUPS:
+            yield _parcels(_LOOKUPS, *np.hstack(held), n_buckets)
+            del held[1:]
+    yield _parcels(_LOOKUPS, *np.hstack(held), n_buckets)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Hold one bucket's entries, and let its lookups stream past them."""
+    bucket, keys, values, entries = None, [], [], None
+    for batch in batches:
+        for start, stop in pairwise(run_offsets(batch["bucket"].to_numpy(), batch["kind"].to_numpy())):
+            rows, kind = batch[start:stop], batch["kind"][start].as_py()
+            if bucket != (bucket := rows["bucket"][0].as_py()):
+                keys, values, entries = [], [], None
+            if kind == _ENTRIES:
+                keys.append(unpack(rows["keys"]))
+                values.append(unpack(rows["payload"], np.float64))
+            elif kind == _HEAD_SUMS:
+                yield dict(zip(rows.column_names, rows.columns))
+            elif keys:
+                entries = entries or _Entries(np.concatenate(keys), np.concatenate(values))
+                yield _named(*entries.sums(entries.find(unpack(rows["keys"])), unpack(rows["payload"])))
+
+
+def _crowded_phrases(rows: DataFrame, max_depth: int) -> DataFrame:
+    """The ``key`` of the commonest phrases in a sample of the rows."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][run] for batch in batches for run in text_runs(batch["text"])):
+            for keys, exists in islice(phrases(tokenize(texts)[0]), max_depth + 1):
+                keys, counts = tally(keys[exists])
+                yield pa.record_batch({"key": keys[counts > 1], "n": counts[counts > 1]})
+
+    partial = rows.select("text").sample(CROWD_SAMPLE, seed=0).mapInArrow(count_partition, "key long, n long")
+    crowds = partial.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_CROWD)
+    return materialize(crowds.orderBy(F.desc("n")).limit(_MAX_CROWDS).select("key"))
+
+
+def _with_crowds(frequent: DataFrame, rare: DataFrame, crowds: DataFrame) -> DataFrame:
+    """A crowded phrase without an entry gets one of zeros, in case the bit filter lets it pass."""
+    own = frequent.unionByName(join_lookup(rare, crowds, ["key"])).unionByName(crowds, allowMissingColumns=True)
+    return own.groupBy("key").agg(*(F.max(name).alias(name) for name in ("base", "total"))).fillna(0)
+
+
+def _values(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([entries["base"], entries["total"]])
+
+
+def _parcels(kind: int, keys: np.ndarray, payload: np.ndarray, n_buckets: int) -> dict:
+    parcels = pack(keys, n_buckets, keys=keys, payload=payload)
+    return {**parcels, "kind": np.full(len(parcels["bucket"]), kind)}
+
+
+def _named(rows: np.ndarray, sums: np.ndarray) -> dict:
+    return {"row": rows, "n_known": sums[:, 0].astype(np.int64), "base_score": sums[:, 1], "score": sums[:, 2]}
+
+
+def _padded(layout: pa.Schema, columns: dict) -> pa.RecordBatch:
+    """The columns in a layout, with nulls for those that they lack."""
+    size = len(next(iter(columns.values())))
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in layout]
+    return pa.record_batch(arrays, layout)

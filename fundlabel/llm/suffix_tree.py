@@ -12,11 +12,12 @@ parent's, measured with each observation left out so that sparse counts cannot f
 picks its strength.
 
 The tree grows with the corpus, so it is a table, keyed by the hashes of phrases: runs of tokens in one text. A phrase
-without its last token is its context, and without its first token its suffix.
+without its last token is its context, and without its first token its suffix. Each step is stored as Parquet and
+frees its shuffle files, so the disks hold one step at a time.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -27,15 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.llm.arrays import row_sums, run_offsets
+from fundlabel.llm.bit_filters import bit_filter, may_hold
 from fundlabel.llm.mapping import text_input, text_runs
+from fundlabel.llm.parcels import pack, short_lived_shuffles, unpack
 from fundlabel.llm.texts import WHITESPACE_WORDS, Words
-from fundlabel.runtime import materialize
+from fundlabel.operators.joins import salted_join
+from fundlabel.runtime import new_work_folder
+from fundlabel.sources.tables import store_table
 
 END = 1
 STRENGTHS = [4.0**power for power in range(-3, 4)]
 """The strengths that are tried, as multiples of a context's count."""
-MAX_FILTER_WORDS = 2**21
-_FILTER_SHIFTS = (46, 52, 58)
+_TOKENS_PER_BUCKET = 2_000_000
 _HELD_COUNTS = 1_500_000
 
 
@@ -80,23 +84,6 @@ def _xxhash64(values: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> 32).view(np.int64)
 
 
-def bit_filter(entries: DataFrame) -> np.ndarray:
-    """Three bits for every key, in one 64-bit word. When it fills up, more other keys pass, but none is lost."""
-    words = min(MAX_FILTER_WORDS, 1 << (entries.count() // 8).bit_length())
-    word = F.col("key").bitwiseAND(words - 1).cast("int").alias("word")
-    own = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    filled = entries.groupBy(word).agg(F.bit_or(own).alias("bits")).toArrow()
-    bits = np.zeros(words, np.int64)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bits
-
-
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """True for all keys of a bit filter's table, and for some others."""
-    words = bits[keys & len(bits) - 1]
-    return reduce(np.bitwise_and, (words >> (keys >> shift & 63) for shift in _FILTER_SHIFTS)) & 1 > 0
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """In additive form: a token's log10 probability is ``unseen`` plus the ``weight`` of each phrase that ends with
@@ -115,49 +102,78 @@ class SuffixTreeModel:
         Without any row the formula of the root gives every token the probability 1.
         """
         texts, n = docs.select(text_input(text).alias("text")), F.col("n")
-        vocabulary = materialize(_count_phrases(texts).select(F.col("suffix").alias("key"), "n"))
-        total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        mass = total + 0.5 * (distinct + 1)
-        level = vocabulary.withColumns({"p": (n + 0.5) / mass, "weight": F.log10(2 * n + 1)})
-        repeated, entries = vocabulary.where(n >= settings.min_count), []
-        for depth in range(settings.max_depth):
-            counts = _count_phrases(texts, depth + 1, bit_filter(repeated))
-            repeated = materialize(_successors(counts, repeated, level, settings))
-            retained = materialize(_retained_contexts(repeated, settings))
-            backoffs = retained.select(F.col("context").alias("key"), "backoff")
-            entries.append(_entries(level.join(backoffs, "key", "left"), depth))
-            level = _smooth(repeated, retained, settings)
+        spark, entries = docs.sparkSession, []
+
+        def store(table: DataFrame) -> DataFrame:
+            return store_table(table, new_work_folder(spark, "suffix-tree"))
+
+        with short_lived_shuffles(spark):
+            vocabulary = store(_count_tokens(texts))
+            total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+            mass = total + 0.5 * (distinct + 1)
+            level = vocabulary.withColumns({"p": (n + 0.5) / mass, "weight": F.log10(2 * n + 1)})
+            n_buckets = max(spark.sparkContext.defaultParallelism, total // _TOKENS_PER_BUCKET)
+            entries.append(_entries(level.where(n < settings.min_count).withColumn("backoff", F.lit(0.0)), 0))
+            level = level.where(n >= settings.min_count)
+            for depth in range(settings.max_depth):
+                counts = _repeated_phrases(texts, depth + 1, bit_filter(level), settings.min_count, n_buckets)
+                successors = store(_successors(counts, level, settings))
+                retained = store(_retained_contexts(successors, settings))
+                backoffs = retained.select(F.col("context").alias("key"), "backoff")
+                entries.append(store(_entries(level.join(backoffs, "key", "left"), depth)))
+                level = store(_smooth(_join_shorter(successors, retained, "context", level, "left"), settings))
         entries.append(_entries(level.withColumn("backoff", F.lit(0.0)), settings.max_depth))
-        return cls(materialize(reduce(DataFrame.union, entries)), settings.max_depth, total, math.log10(0.5 / mass))
+        return cls(reduce(DataFrame.union, entries), settings.max_depth, total, math.log10(0.5 / mass))
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """(key, n) for every token."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, counts in _partial_counts(batches, lambda tokens: (np.zeros_like(tokens), tokens)):
+            yield from pa.table({"key": tokens, "n": counts}).to_batches(2**16)
+
+    return texts.mapInArrow(count_partition, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_phrases(texts: DataFrame, depth: int = 0, repeated: np.ndarray | None = None) -> DataFrame:
-    """(context, suffix, n) for phrases with ``depth`` tokens of context. At the root, the suffix is the token.
+def _repeated_phrases(texts: DataFrame, depth: int, repeated: np.ndarray, min_count: int, n_buckets: int) -> DataFrame:
+    """(context, suffix, n) for the phrases with ``depth`` tokens of context that occur ``min_count`` times.
 
-    No phrase is more frequent than its context or its suffix, so both must pass the bit filter ``repeated``.
+    No phrase is more frequent than its context or its suffix, so both must pass the bit filter ``repeated``. Most
+    that do are still too rare, so they travel in parcels and only the others become rows.
     """
     shared = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def occurrences(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not depth:
-            return np.zeros_like(tokens), tokens
         (shorter, _), (_, exists) = islice(phrases(tokens), depth - 1, depth + 1)
         passes = may_hold(shared.value, shorter)
         at = np.flatnonzero(exists & passes & np.roll(passes, 1))
         return shorter[at - 1], shorter[at]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for run in text_runs(batch["text"]):
-                contexts, suffixes = occurrences(tokenize(batch["text"][run])[0])
-                held.append(_add_up(contexts, suffixes, np.ones(len(contexts), np.int64)))
-                if sum(len(counts[0]) for counts in held) >= _HELD_COUNTS:
-                    yield from _release(held)
-        yield from _release(held)
+        for contexts, suffixes, n in _partial_counts(batches, occurrences):
+            yield pa.record_batch(pack(suffixes + (contexts >> 32), n_buckets, context=contexts, suffix=suffixes, n=n))
 
-    partial = texts.mapInArrow(count_partition, "context long, suffix long, n long")
-    return partial.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    def merge(parcels: pa.Table) -> pa.Table:
+        contexts, suffixes, n = _add_up(*(unpack(parcels[name]) for name in ("context", "suffix", "n")))
+        return pa.table({"context": contexts, "suffix": suffixes, "n": n}).filter(n >= min_count)
+
+    parcels = texts.mapInArrow(count_partition, "bucket long, context binary, suffix binary, n binary")
+    buckets = parcels.repartition(max(n_buckets // 2, 1), "bucket").groupBy("bucket")
+    return buckets.applyInArrow(merge, "context long, suffix long, n long")
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch], occurrences: Callable) -> Iterator[list[np.ndarray]]:
+    """Contexts, suffixes and counts, each time for as much text as a task can hold the counts of."""
+    held = []
+    for texts in (batch["text"][run] for batch in batches for run in text_runs(batch["text"])):
+        contexts, suffixes = occurrences(tokenize(texts)[0])
+        held.append(_add_up(contexts, suffixes, np.ones(len(contexts), np.int64)))
+        if sum(len(counts[0]) for counts in held) >= _HELD_COUNTS:
+            yield _add_up(*map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield _add_up(*map(np.concatenate, zip(*held)))
 
 
 def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -168,22 +184,23 @@ def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> l
     return [contexts[firsts], suffixes[firsts], row_sums(counts[order], offsets)]
 
 
-def _release(held: list[list[np.ndarray]]) -> list[pa.RecordBatch]:
-    columns = [np.concatenate(parts) for parts in zip(*held)]
-    held.clear()
-    return pa.table(_add_up(*columns), ["context", "suffix", "n"]).to_batches(2**16) if columns else []
-
-
 def _discounted(count: Column, settings: TreeSettings) -> Column:
     return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
 
 
-def _successors(counts: DataFrame, shorter: DataFrame, above: DataFrame, settings: TreeSettings) -> DataFrame:
+def _join_shorter(longer: DataFrame, facts: DataFrame, part: str, level: DataFrame, how: str = "inner") -> DataFrame:
+    """Join phrases to facts on their context or their suffix, which is a phrase of ``level``.
+
+    A common word is part of very many phrases, though of no more than it has occurrences; these size its lanes.
+    """
+    return salted_join(longer, facts, [part], how, counts=level.select("key", "n").toDF(part, "count"))
+
+
+def _successors(counts: DataFrame, level: DataFrame, settings: TreeSettings) -> DataFrame:
     """(key, context, n, total, p) for the candidates' repeated successors, with the probability under the parent."""
-    n, key = F.col("n"), F.col("key")
-    candidates = shorter.where(n > settings.min_count).select(key.alias("context"), n.alias("total"))
-    inherited = above.where(n >= settings.min_count).select(key.alias("suffix"), "p")
-    joined = counts.where(n >= settings.min_count).join(candidates, "context").join(inherited, "suffix")
+    candidates = level.where(F.col("n") > settings.min_count).select("key", "n").toDF("context", "total")
+    inheriting = _join_shorter(counts, level.select("key", "p").toDF("suffix", "p"), "suffix", level)
+    joined = _join_shorter(inheriting, candidates, "context", level)
     return joined.select(F.xxhash64("context").bitwiseXOR(F.col("suffix")).alias("key"), "context", "n", "total", "p")
 
 
@@ -204,10 +221,10 @@ def _retained_contexts(successors: DataFrame, settings: TreeSettings) -> DataFra
     )
 
 
-def _smooth(successors: DataFrame, retained: DataFrame, settings: TreeSettings) -> DataFrame:
+def _smooth(successors: DataFrame, settings: TreeSettings) -> DataFrame:
     """The level's (key, n, p, weight). A context that is not retained predicts as its parent does."""
     weight = F.log10(1 + _discounted(F.col("n"), settings) / (F.col("strength") * F.col("p")))
-    return successors.join(retained, "context", "left").select(
+    return successors.select(
         "key",
         "n",
         F.coalesce(F.col("p") * F.pow(10, F.col("backoff") + weight), "p").alias("p"),

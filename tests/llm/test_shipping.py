@@ -18,7 +18,6 @@ def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
         patterns.find_patterns,
         pieces.Encoder,
         quality.QualityModel,
-        suffix_tree.may_hold,
         suffix_tree.phrases,
         toxicity.ToxicityModel,
     ]

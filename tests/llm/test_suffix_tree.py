@@ -92,11 +92,18 @@ def test_a_context_seen_five_times_is_retained_in_a_large_corpus(spark):
 def test_full_bit_filters_change_no_score(spark, model, monkeypatch):
     docs = documents(spark, TRAINING)
     expected = [row["score"] for row in by_id(score_texts(model, docs))]
-    monkeypatch.setattr("fundlabel.llm.suffix_tree.MAX_FILTER_WORDS", 1)
+    monkeypatch.setattr("fundlabel.llm.bit_filters.MAX_FILTER_WORDS", 1)
     rows = by_id(score_texts(SuffixTreeModel.fit(docs), docs, head_share=2))
     assert [row["score"] for row in rows] == pytest.approx(expected)
 
 
+def test_phrases_that_crowd_the_scored_texts_join_the_head_and_change_no_score(spark, model, monkeypatch):
+    docs = documents(spark, [*TRAINING, *["red of the unheard"] * 100])
+    expected = [row["score"] for row in by_id(score_texts(model, docs, head_share=0))]
+    monkeypatch.setattr("fundlabel.llm.suffix_scoring.CROWD_SAMPLE", 1.0)
+    assert [row["score"] for row in by_id(score_texts(model, docs, head_share=2))] == pytest.approx(expected)
+
+
 def test_the_tree_keeps_telling_contexts_and_each_gives_a_distribution():
     plain = PlainTree(TRAINING)
     assert ("red", "of", "the") in plain.strengths and len(plain.strengths) < 30 < len(plain.counts)

@@ -105,7 +105,7 @@ def _retrain(spark: SparkSession, given: argparse.Namespace) -> None:
     if store.retrain_with_uploads(uploads, given.model_name, **features):
         store.report("metrics").show()
     else:
-        print("The model is up to date; nothing was retrained.")
+        print("No new records, and the model is up to date; nothing was retrained.")
     store.rejections.read().show(truncate=False)
 
 

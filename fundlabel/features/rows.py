@@ -20,8 +20,12 @@ class FeatureRows:
 
     @classmethod
     def of(cls, features: pa.Array | pa.ChunkedArray) -> Self:
-        dense, active = (pc.struct_field(features, name) for name in ("dense", "active"))
-        return cls(to_matrix(dense), padded_positions(active))
+        return cls.from_parts(*(pc.struct_field(features, name) for name in ("dense", "active")))
+
+    @classmethod
+    def from_parts(cls, dense: pa.Array, active: pa.Array | None = None) -> Self:
+        none_active = np.empty((len(dense), 0), np.int32)
+        return cls(to_matrix(dense), none_active if active is None else padded_positions(active))
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         dimensions = self.dense.shape[1]

@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Candidates are dealt into shards of bounded size. Within a shard, similar ones are put side by side and cut into
+Candidates fall into regions of similar ones, and a region into shards of bounded size. These are cut again into
 blocks. A block keeps the largest and smallest value of every term, and a forward index of its candidates. For a
 query, the summed term maxima bound a block's best score; a negative weight takes the term's minimum. Blocks are
 scored in order of that bound until it falls below the k-th best score so far.
 
-Each task searches one shard for one bounded group of queries, so neither side has to fit anywhere as a whole.
+Regions are bounded in the same way. A query first searches a shard of its most promising region, and takes its k-th
+score only to those other shards that could reach it. Each task searches one shard for one bounded lane of queries, so
+neither side has to fit anywhere as a whole.
 """
 
 from collections.abc import Iterator
@@ -18,13 +20,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlabel.functions.matrices import from_matrix, to_matrix
-from fundlabel.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
+from fundlabel.llm.arrays import bounded_slices, list_array, mix, offsets_of, ranges, run_offsets
+from fundlabel.llm.mapping import annotate
+from fundlabel.operators.cells import POINTS_PER_CENTRE, nearest_centre, place_centres
+from fundlabel.operators.joins import LANE, assign_lanes
+from fundlabel.operators.sampling import typical_values
 from fundlabel.runtime import materialize
 
 MAX_HANDFUL = 64
 """The most blocks that a query scores before it looks at its k-th score again."""
 
-_BLOCK = "shard long, ids array<long>, maxima array<long>, minima array<long>, forward array<long>"
+MAX_REGION_VALUES = 2**18
+"""Regions times terms. Every task gets the regions' centres and bounds, so beyond this they get more shards instead."""
+
+_BLOCK = "region long, shard long, ids array<long>, maxima array<long>, minima array<long>, forward array<long>"
 _FIND = "query_id long, candidate_id long, score long"
 
 
@@ -48,23 +57,64 @@ def quantize(table: DataFrame, key: str, vector: str, scale: int = 1024) -> Data
     return usable.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(terms).alias("terms"))
 
 
+@dataclass(frozen=True)
+class Regions:
+    """Each region's number of shards, and the largest and smallest value of every term in it."""
+
+    sizes: np.ndarray
+    maxima: np.ndarray
+    minima: np.ndarray
+
+    def bounds(self, terms: pa.Array) -> np.ndarray:
+        """Per query and region, the most that a candidate can score, with room for rounding."""
+        weights = _padded(terms, self.maxima.shape[1]).astype(float)
+        slack = 1e-12 * np.abs(weights) @ np.maximum(self.maxima, -self.minima).T
+        return np.maximum(weights, 0) @ self.maxima.T + np.minimum(weights, 0) @ self.minima.T + slack
+
+    def first_shards(self, terms: pa.Array, ids: pa.Array) -> dict[str, np.ndarray]:
+        best = np.where(self.sizes > 0, self.bounds(terms), -np.inf).argmax(axis=1)
+        return {"shard": _shard_in(best, ids, self.sizes)}
+
+    def other_shards(self, terms: pa.Array, floors: pa.Array, searched: pa.Array) -> dict[str, pa.Array]:
+        queries, regions = np.nonzero(self.bounds(terms) >= floors.to_numpy()[:, None])
+        shards = ranges(offsets_of(self.sizes)[regions], self.sizes[regions])
+        queries = queries.repeat(self.sizes[regions])
+        is_new = shards != searched.to_numpy()[queries]
+        return {"shards": list_array(np.searchsorted(queries[is_new], np.arange(len(terms) + 1)), shards[is_new])}
+
+
 @dataclass(frozen=True)
 class BlockIndex:
     blocks: DataFrame
-    shards: int
-    width: int
+    regions: Regions
     settings: SearchSettings
 
     @classmethod
     def build(cls, candidates: DataFrame, settings: SearchSettings = SearchSettings()) -> "BlockIndex":
-        """Index every row of (id, terms). Terms that a shorter vector lacks count as zero."""
+        """Index every row of (id, terms). Terms that a shorter vector lacks count as zero.
+
+        A bounded sample places the regions' centres, which decide how much is skipped but never what is found.
+        """
         rows, width = candidates.agg(F.count("*"), F.greatest(F.max(F.size("terms")), F.lit(1))).first()
         cores = candidates.sparkSession.sparkContext.defaultParallelism
         shards = max(1, -(-rows * width // settings.task_values), min(cores, rows // (32 * settings.block_rows)))
-        dealt = candidates.select(F.pmod(F.xxhash64("id"), shards).alias("shard"), "id", "terms")
-        by_shard = dealt.repartition(shards, "shard").groupBy("shard")
-        blocks = by_shard.applyInArrow(lambda shard: _cut_blocks(shard, width, settings.block_rows), _BLOCK)
-        return cls(materialize(blocks), shards, width, settings)
+        n_regions = min(shards, max(MAX_REGION_VALUES // width, 1))
+        sample = typical_values(candidates, "terms", "id", POINTS_PER_CENTRE * n_regions / max(rows, 1), seed=0)
+        centres = place_centres(_padded(sample, width).astype(float), n_regions) if rows else np.zeros((1, width))
+
+        def regions_of(terms: pa.Array) -> dict[str, np.ndarray]:
+            return {"region": nearest_centre(_padded(terms, width).astype(float), centres)}
+
+        placed = annotate(candidates.select("id", "terms"), [F.col("terms")], lambda: regions_of, "region long")
+        regions = _measure_regions(placed, centres.shape, shard_rows=2 * max(rows / shards, 1))
+
+        def shards_of(terms: pa.Array, ids: pa.Array) -> dict[str, np.ndarray]:
+            return (own := regions_of(terms)) | {"shard": _shard_in(own["region"], ids, regions.sizes)}
+
+        inputs, place = [F.col("terms"), F.col("id")], "region long, shard long"
+        dealt = annotate(candidates.select(*inputs), inputs, lambda: shards_of, place).repartition(shards, "shard")
+        blocks = dealt.groupBy("shard").applyInArrow(lambda own: _cut_blocks(own, width, settings.block_rows), _BLOCK)
+        return cls(materialize(blocks), regions, settings)
 
     def search(self, queries: DataFrame, k: int = 10, skip_own: bool = True) -> DataFrame:
         """(query_id, rank, candidate_id, score): the ``k`` best candidates of each row of (id, terms), or all.
@@ -72,22 +122,43 @@ class BlockIndex:
         Ties go to the smaller id. With ``skip_own``, a query does not find the candidate of its own id. An empty
         side gives an empty result. Terms so large that a score might not fit 64 bits raise an error.
         """
-        width, task_values = self.width, self.settings.task_values
-        groups = max(1, -(-queries.count() * width // task_values))
-        asked = queries.select(
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1))).alias("shard"),
-            F.pmod(F.xxhash64("id"), groups).alias("group"),
-            "id",
-            F.slice("terms", 1, width).alias("terms"),
-        )
-        held = self.blocks.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
-        tile = ["shard", "group"]
-        asked, held = (side.repartition(2 * self.shards * groups, *tile).groupBy(*tile) for side in (asked, held))
-        tiles = asked.cogroup(held)
-        finds = tiles.applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own, task_values), _FIND)
+        regions, terms, lowest = self.regions, F.col("terms"), F.lit(-(2**63))
+        homed = annotate(queries.select("id", terms), [terms, F.col("id")], lambda: regions.first_shards, "shard long")
+        first_finds = materialize(self._visit(homed.withColumn("floor", lowest), k, skip_own))
+
+        kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = first_finds.groupBy(F.col("query_id").alias("id")).agg(kth)
+        bounded = homed.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", lowest))
+        inputs = [terms, F.col("floor"), F.col("shard")]
+        onward = annotate(bounded, inputs, lambda: regions.other_shards, "shards array<long>")
+        visits = materialize(onward).select("id", terms, "floor", F.explode("shards").alias("shard"))
+        finds = first_finds.union(self._visit(visits, k, skip_own))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
         return finds.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
 
+    def _visit(self, visits: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        """For each query and ``shard``, the best finds that reach its ``floor``. Only a busy shard is copied."""
+        width, task_values = self.regions.maxima.shape[1], self.settings.task_values
+        sides = assign_lanes(visits, self.blocks, ["shard"], F.xxhash64("id"), max(task_values // width, 1))
+        # Fresh aliases let Spark tell the sides apart when both derive from one table.
+        asked, held = (side.toDF(*side.columns).groupBy("shard", LANE) for side in sides)
+        return asked.cogroup(held).applyInArrow(lambda q, b: _search_tile(q, b, width, k, skip_own, task_values), _FIND)
+
+
+def _measure_regions(placed: DataFrame, shape: tuple[int, int], shard_rows: float) -> Regions:
+    terms = F.concat("terms", F.array_repeat(F.lit(0), shape[1] - F.size("terms")))
+    values = placed.select("region", F.posexplode(terms).alias("term", "value")).groupBy("region", "term")
+    measured = values.agg(F.count("*"), F.max("value"), F.min("value")).toArrow()
+    regions, places, *columns = (column.to_numpy() for column in measured.columns)
+    counts, maxima, minima = facts = np.zeros((3, *shape))
+    facts[:, regions, places] = columns
+    return Regions(np.ceil(counts[:, 0] / shard_rows).astype(np.int64), maxima, minima)
+
+
+def _shard_in(regions: np.ndarray, ids: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """A random one of the shards of each row's region."""
+    return offsets_of(sizes)[regions] + mix(ids.to_numpy()).view(np.int64) % sizes[regions].clip(min=1)
+
 
 class Shard:
     """The blocks of one shard in a task, in the narrowest type that keeps every score exact."""
@@ -110,8 +181,10 @@ class Shard:
         n_blocks, block_rows = self.ids.shape
         return max(n_blocks, min(n_blocks, MAX_HANDFUL) * block_rows)
 
-    def top(self, queries: np.ndarray, k: int, skip_ids: np.ndarray | None = None) -> np.ndarray:
-        """The best finds of all queries as three rows: query number, id and score.
+    def top(
+        self, queries: np.ndarray, k: int, skip_ids: np.ndarray | None = None, floors: np.ndarray | int = -(2**63)
+    ) -> np.ndarray:
+        """The best finds that reach each query's floor, as three rows: query number, id and score.
 
         The queries advance together in waves. In each, a query takes the next handful of blocks in its own order
         of bounds, as far as these reach its k-th score.
@@ -120,11 +193,11 @@ class Shard:
         bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
         order = np.argsort(-bounds, axis=1)
         bounds = np.take_along_axis(bounds, order, axis=1)
-        kth_scores, kth_ids = np.full(len(queries), -(2**63), self.dtype), np.zeros(len(queries), np.int64)
+        kth_scores, kth_ids = np.full(len(queries), floors, self.dtype), np.full(len(queries), 2**63 - 1)
         finds, wave = np.empty((3, 0), np.int64), slice(0, 1)
         while (promising := bounds[:, wave] >= kth_scores[:, None]).any():
             owners, ids, scores = self._score(queries, np.nonzero(promising)[0], order[:, wave][promising], kth_scores)
-            better = (scores > kth_scores[owners]) | (ids < kth_ids[owners])
+            better = (scores > kth_scores[owners]) | (ids <= kth_ids[owners])
             if skip_ids is not None:
                 better &= ids != skip_ids[owners]
             finds, ranks = _best(np.hstack([finds, np.stack([owners, ids, scores.astype(np.int64)])[:, better]]), k)
@@ -157,8 +230,8 @@ def _best(finds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return finds[:, ranks <= k], ranks[ranks <= k]
 
 
-def _padded(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = lists.combine_chunks()
+def _padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     matrix = np.zeros((len(lists), width), np.int64)
     matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
     return matrix
@@ -182,7 +255,7 @@ def _cut_blocks(shard: pa.Table, width: int, block_rows: int) -> pa.Table:
     terms = terms[order]
     return pa.table(
         {
-            "shard": pa.repeat(shard["shard"][0], len(blocks)),
+            **{name: pa.repeat(shard[name][0], len(blocks)) for name in ("region", "shard")},
             "ids": list_array(offsets, ids[order]),
             "maxima": from_matrix(np.maximum.reduceat(terms, offsets[:-1])),
             "minima": from_matrix(np.minimum.reduceat(terms, offsets[:-1])),
@@ -197,6 +270,7 @@ def _search_tile(queries: pa.Table, blocks: pa.Table, width: int, k: int, skip_o
         query_ids, weights = queries["id"].to_numpy(), _padded(queries["terms"], width)
         shard = Shard(blocks, np.abs(weights.astype(float)).max(axis=0))
         for some in bounded_slices(np.full(len(queries), shard.values_per_query()), task_values):
-            owners, ids, scores = shard.top(weights[some], k, query_ids[some] if skip_own else None)
+            floors = queries["floor"][some].to_numpy()
+            owners, ids, scores = shard.top(weights[some], k, query_ids[some] if skip_own else None, floors)
             finds.append(np.stack([query_ids[some][owners], ids, scores]))
     return pa.table(list(np.hstack(finds)), ["query_id", "candidate_id", "score"])

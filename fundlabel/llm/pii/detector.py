@@ -1,5 +1,6 @@
 """Fits the segment model, and finds and redacts personal data in whole texts."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -9,66 +10,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlabel.llm.arrays import HashIndex
 from fundlabel.llm.mapping import annotate, text_input, unused_name
+from fundlabel.llm.pii.passages import SPANS_TYPE, draw_passages
 from fundlabel.llm.pii.patterns import KINDS, Span, find_patterns
-from fundlabel.llm.pii.segments import FEATURE_BITS, Tokens
-from fundlabel.llm.pii.semi_crf import Lattice, best_segments, fit, may_win, segment_scores
-from fundlabel.llm.pii.weak_labels import SPANS_TYPE, weakly_labelled
+from fundlabel.llm.pii.segments import BUCKETS, LOCAL_BITS, MARGIN, WHOLE_TEMPLATES, Tokens
+from fundlabel.llm.pii.semi_crf import Features, Lattice, best_segments, fit, local_scores, may_win, summed_weights
+from fundlabel.llm.pii.weak_labels import weakly_labelled
 from fundlabel.llm.samples import SampleSize
 
+_TOKENS_AT_ONCE = 8_192
+_STARTS_AT_ONCE = 512
+_LINE_PENALTY = 1e6
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PiiSettings:
-    max_passages: int = 8_000
-    max_passage_length: int = 400
-    """The fit sees at most so many distinct passages, of at most so many characters."""
+    max_tokens: int = 64
+    """The longest span. Every mark is a token, so this covers any password of so many characters."""
+    max_passages: int = 10_000
+    passage_length: int = 400
+    """The fit sees at most so many distinct passages. Longer texts are cut into passages of about this length."""
     sample: SampleSize = SampleSize(rows=1_500, bytes=8 * 2**20)
-    surrogates: int = 4_000
-    """Without annotations, passages come from a sample of this size, and about so many get a surrogate."""
+    own_passages: int = 3
+    surrogates: int = 6_000
+    """Without annotations, each text of a sample gives so many passages of its own, and all give so many with a
+    surrogate."""
     passages_per_step: int = 32
     epochs: int = 3
-    rate: float = 1.0
+    rate: float = 0.5
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class PiiModel:
     weights: np.ndarray
-    """One row per feature bucket and one column per kind: a fixed 9 MB."""
+    """One row per feature bucket and one column per kind: a fixed 14 MB."""
     transitions: np.ndarray
+    ordinary_words: np.ndarray
+    """The hashes of the words that the passages have in lower case."""
+    max_tokens: int
+    n_left_out: int
+    """The drawn passages that the fit could not learn from."""
 
     @classmethod
-    def fit(cls, passages: DataFrame, settings: PiiSettings = PiiSettings()) -> "PiiModel":
-        """Learn from rows of ``text`` and ``spans``, an array of (kind, start, end) in code points.
+    def fit(cls, texts: DataFrame, settings: PiiSettings = PiiSettings()) -> "PiiModel":
+        """Learn from rows of ``text``, of any length, and ``spans``, an array of (kind, start, end) in code points.
 
-        Rows with a null are skipped, and so are those with a span that is no candidate segment or of no known
-        kind. A model that had nothing to learn from adds no spans.
+        Rows with a null are not annotated and are skipped. A passage is left out, with a warning, if a span in it is
+        of no known kind or is no segment: one that cuts a word, crosses a line or has too many tokens. A model that
+        had nothing to learn from adds no spans.
         """
-        usable = passages.select(F.col("text").cast("string"), F.col("spans").cast(SPANS_TYPE)).dropna()
-        usable = usable.where(F.length("text") <= settings.max_passage_length).distinct()
-        table = usable.orderBy(F.xxhash64("text", "spans", F.lit(settings.seed))).limit(settings.max_passages).toArrow()
-        batches = table.combine_chunks().to_batches(settings.passages_per_step)
-        lattices = [lattice for batch in batches if len(batch) for lattice in _lattice(batch)]
-        return cls(*fit(lattices, 1 << FEATURE_BITS, len(KINDS), settings.epochs, settings.rate, settings.seed))
+        passages = draw_passages(texts, settings.max_passages, settings.passage_length, settings.seed)
+        return cls.fit_passages(passages, settings)
+
+    @classmethod
+    def fit_passages(cls, passages: pa.Table, settings: PiiSettings = PiiSettings()) -> "PiiModel":
+        tokens = Tokens(passages["text"].combine_chunks())
+        # A step costs what its longest passage costs, so like lengths go together.
+        by_length = passages.take(np.diff(np.searchsorted(tokens.starts, tokens.text_starts)).argsort(kind="stable"))
+        batches = filter(len, by_length.combine_chunks().to_batches(settings.passages_per_step))
+        ordinary = HashIndex(tokens.lower_case_words())
+        steps = [_lattice(batch, ordinary, settings.max_tokens) for batch in batches]
+        if n_left_out := sum(count for _, count in steps):
+            logger.warning("%d of %d passages have a span that cannot be learned.", n_left_out, len(passages))
+        lattices = [lattice for lattice, _ in steps if len(lattice.types)]
+        fitted = fit(lattices, BUCKETS, len(KINDS), settings.epochs, settings.rate, settings.seed)
+        return cls(*fitted, ordinary.hashes, settings.max_tokens, n_left_out)
 
     @classmethod
     def bootstrap(
         cls, docs: DataFrame, settings: PiiSettings = PiiSettings(), key: str = "doc_id", text: str = "text"
     ) -> "PiiModel":
         """Learn from a corpus without annotations, as ``weak_labels`` describes."""
-        return cls.fit(weakly_labelled(docs, settings.sample, settings.surrogates, key, text, settings.seed), settings)
+        amounts = settings.sample, settings.own_passages, settings.surrogates
+        return cls.fit(weakly_labelled(docs, *amounts, key, text, settings.seed), settings)
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``pattern_spans``, ``spans`` and ``redacted``, in place of columns of those names.
 
         Spans are (kind, start, end) in code points, ordered by kind and start. ``spans`` holds those of the
-        patterns and, where they overlap none of these, those of the model. ``redacted`` is the text with a mark
+        patterns, and those of the model that cover anything beyond these. ``redacted`` is the text with a mark
         such as ``<EMAIL>`` for each span, or null if it has none; overlapping spans become one mark. Null and
         empty texts have no spans. Every row stays, and equal texts get equal results.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
+        parts = self.weights, self.transitions, self.ordinary_words, self.max_tokens
+        shared = docs.sparkSession.sparkContext.broadcast(parts)
         schema = f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}, redacted string"
-        return annotate(docs, [text_input(text)], lambda: partial(_find, **shared.value), schema)
+        return annotate(docs, [text_input(text)], lambda: partial(_find, Tagger(*shared.value)), schema)
 
     def redact(self, docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
         """The same rows and columns, with every span in the text replaced by its mark. A null text stays null.
@@ -83,21 +114,49 @@ class PiiModel:
         return found.withColumns(changes).select(*names.values()).toDF(*names)
 
 
-def tag(tokens: Tokens, weights: np.ndarray, transitions: np.ndarray) -> Iterator[tuple[int, Span]]:
-    """The model's own best spans, each with the number of its text."""
-    hopeful = []
-    for starts, ends, features in tokens.candidates():
-        scores = segment_scores(weights, features)
-        rows = may_win(scores, transitions).any(axis=1)
-        hopeful.append((starts[rows], ends[rows], scores[rows]))
-    if hopeful:
-        for first, end, kind in best_segments(*map(np.concatenate, zip(*hopeful)), transitions):
-            number = tokens.text_of(tokens.starts[first])
-            origin = tokens.text_starts[number]
-            yield number, (KINDS[kind], int(tokens.starts[first] - origin), int(tokens.ends[end - 1] - origin))
-
-
-def _find(texts: pa.Array, weights: np.ndarray, transitions: np.ndarray) -> dict[str, list]:
+class Tagger:
+    """Within a task: the model's best labelling over all segments, of which it scores only those that can win."""
+
+    def __init__(self, weights: np.ndarray, transitions: np.ndarray, ordinary: np.ndarray, max_tokens: int) -> None:
+        self.ordinary = HashIndex(ordinary)
+        self.weights, self.transitions, self.max_tokens = weights, transitions, max_tokens
+        self.whole_bound = WHOLE_TEMPLATES * weights[2**LOCAL_BITS :].max(axis=0)
+        self.n_scored = 0
+
+    def spans(self, tokens: Tokens) -> Iterator[tuple[int, Span]]:
+        """Each with the number of its text."""
+        windows = range(MARGIN, len(tokens) - MARGIN, _TOKENS_AT_ONCE)
+        if hopeful := [segments for start in windows for segments in self._hopeful(tokens, start)]:
+            for first, end, kind in best_segments(*map(np.concatenate, zip(*hopeful)), self.transitions):
+                number = tokens.text_of(tokens.starts[first])
+                origin = tokens.text_starts[number]
+                yield number, (KINDS[kind], int(tokens.starts[first] - origin), int(tokens.ends[end - 1] - origin))
+
+    def _hopeful(self, tokens: Tokens, start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """First token, end token and scores of the segments that begin in one window and may win."""
+        stop = min(start + _TOKENS_AT_ONCE + self.max_tokens, len(tokens) - MARGIN)
+        opening, closing = local_scores(self.weights, tokens.local_features(start, stop, self.ordinary))
+        lines = _LINE_PENALTY * tokens.is_break[start:stop].cumsum()[:, None]
+        best_in_line = np.maximum.accumulate((closing - lines)[::-1])[::-1] + lines
+        promising = self._may_win(opening + best_in_line + self.whole_bound) & ~tokens.is_break[start:stop]
+        firsts = start + np.flatnonzero(promising[:_TOKENS_AT_ONCE])
+        for some in (firsts[at : at + _STARTS_AT_ONCE] for at in range(0, len(firsts), _STARTS_AT_ONCE)):
+            grid, chosen = tokens.reach(some, self.max_tokens)
+            first, last = np.repeat(some, chosen.sum(axis=1)), grid[chosen]
+            scores = opening[first - start] + closing[last - start]
+            chosen[chosen.copy()] = kept = self._may_win(scores + self.whole_bound)
+            if kept.any():
+                used = chosen.any(axis=1)
+                scores = scores[kept] + summed_weights(self.weights, tokens.whole_features(grid[used], chosen[used]))
+                self.n_scored += len(scores)
+                rows = self._may_win(scores)
+                yield first[kept][rows], last[kept][rows] + 1, scores[rows]
+
+    def _may_win(self, scores: np.ndarray) -> np.ndarray:
+        return may_win(scores, self.transitions).any(axis=1)
+
+
+def _find(tagger: Tagger, texts: pa.Array) -> dict[str, list]:
     tokens = Tokens(texts)
     exact: list[list[Span]] = [[] for _ in range(len(texts))]
     taken = np.zeros(tokens.text_starts[-1], bool)
@@ -107,8 +166,8 @@ def _find(texts: pa.Array, weights: np.ndarray, transitions: np.ndarray) -> dict
         for _, start, end in exact[number]:
             taken[tokens.text_starts[number] :][start:end] = True
     spans = [list(own) for own in exact]
-    for number, (kind, start, end) in tag(tokens, weights, transitions):
-        if not taken[tokens.text_starts[number] :][start:end].any():
+    for number, (kind, start, end) in tagger.spans(tokens):
+        if not taken[tokens.text_starts[number] :][start:end].all():
             spans[number].append((kind, start, end))
     return {
         "pattern_spans": exact,
@@ -119,32 +178,31 @@ def _find(texts: pa.Array, weights: np.ndarray, transitions: np.ndarray) -> dict
 
 def _redact(text: str, spans: list[Span]) -> str:
     parts, position = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= position:
             parts += [text[position:start], f"<{kind.upper()}>"]
         position = max(position, end)
     return "".join([*parts, text[position:]])
 
 
-def _lattice(passages: pa.RecordBatch) -> Iterator[Lattice]:
-    """The candidates of some annotated passages, if they have any."""
+def _lattice(passages: pa.RecordBatch, ordinary: HashIndex, max_tokens: int) -> tuple[Lattice, int]:
+    """All segments of some annotated passages, and how many passages had to be left out."""
     tokens = Tokens(passages["text"])
-    portions = list(tokens.candidates())
-    if not portions:
-        return
-    firsts, ends, features = (np.concatenate(parts, axis=-1) for parts in zip(*portions))
+    grid, chosen = tokens.reach(np.flatnonzero(~tokens.is_break), max_tokens)
+    firsts, lasts = np.repeat(grid[:, 0], chosen.sum(axis=1)), grid[chosen]
     numbers = tokens.text_of(tokens.starts[firsts])
     origins = tokens.text_starts[numbers]
-    span_starts, span_ends = tokens.starts[firsts] - origins, tokens.ends[ends - 1] - origins
-    types, usable = np.full(len(firsts), -1), np.ones(len(firsts), bool)
+    span_starts, span_ends = tokens.starts[firsts] - origins, tokens.ends[lasts] - origins
+    types, is_usable = np.full(len(firsts), -1), np.ones(len(passages), bool)
     for number, spans in enumerate(passages["spans"].to_pylist()):
-        own = numbers == number
-        for span in filter(None, spans):
-            same = own & (span_starts == span["start"]) & (span_ends == span["end"])
+        for span in spans:
+            same = (numbers == number) & (span_starts == span["start"]) & (span_ends == span["end"])
             if same.any() and span["kind"] in KINDS:
                 types[same] = KINDS.index(span["kind"])
             else:
-                usable &= ~own
-    if usable.any():
-        shift = firsts[np.searchsorted(numbers, numbers)]
-        yield Lattice(*(values[..., usable] for values in (numbers, firsts - shift, ends - shift, features, types)))
+                is_usable[number] = False
+    kept, whole = is_usable[numbers], tokens.whole_features(grid, chosen)
+    numbers, firsts, lasts = numbers[kept], firsts[kept] - MARGIN, lasts[kept] - MARGIN
+    features = Features(tokens.local_features(MARGIN, len(tokens) - MARGIN, ordinary), firsts, lasts, whole[:, kept])
+    shift = firsts[np.searchsorted(numbers, numbers)]
+    return Lattice(numbers, firsts - shift, lasts + 1 - shift, features, types[kept]), int((~is_usable).sum())

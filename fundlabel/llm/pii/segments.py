@@ -1,22 +1,27 @@
-"""Candidate segments of texts and the features that describe each one as a whole.
+"""The tokens of texts, and the features that describe a segment.
 
-A token is a run of letters and digits, or any other single character but a space. A candidate is a run of at most
-``MAX_TOKENS`` tokens within a line that holds a clue: a digit, an at sign, a spelled-out "at" or "dot", a known
-given name, any word after a title or a cue for a name or secret, or the second of two words that begin with a
-capital. Ordinary prose has few clues, and so costs little.
+A token is a run of letters and digits, or any other single character but a space. Every run of tokens within a line,
+up to the model's length, is a candidate segment. Its *local* features belong to its first token, to each of its
+tokens and to its last one. Its *whole* features see all of it at once, such as its layout or the checksum of its
+digits. The word lists here only give features; they exclude nothing.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
-from fundlabel.llm.arrays import ODD_MULTIPLIER, chain, mix, offsets_of, ranges
+from fundlabel.llm.arrays import ODD_MULTIPLIER, HashIndex, mix, offsets_of
 from fundlabel.llm.texts import characters_before, code_points, hash_spans, join_texts, map_characters
 
-MAX_TOKENS = 16
-FEATURE_BITS = 18
+LOCAL_BITS = 18
+WHOLE_BITS = 17
+BUCKETS = 2**LOCAL_BITS + 2**WHOLE_BITS
+"""Those of whole features come last."""
+WHOLE_TEMPLATES = 13
+
 TITLES = ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sr", "sra")
 GIVEN_NAMES = (
     "ahmed alice ana anna carlos david elena emma fatima hans james jane jean joão john josé laura linda lucas "
@@ -27,18 +32,17 @@ SECRET_CUES = ("apikey", "bearer", "key", "passphrase", "passwd", "password", "p
 _LINKS = ("by", "is", "was")
 """One of these words, and any marks, may stand between a cue and what it announces."""
 
-_LOWER, _UPPER, _DIGIT, _MARK, _BREAK, _LATER_UPPER = 1, 2, 4, 8, 16, 32
+_LOWER, _UPPER, _DIGIT, _MARK, _BREAK, _LATER_UPPER, _AT_SIGN = 1, 2, 4, 8, 16, 32, 64
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
-_TEXT_GAP = "\n\n"
-"""Texts are set apart by as many tokens as features look back, so none sees its neighbour."""
-_STARTS_AT_ONCE = 1_024
+MARGIN = 2
+"""Texts are set apart by as many line breaks as features look around, so none sees its neighbour."""
 
 
 class Tokens:
     def __init__(self, texts: pa.Array) -> None:
-        joined, byte_starts = join_texts(texts, _TEXT_GAP.encode())
-        self.text_starts = characters_before(np.frombuffer(joined, np.uint8), byte_starts) + len(_TEXT_GAP)
-        points = code_points(_TEXT_GAP + joined.decode())
+        joined, byte_starts = join_texts(texts, b"\n" * MARGIN)
+        self.text_starts = characters_before(np.frombuffer(joined, np.uint8), byte_starts) + MARGIN
+        points = code_points("\n" * MARGIN + joined.decode())
         described = map_characters(points, _describe, np.uint16)
         classes, folded = (described >> 8).astype(np.uint8), described.astype(np.uint8).tobytes()
         in_word = classes & _ALPHANUMERIC > 0
@@ -50,111 +54,148 @@ class Tokens:
         self.spaced = np.append(False, self.starts[1:] > self.ends[:-1])
         classes[continues[:-1] & (classes == _UPPER)] = _LATER_UPPER
         self.classes = np.bitwise_or.reduceat(classes, self.starts)
+        self.is_break = self.classes == _BREAK
         self.digit_places = np.flatnonzero(points - ord("0") < 10)
         self.digits = points[self.digit_places] - ord("0")
         self.is_given_name = np.isin(self.words, _hashes(GIVEN_NAMES))
         self.after_name_cue, self.after_secret_cue = self._after(NAME_CUES), self._after(SECRET_CUES)
 
+        numbers = np.arange(len(self.starts))
+        # Which kinds of characters a word has, or which character a mark is.
+        self._shapes = np.where(self.classes == _MARK, self.initials + 64, self.classes).astype(np.uint64)
+        self._letters = np.ndarray(len(folded), "<u4", folded + bytes(3), strides=(1,))
+        self._word_before = np.append(0, np.maximum.accumulate(numbers * (self.classes != _MARK))[:-1])
+        # A chunk is a run of tokens without a space.
+        chunk_starts = np.flatnonzero(self.spaced | self.is_break | np.roll(self.is_break, 1))
+        sizes = np.diff(chunk_starts, append=len(numbers))
+        kinds = np.bitwise_or.reduceat(self.classes | (self.initials == ord("@")) * _AT_SIGN, chunk_starts)
+        lengths = _size_class(self.ends[chunk_starts + sizes - 1] - self.starts[chunk_starts])
+        self._chunks = np.repeat(kinds | lengths << 8, sizes)
+        self._in_value = np.maximum.accumulate(numbers * self.after_secret_cue) >= np.repeat(chunk_starts, sizes)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_starts, places, "right") - 1
 
-    def _after(self, cues: Sequence[str]) -> np.ndarray:
-        """Whether each token is the word that follows one of the cues on its line."""
-        places = np.flatnonzero(self.classes != _MARK)
-        words = self.words[places]
-        following = np.flatnonzero(np.isin(words, _hashes(cues))) + 1
-        linked = following[np.isin(words[following], _hashes(_LINKS))] + 1
-        after = np.zeros(len(self.words), bool)
-        after[places[np.append(following, linked)]] = True
-        return after & (self.classes != _BREAK)
-
     def announced(self) -> np.ndarray:
-        """The clues that are likely personal: a capitalised name, or a value assigned to a cue for a secret."""
+        """The tokens that are likely personal: a capitalised name, or a value assigned to a cue for a secret."""
         assigned = self.after_secret_cue & np.roll(np.isin(self.initials, code_points("=:\"'")), 1)
         return assigned | (self.classes & _UPPER > 0) & (self.is_given_name | self.after_name_cue)
 
-    def clues(self) -> np.ndarray:
+    def unusual(self) -> np.ndarray:
+        """The tokens that are not plain prose. Passages around them teach more than others do."""
         capitalised = self.classes & _UPPER > 0
-        at, dot = _hashes(("at", "dot"))
-        spelled = (self.words == dot) | (self.words == at) & ~self.spaced & np.roll(self.classes == _MARK, 1)
         named = capitalised & np.roll(capitalised, 1) | self.is_given_name | self.after_name_cue
-        return (self.classes & _DIGIT > 0) | (self.initials == ord("@")) | spelled | named | self.after_secret_cue
-
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In bounded portions and in order: each candidate's first token, end token and feature buckets."""
-        clues, breaks = np.flatnonzero(self.clues()), np.flatnonzero(self.classes == _BREAK)
-        earliest = np.maximum(clues - MAX_TOKENS, breaks[np.searchsorted(breaks, clues) - 1]) + 1
-        earliest[1:] = np.maximum(earliest[1:], clues[:-1] + 1)
-        firsts = ranges(earliest, clues + 1 - earliest)
-        is_word = self.classes & _ALPHANUMERIC > 0
-        firsts = firsts[is_word[firsts] | np.isin(self.initials[firsts], [ord("+"), ord("(")])]
-        cue_places = np.flatnonzero(self.classes != _MARK)
-        for start in range(0, len(firsts), _STARTS_AT_ONCE):
-            own = firsts[start : start + _STARTS_AT_ONCE]
-            grid = np.minimum(own[:, None] + np.arange(MAX_TOKENS), len(self.starts) - 1)
-            reaches_clue = grid >= clues[np.searchsorted(clues, own)][:, None]
-            chosen = reaches_clue & (grid < breaks[np.searchsorted(breaks, own)][:, None]) & is_word[grid]
-            first, last = np.repeat(own, chosen.sum(axis=1)), grid[chosen]
-            cues = np.searchsorted(cue_places, first)
-            features = self._features(grid, chosen, self.words[cue_places[[cues - 2, cues - 1]]])
-            hashed = [chain(values, number) >> (64 - FEATURE_BITS) for number, values in enumerate(features)]
-            yield first, last + 1, np.stack(hashed).astype(np.int32)
-
-    def _shapes(self, at: np.ndarray) -> np.ndarray:
-        """Which kinds of characters a word has, or which character a mark is."""
-        return np.where(self.classes[at] == _MARK, self.initials[at] + 64, self.classes[at]).astype(np.uint64)
-
-    def _features(self, grid: np.ndarray, chosen: np.ndarray, cues: np.ndarray) -> list[np.ndarray]:
-        """One array per feature template, with a value for each candidate.
-
-        ``grid`` has the tokens from each possible first one on, ``chosen`` marks where candidates end, and
-        ``cues`` are the two words before each candidate.
+        return (self._chunks & (_DIGIT | _AT_SIGN | _LATER_UPPER) > 0) | named | self.after_secret_cue
+
+    def reach(self, firsts: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """A grid with the tokens from each first one on, and whether a segment may end at each."""
+        grid = np.minimum(firsts[:, None] + np.arange(max_tokens), len(self) - 1)
+        return grid, ~np.logical_or.accumulate(self.is_break[grid], axis=1)
+
+    def lower_case_words(self) -> np.ndarray:
+        """The distinct hashes of the words without a capital or a digit, in ascending order."""
+        return np.unique(self.words[self.classes == _LOWER])
+
+    def local_features(self, start: int, stop: int, ordinary: HashIndex) -> list[np.ndarray]:
+        """The buckets of these tokens as a segment's first, as any of its tokens and as its last: a row a template.
+
+        A capitalised word that is among the ``ordinary`` ones is less likely a name.
         """
+        here, before, after, beyond = (slice(start + shift, stop + shift) for shift in (0, -1, 1, 2))
+        shapes, spaced, classes = self._shapes, self.spaced, self.classes
+        word, in_value, sizes = self.words[here], self._in_value[here], self.ends[here] - self.starts[here]
+        cue_word, cues = self.words[self._word_before[here]], self._cues(here)
+        behind = _join(shapes[here], spaced[here], shapes[before])
+        ahead = _join(shapes[here], spaced[after], shapes[after])
+        capitalised, is_ordinary = classes[here] & _UPPER > 0, np.zeros(len(word), bool)
+        is_ordinary[capitalised] = ordinary.find(word[capitalised]) >= 0
+
+        def letters(length: int, from_end: bool) -> np.ndarray:
+            taken = np.minimum(sizes, length)
+            return self._letters[self.ends[here] - taken if from_end else self.starts[here]] & (1 << 8 * taken) - 1
+
+        first = [
+            (behind, spaced[before]),
+            (ahead,),
+            (word, classes[here]),
+            (cue_word,),
+            (cue_word, shapes[before], classes[here]),
+            (cue_word, self.words[self._word_before[self._word_before[here]]]),
+            (cues, shapes[before], spaced[here], classes[here]),
+        ]
+        each = [
+            (behind, word == self.words[before]),
+            (word, spaced[here]),
+            (is_ordinary, classes[here]),
+            (self._chunks[here], in_value, classes[here]),
+            *((letters(*gram), classes[here]) for gram in [(2, False), (2, True), (3, True)]),
+        ]
+        last = [
+            (ahead, ~spaced[beyond] & (classes[beyond] & _ALPHANUMERIC > 0)),
+            (behind, _size_class(sizes)),
+            (word, classes[here]),
+            (self.words[after], spaced[after]),
+            (in_value, classes[after], spaced[after], spaced[beyond] | self.is_break[beyond]),
+        ]
+        numbers = count()
+        return [np.stack([_bucket(LOCAL_BITS, next(numbers), *own) for own in role]) for role in (first, each, last)]
+
+    def whole_features(self, grid: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The buckets of the segments that end at the ``chosen`` places of a ``reach``: a row a template."""
         first, last = np.repeat(grid[:, 0], chosen.sum(axis=1)), grid[chosen]
+        places = np.arange((last - first).max(initial=0) + 1, dtype=np.uint64)
+        grid, chosen = grid[:, : len(places)], chosen[:, : len(places)]
 
         def so_far(values: np.ndarray) -> np.ndarray:
             return values.cumsum(axis=1, dtype=np.uint64)[chosen]
 
         def sequence(values: np.ndarray) -> np.ndarray:
-            return so_far(mix(values + np.arange(MAX_TOKENS, dtype=np.uint64) * ODD_MULTIPLIER))
+            return so_far(mix(values + places * ODD_MULTIPLIER))
 
-        inner_space = self.spaced[grid] & (np.arange(MAX_TOKENS) > 0)
-        shapes, sizes = 2 * self._shapes(grid) + inner_space, self.ends[grid] - self.starts[grid]
+        inner_space = self.spaced[grid] & (places > 0)
+        shapes, sizes = 2 * self._shapes[grid] + inner_space, self.ends[grid] - self.starts[grid]
         is_number = self.classes[grid] == _DIGIT
-        outline, layout = sequence(shapes), sequence(chain(shapes, np.where(is_number, sizes, 0)))
+        outline, layout = sequence(shapes), sequence(_join(shapes, sizes * is_number))
         spaces, ats = so_far(inner_space), so_far(self.initials[grid] == ord("@"))
-        marks = np.bitwise_or.accumulate(np.uint64(1) << self._shapes(grid) % 61, axis=1)[chosen]
+        marks = np.bitwise_or.accumulate(np.uint64(1) << self._shapes[grid] % 61, axis=1)[chosen]
         length = np.round(2 * np.log2(self.ends[last] - self.starts[first])).astype(np.int64)
         digits, luhn = self._digit_checks(first, last)
         too_big = so_far(is_number & ((sizes > 3) | (sizes == 3) & (self._three_digits(grid) > 255))) > 0
-        before = chain(self._shapes(first - 1), self.spaced[first])
-        after = chain(self._shapes(last + 1), self.spaced[last + 1])
-        glued_on = ~self.spaced[last + 1] & ~self.spaced[last + 2] & (self.classes[last + 2] & _ALPHANUMERIC > 0)
+        before = _join(self._shapes[first - 1], self.spaced[first])
+        glued_mark = self._shapes[last + 1] * ~(self.spaced[last + 1] | self.is_break[last + 1])
         echo = np.any([self.words[at] == self.words[at - 1] for at in (first, last, last + 1)], axis=0)
-        cue_word, cue_pair = cues[1], chain(*cues)
-        return [
-            last - first,
-            outline,
-            layout,
-            chain(outline, too_big),
-            chain(outline, length),
-            chain(marks, np.minimum(spaces, 3)),
-            chain(ats, spaces > 0),
-            chain(chain(digits, luhn), marks),
-            self.words[first],
-            self.words[last],
-            chain(self.words[np.minimum(first + 1, last)], last > first),
-            chain(self.words[np.maximum(last - 1, first)], last > first),
-            chain(before, self._shapes(first)),
-            chain(chain(after, glued_on), self._shapes(last)),
-            self.words[last + 1],
-            cue_word,
-            cue_pair,
-            chain(cue_word, outline),
-            chain(self.is_given_name[first], outline),
-            echo,
-            chain(chain(self.after_name_cue[first] + 2 * self.after_secret_cue[first], before), outline),
+        templates = [
+            (last - first,),
+            (outline,),
+            (layout,),
+            (outline, too_big),
+            (outline, length),
+            (marks, np.minimum(spaces, 3)),
+            (ats, spaces > 0),
+            (digits, luhn, marks),
+            (self.words[self._word_before[first]], outline),
+            (self.is_given_name[first], outline),
+            (echo,),
+            (self._cues(first), before, outline),
+            (self.after_secret_cue[first], before, glued_mark, spaces > 0),
         ]
+        return 2**LOCAL_BITS + np.stack([_bucket(WHOLE_BITS, number, *own) for number, own in enumerate(templates)])
+
+    def _after(self, cues: Sequence[str]) -> np.ndarray:
+        """Whether each token is the word that follows one of the cues on its line."""
+        places = np.flatnonzero(self.classes != _MARK)
+        words = self.words[places]
+        following = np.flatnonzero(np.isin(words, _hashes(cues))) + 1
+        linked = following[np.isin(words[following], _hashes(_LINKS))] + 1
+        after = np.zeros(len(self.words), bool)
+        after[places[np.append(following, linked)]] = True
+        return after & ~self.is_break
+
+    def _cues(self, at: np.ndarray | slice) -> np.ndarray:
+        return self.after_name_cue[at] + 2 * self.after_secret_cue[at] + 4 * self.is_given_name[at]
 
     def _digit_checks(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many digits each span has, up to 24, and whether they are a card's many and pass the Luhn check."""
@@ -174,6 +215,24 @@ class Tokens:
         return sum(self.digits.take(start + place, mode="clip") * 10 ** (2 - place) for place in range(3))
 
 
+def _join(*columns: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of each row of integers, whose upper bits are well mixed."""
+    hashes = np.full(columns[0].shape, 2 * seed + 1, np.uint64) * ODD_MULTIPLIER
+    for column in columns:
+        hashes ^= hashes >> 29
+        hashes += column.astype(np.uint64, copy=False)
+        hashes *= ODD_MULTIPLIER
+    return hashes
+
+
+def _bucket(bits: int, template: int, *columns: np.ndarray) -> np.ndarray:
+    return (_join(*columns, seed=template) >> 64 - bits).astype(np.int32)
+
+
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    return np.frexp(np.minimum(sizes, 64))[1]
+
+
 def _describe(character: str) -> int:
     """A character's class in the upper byte, and in the lower one what it is with case and digits folded."""
     if character in "\n\r":

@@ -1,7 +1,11 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over given candidate segments.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A labelling cuts a sequence into typed segments and single tokens outside of any. Its score is the sum of its
 segments' feature weights, plus a transition weight wherever two segments touch; outside tokens score zero.
+
+A segment's local score follows from prefix sums in constant time, and its whole features can add no more than their
+largest weights. Where both together cannot beat leaving it outside, these features need not be computed. The fit keeps
+this bound tight: it caps the weights of whole features, and has a small penalty on high bounds of harmless segments.
 """
 
 from bisect import bisect_left
@@ -9,9 +13,24 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from fundlabel.llm.arrays import sigmoid
+
+MAX_WHOLE_WEIGHT = 1.0
+_BOUND_PENALTY = 0.004
+_NEGLIGIBLE = 1e-4
 _IMPOSSIBLE = np.float32(-1e4)
 
 
+@dataclass(frozen=True)
+class Features:
+    """Buckets, with one row per template: ``local`` ones by role and token, and ``whole`` ones by segment."""
+
+    local: list[np.ndarray]
+    firsts: np.ndarray
+    lasts: np.ndarray
+    whole: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lattice:
     """The candidates of a few short sequences, each with its true type or -1."""
@@ -19,19 +38,25 @@ class Lattice:
     sequences: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    features: np.ndarray
-    """One row of buckets per feature template, one column per candidate."""
+    features: Features
     types: np.ndarray
 
 
-def segment_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The score of every candidate under every type."""
+def summed_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For every column of buckets, the sum of their weights under every type."""
     scores = np.zeros((features.shape[1], weights.shape[1]), np.float32)
     for buckets in features:
         scores += weights.take(buckets, axis=0)
     return scores
 
 
+def local_scores(weights: np.ndarray, local: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two terms per token and type. A segment's local score is its first token's first plus its last one's second."""
+    as_first, as_any, as_last = (summed_weights(weights, features) for features in local)
+    so_far = as_any.cumsum(axis=0, dtype=np.float64)
+    return as_first + as_any - so_far, so_far + as_last
+
+
 def best_segments(
     starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, transitions: np.ndarray
 ) -> list[tuple[int, int, int]]:
@@ -96,26 +121,46 @@ def fit(
     """Feature and transition weights that raise the likelihood of the true labellings, one AdaGrad step a lattice."""
     weights, transitions = np.zeros((buckets, types), np.float32), np.zeros((types, types), np.float32)
     squares, transition_squares = np.ones(weights.size, np.float32), np.ones_like(transitions)
+
+    def descend(features: np.ndarray, errors: np.ndarray, cap: float = np.inf) -> None:
+        rows, kinds = np.nonzero(np.abs(errors) > _NEGLIGIBLE)
+        cells, places = np.unique(features[:, rows] * types + kinds, return_inverse=True)
+        gradient = np.bincount(places.ravel(), np.tile(errors[rows, kinds], len(features)))
+        squares[cells] += gradient**2
+        weights.ravel()[cells] = np.minimum(weights.ravel()[cells] - rate * gradient / np.sqrt(squares[cells]), cap)
+
     random = np.random.default_rng(seed)
-    for _ in range(epochs):
-        for number in random.permutation(len(lattices)):
-            lattice = lattices[number]
-            errors, transition_errors = marginals(lattice, segment_scores(weights, lattice.features), transitions)
-            true = np.flatnonzero(lattice.types >= 0)
-            errors[true, lattice.types[true]] -= 1
-            left, right = true[:-1], true[1:]
-            together = lattice.sequences[left] == lattice.sequences[right]
-            touch = together & (lattice.ends[left] == lattice.starts[right])
-            np.subtract.at(transition_errors, (lattice.types[left[touch]], lattice.types[right[touch]]), 1)
-
-            rows, kinds = np.nonzero(np.abs(errors) > 1e-4)
-            cells, places = np.unique(lattice.features[:, rows] * types + kinds, return_inverse=True)
-            gradient = np.bincount(places.ravel(), np.tile(errors[rows, kinds], len(lattice.features)))
-            squares[cells] += gradient**2
-            weights.ravel()[cells] -= rate * gradient / np.sqrt(squares[cells])
-            transition_squares += transition_errors**2
-            transitions -= rate * transition_errors / np.sqrt(transition_squares)
-    return weights, transitions
+    for number in (number for _ in range(epochs) for number in random.permutation(len(lattices))):
+        lattice, features = lattices[number], lattices[number].features
+        opening, closing = local_scores(weights, features.local)
+        local = (opening[features.firsts] + closing[features.lasts]).astype(np.float32)
+        errors, transition_errors = _errors(lattice, local + summed_weights(weights, features.whole), transitions)
+        descend(features.whole, errors, MAX_WHOLE_WEIGHT)
+
+        harmless = ~np.isin(lattice.sequences, lattice.sequences[lattice.types >= 0])
+        errors[harmless] += _BOUND_PENALTY * sigmoid(local[harmless] + len(features.whole) * MAX_WHOLE_WEIGHT)
+        begun, ended = (_by_token(errors, tokens, len(opening)) for tokens in (features.firsts, features.lasts))
+        for role, own in zip(features.local, [begun, (begun - ended).cumsum(axis=0) + ended, ended]):
+            descend(role, own)
+        transition_squares += transition_errors**2
+        transitions -= rate * transition_errors / np.sqrt(transition_squares)
+    # Sums of such weights are exact, so a text's scores do not depend on what lies before it in a task.
+    return np.round(weights * 1024) / 1024, np.round(transitions * 1024) / 1024
+
+
+def _errors(lattice: Lattice, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The expected counts of typed segments and of transitions, less the true ones."""
+    errors, transition_errors = marginals(lattice, scores, transitions)
+    true = np.flatnonzero(lattice.types >= 0)
+    errors[true, lattice.types[true]] -= 1
+    left, right = true[:-1], true[1:]
+    touch = (lattice.sequences[left] == lattice.sequences[right]) & (lattice.ends[left] == lattice.starts[right])
+    np.subtract.at(transition_errors, (lattice.types[left[touch]], lattice.types[right[touch]]), 1)
+    return errors, transition_errors
+
+
+def _by_token(errors: np.ndarray, tokens: np.ndarray, n_tokens: int) -> np.ndarray:
+    return np.stack([np.bincount(tokens, own, n_tokens) for own in errors.T], axis=1)
 
 
 def _log_sum(terms: np.ndarray) -> np.ndarray:

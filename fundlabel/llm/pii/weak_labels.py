@@ -1,28 +1,28 @@
 """Training passages for a corpus that nobody has annotated.
 
-Two kinds are made from a bounded sample. Passages around the corpus's own clues are labelled by the patterns, which
-teaches what is harmless there. Into other passages a surrogate is written: made-up personal data in a form that
-the patterns miss, or a harmless look-alike. The passages serve only to fit the model; no document is changed.
+Two kinds are made from a bounded sample. Passages of the corpus's own, unusual ones first, are labelled by the
+patterns, which teaches what is harmless there. Into other passages a surrogate is written: made-up personal data in
+a form that the patterns miss, or a harmless look-alike. They serve only to fit the model; no document is changed.
 """
 
 import re
 import string
 from collections.abc import Iterator
+from itertools import permutations
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fundlabel.llm.pii.passages import PASSAGE, passage_batch
 from fundlabel.llm.pii.patterns import Span, digits_of, find_patterns, passes_luhn
 from fundlabel.llm.pii.segments import GIVEN_NAMES, NAME_CUES, SECRET_CUES, TITLES, Tokens
 from fundlabel.llm.samples import SampleSize, sample_per_label
 from fundlabel.runtime import materialize
 
-SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-
-# Surrogates by kind, as (what may come before, forms). In both, # is a digit, ^ a capital, ~ a hex digit, ? a letter
-# or digit, and a name in braces one of the fillers below. A cue that opens a quote has it closed after the value.
+# Surrogates by kind, as (what may come before, forms). In both, # is a digit, ^ a capital, ~ a hex digit, ? a letter,
+# & a letter or digit, * either or a mark, and a name in braces one of the fillers below. A cue that opens a quote has
+# it closed after the value.
 _FORMS = {
     "email": (
         ["", "", "mail ", "e-mail: ", "write to ", "contact "],
@@ -52,7 +52,7 @@ _FORMS = {
     ),
     "person": (
         ["Dear ", "my name is ", "name: ", "signed by ", "Regards, ", "{Title}. ", "{Title} "],
-        ["{Given} {Word}", "{Word} {Word}", "{Given} ^. {Word}", "{Given} {Word}-{Word}"],
+        ["{Given} {Last}", "{First} {Last}", "{Word} {Word}", "{First} ^. {Last}", "{Given} {Word}-{Last}"],
     ),
     "address": (
         ["", "", "lives at ", "address: ", "ship to "],
@@ -68,31 +68,54 @@ _FORMS = {
         ["#" + "~" * 31, "#" + "~" * 39, "#" + "~" * 63, "???#" * 3, "???#" * 6, "???#" * 10, "^^^#" * 5],
     ),
 }
-_PLAIN_NAMES = [("", "{Given} {Word}"), ("{Title}. ", "{Word}"), ("{Title} ", "{Word}")]
-# Personal data without a digit or a pair of capitalised words, as (kind, what may come before, forms).
-_WORD_FORMS = [
-    ("person", _FORMS["person"][0], ["{Given}", "{Word}", "{Prefix}{Word}", "{WORD}", "{WORD} {WORD}"]),
-    ("person", ["", "", "{Title} ", "my name is "], ["{Given}", "{GIVEN} {WORD}", "{Given} {Prefix}{Word}"]),
-    ("secret", ['{key} = "', '{key}: "', "{key}='", "{key}=", "{key}: "], ["{word}{word}", "{word}" * 3, "?" * 16]),
+_FULL_NAMES = ["{First} {Last}"] * 5 + ["{Given} {Last}", "{Given} {Word}", "{GIVEN} {WORD}", "{First} {Prefix}{Last}"]
+_LONE_NAMES = ["{Given}", "{First}", "{Last}", "{Prefix}{Last}", "{Word}", "{WORD}", "{WORD} {WORD}"]
+_SIGNED_TOKENS = [
+    f"eyJ{'&' * 25}.eyJ{'&' * 40}.{'&' * 20}-{'&' * 12}_{'&' * 9}",
+    f"eyJ{'&' * 17}.eyJ{'&' * 24}.{'&' * 43}",
+]
+_GROUPED_SECRETS = [
+    "-".join("~" * length for length in (8, 4, 4, 4, 12)),
+    *["{word}-##########-" + "&" * 24, "{word}_{word}_" + "&" * 24, "??-" + "&" * 32, "&&&&-&&&&-&&&&-&&&&"],
+    *("-".join(groups) for groups in permutations(["{word}", "####", "######", "????????"]) if groups[0] != "######"),
+    *["{word}-{word}-{word}-##", f"{'&' * 13}/{'&' * 7}+{'&' * 18}=", "{Word}#!{word}", "{word}@{word}.{word}/&&&&&&"],
 ]
 # Harmless text that resembles personal data.
 _LOOK_ALIKES = [
     *["#", "##", "###", "19##", "#####", "#,###", "#,###,###", "##.##", "$##.##", "##%", "#.#", "#.##.#", "v#.#.#"],
     *["20##-0#-1#", "1#.0#.20##", "0#/1#/20##", "1#:##", "1#:##:##", "19##-20##", "pages ##-###", "Chapter ##"],
     *["order ########", "##########", "ISBN 978-#-###-#####-#", "################", "#### #### #### ####"],
-    *["9##.{octet}.{octet}.{octet}", "{octet}.{octet}.{octet}.3##", "commit " + "~" * 40, "md5: " + "~" * 32],
+    *["~" * 18, " ".join(["~" * 12] * 3), "~~~~~~~~ " + "~" * 24, "commit " + "~" * 40, "md5: " + "~" * 32],
     *["## {Word} {Word}", "@{word}", "{word}##", '{word} = "{word}#"', "{word}=##", "at {word} dot"],
     *["https://{word}.{domain}/{word}/{word}=#####", "www.{word}.{domain}/20##/{word}", "{word}_#({word}, #.##)"],
 ]
 _CLUTTER = ["#", "##", "###", "#.#", "##,", "(#)", "^#", "?##", "#-#", "{word}", "{word}#"]
-_HEADINGS = ["{Word} {Word}", "{Word} {Word}", "{Word} {Word} {Word}"]
+_HEADINGS = [
+    *["\n{Word} {Word}\n", "\n{Word} {Word} {Word}\n", "the {Word} {Word}", "{Word} {Thing}", "{Last} {Thing}"],
+    *["{Thing} {Thing}", "{Thing} {Thing} {Thing}", "{Thing} {Word}", "{Word} {Word}", "{word}. {Word}"],
+]
+_FIELDS = [
+    *["name: {Thing}", "name: {Word}", "name = {word}", "Dear {Role}", "Dear {Role},", "Dear {Thing} {Role}"],
+    *["key: {word}", "key = {word}", "key={word}", 'key: "{word}"', "key: {blank}", "{key}: {blank}", "{key}={blank}"],
+]
 _HARMLESS_WORDS = [
     *["{WORD} {WORD}", "{WORD} {WORD} {WORD}", "{Word} {WORD}", "{word}={word}{word}", "{word}: {word}"],
     *["{cue} {word}", "the {cue} {word}", "{cue} is {word}", "{cue}, {word}", '{word} = "{word}"'],
 ]
+_MARKS = "!#$%&()*+-./=?@^_~"
 _FILLERS = {
     "Given": [name.capitalize() for name in GIVEN_NAMES],
     "GIVEN": [name.upper() for name in GIVEN_NAMES],
+    "Role": "All Applicant Client Colleagues Customer Editor Friends Guest Madam Member Reader Sir Team User".split(),
+    "Thing": (
+        "Account Agreement Annual Bank Board Center Chapter City College Commons Company Council Court Data Default "
+        "Department Design Edition Foundation Free General Group Guide Health History House Index Institute Island "
+        "Library License Manager Market Model Museum National Network New North Office Open Park Policy Press Privacy "
+        "Product Project Public Report Research Reserved Review Rights River School Science Server Service Settings "
+        "Software Source South States Summary Support System Table Terms The This United University Version World"
+    ).split(),
+    "mark": list(_MARKS),
+    "blank": "default empty false none null required string true value".split(),
     "Prefix": ["De", "Mac", "Mc", "O'"],
     "cue": [*NAME_CUES, *SECRET_CUES],
     "Title": [title.capitalize() for title in TITLES],
@@ -103,44 +126,85 @@ _FILLERS = {
     "house": [str(number) for number in [*range(1, 120), *range(120, 2_000, 23)]],
     "octet": [str(number) for number in range(256)],
 }
-_ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef", "?": string.ascii_letters}
-_PLACEHOLDER = re.compile(r"\{(\w+)\}|[#^~?]")
+# Names that are spliced from two of these teach how names are spelled rather than which ones exist.
+_NAME_PARTS = {
+    "First": (
+        "Aaron Abdul Adam Aisha Akira Amanda Andrea Andrew Angela Anthony Arjun Barbara Brian Camille Catherine Chloe "
+        "Daniel Deborah Dennis Diego Dmitri Edward Emily Eric Felix Gabriel George Giulia Hannah Helen Henry Hiroshi "
+        "Ingrid Isabel Ivan Jacob Jennifer Jessica Jin Joshua Karen Kenneth Lars Li Margaret Mark Matthew Mei Miguel "
+        "Nancy Natalia Nicole Oliver Omar Patricia Rachel Rahul Richard Ryan Sandra Stefan Steven Timothy Victor Xin"
+    ).split(),
+    "Last": (
+        "Adams Ali Anderson Baker Becker Bernard Brown Campbell Carter Chen Clark Cohen Cooper Costa Davis Dubois "
+        "Evans Fernandez Ferrari Fischer Garcia Gonzalez Gupta Hansen Harris Hoffmann Huang Ivanov Jackson Johnson "
+        "Jones Kelly Khan Kim Kowalski Kumar Larsen Lee Lewis Liu Lopez Martin Meyer Moore Morgan Murphy Nakamura "
+        "Nguyen Novak Okafor Parker Patel Pereira Roberts Rossi Santos Schmidt Singh Tanaka Taylor Walker Wang Wright"
+    ).split(),
+}
+_ALPHABETS = {
+    "#": string.digits,
+    "^": string.ascii_uppercase,
+    "~": "0123456789abcdef",
+    "?": string.ascii_letters,
+    "&": string.ascii_letters + string.digits,
+    "*": string.ascii_letters + 2 * string.digits + 2 * _MARKS,
+}
+_PLACEHOLDER = re.compile(r"\{(\w+)\}|[#^~?&*]")
+# What is written into passages, as (share in percent, kind or None for a look-alike, what may come before, forms).
+_SURROGATES = [
+    *((3.6, kind, *own) for kind, own in _FORMS.items()),
+    (13, "person", [""], _FULL_NAMES),
+    (4, "person", ["my name is ", "signed by ", "Regards, ", "{Title}. ", "{Title} "], _LONE_NAMES),
+    (1, "person", ["Dear ", "name: ", ""], ["{Given}"]),
+    (3, "secret", _FORMS["secret"][0][:-1], ["{word}{word}", "{word}" * 3, "?" * 16]),
+    (8, "secret", _FORMS["secret"][0], [pair * n for pair in ("**", "**", "&{mark}") for n in (4, 6, 8, 10, 14)]),
+    (2, "secret", _FORMS["secret"][0], _SIGNED_TOKENS),
+    (5, "secret", _FORMS["secret"][0], _GROUPED_SECRETS),
+    (2, None, _FORMS["ip"][0], ["9##.{octet}.{octet}.{octet}", "{octet}.{octet}.{octet}.3##", "{octet}.4##.#.##"]),
+    (1, None, [""], [" ".join([word] * 7) for word in ("at", "dot", "com", "at dot", "Dear", "Road", "Hello")]),
+    (20, None, [""], _LOOK_ALIKES),
+    (8, None, [""], _HEADINGS),
+    (5, None, [""], _FIELDS),
+    (5, None, [""], _HARMLESS_WORDS),
+]
+_CLUTTER_SHARE = 0.04
 _FALLBACK_WORDS = "we sent the report to our team and it was read in time for a short talk with them".split()
 _CONTEXT_WORDS = 3
-_OWN_PASSAGES = 3
-"""Taken from each sampled text at most, so that no single text shapes the model."""
+_CONTEXT_LENGTH = 100
 
 
-def weakly_labelled(docs: DataFrame, size: SampleSize, surrogates: int, key: str, text: str, seed: int) -> DataFrame:
+def weakly_labelled(
+    docs: DataFrame, size: SampleSize, own_passages: int, surrogates: int, key: str, text: str, seed: int
+) -> DataFrame:
     """Short passages as (text, spans), made on the executors from a sample of at most ``size``."""
     sample = materialize(sample_per_label(docs, None, size, key, text, seed).select("draw", "text"))
     each = -(-surrogates // max(sample.count(), 1))
 
     def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for draw, whole in zip(batch["draw"].to_pylist(), batch["text"].to_pylist()):
-                random = Random(draw)
-                rows += [*_own_passages(whole, random), *_surrogate_passages(whole, each, random)]
-            texts, spans = [row[0] for row in rows], [row[1] for row in rows]
-            yield pa.record_batch({"text": pa.array(texts, pa.string()), "spans": pa.array(spans, _ARROW_SPANS)})
+            drawn = zip(batch["text"].to_pylist(), map(Random, batch["draw"].to_pylist()))
+            yield passage_batch(own for text, random in drawn for own in passages_of(text, own_passages, each, random))
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return sample.repartition(min(cores, 16)).mapInArrow(label_partition, f"text string, spans {SPANS_TYPE}")
+    return sample.repartition(min(cores, 16)).mapInArrow(label_partition, PASSAGE)
+
 
+def passages_of(text: str, n_own: int, n_surrogates: int, random: Random) -> list[tuple[str, list[Span]]]:
+    return [*_own_passages(text, n_own, random), *_surrogate_passages(text, n_surrogates, random)]
 
-def _own_passages(text: str, random: Random) -> Iterator[tuple[str, list[Span]]]:
+
+def _own_passages(text: str, count: int, random: Random) -> Iterator[tuple[str, list[Span]]]:
     """Passages with a likely name or secret, or with seven or more digits that no pattern explains, are left out:
     nobody knows what they hold."""
     tokens = Tokens(pa.array([text]))
-    clues = (tokens.starts[tokens.clues()] - tokens.text_starts[0]).tolist()
-    announced = tokens.starts[tokens.announced()] - tokens.text_starts[0]
-    found = find_patterns(text) if clues else []
-    for start in random.sample(clues, min(len(clues), _OWN_PASSAGES)):
-        end = start
+    unusual = (tokens.starts[tokens.unusual()] - tokens.text_starts[0]).tolist()
+    announced, found = tokens.starts[tokens.announced()] - tokens.text_starts[0], find_patterns(text)
+    for start in random.sample(unusual, min(len(unusual), count)) or [random.randint(0, len(text))][:count]:
+        end = middle = start
         for _ in range(_CONTEXT_WORDS + 1):
             start = text.rfind(" ", 0, max(start - 1, 0)) + 1
             end = space if (space := text.find(" ", end + 1)) >= 0 else len(text)
+        start, end = max(start, middle - _CONTEXT_LENGTH), min(end, middle + _CONTEXT_LENGTH)
         if ((announced >= start) & (announced < end)).any():
             continue
         spans = sorted(((kind, a - start, b - start) for kind, a, b in found if a < end and b > start), key=_start)
@@ -162,8 +226,15 @@ def _surrogate_passages(text: str, count: int, random: Random) -> Iterator[tuple
     fillers = _FILLERS | {"word": plain, "Word": [word.capitalize() for word in plain]}
     fillers["WORD"] = [word.upper() for word in plain]
 
+    def filler(placeholder: re.Match) -> str:
+        if placeholder[1] in _NAME_PARTS:
+            front, back = random.choices(_NAME_PARTS[placeholder[1]], k=2)
+            spliced = front[: random.randint(2, 4)] + back[random.randrange(1, len(back)) :][: random.randint(1, 5)]
+            return random.choice([front, spliced, spliced, spliced[1:].capitalize()])
+        return random.choice(fillers[placeholder[1]] if placeholder[1] else _ALPHABETS[placeholder[0]])
+
     def fill(form: str) -> str:
-        return _PLACEHOLDER.sub(lambda at: random.choice(fillers[at[1]] if at[1] else _ALPHABETS[at[0]]), form)
+        return _PLACEHOLDER.sub(filler, form)
 
     for _ in range(count):
         kind, cue, form = _choose_form(random)
@@ -179,17 +250,7 @@ def _surrogate_passages(text: str, count: int, random: Random) -> Iterator[tuple
 
 def _choose_form(random: Random) -> tuple[str | None, str, str]:
     """A kind, or None for a look-alike, with a cue and a form."""
-    chance = random.random()
-    if chance < 0.05:
+    if random.random() < _CLUTTER_SHARE:
         return None, "", " ".join(random.choices(random.sample(_CLUTTER, 2), k=random.randint(3, 9)))
-    if chance < 0.42:
-        return None, "", random.choice(_LOOK_ALIKES if chance < 0.32 else _HEADINGS)
-    if chance < 0.48:
-        return "person", *random.choice(_PLAIN_NAMES)
-    if chance < 0.53:
-        return None, "", random.choice(_HARMLESS_WORDS)
-    if chance < 0.62:
-        kind, cues, forms = random.choice(_WORD_FORMS)
-        return kind, random.choice(cues), random.choice(forms)
-    kind = random.choice(list(_FORMS))
-    return kind, *map(random.choice, _FORMS[kind])
+    ((_, kind, cues, forms),) = random.choices(_SURROGATES, [share for share, *_ in _SURROGATES])
+    return kind, random.choice(cues), random.choice(forms)

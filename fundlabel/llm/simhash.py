@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from fundlabel.llm.anchors import TILE_HOMES, link_fingerprints
 from fundlabel.llm.arrays import row_sums
+from fundlabel.llm.bit_filters import bit_filter, may_hold
 from fundlabel.llm.components import connected_components, salted_lookup
 from fundlabel.llm.mapping import annotate, text_input, unused_name
 from fundlabel.llm.texts import WHITESPACE_WORDS, Words
+from fundlabel.operators.joins import join_lookup
 from fundlabel.runtime import materialize
 
 HASH_SEED = 42
@@ -59,16 +61,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the smallest key, where null counts as the largest.
 
-    Rows that share a key are told apart by their text, and of rows equal in both just one stays.
+    Rows that share a key are told apart by their text, and of rows equal in both just one stays. Most rows are
+    alone in their group. A bit filter lets these pass, so that only the texts of the others are shuffled.
     """
     identity = F.struct(
         F.col(key).isNull().alias("keyless"),
         F.col(key).alias("key"),
         F.xxhash64(text_input(text)).alias("content"),
     )
-    name = unused_name("identity")
-    keepers = _members(docs, identity, settings, text).groupBy("root").agg(F.min("member").alias(name))
-    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers.select(name), name).drop(name)
+    name, in_doubt = unused_name("identity"), unused_name("in_doubt")
+    members = _members(docs, identity, settings, text)
+    groups = materialize(members.groupBy("root").agg(F.min("member").alias(name), F.count("*").alias("size")))
+    shared_roots = groups.where("size > 1").select("root")
+    rivals = join_lookup(members, shared_roots, ["root"], "semi").select(F.xxhash64("member.key").alias("key"))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(rivals))
+
+    def start_task():
+        return lambda hashes: {in_doubt: may_hold(bits.value, hashes.flatten().to_numpy())}
+
+    marked = annotate(docs, [F.array(F.xxhash64(key))], start_task, f"{in_doubt} boolean")
+    doubtful = marked.where(in_doubt).withColumn(name, identity).dropDuplicates([name])
+    keepers = doubtful.join(groups.select(name), name).drop(name)
+    return marked.where(~F.col(in_doubt)).union(keepers).drop(in_doubt)
 
 
 def _members(docs: DataFrame, member: Column, settings: SimHashSettings, text: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 The *head* is broadcast: the entries that were frequent in training, which answer most lookups, and the phrases that
 a sample shows to be common in the scored texts. A bit filter tells which other lookups may find an entry. Only those
-are shuffled, in parcels, to meet the rest of the table. So texts never move, and no shuffled key is crowded.
+are shuffled, in parcels, to meet the rest of the table, and their finds come back the same way. So texts never move,
+and no shuffled key is crowded.
 
 One lookup gives a phrase's weight for its last token and its backoff for the next one. The end mark's backoff is
 that of the text's beginning.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from fundlabel.llm.arrays import HashIndex, owners_of, row_sums, run_offsets, ta
 from fundlabel.llm.bit_filters import bit_filter, may_hold
 from fundlabel.llm.mapping import text_input, text_runs
 from fundlabel.llm.parcels import pack, short_lived_shuffles, unpack
-from fundlabel.llm.suffix_tree import SuffixTreeModel, phrases, tokenize
+from fundlabel.llm.suffix_tree import MAX_WAVES, SuffixTreeModel, phrases, tokenize, waves_for
 from fundlabel.operators.joins import join_lookup
-from fundlabel.runtime import materialize
+from fundlabel.runtime import materialize, new_work_folder
+from fundlabel.sources.tables import store_table
 
 HEAD_SHARE = 5e-7
 """Entries with this share of the training tokens are broadcast: at most its inverse per level, of 24 bytes each."""
@@ -39,7 +42,7 @@ _SCORES = ["n_tokens", "n_known", "base_score", "score"]
 _SUMS = "row long, n_tokens long, n_known long, base_score double, score double"
 _PARCEL = "bucket long, kind int, keys binary, payload binary"
 # What a shuffled row holds, in the order in which a bucket gets them.
-_ENTRIES, _LOOKUPS, _HEAD_SUMS = range(3)
+_ENTRIES, _LOOKUPS, _HEAD_SUMS, _FINDS = range(4)
 
 
 def score_texts(
@@ -48,6 +51,7 @@ def score_texts(
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
     head_share: float = HEAD_SHARE,
+    max_waves: int = MAX_WAVES,
 ) -> DataFrame:
     """One row for each row: the columns in ``keep``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -78,15 +82,26 @@ def score_texts(
         return (_padded(sent_layout, _parcels(_ENTRIES, b["key"].to_numpy(), _values(b), n_buckets)) for b in batches)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_padded(summed_layout, own) for own in _answer(batches))
-
-    # In this order, a task that runs again gives each of its rows the same number.
-    in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json("kept"), "text"))
-    asked = in_order.withColumn("row", F.monotonically_increasing_id()).mapInArrow(ask, sent)
-    met = asked.union(rare.mapInArrow(offer, sent)).repartitionById(n_buckets, F.col("bucket").cast("int"))
-    parts = met.sortWithinPartitions("bucket", "kind").mapInArrow(answer, summed)
-    sums = (F.sum(name).alias(name) for name in _SCORES)
-    scored, floor = parts.groupBy("row").agg(F.any_value("kept", True).alias("kept"), *sums), model.unseen
+        return (_padded(sent_layout, own) for bucket in _buckets(batches) for own in _answer(bucket, n_buckets))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_padded(summed_layout, _add_up(bucket)) for bucket in _buckets(batches))
+
+    def by_bucket(table: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+        dealt = table.repartitionById(n_buckets, F.col("bucket").cast("int"))
+        return dealt.sortWithinPartitions("bucket", "kind").mapInArrow(work, schema)
+
+    def score_wave(wave: int) -> DataFrame:
+        # In order of their lots, the rows of a task that runs again get the same numbers.
+        lot = F.xxhash64(F.to_json("kept"), "text")
+        in_order = rows.where(F.pmod(lot, waves) == wave).sortWithinPartitions(lot)
+        asked = in_order.withColumn("row", F.monotonically_increasing_id()).mapInArrow(ask, sent)
+        answered = by_bucket(asked.union(rare.mapInArrow(offer, sent)), answer, sent)
+        return store_table(by_bucket(answered, add_up, summed), new_work_folder(spark, "text-scores"))
+
+    waves, floor = waves_for(model.train_tokens, max_waves), model.unseen
+    with short_lived_shuffles(spark):
+        scored = reduce(DataFrame.union, map(score_wave, range(waves)))
     return scored.select(
         *(F.col("kept")[name].alias(name) for name in keep if name not in _SCORES),
         *_SCORES[:2],
@@ -133,22 +148,41 @@ def _ask(batches: Iterator[pa.RecordBatch], head: _Entries, bits: np.ndarray, de
     yield _parcels(_LOOKUPS, *np.hstack(held), n_buckets)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Hold one bucket's entries, and let its lookups stream past them."""
-    bucket, keys, values, entries = None, [], [], None
-    for batch in batches:
-        for start, stop in pairwise(run_offsets(batch["bucket"].to_numpy(), batch["kind"].to_numpy())):
-            rows, kind = batch[start:stop], batch["kind"][start].as_py()
-            if bucket != (bucket := rows["bucket"][0].as_py()):
-                keys, values, entries = [], [], None
-            if kind == _ENTRIES:
-                keys.append(unpack(rows["keys"]))
-                values.append(unpack(rows["payload"], np.float64))
-            elif kind == _HEAD_SUMS:
-                yield dict(zip(rows.column_names, rows.columns))
-            elif keys:
-                entries = entries or _Entries(np.concatenate(keys), np.concatenate(values))
-                yield _named(*entries.sums(entries.find(unpack(rows["keys"])), unpack(rows["payload"])))
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[int, pa.RecordBatch]]]:
+    """Sorted rows as one stream per bucket, of runs that each have one kind."""
+
+    def runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [batch[a:b] for a, b in pairwise(run_offsets(batch["bucket"].to_numpy(), batch["kind"].to_numpy()))]
+
+    for _, own in groupby((run for batch in batches for run in runs(batch)), lambda run: run["bucket"][0].as_py()):
+        yield ((run["kind"][0].as_py(), run) for run in own)
+
+
+def _answer(bucket: Iterator[tuple[int, pa.RecordBatch]], n_buckets: int) -> Iterator[dict]:
+    """Hold a bucket's entries, and let its lookups stream past them."""
+    keys, values, entries = [], [], None
+    for kind, rows in bucket:
+        if kind == _ENTRIES:
+            keys.append(unpack(rows["keys"]))
+            values.append(unpack(rows["payload"], np.float64))
+        elif kind == _HEAD_SUMS:
+            yield dict(zip(rows.column_names, rows.columns))
+        elif keys:
+            entries = entries or _Entries(np.concatenate(keys), np.concatenate(values))
+            finds = entries.sums(entries.find(unpack(rows["keys"])), unpack(rows["payload"]))
+            yield _parcels(_FINDS, *finds, n_buckets)
+
+
+def _add_up(bucket: Iterator[tuple[int, pa.RecordBatch]]) -> dict:
+    """Hold a bucket's rows, without their texts, and add their finds as these stream past."""
+    kinds = (own for _, own in groupby(bucket, lambda run: run[0]))
+    rows = pa.concat_batches([run for _, run in next(kinds)]).sort_by("row")
+    numbers, sums = rows["row"].to_numpy(), np.column_stack([rows[name] for name in _SCORES[1:]])
+    for _, finds in next(kinds, ()):
+        places = np.searchsorted(numbers, unpack(finds["keys"]))
+        for column, values in enumerate(unpack(finds["payload"], np.float64).reshape(-1, 3).T):
+            sums[:, column] += np.bincount(places, values, len(rows))
+    return {"kept": rows["kept"], "n_tokens": rows["n_tokens"], **_named(numbers, sums)}
 
 
 def _crowded_phrases(rows: DataFrame, max_depth: int) -> DataFrame:

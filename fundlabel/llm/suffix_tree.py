@@ -19,7 +19,7 @@ frees its shuffle files, so the disks hold one step at a time.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -39,6 +39,9 @@ from fundlabel.sources.tables import store_table
 END = 1
 STRENGTHS = [4.0**power for power in range(-3, 4)]
 """The strengths that are tried, as multiples of a context's count."""
+MAX_WAVES = 2
+"""The largest shuffles go in so many waves. Each more costs a scan of the texts and lowers the disk space needed."""
+_MIN_WAVE_TOKENS = 10_000_000
 _TOKENS_PER_BUCKET = 2_000_000
 _HELD_COUNTS = 1_500_000
 
@@ -52,6 +55,11 @@ class TreeSettings:
     min_divergence: float = 0.02
     min_gain: float = 4.0
     """A context is retained if it gains so many nats per token over its parent, and so many in all."""
+    max_waves: int = MAX_WAVES
+
+
+def waves_for(n_tokens: int, max_waves: int) -> int:
+    return min(n_tokens // _MIN_WAVE_TOKENS + 1, max_waves)
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +120,14 @@ class SuffixTreeModel:
             total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
             mass = total + 0.5 * (distinct + 1)
             level = vocabulary.withColumns({"p": (n + 0.5) / mass, "weight": F.log10(2 * n + 1)})
-            n_buckets = max(spark.sparkContext.defaultParallelism, total // _TOKENS_PER_BUCKET)
+            waves = waves_for(total, settings.max_waves)
+            n_buckets = max(spark.sparkContext.defaultParallelism, total // waves // _TOKENS_PER_BUCKET)
             entries.append(_entries(level.where(n < settings.min_count).withColumn("backoff", F.lit(0.0)), 0))
             level = level.where(n >= settings.min_count)
             for depth in range(settings.max_depth):
-                counts = _repeated_phrases(texts, depth + 1, bit_filter(level), settings.min_count, n_buckets)
+                count = partial(_repeated_phrases, texts, depth + 1, bit_filter(level), settings.min_count, n_buckets)
+                parts = [count(wave, waves) for wave in range(waves)]
+                counts = reduce(DataFrame.union, map(store, parts)) if waves > 1 else parts[0]
                 successors = store(_successors(counts, level, settings))
                 retained = store(_retained_contexts(successors, settings))
                 backoffs = retained.select(F.col("context").alias("key"), "backoff")
@@ -136,8 +147,10 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count_partition, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _repeated_phrases(texts: DataFrame, depth: int, repeated: np.ndarray, min_count: int, n_buckets: int) -> DataFrame:
-    """(context, suffix, n) for the phrases with ``depth`` tokens of context that occur ``min_count`` times.
+def _repeated_phrases(
+    texts: DataFrame, depth: int, repeated: np.ndarray, min_count: int, n_buckets: int, wave: int, waves: int
+) -> DataFrame:
+    """(context, suffix, n) for one wave's share of the phrases with ``depth`` tokens of context and ``min_count``.
 
     No phrase is more frequent than its context or its suffix, so both must pass the bit filter ``repeated``. Most
     that do are still too rare, so they travel in parcels and only the others become rows.
@@ -148,6 +161,7 @@ def _repeated_phrases(texts: DataFrame, depth: int, repeated: np.ndarray, min_co
         (shorter, _), (_, exists) = islice(phrases(tokens), depth - 1, depth + 1)
         passes = may_hold(shared.value, shorter)
         at = np.flatnonzero(exists & passes & np.roll(passes, 1))
+        at = at[(shorter[at - 1] + shorter[at] >> 16) % waves == wave]
         return shorter[at - 1], shorter[at]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,26 +79,30 @@ class ArrayClassifier(Classifier):
 
     def classify(self, prepared: DataFrame, featurizer: FeatureSource) -> DataFrame:
         summarize = partial(_verdicts, has_probabilities=self.has_probabilities)
-        verdicts = self._per_target(summarize, "struct<index: int, confidence: double>")
+        verdicts = self._per_target(featurizer, summarize, "struct<index: int, confidence: double>")
         return featurizer.with_features(prepared).withColumn(VERDICTS, verdicts)
 
     def weigh_classes(self, prepared: DataFrame, featurizer: FeatureSource, n_classes: Mapping[str, int]) -> DataFrame:
         if not self.has_probabilities:
             nulls = (F.lit(None).cast("array<double>").alias(target) for target in self.parameters)
             return prepared.withColumn(PROBABILITIES, F.struct(*nulls))
-        lists = self._per_target(lambda margins: from_matrix(softmax(margins)), "array<double>")
+        lists = self._per_target(featurizer, lambda margins: from_matrix(softmax(margins)), "array<double>")
         return featurizer.with_features(prepared).withColumn(PROBABILITIES, lists)
 
-    def _per_target(self, summarize: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
+    def _per_target(
+        self, featurizer: FeatureSource, summarize: Callable[[np.ndarray], pa.Array], result_type: str
+    ) -> Column:
         parameters, margins = self.parameters, self.margins
 
         @F.arrow_udf(", ".join(f"`{target}` {result_type}" for target in parameters))
-        def verdicts(features: pa.Array) -> pa.Array:
-            rows = FeatureRows.of(features)
+        def verdicts(*parts: pa.Array) -> pa.Array:
+            rows = FeatureRows.from_parts(*parts)
             per_target = [summarize(margins(arrays, rows).astype(np.float64)) for arrays in parameters.values()]
             return pa.StructArray.from_arrays(per_target, list(parameters))
 
-        return verdicts(FEATURES)
+        # With the dense part as the only input, Spark runs embedding and scoring as one step.
+        parts = ["dense", "active"] if featurizer.n_indicators else ["dense"]
+        return verdicts(*(F.col(FEATURES)[name] for name in parts))
 
     def save(self, folder: Folder) -> None:
         for target, arrays in self.parameters.items():

@@ -45,6 +45,17 @@ def test_most_blocks_are_never_scored_where_vectors_cluster(spark):
     assert set(ids // 30) == {3} and shard.blocks_scored <= 8 < len(shard.ids) / 4
 
 
+def test_whole_shards_are_skipped_where_vectors_cluster(spark, monkeypatch):
+    visits, visit = [], BlockIndex._visit
+    monkeypatch.setattr(BlockIndex, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given))
+    clustered = np.repeat(np.eye(16), 60, axis=0) + np.random.default_rng(3).normal(scale=0.02, size=(960, 16))
+    table = quantized(spark, enumerate(clustered.tolist()))
+    index = BlockIndex.build(table, SearchSettings(block_rows=10, task_values=16 * 40))
+    expected = best_by_brute_force(dict(enumerate(clustered.tolist())), range(0, 960, 10), 10)
+    assert tuples_of(index.search(table.where("id % 10 = 0"))) == expected
+    assert index.regions.sizes.sum() >= 20 and sum(visits) <= 3 * 96
+
+
 def test_a_crowd_of_equal_vectors_is_ranked_by_id(spark):
     draw = np.random.default_rng(2)
     vectors = {key: [2.0, -2.0, 2.0] if key % 3 == 0 else draw.normal(size=3).tolist() for key in range(-300, 600)}

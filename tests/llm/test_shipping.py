@@ -13,7 +13,7 @@ def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
         anchors.BlockCode,
         block_search.Shard,
         decontamination.WindowSet,
-        detector.tag,
+        detector.Tagger,
         language.LanguageModel,
         patterns.find_patterns,
         pieces.Encoder,

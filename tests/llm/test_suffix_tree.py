@@ -89,10 +89,11 @@ def test_a_context_seen_five_times_is_retained_in_a_large_corpus(spark):
         assert [row["score"] for row in rows] == pytest.approx(expected)
 
 
-def test_full_bit_filters_change_no_score(spark, model, monkeypatch):
+def test_full_bit_filters_and_waves_change_no_score(spark, model, monkeypatch):
     docs = documents(spark, TRAINING)
     expected = [row["score"] for row in by_id(score_texts(model, docs))]
     monkeypatch.setattr("fundlabel.llm.bit_filters.MAX_FILTER_WORDS", 1)
+    monkeypatch.setattr("fundlabel.llm.suffix_tree._MIN_WAVE_TOKENS", 1)
     rows = by_id(score_texts(SuffixTreeModel.fit(docs), docs, head_share=2))
     assert [row["score"] for row in rows] == pytest.approx(expected)
 

@@ -94,6 +94,8 @@ _HEADINGS = [
     *["\n{Word} {Word}\n", "\n{Word} {Word} {Word}\n", "the {Word} {Word}", "{Word} {Thing}", "{Last} {Thing}"],
     *["{Thing} {Thing}", "{Thing} {Thing} {Thing}", "{Thing} {Word}", "{Word} {Word}", "{word}. {Word}"],
 ]
+# Words put together from a stem and an ending teach how ordinary words are spelled, as opposed to names.
+_TERMS = ["{Stem}{ending} {Stem}{ending}", "{Stem}{ending} {Thing}", "{Thing} {Stem}{ending}"]
 _FIELDS = [
     *["name: {Thing}", "name: {Word}", "name = {word}", "Dear {Role}", "Dear {Role},", "Dear {Thing} {Role}"],
     *["key: {word}", "key = {word}", "key={word}", 'key: "{word}"', "key: {blank}", "{key}: {blank}", "{key}={blank}"],
@@ -103,17 +105,21 @@ _HARMLESS_WORDS = [
     *["{cue} {word}", "the {cue} {word}", "{cue} is {word}", "{cue}, {word}", '{word} = "{word}"'],
 ]
 _MARKS = "!#$%&()*+-./=?@^_~"
+_THINGS = (
+    "Account Agreement Annual Bank Board Center Chapter City College Commons Company Council Court Data Default "
+    "Department Design Edition Foundation Free General Group Guide Health History House Index Institute Island "
+    "Library License Manager Market Model Museum National Network New North Office Open Park Policy Press Privacy "
+    "Product Project Public Report Research Reserved Review Rights River School Science Server Service Settings "
+    "Software Source South States Summary Support System Table Terms The This United University Version World"
+).split()
+_ENDINGS = "age al ance ant ary ate ed ence ent ery es ful ic ics ing ion ism ity ive ly ment ness ous ts ure".split()
 _FILLERS = {
     "Given": [name.capitalize() for name in GIVEN_NAMES],
     "GIVEN": [name.upper() for name in GIVEN_NAMES],
     "Role": "All Applicant Client Colleagues Customer Editor Friends Guest Madam Member Reader Sir Team User".split(),
-    "Thing": (
-        "Account Agreement Annual Bank Board Center Chapter City College Commons Company Council Court Data Default "
-        "Department Design Edition Foundation Free General Group Guide Health History House Index Institute Island "
-        "Library License Manager Market Model Museum National Network New North Office Open Park Policy Press Privacy "
-        "Product Project Public Report Research Reserved Review Rights River School Science Server Service Settings "
-        "Software Source South States Summary Support System Table Terms The This United University Version World"
-    ).split(),
+    "Thing": _THINGS,
+    "Stem": [thing[:length] for thing in _THINGS for length in (3, 4, 5)],
+    "ending": _ENDINGS,
     "mark": list(_MARKS),
     "blank": "default empty false none null required string true value".split(),
     "Prefix": ["De", "Mac", "Mc", "O'"],
@@ -164,6 +170,7 @@ _SURROGATES = [
     (1, None, [""], [" ".join([word] * 7) for word in ("at", "dot", "com", "at dot", "Dear", "Road", "Hello")]),
     (20, None, [""], _LOOK_ALIKES),
     (8, None, [""], _HEADINGS),
+    (5, None, [""], _TERMS),
     (5, None, [""], _FIELDS),
     (5, None, [""], _HARMLESS_WORDS),
 ]

@@ -20,7 +20,8 @@ from fundlabel.llm.pii.weak_labels import weakly_labelled
 from fundlabel.llm.samples import SampleSize
 
 _TOKENS_AT_ONCE = 8_192
-_STARTS_AT_ONCE = 512
+_SEGMENTS_AT_ONCE = 2**15
+_SHORT_TOKENS = 4
 _LINE_PENALTY = 1e6
 
 logger = logging.getLogger(__name__)
@@ -138,11 +139,9 @@ class Tagger:
         opening, closing = local_scores(self.weights, tokens.local_features(start, stop, self.ordinary))
         lines = _LINE_PENALTY * tokens.is_break[start:stop].cumsum()[:, None]
         best_in_line = np.maximum.accumulate((closing - lines)[::-1])[::-1] + lines
-        promising = self._may_win(opening + best_in_line + self.whole_bound) & ~tokens.is_break[start:stop]
-        firsts = start + np.flatnonzero(promising[:_TOKENS_AT_ONCE])
-        for some in (firsts[at : at + _STARTS_AT_ONCE] for at in range(0, len(firsts), _STARTS_AT_ONCE)):
-            grid, chosen = tokens.reach(some, self.max_tokens)
-            first, last = np.repeat(some, chosen.sum(axis=1)), grid[chosen]
+        for firsts, longest in self._promising(opening, best_in_line + self.whole_bound):
+            grid, chosen = tokens.reach(start + firsts, longest)
+            first, last = np.repeat(grid[:, 0], chosen.sum(axis=1)), grid[chosen]
             scores = opening[first - start] + closing[last - start]
             chosen[chosen.copy()] = kept = self._may_win(scores + self.whole_bound)
             if kept.any():
@@ -152,6 +151,18 @@ class Tagger:
                 rows = self._may_win(scores)
                 yield first[kept][rows], last[kept][rows] + 1, scores[rows]
 
+    def _promising(self, opening: np.ndarray, best_ending: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """In portions, the places of a window where a winner may begin, with the most tokens that it can have.
+
+        ``best_ending`` bounds what a segment gains by ending at a place or later. It rules out all long ones for most.
+        """
+        firsts = np.flatnonzero(self._may_win(opening + best_ending)[:_TOKENS_AT_ONCE])
+        may_be_long = self._may_win(opening[firsts] + best_ending.take(firsts + _SHORT_TOKENS, axis=0, mode="clip"))
+        short = min(_SHORT_TOKENS, self.max_tokens)
+        for own, longest in ((firsts[~may_be_long], short), (firsts[may_be_long], self.max_tokens)):
+            step = max(_SEGMENTS_AT_ONCE // longest, 1)
+            yield from ((own[at : at + step], longest) for at in range(0, len(own), step))
+
     def _may_win(self, scores: np.ndarray) -> np.ndarray:
         return may_win(scores, self.transitions).any(axis=1)
 

@@ -86,7 +86,7 @@ def best_segments(
 
 def may_win(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Which typed segments could be in a best labelling: leaving any other one outside never scores less."""
-    return scores + transitions.max(axis=0, initial=0) + transitions.max(axis=1, initial=0) > 0
+    return scores > -(transitions.max(axis=0, initial=0) + transitions.max(axis=1, initial=0))
 
 
 def marginals(lattice: Lattice, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

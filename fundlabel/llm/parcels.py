@@ -4,17 +4,11 @@ Spark spends far more on a row than the bytes of two hashes are worth. A *parcel
 bucket, with each column as one binary value, so the shuffle copies bytes and compresses like with like.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 from fundlabel.llm.arrays import run_offsets
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def pack(hashes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """The parcels of some rows, as ``bucket`` and the columns. Within a parcel, rows keep their order."""
@@ -32,14 +26,3 @@ def pack(hashes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> dict[str,
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
     """The values of one column of some parcels, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let every action in this block free its shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from fundlabel.llm.arrays import HashIndex, owners_of, row_sums, run_offsets, tally
 from fundlabel.llm.bit_filters import bit_filter, may_hold
 from fundlabel.llm.mapping import text_input, text_runs
-from fundlabel.llm.parcels import pack, short_lived_shuffles, unpack
+from fundlabel.llm.parcels import pack, unpack
+from fundlabel.llm.scratch import short_lived_shuffles
 from fundlabel.llm.suffix_tree import MAX_WAVES, SuffixTreeModel, phrases, tokenize, waves_for
 from fundlabel.operators.joins import join_lookup
 from fundlabel.runtime import materialize, new_work_folder

@@ -13,7 +13,7 @@ picks its strength.
 
 The tree grows with the corpus, so it is a table, keyed by the hashes of phrases: runs of tokens in one text. A phrase
 without its last token is its context, and without its first token its suffix. Each step is stored as Parquet and
-frees its shuffle files, so the disks hold one step at a time.
+frees its shuffle files, so the disks hold one shuffle at a time. Only the entries outlast the fit.
 """
 
 import math
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from fundlabel.llm.arrays import row_sums, run_offsets
 from fundlabel.llm.bit_filters import bit_filter, may_hold
 from fundlabel.llm.mapping import text_input, text_runs
-from fundlabel.llm.parcels import pack, short_lived_shuffles, unpack
+from fundlabel.llm.parcels import pack, unpack
+from fundlabel.llm.scratch import short_lived_shuffles, short_lived_tables
 from fundlabel.llm.texts import WHITESPACE_WORDS, Words
 from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import new_work_folder
@@ -112,11 +113,11 @@ class SuffixTreeModel:
         texts, n = docs.select(text_input(text).alias("text")), F.col("n")
         spark, entries = docs.sparkSession, []
 
-        def store(table: DataFrame) -> DataFrame:
+        def keep(table: DataFrame) -> DataFrame:
             return store_table(table, new_work_folder(spark, "suffix-tree"))
 
-        with short_lived_shuffles(spark):
-            vocabulary = store(_count_tokens(texts))
+        with short_lived_shuffles(spark), short_lived_tables(spark) as store:
+            vocabulary = keep(_count_tokens(texts))
             total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
             mass = total + 0.5 * (distinct + 1)
             level = vocabulary.withColumns({"p": (n + 0.5) / mass, "weight": F.log10(2 * n + 1)})
@@ -131,9 +132,9 @@ class SuffixTreeModel:
                 successors = store(_successors(counts, level, settings))
                 retained = store(_retained_contexts(successors, settings))
                 backoffs = retained.select(F.col("context").alias("key"), "backoff")
-                entries.append(store(_entries(level.join(backoffs, "key", "left"), depth)))
+                entries.append(keep(_entries(level.join(backoffs, "key", "left"), depth)))
                 level = store(_smooth(_join_shorter(successors, retained, "context", level, "left"), settings))
-        entries.append(_entries(level.withColumn("backoff", F.lit(0.0)), settings.max_depth))
+            entries.append(keep(_entries(level.withColumn("backoff", F.lit(0.0)), settings.max_depth)))
         return cls(reduce(DataFrame.union, entries), settings.max_depth, total, math.log10(0.5 / mass))
 
 

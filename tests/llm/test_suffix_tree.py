@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundlabel.llm.suffix_scoring import score_texts
 from fundlabel.llm.suffix_tree import STRENGTHS, SuffixTreeModel, TreeSettings
+from fundlabel.runtime import shared_folder
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, prose, spaced_words
 
 END = "<end> "
@@ -78,6 +80,11 @@ def test_scores_equal_those_of_a_plain_tree(spark, model, head_share):
     assert model.entries.where("backoff < 0").count() == len(plain.strengths)
 
 
+def test_a_fit_leaves_its_entries_and_none_of_its_steps(spark, model):
+    assert not list(Path(shared_folder(spark)).glob("steps-*"))
+    assert model.entries.count() > 0 and all("/suffix-tree-" in file for file in model.entries.inputFiles())
+
+
 def test_a_context_seen_five_times_is_retained_in_a_large_corpus(spark):
     training = [*PHRASES * 5, *["filler " * 1_000] * 300]
     plain, fitted = PlainTree(training), SuffixTreeModel.fit(documents(spark, training))

@@ -101,6 +101,9 @@ class SpanReader:
 
     def b_spans(self, texts: pa.Array) -> Spans:
         def encode(text: str) -> tuple[list[int], list[int]]:
+            # A text's trailing space can come alone, and the tokenizer puts no space before an empty text.
+            if text == " ":
+                return [self._b.piece_to_id(_SPACE_MARK)], [0]
             pieces = list(self._b.encode(text[1:], return_type="proto").pieces)
             return list(map(attrgetter("id"), pieces)), list(map(attrgetter("end"), pieces))
 

@@ -84,6 +84,12 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(forgetful_aligner, te
     assert pa.table(forgetful_aligner.align(pa.array(texts))).to_pylist() == list(map(plain_alignment, texts))
 
 
+def test_a_trailing_space_has_its_tokens_when_it_is_the_only_new_word(tokenizers):
+    aligner = Aligner(tokenizers, list(COLUMNS))
+    for text in ("known", "known "):
+        assert pa.table(aligner.align(pa.array([text]))).to_pylist() == [plain_alignment(text)]
+
+
 def test_cuts_within_a_character_come_from_the_decoded_bytes(forgetful_aligner):
     (row,) = pa.table(forgetful_aligner.align(pa.array(["a𝔘"]))).to_pylist()
     assert (row["a_sizes"], row["b_sizes"], row["n_groups"], row["n_links"]) == ([2, 2, 1, 1], [2, 1, 1, 1, 1], 4, 5)

@@ -14,12 +14,13 @@ from fundlabel.plans.audit import audit_labels
 from fundlabel.plans.importing import import_training_table
 from fundlabel.plans.orders import read_dataset, run_order, with_row_ids
 from fundlabel.plans.retraining import TrainingStore
-from fundlabel.plans.scoring import score_uploads
+from fundlabel.plans.scoring import score_decoded
 from fundlabel.plans.study import run_full_study
 from fundlabel.runtime import create_session
 from fundlabel.schema import ATTRIBUTES
 from fundlabel.sources.exports import write_csv
-from fundlabel.sources.files import FORMATS, list_files
+from fundlabel.sources.files import FORMATS
+from fundlabel.sources.uploads import decode_uploads
 
 _OPTIONS = {
     "data-path": {"required": True, "help": "a file or a folder of files"},
@@ -83,7 +84,7 @@ def _label(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _score_uploads(spark: SparkSession, given: argparse.Namespace) -> None:
     bundle = ModelStore(spark, given.model_path).load(given.model_name)
-    score_uploads(bundle, list_files(spark, given.data_path, "predict"), given.output_path).show(10)
+    score_decoded(bundle, decode_uploads(spark, given.data_path, "predict"), given.output_path).show(10)
 
 
 def _start_store(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -100,9 +101,9 @@ def _import_csv(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _retrain(spark: SparkSession, given: argparse.Namespace) -> None:
     store = TrainingStore(spark, given.store_path)
-    uploads = list_files(spark, given.data_path, "retrain")
+    uploads = decode_uploads(spark, given.data_path, "retrain")
     features = {"attributes": given.attributes, "word_vectors": given.word_vectors}
-    if store.retrain_with_uploads(uploads, given.model_name, **features):
+    if store.retrain_with_decoded(uploads, given.model_name, **features):
         store.report("metrics").show()
     else:
         print("No new records, and the model is up to date; nothing was retrained.")

@@ -48,16 +48,24 @@ class SplitLimits:
 
 
 def decode_csv_files(
-    spark: SparkSession, path: str, channel: Channel = CHANNELS["dataset"], limits: SplitLimits = SplitLimits()
+    spark: SparkSession,
+    path: str,
+    channel: Channel = CHANNELS["dataset"],
+    limits: SplitLimits = SplitLimits(),
+    min_bytes: int = 0,
 ) -> DataFrame:
     """The chunks that ``decode_files`` would give for one CSV file, or for all under a folder.
 
     Splits are as large as ``spark.sql.files.maxPartitionBytes``. ``file_id`` is a hash of a file's path, size and
     lines, and does not depend on the splits. A byte order mark is dropped even from a file that is not UTF-8.
+    With ``min_bytes``, smaller files and hidden ones are left out.
     """
     extensions = [] if Folder(spark, path).is_file() else ["csv"]
     listed = find_files(spark, path, extensions).drop("content").withColumn("file", F.xxhash64("uri"))
-    lines = _described_lines(spark.read.text(path, lineSep="\n", **name_filter(extensions)), channel.separator)
+    text = spark.read.text(path, lineSep="\n", **name_filter(extensions))
+    if min_bytes:
+        listed, text = listed.where(F.col("length") >= min_bytes), text.where(F.col("_metadata.file_size") >= min_bytes)
+    lines = _described_lines(text, channel.separator)
     pieces = lines.mapInArrow(partial(_cut_pieces, piece_lines=limits.piece_lines), from_arrow_schema(_PIECE))
     pieces = store_table(pieces, new_work_folder(spark, "csv-pieces"))
     splits = materialize(_scan_splits(pieces, listed, channel.fallback_charset))

@@ -60,17 +60,19 @@ _ABOUT_CHUNK = pa.schema(
 )
 
 
-def list_files(spark: SparkSession, path: str, channel: str, file_format: str | None = None) -> DataFrame:
+def list_files(
+    spark: SparkSession, path: str, channel: str, file_format: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """The file table of one file or of all files under a folder, all taken to be of one channel.
 
     The format is told by the extension, and files of other formats than the wanted one are not opened. Spark
     also passes over empty files and hidden ones, where the name of the file or of a folder on the way starts with
     a dot or an underscore. These are listed all the same, so that they are reported: an empty one with no bytes,
     a hidden one with null. ``file_id`` is a hash of path and content, so it is the same whenever the same file is
-    seen again.
+    seen again. Files of more than ``max_bytes`` are left out unopened.
     """
     extensions = [file_format] if file_format else FORMATS
-    return find_files(spark, path, extensions).select(
+    return find_files(spark, path, extensions, max_bytes).select(
         F.xxhash64("path", "content").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(channel).alias("channel"),
@@ -86,16 +88,18 @@ def name_filter(extensions: Sequence[str]) -> dict[str, object]:
     return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{','.join(any_case)}}}" if extensions else "*"}
 
 
-def find_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
+def find_files(spark: SparkSession, path: str, extensions: Sequence[str], max_bytes: int | None = None) -> DataFrame:
     """Spark's table of binary files with each one's ``uri``, and the empty and the hidden files that it leaves out.
 
-    Without extensions, any name will do. A file is opened only if its ``content`` is selected.
+    Without extensions, any name will do. A file is opened only if its ``content`` is selected, and one of more than
+    ``max_bytes`` is not even listed.
     """
     opened = spark.read.load(path, format="binaryFile", **name_filter(extensions))
     listed = local_table(spark, ((unquote(name), b"") for name in opened.inputFiles()), "path string, content binary")
     empty = listed.withColumn("path", F.regexp_replace("path", "^([^/]*:)///", "$1/")).join(opened, "path", "left_anti")
     hidden = local_table(spark, zip(Folder(spark, path).hidden_files()), "path string")
-    files = opened.withColumn("uri", F.col("_metadata.file_path")).unionByName(empty, allowMissingColumns=True)
+    wanted = opened if max_bytes is None else opened.where(F.col("length") <= max_bytes)
+    files = wanted.withColumn("uri", F.col("_metadata.file_path")).unionByName(empty, allowMissingColumns=True)
     files = files.unionByName(hidden.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True)
     return files.where(_extension().isin(*extensions)) if extensions else files
 

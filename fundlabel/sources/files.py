@@ -9,7 +9,7 @@ checking headers to picking columns, is a column expression over the chunks and
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate, batched, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from fundlabel.storage.filesystem import Folder
 
 FORMATS = ("xlsx", "csv")
 CHUNK_RECORDS = 5_000
+HELD_BYTES = 64 * 2**20
 HIDDEN = "hidden: its name or folder starts with a dot or an underscore"
 
 
@@ -108,16 +109,21 @@ def _extension() -> Column:
     return F.lower(F.substring_index("path", ".", -1))
 
 
-def decode_files(files: DataFrame, channels: Mapping[str, Channel] = CHANNELS) -> DataFrame:
+def decode_files(
+    files: DataFrame, channels: Mapping[str, Channel] = CHANNELS, held_bytes: int = HELD_BYTES
+) -> DataFrame:
     """Decode and check a file table, batch or streaming. Every file gives at least one chunk.
 
     A chunk repeats the file's columns without the bytes. It adds the file's ``charset``, ``header``,
     ``n_records``, ``status`` (accepted, missing_columns or unreadable), ``missing_headers`` and ``flaw``, and
     holds up to ``CHUNK_RECORDS`` ``records`` starting at ``first_record_no``.
+
+    A small workbook can unpack into very many cells. A task holds ``held_bytes`` of them, besides the chunks that it
+    is working on, and reads a longer file twice: once to judge it and once to give out its records.
     """
     schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_ABOUT_CHUNK)])
     schema = schema.add("records", ArrayType(ArrayType(StringType())))
-    chunks = files.mapInArrow(partial(_decode_batches, channels=dict(channels)), schema)
+    chunks = files.mapInArrow(partial(_decode_batches, channels=dict(channels), held_bytes=held_bytes), schema)
     required = (F.when(F.col("channel") == name, channel.required_headers()) for name, channel in channels.items())
     return with_status(chunks, F.coalesce(*required))
 
@@ -190,14 +196,16 @@ def preview_files(chunks: DataFrame, n_records: int = 10) -> DataFrame:
     return accepted_records(heads, ["file_name"]).where(F.col("record_no") <= n_records)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], channels: dict[str, Channel]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], channels: dict[str, Channel], held_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Chunks beside the columns of their files, emitted whenever about a chunk's worth of records is ready."""
     for batch in batches:
         file_columns = batch.drop_columns("file_bytes")
         layouts = batch.select(["channel", "file_format"]).to_pylist()
         owners, chunks, n_ready = [], [], 0
         for i, (layout, content) in enumerate(zip(layouts, batch["file_bytes"])):
-            for chunk in _file_chunks(content.as_py(), layout["file_format"], channels[layout["channel"]]):
+            for chunk in _file_chunks(content.as_py(), layout["file_format"], channels[layout["channel"]], held_bytes):
                 if n_ready >= CHUNK_RECORDS:
                     yield _beside(file_columns.take(owners), chunks)
                     owners, chunks, n_ready = [], [], 0
@@ -216,28 +224,34 @@ def _beside(file_columns: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
     return pa.record_batch([*file_columns.columns, *about.columns, records], names)
 
 
-def _file_chunks(content: bytes | None, file_format: str, channel: Channel) -> list[dict]:
+def _file_chunks(content: bytes | None, file_format: str, channel: Channel, held_bytes: int) -> Iterator[dict]:
     """All chunks of one file. The whole file is read first, since a flaw on its last line rules it out."""
     charset, no_records = None, pa.array([], _CELLS)
+    held, n_records, n_bytes = [], 0, 0
     try:
         if content is None:
             raise UnreadableFileError(HIDDEN)
         if file_format == "csv":
             charset = detect_charset(content, channel.fallback_charset)
-            rows = csv_rows(content, charset, channel.separator)
+            read = partial(csv_rows, content, charset, channel.separator)
         else:
-            rows = workbook_rows(content, channel.sheet_index)
-        header, pieces = next(rows, None), []
+            read = partial(workbook_rows, content, channel.sheet_index)
+        header = next(rows := read(), None)
         if header is None:
             raise UnreadableFileError(NO_HEADER)
-        for piece in batched(rows, CHUNK_RECORDS):
+        for piece in _pieces(rows):
             # A sheet may have values to the right of its last header.
-            header += [None] * (max(map(len, piece)) - len(header))
-            pieces.append(pa.array(piece, _CELLS))
+            header += [None] * (int(piece.value_lengths().to_numpy().max()) - len(header))
+            n_records, n_bytes = n_records + len(piece), n_bytes + piece.nbytes
+            held = [*held, piece] if n_bytes <= held_bytes else []
     except UnreadableFileError as flaw:
-        return [{"charset": charset, "flaw": str(flaw), "first_record_no": 1, "records": no_records}]
-    about = {"charset": charset, "header": header, "n_records": sum(map(len, pieces))}
-    return [
-        {**about, "first_record_no": i * CHUNK_RECORDS + 1, "records": piece}
-        for i, piece in enumerate(pieces or [no_records])
-    ]
+        yield {"charset": charset, "flaw": str(flaw), "first_record_no": 1, "records": no_records}
+        return
+    about = {"charset": charset, "header": header, "n_records": n_records}
+    pieces = _pieces(islice(read(), 1, None)) if n_bytes > held_bytes else held or [no_records]
+    for i, piece in enumerate(pieces):
+        yield {**about, "first_record_no": i * CHUNK_RECORDS + 1, "records": piece}
+
+
+def _pieces(rows: Iterator[list]) -> Iterator[pa.ListArray]:
+    return (pa.array(piece, _CELLS) for piece in batched(rows, CHUNK_RECORDS))

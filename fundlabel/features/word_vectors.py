@@ -5,6 +5,8 @@ The input is *sentences*, a table with a list of ``TOKENS`` per row; the result
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlabel.features.embedding import BROADCAST_VALUES, DIMENSIONS, TOKENS
+from fundlabel.features.embedding import DIMENSIONS, TOKENS
+from fundlabel.features.lookup import VectorLookup, fits_lookup, share_vectors
 from fundlabel.functions.matrices import from_matrix, sum_runs, to_matrix, unit_rows
 from fundlabel.operators.joins import salted_join
 from fundlabel.runtime import materialize, spread
@@ -27,7 +30,7 @@ def cooccurrence_vectors(
     dimensions: int = DIMENSIONS,
     window: int = WINDOW,
     seed: int = 42,
-    broadcast_values: int = BROADCAST_VALUES,
+    broadcast_values: int | None = None,
 ) -> DataFrame:
     """Vectors of length 1 from co-occurrence counts, for a vocabulary of any size.
 
@@ -36,21 +39,27 @@ def cooccurrence_vectors(
     neighbours' vectors, weighted by the square root of the counts. A token is among its own neighbours, so one
     that always stands alone keeps a vector of its own.
 
-    Each sentence counts as often as its ``weight`` column says, so repeated ones can be passed once.
+    Each sentence counts as often as its ``weight`` column says, so repeated ones can be passed once. Tasks look
+    the neighbours' vectors up, unless ``broadcast_values`` calls for a join, as it does for ``WordVectors``.
     """
     pairs = materialize(_nearby_pairs(spread(sentences), window).sortWithinPartitions("token"))
     n_tokens = pairs.where(F.col("token") == F.col("neighbour")).count()
 
     # A starting vector is the bits of its token's hash, so the first sum needs no join.
     hashes = (F.xxhash64(F.lit(seed), F.lit(i), "neighbour") for i in range(math.ceil(dimensions / 64)))
-    first = _sum_by_token(pairs.withColumn("vector", F.array(*hashes)), lambda bits: _signs(bits, dimensions))
+    hashed = pairs.withColumn("bits", F.array(*hashes))
+    first = _sum_by_token(hashed, "bits", lambda bits: _signs(to_matrix(bits), dimensions))
 
-    first = first.withColumnRenamed("token", "neighbour")
-    if n_tokens * dimensions <= broadcast_values:
-        neighbours = pairs.join(F.broadcast(first), "neighbour")
-    else:
-        neighbours = salted_join(pairs, first, ["neighbour"]).sortWithinPartitions("token")
-    return _on_principal_axes(materialize(_sum_by_token(neighbours, unit_rows)), dimensions)
+    with ExitStack() as summing:
+        if fits_lookup(sentences.sparkSession, n_tokens * dimensions, broadcast_values):
+            look_up = partial(_unit_vectors, shared=share_vectors(first, until=summing))
+            second = _sum_by_token(pairs.dropna(subset="neighbour"), "neighbour", look_up)
+        else:
+            joined = salted_join(pairs, first.withColumnRenamed("token", "neighbour"), ["neighbour"])
+            in_order = joined.sortWithinPartitions("token")
+            second = _sum_by_token(in_order, "vector", lambda vectors: unit_rows(to_matrix(vectors)))
+        second = materialize(second)
+    return _on_principal_axes(second, dimensions)
 
 
 def _nearby_pairs(sentences: DataFrame, window: int) -> DataFrame:
@@ -70,20 +79,25 @@ def _signs(hashes: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8), axis=1, count=dimensions) * np.float32(2) - 1
 
 
-def _sum_by_token(terms: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Per token, the sum of ``weight`` times the prepared ``vector``. Each partition must be sorted by token.
+def _unit_vectors(tokens: pa.Array, shared: VectorLookup) -> np.ndarray:
+    known, matrix = shared.among(tokens)
+    return unit_rows(matrix)[pc.index_in(tokens, known).to_numpy()]
+
+
+def _sum_by_token(terms: DataFrame, column: str, vectors_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Per token, the sum of ``weight`` times the vector that a column stands for. Partitions must be sorted by token.
 
     Partitions are summed before the shuffle, so even the commonest token sends one row from each.
     """
 
     def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sum_sorted(batches, lambda b: prepare(to_matrix(b["vector"])) * b["weight"].to_numpy()[:, None])
+        return _sum_sorted(batches, lambda b: vectors_of(b[column]) * b["weight"].to_numpy()[:, None])
 
     def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sum_sorted(batches, lambda b: to_matrix(b["vector"]))
 
     schema = "token string, vector array<float>"
-    parts = terms.select("token", "weight", "vector").mapInArrow(sum_terms, schema)
+    parts = terms.select("token", "weight", column).mapInArrow(sum_terms, schema)
     return parts.repartition("token").sortWithinPartitions("token").mapInArrow(sum_parts, schema)
 
 

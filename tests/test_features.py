@@ -98,3 +98,11 @@ def test_free_text_is_refused_as_an_attribute(spark):
     assert len(Indicators.fit(codes, ["code"], max_categories=30).names) == 30
     with pytest.raises(ValueError, match="distinct values"):
         Indicators.fit(codes, ["code"], max_categories=29)
+
+
+def test_learning_joins_no_vector_to_the_pairs_of_tokens(spark, monkeypatch):
+    sentences = token_lists(spark, [["aa", "bb"], ["bb", "cc", "dd"], ["ee"], ["dd", "ff"]], [5, 1, 1, 1])
+    joined = learn(sentences, dimensions=3, broadcast_values=-1)
+    monkeypatch.setattr(type(sentences), "join", None)
+    looked_up = learn(sentences, dimensions=3)
+    np.testing.assert_allclose([looked_up[token] for token in joined], list(joined.values()), atol=1e-3)

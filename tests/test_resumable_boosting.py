@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fundlabel.models.blocks import CachedBlocks
 from fundlabel.models.bundle import ModelBundle
 from fundlabel.models.progress import FitProgress, OtherFitError
-from fundlabel.queries.classifiers import resume_boosting_fit
+from fundlabel.queries.classifiers import _count_changes, resume_boosting_fit
 from fundlabel.schema import TARGETS
 from fundlabel.storage.filesystem import Folder
 from tests.support import rows_of, stored_rows, tuples_of
@@ -119,3 +119,13 @@ def test_the_recovery_drill(spark, small_dir):
         for row in rows:
             assert row["attempt_no"] == 1 + (row["round_no"] > 5) + (row["round_no"] > 40)
             assert all(row[loss] == pytest.approx(row[f"plain_{loss}"]) for loss in ("train_loss", "validation_loss"))
+
+
+def test_two_models_are_compared_without_gathering_their_probabilities(spark, capsys):
+    training = noisy_training(spark)
+    one, other = (ModelBundle.fit(training, depth=1, rounds=1, rate=rate) for rate in (0.1, 0.9))
+    changes = _count_changes(one, other, training.records)
+    changes.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert tuples_of(changes) == [("kind", len(ROWS), len(ROWS))]
+    assert tuples_of(_count_changes(one, one, training.records)) == [("kind", len(ROWS), 0)]

@@ -1,14 +1,18 @@
 """Examples cached as NumPy blocks, for fits that sum statistics over all of them again and again.
 
-This is the one place that uses RDDs. A fit makes up to a hundred passes, and a pass over cached blocks needs
+Only this module and ``model_blocks`` use RDDs. A fit makes up to a hundred passes, and a pass over cached blocks needs
 neither query planning nor conversion of rows. Blocks derive from a checkpoint, so Spark rebuilds lost ones.
+Statistics are merged by tasks, so what reaches the driver grows with neither the examples nor the cluster.
 """
 
 import io
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from typing import Self
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,21 @@ from fundlabel.runtime import shared_folder
 
 # No process adds up the partial sums of more tasks than this.
 _FAN_IN = 32
+# Names are dealt over so many merging tasks that each gets about as much as this many tasks give.
+_TASKS_PER_LANE = 4
 # After so many updates the blocks are checkpointed, so that a lost one is never rebuilt from far back.
 UPDATES_PER_CHECKPOINT = 5
 
 Sums = dict[Hashable, np.ndarray]
 
 
+class Condensed(NamedTuple):
+    """Large statistics of which the driver needs little. It gets what ``condense`` makes of each name and sum."""
+
+    statistics: Callable[[dict], Sums]
+    condense: Callable[[Hashable, np.ndarray], Any] = lambda name, total: total
+
+
 class CachedBlocks:
     """Dictionaries of arrays, spread over executors. Use it in ``with``, which frees the cache."""
 
@@ -57,15 +70,19 @@ class CachedBlocks:
         self._superseded.append(self._blocks)
         self._release_superseded()
 
-    def sum(self, statistics: Callable[[dict], Sums]) -> Sums:
+    def sum(self, statistics: Callable[[dict], Sums] | Condensed) -> dict:
         """One pass: the sums over all blocks of their named statistics, added in double precision."""
-        return self.reduce(statistics, _add)
+        statistics, condense = statistics if isinstance(statistics, Condensed) else Condensed(statistics)
+        return self.reduce(statistics, add_doubles, condense)
 
-    def reduce[T](self, statistics: Callable[[dict], T], merge: Callable[[T, T], T]) -> T:
-        depth = max(math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)), 1)
-        merged = self._blocks.map(statistics).treeReduce(merge, depth)
-        self._release_superseded()
-        return merged
+    def reduce[T](
+        self,
+        statistics: Callable[[dict], dict[Hashable, T]],
+        merge: Callable[[T, T], T],
+        condense: Callable[[Hashable, T], Any],
+    ) -> dict:
+        merged = merge_by_name(self._blocks.map(statistics), merge)
+        return dict(self._collect(merged.map(lambda named: (named[0], condense(*named)))))
 
     def regroup[Group, Part, T](
         self,
@@ -80,11 +97,7 @@ class CachedBlocks:
 
     def update(self, change: Callable[[dict], dict]) -> None:
         """Replace every block by a changed one. The next pass does the work and caches the result."""
-        self._replace(self._blocks.map(change))
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            shared_folder(self.spark)
-            self._blocks.checkpoint()
+        self._advance(self._blocks.map(change))
 
     def save(self, path: str) -> None:
         """Write blocks of plain arrays to a new folder, and carry on from there."""
@@ -102,6 +115,20 @@ class CachedBlocks:
         packed = self._blocks.map(lambda block: (pickle.dumps(unpack(block)),))
         return self.spark.createDataFrame(packed, "rows binary").mapInArrow(rows, schema)
 
+    def _collect(self, results: RDD) -> list:
+        """Run a pass, and free its shuffle files and the blocks that it has replaced."""
+        collected = results.collect()
+        results.cleanShuffleDependencies()
+        self._release_superseded()
+        return collected
+
+    def _advance(self, blocks: RDD) -> None:
+        self._replace(blocks)
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self.spark)
+            self._blocks.checkpoint()
+
     def _replace(self, blocks: RDD) -> None:
         self._superseded.append(self._blocks)
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,8 +138,37 @@ class CachedBlocks:
             self._superseded.pop().unpersist()
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return {name: np.add(value, right[name], dtype=float) for name, value in left.items()}
+def add_doubles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.add(left, right, dtype=float)
+
+
+def merge_by_name(statistics: RDD, merge: Callable) -> RDD:
+    """For dictionaries with the same names in the same order, pairs of a name and all its values merged.
+
+    Values are merged in the order of their partitions, so rounding is repeatable. One partition needs no shuffle.
+    """
+    parts = statistics.mapPartitionsWithIndex(partial(_merge_blocks, merge=merge))
+    n_sources = statistics.getNumPartitions()
+    n_lanes = math.ceil(min(n_sources, _FAN_IN) / _TASKS_PER_LANE)
+    while n_sources > 1:
+        n_sources = math.ceil(n_sources / _FAN_IN)
+        dealt = parts.partitionBy(n_sources * n_lanes, lambda key: key[1] // _FAN_IN * n_lanes + key[0] % n_lanes)
+        parts = dealt.mapPartitions(partial(_merge_sources, merge=merge))
+    return parts.values()
+
+
+def _merge_blocks(source: int, blocks: Iterable[dict], merge: Callable) -> Iterator[tuple]:
+    """A partition's names and merged values, each under a key of the name's place and the partition's number."""
+    merged = {}
+    for own in blocks:
+        merged = {name: merge(merged[name], value) for name, value in own.items()} if merged else own
+    return (((place, source), named) for place, named in enumerate(merged.items()))
+
+
+def _merge_sources(parts: Iterable[tuple], merge: Callable) -> Iterator[tuple]:
+    for key, own in groupby(sorted(parts, key=itemgetter(0)), lambda part: (part[0][0], part[0][1] // _FAN_IN)):
+        names, values = zip(*(named for _, named in own))
+        yield key, (names[0], reduce(merge, values))
 
 
 def _to_bytes(block: dict) -> bytes:

@@ -118,7 +118,8 @@ def best_splits(
         sizes = np.cumsum([len(span.edges) * len(span.node.counts) for span in spans])
         n_now = max(np.searchsorted(sizes, _COUNTS_PER_PASS), 1)
         now, spans = spans[:n_now], spans[n_now:]
-        tallies = blocks.reduce(partial(_tally, spans=now), _merge_tallies)
+        numbered = blocks.reduce(partial(_tally, spans=now), _merge_tallies, _narrow_tally)
+        tallies = [numbered[number] for number in range(len(now))]
         for span, tally in zip(now, tallies):
             contests[span.node].offer(_splits_between(span, *tally, n_dimensions=len(edges)))
         for span, tally in zip(now, tallies):
@@ -159,7 +160,7 @@ def _rows_by_span(block: dict, spans: list[_Span]) -> Iterator[tuple[np.ndarray,
             yield values[within], classes.take(rows[within]), block["weights"].take(rows[within])
 
 
-def _tally(block: dict, spans: list[_Span]) -> list[tuple[np.ndarray, ...]]:
+def _tally(block: dict, spans: list[_Span]) -> dict[int, tuple[np.ndarray, ...]]:
     """Per span and range: the rows of each class, the examples, and the least and the greatest value."""
     tallies = []
     for span, (values, classes, weights) in zip(spans, _rows_by_span(block, spans)):
@@ -170,12 +171,17 @@ def _tally(block: dict, spans: list[_Span]) -> list[tuple[np.ndarray, ...]]:
         lows, highs = np.full((2, len(sizes)), np.nan, np.float32)
         lows[sizes > 0], highs[sizes > 0] = values[cuts[:-1][sizes > 0]], values[cuts[1:][sizes > 0] - 1]
         tallies.append((counts.astype(np.min_scalar_type(int(counts.max()))), sizes, lows, highs))
-    return tallies
+    return dict(enumerate(tallies))
 
 
-def _merge_tallies(left: list[tuple], right: list[tuple]) -> list[tuple]:
+def _merge_tallies(left: tuple, right: tuple) -> tuple:
     merges = partial(np.add, dtype=np.uint64), np.add, np.fmin, np.fmax
-    return [tuple(merge(a, b) for merge, a, b in zip(merges, *both)) for both in zip(left, right)]
+    return tuple(merge(a, b) for merge, a, b in zip(merges, left, right))
+
+
+def _narrow_tally(_: int, tally: tuple) -> tuple:
+    counts, *others = tally
+    return counts.astype(np.min_scalar_type(int(counts.max()))), *others
 
 
 def _splits_between(

@@ -1,7 +1,9 @@
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 
 from fundlabel.runtime import create_session
 from tests.awkward_tables import write_awkward_tables
@@ -51,3 +53,17 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch) -> list[int]:
+    """Fills with the size of what each pass over cached blocks brings to the driver."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes

@@ -85,10 +85,17 @@ class TrainingSet:
         return cls(records, Featurizer(vectors, indicators, text), label_sizes, groups, *sizes)
 
     @classmethod
-    def over(cls, records: DataFrame, source: FeatureSource, targets: Sequence[str], max_labels: int) -> Self:
-        """As ``build``, for features that are defined already."""
+    def over(
+        cls,
+        records: DataFrame,
+        source: FeatureSource,
+        targets: Sequence[str],
+        max_labels: int,
+        repeats: str | None = None,
+    ) -> Self:
+        """As ``build``, for features that are defined already. A row stands for ``repeats`` records, or else one."""
         require_columns(records, ["row_id", *targets])
-        groups = _fold(source.prepare(records), [*source.inputs, *targets], None)
+        groups = _fold(source.prepare(records), [*source.inputs, *targets], None, repeats)
         return cls(records, source, _label_sizes(groups, targets, max_labels), groups, *_sizes(groups))
 
     @property
@@ -143,10 +150,12 @@ class TrainingSet:
         return hashlib.sha256(repr((total, self.labels)).encode()).hexdigest()
 
 
-def _fold(records: DataFrame, keys: list[Column | str], validation: Column | None) -> DataFrame:
+def _fold(
+    records: DataFrame, keys: list[Column | str], validation: Column | None, repeats: str | None = None
+) -> DataFrame:
     return materialize(
         records.groupBy(*keys).agg(
-            F.count("*").alias("weight"),
+            (F.sum(repeats) if repeats else F.count("*")).alias("weight"),
             F.count_if(F.lit(False) if validation is None else validation).alias("validation_weight"),
             F.min("row_id").alias("row_id"),
         )

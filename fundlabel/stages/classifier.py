@@ -5,20 +5,23 @@ import json
 from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlabel.features.featurizer import VectorFeaturizer
 from fundlabel.functions.vectors import vector_size
 from fundlabel.models.bundle import DEFAULT_FAMILY, FAMILIES, fit_classifier, require_family
 from fundlabel.models.classifier import Classifier
+from fundlabel.models.nearest_neighbours import NearestNeighbours
 from fundlabel.models.training_set import MAX_LABELS, TrainingSet
 from fundlabel.runtime import materialize
 from fundlabel.schema import TARGETS, require_columns
 from fundlabel.stages.base import FittedStage, Stage, param
+from fundlabel.stages.features import Origin, origins_of
 from fundlabel.storage.filesystem import Folder
 
 _FACTS = ("label_sizes", "n_trained", "dimensions", "n_indicators")
+_FIRST, _REPEATS = "_first", "_repeats"
 
 
 class _ClassifierParams(HasFeaturesCol):
@@ -38,6 +41,9 @@ class LabelClassifier(Stage, Estimator, _ClassifierParams):
 
     The vectors may come from any stage. All targets share their passes over the rows; for different families or
     settings, chain one stage per target.
+
+    Directly behind the library's own vector stages, the fit computes their vectors once for all records that are
+    alike. Behind others, and for nearest neighbours, it needs those of every record. The model is the same.
     """
 
     _DEFAULTS = {
@@ -53,17 +59,23 @@ class LabelClassifier(Stage, Estimator, _ClassifierParams):
     def _fit(self, records: DataFrame) -> "LabelClassifierModel":
         targets, order, family = map(self.getOrDefault, ["targets", "orderCol", "family"])
         vectors = [self.getFeaturesCol(), self.getOrDefault("indicatorsCol")]
-        require_family(family)
+        learner = require_family(family)
         require_columns(records, [*filter(None, vectors), *targets])
         row_id = F.col(order).cast("long") if order in records.columns else F.monotonically_increasing_id()
         labels = (F.col(target).cast("string") for target in targets)
-        rows = records.select(row_id.alias("row_id"), *filter(None, vectors), *labels)
-        rows = rows if order in records.columns else materialize(rows)
+        origins = [origins_of(records).get(name) for name in filter(None, vectors)]
+        # Neighbours vote as single records, each in its own place in the order.
+        if all(origins) and learner is not NearestNeighbours:
+            distinct, repeats = _distinct_records(records, row_id, origins, targets), _REPEATS
+            rows = distinct.select(F.col(_FIRST).alias("row_id"), *filter(None, vectors), *labels, repeats)
+        else:
+            rows, repeats = records.select(row_id.alias("row_id"), *filter(None, vectors), *labels), None
+            rows = rows if order in records.columns else materialize(rows)
 
         model = self._copyValues(LabelClassifierModel())
         model.dimensions, model.n_indicators = (_size_of(rows, name) if name else 0 for name in vectors)
         source = self._source(model.dimensions, model.n_indicators)
-        training = TrainingSet.over(rows, source, targets, self.getOrDefault("maxLabels"))
+        training = TrainingSet.over(rows, source, targets, self.getOrDefault("maxLabels"), repeats)
         model.classifier = fit_classifier(training, family, self.getOrDefault("settings"))
         model.label_sizes, model.n_trained = training.label_sizes, training.n_records
         return model
@@ -92,6 +104,16 @@ class LabelClassifierModel(FittedStage, _ClassifierParams):
         vars(self).update(json.loads(folder.read("facts.json")))
 
 
+def _distinct_records(records: DataFrame, row_id: Column, origins: list[Origin], targets: list[str]) -> DataFrame:
+    """One row, with its vectors, for all records that agree in their labels and in what the vectors are made of."""
+    keys = dict.fromkeys([*(name for origin in origins for name in origin.inputs), *targets])
+    alike = records.select(row_id.alias(_FIRST), *keys).groupBy(*keys)
+    distinct = materialize(alike.agg(F.min(_FIRST).alias(_FIRST), F.count("*").alias(_REPEATS)))
+    for origin in origins:
+        distinct = origin.stage.transform(distinct)
+    return distinct
+
+
 def _size_of(rows: DataFrame, vectors: str) -> int:
     noted = rows.schema[vectors].metadata.get("ml_attr", {}).get("num_attrs")
     return noted if noted is not None else (rows.select(vector_size(vectors)).first() or [0])[0]

@@ -1,6 +1,8 @@
 """Stages that turn a text into its mean word vector, and coded columns into indicators."""
 
 import json
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +23,21 @@ from fundlabel.stages.base import FittedStage, Stage, param
 from fundlabel.storage.filesystem import Folder
 
 
+class Origin(NamedTuple):
+    """The stage that made a column of vectors, each from nothing but its own row's ``inputs``."""
+
+    stage: Transformer
+    inputs: list[str]
+
+
+_origins: WeakKeyDictionary[DataFrame, dict[str, Origin]] = WeakKeyDictionary()
+
+
+def origins_of(records: DataFrame) -> dict[str, Origin]:
+    """By column, for a table just as these stages returned it. After any other step, which may change it, none."""
+    return _origins.get(records, {})
+
+
 class WordTokenizer(Stage, Transformer, HasInputCol, HasOutputCol):
     """The lower-case words of a text in order, without rates and dates. A null text has none."""
 
@@ -69,7 +86,8 @@ class MeanWordVectorsModel(FittedStage, _WordVectorParams):
     def _transform(self, records: DataFrame) -> DataFrame:
         embedded = self.word_vectors.embed(self._tokenized(records))
         result = self._with_output(records, embedded, array_to_vector(F.col(EMBEDDING)))
-        return _with_size(result, self.getOutputCol(), self.word_vectors.dimensions)
+        result = _with_size(result, self.getOutputCol(), self.word_vectors.dimensions)
+        return _with_origin(result, records, Origin(self.copy(), [self.getInputCol()]))
 
     def _save_state(self, folder: Folder) -> None:
         self.word_vectors.save(folder.path)
@@ -104,7 +122,8 @@ class AttributeIndicatorsModel(FittedStage, _IndicatorParams):
         require_columns(records, self.indicators.attributes)
         size = len(self.indicators.names)
         result = self._with_output(records, records, indicator_vector(self.indicators.positions(), size))
-        return _with_size(result, self.getOutputCol(), size)
+        result = _with_size(result, self.getOutputCol(), size)
+        return _with_origin(result, records, Origin(self.copy(), self.indicators.attributes))
 
     def _save_state(self, folder: Folder) -> None:
         folder.create("categories.json", json.dumps(self.indicators.categories).encode())
@@ -113,6 +132,11 @@ class AttributeIndicatorsModel(FittedStage, _IndicatorParams):
         self.indicators = Indicators(json.loads(folder.read("categories.json")))
 
 
+def _with_origin(result: DataFrame, records: DataFrame, origin: Origin) -> DataFrame:
+    _origins[result] = origins_of(records) | {origin.stage.getOutputCol(): origin}
+    return result
+
+
 def _with_size(table: DataFrame, vectors: str, size: int) -> DataFrame:
     """Note the size of a column's vectors, so that later stages need not compute a row to learn it."""
     return table.withMetadata(vectors, {"ml_attr": {"num_attrs": size}})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundlabel.features.featurizer import FEATURES
 from fundlabel.features.rows import FeatureRows
 from fundlabel.models.bundle import FAMILIES, ModelBundle
+from fundlabel.models.training_set import TrainingSet
 from fundlabel.queries.chains import compose_model_stages
 from fundlabel.schema import ATTRIBUTES, TARGETS, MissingColumnsError
 from fundlabel.stages.chain import LabelEvaluator, bundle_of, labelling_stages
@@ -115,3 +116,15 @@ def test_a_row_takes_no_more_room_with_many_categories(spark):
     assert ModelBundle.fit(training, "decision_tree").classifier.splits == {"kind": {"": (2 + 4_321, 0.5)}}
     vector = AttributeIndicators(inputCols=["code"]).fit(training.records).transform(training.records).first()[-1]
     assert (vector.size, vector.values.tolist()) == (15_000, [1.0])
+
+
+def test_vectors_are_computed_once_for_alike_records_unless_another_stage_comes_between(spark, monkeypatch):
+    seen, over = [], TrainingSet.over
+    monkeypatch.setattr(TrainingSet, "over", lambda *given: seen.append(over(*given)) or seen[-1])
+    *stages, classifier = labelling_stages("decision_tree", attributes=["maturity"], depth=1)
+    records = toy_records(spark).coalesce(2)
+    featured = Pipeline(stages=stages).fit(records).transform(records)
+    direct, behind_another = classifier.fit(featured), classifier.fit(featured.select("*"))
+    assert [training.records.count() for training in seen] == [6 * 3 + 3, records.count()]
+    assert tuples_of(seen[0].examples) == tuples_of(seen[1].examples)
+    assert (direct.n_trained, direct.label_sizes) == (behind_another.n_trained, behind_another.label_sizes)

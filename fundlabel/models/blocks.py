@@ -92,8 +92,14 @@ class CachedBlocks:
         n_tasks: int,
     ) -> list[tuple[int, T]]:
         """One pass with a shuffle: blocks ``deal`` parts to groups by number, and each group gives a small result."""
-        parts = self._blocks.flatMap(lambda block: deal(block, groups)).groupByKey(n_tasks, int)
-        return parts.map(lambda group: (group[0], finish(groups[group[0]], list(group[1])))).collect()
+
+        def finish_groups(parts: Iterable[tuple[int, Part]]) -> Iterator[tuple[int, T]]:
+            for number, own in groupby(sorted(parts, key=itemgetter(0)), itemgetter(0)):
+                yield number, finish(groups[number], [part for _, part in own])
+
+        # Unlike groupByKey, this does not first gather all parts of a partition in the task that deals them.
+        dealt = self._blocks.flatMap(lambda block: deal(block, groups)).partitionBy(n_tasks, int)
+        return self._collect(dealt.mapPartitions(finish_groups))
 
     def update(self, change: Callable[[dict], dict]) -> None:
         """Replace every block by a changed one. The next pass does the work and caches the result."""

@@ -148,16 +148,18 @@ def _rows_by_span(block: dict, spans: list[_Span]) -> Iterator[tuple[np.ndarray,
         for dimension, threshold, goes_right in node.conditions:
             values = columns[dimension] if dimension < len(columns) else (active == dimension - len(columns)).any(1)
             inside &= (values > np.float64(threshold)) == goes_right
-        for span in own_spans:
-            if span.dimension is None:
+        for dimension, alike in groupby(own_spans, key=lambda span: span.dimension):
+            if dimension is None:
                 rows, places = np.nonzero(inside[:, None] & (active >= 0))
                 order = active[rows, places].argsort()
                 rows, values = rows[order], active[rows, places][order] + 1
             else:
-                rows = (order := block["orders"][span.dimension]).compress(inside.take(order))
-                values = columns[span.dimension].take(rows)
-            within = slice(*values.searchsorted([span.edges[0], span.edges[-1]], "right"))
-            yield values[within], classes.take(rows[within]), block["weights"].take(rows[within])
+                rows = (order := block["orders"][dimension]).compress(inside.take(order))
+                values = columns[dimension].take(rows)
+            for span in alike:
+                within = slice(*values.searchsorted([span.edges[0], span.edges[-1]], "right"))
+                # A view would keep all the node's values alive while a narrow range waits for its shuffle.
+                yield values[within].copy(), classes.take(rows[within]), block["weights"].take(rows[within])
 
 
 def _tally(block: dict, spans: list[_Span]) -> dict[int, tuple[np.ndarray, ...]]:

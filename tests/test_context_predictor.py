@@ -104,3 +104,17 @@ def test_a_bundle_can_be_trained_on_these_vectors_and_remembers_that(spark, tmp_
     bundle = ModelBundle.load(spark, f"{tmp_path}/m")
     assert bundle.featurizer.word_vectors.method == "cbow"
     assert bundle.score_one("treasury madrid")["sector_pred"] == "S1311"
+
+
+def test_rows_are_averaged_across_batches_and_without_aggregation_buffers(spark, capsys):
+    schema = "token string, n bigint, vector array<float>, output_vector array<float>"
+    table = local_table(spark, [(token, 1, [0.0], [0.0]) for token in ("aa", "bb", "cc")], schema)
+    trained = [(token, 1, [float(i)], 1.0, [2.0], float(i)) for token in ("aa", "cc") for i in range(7)]
+    merged = context_predictor._merge(table, local_table(spark, trained, context_predictor._TRAINED))
+    merged.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert tuples_of(merged) == [("aa", 1, [3.0], [2.0]), ("bb", 1, [0.0], [0.0]), ("cc", 1, [3.0], [2.0])]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

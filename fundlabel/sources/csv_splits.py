@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundlabel.operators.joins import join_lookup
-from fundlabel.runtime import materialize, new_work_folder
+from fundlabel.runtime import limit_batches, materialize, new_work_folder
 from fundlabel.sources.decoding import LONG_RECORD, NO_HEADER, NOT_UTF8, UNCLOSED_QUOTE, csv_records
 from fundlabel.sources.files import CHANNELS, CHUNK_RECORDS, HIDDEN, Channel, find_files, name_filter, with_status
 from fundlabel.sources.tables import store_table
@@ -38,6 +38,7 @@ _PIECE = pa.schema(
         "cases": pa.list_(pa.struct(_CASE)),
     }
 )
+_PARSED = pa.schema({"file": pa.int64(), "first_no": pa.int64(), "records": pa.list_(pa.list_(pa.string()))})
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,7 @@ def decode_csv_files(
     lines, and does not depend on the splits. A byte order mark is dropped even from a file that is not UTF-8.
     With ``min_bytes``, smaller files and hidden ones are left out.
     """
+    limit_batches(spark)
     extensions = [] if Folder(spark, path).is_file() else ["csv"]
     listed = find_files(spark, path, extensions).drop("content").withColumn("file", F.xxhash64("uri"))
     text = spark.read.text(path, lineSep="\n", **name_filter(extensions))
@@ -72,7 +74,7 @@ def decode_csv_files(
 
     placed = join_lookup(pieces.drop("n_bytes", "checksum"), splits.where(F.col("flaw").isNull()), ["file", "split"])
     runs = _whole_records(placed, limits.record_bytes)
-    parsed = materialize(runs.select("file", "first_no", _parse(channel.separator).alias("records")))
+    parsed = materialize(runs.mapInArrow(partial(_parse, separator=channel.separator), from_arrow_schema(_PARSED)))
     files = materialize(_judge(listed, splits, parsed, limits.record_bytes))
     return with_status(_chunks(files, parsed), channel.required_headers())
 
@@ -181,16 +183,13 @@ def _whole_records(pieces: DataFrame, record_bytes: int) -> DataFrame:
     return parts(part(first, case["start"], case["stop"])).select(*record, data).union(straddling)
 
 
-def _parse(separator: str) -> Column:
-    @F.arrow_udf("array<array<string>>")
-    def parse(runs: pa.Array, charsets: pa.Array) -> pa.Array:
-        def cells(data: bytes | None, charset: str) -> pa.Array:
+def _parse(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
+    """Each run's cells are given out before the next is read, as a single run may hold thousands of records."""
+    for batch in batches:
+        for run in zip(*(batch[name] for name in ("file", "first_no", "charset", "data"))):
+            file, first_no, charset, data = (value.as_py() for value in run)
             records = data and list(csv_records(data.decode(charset, errors="replace"), separator))
-            return pa.array([records], pa.list_(pa.list_(pa.string())))
-
-        return pa.concat_arrays([cells(run.as_py(), charset.as_py()) for run, charset in zip(runs, charsets)])
-
-    return parse("data", "charset")
+            yield pa.record_batch([[file], [first_no], [records]], _PARSED)
 
 
 def _judge(listed: DataFrame, splits: DataFrame, parsed: DataFrame, record_bytes: int) -> DataFrame:

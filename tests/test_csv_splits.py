@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,9 @@ def test_an_import_keeps_the_file_order_and_a_rejected_one_changes_nothing(spark
     assert tuples_of(store.rejections.read(), "reason") == [("missing columns: TerritorioCon",)]
     assert imported("joined.csv", ["0", "1", "0"]) == [(number, *row[1:]) for number, row in enumerate(kept)]
     assert len(store.table.versions()) == 2 and store.table.current().notes["last_row_id"] == 2
+
+
+def test_a_task_holds_the_cells_of_one_run_at_a_time():
+    runs = {"file": [7] * 3, "charset": ["utf-8"] * 3, "first_no": [0, 2, 3], "data": [b"a,b\n1,\n", None, b'"x,y"\n']}
+    parsed = csv_splits._parse(iter([pa.record_batch(runs)]), ",")
+    assert [batch["records"].to_pylist() for batch in parsed] == [[[["a", "b"], ["1", None]]], [None], [[["x,y"]]]]

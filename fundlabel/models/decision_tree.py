@@ -42,8 +42,8 @@ class DecisionTree(Classifier):
         """
         level = [Node(target, np.array(list(training.label_sizes[target].values()))) for target in training.targets]
         tree = cls({target: {} for target in training.targets}, {target: {} for target in training.targets})
-        edges = range_edges(training.typical_features(_EDGE_EXAMPLES, seed))
-        with CachedBlocks.of(training.examples, partial(pack, targets=training.targets)) as blocks:
+        edges = range_edges(training.typical_features(_EDGE_EXAMPLES, seed, stored=False))
+        with CachedBlocks.of(training.unstored_examples(), partial(pack, targets=training.targets)) as blocks:
             while level:
                 mixed = [node for node in level if len(node.path) < depth and np.count_nonzero(node.counts) > 1]
                 chosen = best_splits(blocks, mixed, edges, training.featurizer.n_indicators, examples_per_scan)

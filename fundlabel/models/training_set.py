@@ -21,7 +21,7 @@ from fundlabel.functions.text import word_tokens
 from fundlabel.functions.vectors import position_in
 from fundlabel.operators.labels import LABEL_KEY, by_label
 from fundlabel.operators.ranking import top_per_group
-from fundlabel.operators.sampling import typical_values
+from fundlabel.operators.sampling import is_typical, typical_values
 from fundlabel.runtime import in_parallel, materialize
 from fundlabel.schema import TARGETS, TEXT, require_columns
 
@@ -130,16 +130,22 @@ class TrainingSet:
 
     @cached_property
     def _examples(self) -> DataFrame:
-        cores = self.groups.sparkSession.sparkContext.defaultParallelism
-        fewest, most = (math.ceil(self.n_examples / n) for n in (MAX_EXAMPLES_PER_TASK, MIN_EXAMPLES_PER_TASK))
-        featured = self.featurizer.with_features(self.groups.repartition(max(min(cores, most), fewest, 1), "row_id"))
-        examples = featured.select("row_id", FEATURES, *self.label_indexes(), "weight", "validation_weight")
+        examples = self._as_examples(self.groups.repartition(self._n_tasks(), "row_id"))
         # A fixed order makes rounding, and with it the fit, repeatable.
         return materialize(examples.sortWithinPartitions("row_id"))
 
-    def typical_features(self, about: int, seed: int) -> np.ndarray:
-        """The dense features of about so many random examples, to place bin edges by."""
-        return FeatureRows.of(typical_values(self.examples, FEATURES, "row_id", about / self.n_examples, seed)).dense
+    def unstored_examples(self) -> DataFrame:
+        """The rows of ``examples``, neither sorted nor stored, for a fit that reads them once and in any order."""
+        return self._as_examples(self.groups.repartition(self._n_tasks(full_waves=True), "row_id"))
+
+    def typical_features(self, about: int, seed: int, stored: bool = True) -> np.ndarray:
+        """The dense features of about so many random examples, to place bin edges by.
+
+        They are read from the ``stored`` examples, or else computed for the drawn ones alone.
+        """
+        draw = "row_id", about / self.n_examples, seed
+        examples = self.examples if stored else self._as_examples(self.groups.where(is_typical(*draw)))
+        return FeatureRows.of(typical_values(examples, FEATURES, *draw)).dense
 
     def fingerprint(self) -> str:
         """Equal for training sets with the same examples and labels, however they are partitioned."""
@@ -149,6 +155,18 @@ class TrainingSet:
         total = self.examples.agg(F.sum(hashes.cast("decimal(38, 0)"))).first()[0]
         return hashlib.sha256(repr((total, self.labels)).encode()).hexdigest()
 
+    def _as_examples(self, groups: DataFrame) -> DataFrame:
+        featured = self.featurizer.with_features(groups)
+        return featured.select("row_id", FEATURES, *self.label_indexes(), "weight", "validation_weight")
+
+    def _n_tasks(self, full_waves: bool = False) -> int:
+        """With ``full_waves``, more tasks than cores are a multiple of these, so that no core idles in the last."""
+        cores = self.groups.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (math.ceil(self.n_examples / n) for n in (MAX_EXAMPLES_PER_TASK, MIN_EXAMPLES_PER_TASK))
+        if full_waves and fewest > cores:
+            return math.ceil(fewest / cores) * cores
+        return max(min(cores, most), fewest, 1)
+
 
 def _fold(
     records: DataFrame, keys: list[Column | str], validation: Column | None, repeats: str | None = None

@@ -93,10 +93,18 @@ def typical_values(table: DataFrame, column: str, identity: str, share: float, s
 
     Callers choose the share so that the result has a fixed size. It only tunes a job that reads all rows.
     """
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit("typical"), F.lit(seed), identity), 1)
-    drawn = table.select(lot.alias("lot"), column).where(F.col("lot") / 2.0**63 <= share)
+    drawn = table.where(is_typical(identity, share, seed)).select(_lot(identity, seed).alias("lot"), column)
     return drawn.toArrow().sort_by("lot")[column]
 
 
+def is_typical(identity: str, share: float, seed: int) -> Column:
+    """The condition that holds for the rows that ``typical_values`` draws."""
+    return _lot(identity, seed) / 2.0**63 <= share
+
+
+def _lot(identity: str, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("typical"), F.lit(seed), identity), 1)
+
+
 def _random_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("row_id").cast("bigint"))

@@ -58,8 +58,12 @@ def annotate(
                 arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
+    def run_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from compute_runs(batches)
+        _release_freed_memory()
+
     # The function is deterministic. Denying that keeps Spark from running it again for a filter on its result.
-    function = F.arrow_udf(compute_runs, fields).asNondeterministic()
+    function = F.arrow_udf(run_task, fields).asNondeterministic()
     packed = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     result = unused_name("result")
     unpacked = {name: F.col(result)[name] for name in fields.names}
@@ -73,3 +77,9 @@ def keep_columns(docs: DataFrame, text: str, step: Callable[[DataFrame], DataFra
     """
     names = ["text" if name == text else unused_name("kept") for name in docs.columns]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def _release_freed_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Spark keeps idle workers, and each would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -16,6 +16,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ RUN_BYTES = 2**20
 _SPACE_MARK = "▁"
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 48
+_PAIR_SLOTS = 1_000_003
 _EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _PROBES = ["  Two  spaces\tand a tab\n", "ﬁ Ａ é \U0001faa4", "Unbelievably interleaved 12345 thnderous"]
 
@@ -111,27 +113,37 @@ class PieceModel:
 
 
 class Encoder:
-    """Encodes texts within one task, and remembers a bounded number of words and token pairs."""
+    """Encodes texts within one task, and remembers a bounded number of words and token pairs.
+
+    Both lie in flat arrays. Python objects would take several times the memory, and leave it scattered so that
+    a worker could not give it back after the task.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
+        # While a word is encoded, a token is its place in these lists. Place 0 stands for no token.
+        self.pieces, self.piece_ids = ["", *model.ids], [-1, *model.ids.values()]
+        places = {piece: place for place, piece in enumerate(self.pieces)}
         # Pieces are entered backwards, so that on a reversed text the matches end where the pieces begin.
         self.automaton = ahocorasick.Automaton()
         for piece in model.ids:
-            self.automaton.add_word(piece[::-1], piece)
+            self.automaton.add_word(piece[::-1], places[piece])
         self.automaton.make_automaton()
-        self.shorter = {piece: self._longest_proper_prefix(piece) for piece in model.ids}
+        self.shorter = [places[self._longest_proper_prefix(piece)] for piece in self.pieces]
         neighbours = np.array([(ord(a), ord(b)) for a, b in {pair for piece in model.ids for pair in pairwise(piece)}])
         alphabet = np.unique(neighbours)
         self.letters = np.zeros(alphabet[-1] + 2, np.int32)
         self.letters[alphabet] = np.arange(1, len(alphabet) + 1)
         self.joinable = np.zeros((len(alphabet) + 1, len(alphabet) + 1), bool)
         self.joinable[*self.letters[neighbours].T] = True
-        self.encoded: dict[str, bytes] = {}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.encoded = self._encode_words(pa.array([], pa.large_string()))
+        # A slot holds the number of the last pair that fell on it, negated if its tokens cannot be neighbours.
+        self.verdicts = array("q", [0]) * _PAIR_SLOTS
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Cut the texts between characters that no piece joins, and encode each distinct word once."""
+        # Arrow would otherwise pile the working space of this run on what it has kept of the earlier ones.
+        pa.default_memory_pool().release_unused()
         spaced = [text and " " + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         joined, text_starts = "".join(spaced), offsets_of(np.array([len(text) for text in spaced], np.int64))
         letters = self.letters.take(code_points(joined), mode="clip")
@@ -142,34 +154,41 @@ class Encoder:
         byte_cuts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[cuts]
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        known = self.encoded.get
-        packed = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        per_word = list_array(offsets_of(counts), np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         return list_array(per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)], per_word.values)
 
-    def _encode_word(self, word: str) -> bytes:
-        if word[0] in self.model.ids:
-            packed = array("i", map(self.model.ids.get, self._backtrack(word))).tobytes()
-        else:
-            packed = array("i", [self.model.byte_ids[byte] for byte in word.encode()]).tobytes()
-        if len(self.encoded) >= _REMEMBERED:
-            self.encoded.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self.encoded[word] = packed
-        return packed
-
-    def _backtrack(self, word: str) -> list[str]:
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words. Only those that are not remembered are encoded."""
+        known = self.encoded.filter(pc.is_in(self.encoded["word"], words))
+        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        short = new.filter(pc.less_equal(pc.utf8_length(new["word"]), _LONGEST_REMEMBERED))
+        if len(short):
+            has_room = len(self.encoded) + len(short) <= _REMEMBERED
+            self.encoded = pa.concat_tables([self.encoded, short]) if has_room else short
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        ids, offsets = array("i"), array("i", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            if word[0] in self.model.ids:
+                ids.fromlist([self.piece_ids[token] for token in self._backtrack(word)])
+            else:
+                ids.fromlist([self.model.byte_ids[byte] for byte in word.encode()])
+            offsets.append(len(ids))
+        return pa.table({"word": words, "ids": list_array(np.array(offsets), np.array(ids))})
+
+    def _backtrack(self, word: str) -> list[int]:
         """Positions count the characters that are left, less one, as the automaton reports them."""
         longest = dict(reversed(list(self.automaton.iter(word[::-1]))))
         failed = bytearray(len(word) // 8 + 2)
-        compatible, shorter = self.compatible.get, self.shorter
-        tokens, position = [""], len(word) - 1
+        pieces, verdicts, shorter = self.pieces, self.verdicts, self.shorter
+        tokens, position = [0], len(word) - 1
         token = longest[position]
         while True:
-            after, pair = position - len(token), (tokens[-1], token)
-            fits = not failed[after >> 3] >> (after & 7) & 1 and compatible(pair)
-            if fits or fits is None and self._merge_again(pair):
+            after, pair = position - len(pieces[token]), tokens[-1] * len(pieces) + token
+            verdict = -pair if failed[after >> 3] >> (after & 7) & 1 else verdicts[pair % _PAIR_SLOTS]
+            if verdict == pair or verdict != -pair and self._merge_again(pair):
                 tokens.append(token)
                 if after < 0:
                     return tokens[1:]
@@ -177,11 +196,12 @@ class Encoder:
             elif not (token := shorter[token]):
                 failed[position >> 3] |= 1 << (position & 7)
                 token = tokens.pop()
-                position += len(token)
+                position += len(pieces[token])
 
-    def _merge_again(self, pair: tuple[str, str]) -> bool:
+    def _merge_again(self, pair: int) -> bool:
         """Whether merging the characters of two tokens, best and then leftmost pair first, gives those tokens."""
-        score, symbols = self.model.scores.get, list(pair[0] + pair[1])
+        tokens = [self.pieces[token] for token in divmod(pair, len(self.pieces)) if token]
+        score, symbols = self.model.scores.get, list("".join(tokens))
         scores = [score(a + b, -math.inf) for a, b in pairwise(symbols)]
         while scores and (best := max(scores)) > -math.inf:
             at = scores.index(best)
@@ -191,10 +211,9 @@ class Encoder:
                 scores[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
             if at < len(scores):
                 scores[at] = score(symbols[at] + symbols[at + 1], -math.inf)
-        if len(self.compatible) >= _REMEMBERED:
-            self.compatible.clear()
-        self.compatible[pair] = verdict = symbols == [token for token in pair if token]
-        return verdict
+        fits = symbols == tokens
+        self.verdicts[pair % _PAIR_SLOTS] = pair if fits else -pair
+        return fits
 
     def _longest_proper_prefix(self, piece: str) -> str:
         prefix = piece[:-1]

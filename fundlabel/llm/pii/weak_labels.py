@@ -193,7 +193,8 @@ def weakly_labelled(
             yield passage_batch(own for text, random in drawn for own in passages_of(text, own_passages, each, random))
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return sample.repartition(min(cores, 16)).mapInArrow(label_partition, PASSAGE)
+    # Unstored, they would be made and cut in one task, by two Python workers a core that Spark then keeps for good.
+    return materialize(sample.repartition(min(cores, 16)).mapInArrow(label_partition, PASSAGE))
 
 
 def passages_of(text: str, n_own: int, n_surrogates: int, random: Random) -> list[tuple[str, list[Span]]]:

@@ -10,7 +10,7 @@ from fundlabel.functions.matrices import from_matrix
 from fundlabel.operators import cells, sketches
 from fundlabel.operators.neighbours import NeighbourIndex
 from fundlabel.queries.classifiers import approx_neighbour_classify, classify_nearest_neighbours
-from fundlabel.runtime import local_table
+from fundlabel.runtime import local_table, materialize
 from fundlabel.schema import TARGETS
 from tests.support import labels_in_order, mean_vectors, rows_of, saved_vectors, stored_rows, tuples_of
 
@@ -48,6 +48,21 @@ def test_search_is_exact_across_many_blocks_and_lanes(spark, sparse_pool_size, r
     assert tuples_of(found.select("key", "pool", "distance", "member.row_id")) == expected
 
 
+def test_query_vectors_are_not_broadcast_however_small_spark_takes_them_to_be(spark, monkeypatch, capsys):
+    def explained(table):
+        stored = materialize(table)
+        table.explain()
+        return stored
+
+    monkeypatch.setattr("fundlabel.operators.neighbours.materialize", explained)
+    rows = spark.range(50, numPartitions=2).selectExpr("id AS key", "array_repeat(double(id), 100) AS vector")
+    points = rows.selectExpr("vector", "array(named_struct('pool', 0, 'row_id', key)) AS members")
+    found = NeighbourIndex.build(points, k=1).search(rows)
+    assert tuples_of(found.select("key", "member.row_id", "distance")) == [(key, key, 0) for key in range(50)]
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "BroadcastExchange" not in plans
+
+
 def test_sketches_are_short_and_know_their_error():
     vectors = np.random.default_rng(0).normal(size=(6, 100)) * np.array([0, 1e-60, 1e-3, 1, 1, 1e6])[:, None]
     encoded = sketches.encode(from_matrix(vectors))
